@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 PLAIN_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z"
 ZIP_PREFIX = r"\A[0-9]{1,9}\z"
 

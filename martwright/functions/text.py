@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.names import string_literal
+
 # The words that spreadsheet and statistics tools write into a CSV field in place of a missing value.
 MISSING_MARKERS = (
     "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>",
@@ -16,7 +18,8 @@ MISSING_MARKERS = (
 
 def null_if_missing(text: Column, markers: Iterable[str] = MISSING_MARKERS) -> Column:
     """Null in place of empty text and of a value that is exactly one of the markers."""
-    return F.when(~text.isin("", *markers), text)
+    missing = F.expr(f"array({', '.join(map(string_literal, ['', *markers]))})")
+    return F.when(~F.array_contains(missing, text), text)
 
 
 def in_domain(value: Column, domain: Iterable) -> Column:
@@ -26,7 +29,7 @@ def in_domain(value: Column, domain: Iterable) -> Column:
 
 def relabel(value: Column, labels: Mapping) -> Column:
     """The label of a category; null for a value that has none."""
-    return F.coalesce(*(F.when(value == category, F.lit(label)) for category, label in labels.items()))
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in labels.items() for part in entry)), value)
 
 
 def words(text: Column) -> Column:

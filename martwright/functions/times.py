@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 UNKNOWN_PERIOD = "unknown"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -17,10 +18,6 @@ _OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _PERIOD_LENGTHS = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def parse_time(text: Column) -> Column:
     """The time written as exactly ``yyyy-MM-dd HH:mm:ss``; null for any other text and for dates that do not exist."""
     return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
@@ -44,7 +41,7 @@ def convert_zone(time: Column, source_zone: str | None, target_zone: str) -> Col
 
 def from_unix_seconds(seconds: Column) -> Column:
     """Seconds since 1970 as UTC wall clock."""
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -53,7 +50,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot that holds a time, when all time is cut into slots of equal length."""
-    return F.floor((time - _epoch()).cast("decimal(20,6)") / seconds)
+    return F.floor((time - F.expr(EPOCH)).cast("decimal(20,6)") / seconds)
 
 
 def month_start(time: Column) -> Column:

@@ -66,6 +66,8 @@ def predict_chance_from_vectors(training: DataFrame, rows: DataFrame, prior_rows
             weightCol="weight", regParam=prior_rows / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
         model = learner.fit(examples)
+    # The training summary holds the session, which cannot be sent to tasks once it has counted the rows of a write.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 

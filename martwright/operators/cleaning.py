@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import EmptyInputError, MissingColumnError, UnreadableValueError
-from martwright.functions.names import column
+from martwright.functions.names import column, identifier
 from martwright.operators.joins import skew_join
 from martwright.operators.sizing import measured
 
@@ -22,7 +22,7 @@ def select_by_name(rows: DataFrame, names: Sequence[str], source: str = "The inp
     present = {name.upper(): name for name in reversed(rows.columns)}
     if lacking := [name for name in names if name.upper() not in present]:
         raise MissingColumnError(f"{source} lacks the columns {', '.join(lacking)}.")
-    return rows.select(*(column(present[name.upper()]).alias(name) for name in names))
+    return rows.selectExpr(*(f"{identifier(present[name.upper()])} AS {identifier(name)}" for name in names))
 
 
 def require_rows(rows: DataFrame, source: str) -> DataFrame:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.names import column
-from martwright.functions.numbers import PLAIN_NUMBER, WHOLE_NUMBER
+from martwright.functions.names import identifier, string_literal
+from martwright.functions.numbers import PLAIN_NUMBER
 from martwright.operators.picking import most_frequent
 from martwright.session import report_frame
 
@@ -19,64 +19,64 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _total(amount: Column | str, where: Column | None = None) -> Column:
-    """A sum that is 0, not null, over no rows."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+def _total(amount: str, where: str = "true") -> str:
+    """SQL for a sum that is 0, not null, over no rows."""
+    return f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)"
 
 
-def _cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of ``weight`` 1 per value of some text tables, and one of weight 0 per column, so that none is lost."""
-    columns = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
-    values = [
-        rows.unpivot([], None, "column_name", "value").withColumns({"table_name": F.lit(table), "weight": F.lit(1)})
-        for table, rows in tables.items()
-    ]
-    return union_all([report_frame(spark, columns, "table_name string, column_name string, value string, weight int"), *values])
+def _named(**expressions: str) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact statistics of every column of some text tables, from one scan of each and one count of its values."""
-    value, rows = F.col("value"), F.col("rows")
-    counted = _cells(spark, tables).groupBy(*_COLUMN_KEY, value).agg(F.sum("weight").alias("rows"))
-    value_rows = F.when(value.isNotNull(), rows)
+    # A row of no weight per column keeps the columns of an empty table in the result.
+    columns = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
+    cells = [report_frame(spark, columns, "table_name string, column_name string, value string, weight int")]
+    for table, rows in tables.items():
+        values = rows.unpivot([], None, "column_name", "value")
+        cells.append(values.selectExpr(f"{string_literal(table)} AS table_name", "*", "1 AS weight"))
+    counted = union_all(cells).groupBy(*_COLUMN_KEY, "value").agg(*_named(rows="sum(weight)"))
     return counted.groupBy(*_COLUMN_KEY).agg(
-        _total(rows).alias("row_count"),
-        _total(rows, value.isNull()).alias("null_count"),
-        _total(rows, F.trim(value) == "").alias("blank_count"),
-        F.count(value).alias("distinct_count"),
-        _total(rows * F.length(value)).alias("total_chars"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
-        most_frequent(value_rows, "value")["value"].alias("top_value"),
-        F.coalesce(F.max(value_rows), F.lit(0)).alias("top_count"),
+        *_named(
+            row_count=_total("rows"),
+            null_count=_total("rows", "value IS NULL"),
+            blank_count=_total("rows", "trim(value) = ''"),
+            distinct_count="count(value)",
+            total_chars=_total("rows * length(value)"),
+            max_length="bigint(max(length(value)))",
+        ),
+        most_frequent(F.expr("nvl2(value, rows, NULL)"), "value")["value"].alias("top_value"),
+        *_named(top_count="max(nvl2(value, rows, 0))"),
     )
 
 
-def infer_types(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The narrowest of bigint, double and string that fits all values of each text column.
+def infer_types(cells: DataFrame) -> DataFrame:
+    """The narrowest of bigint, double and string that fits all of a column, from its non-null values.
 
-    ``leading_zero_count`` tells how many values a numeric type would change, as it does with zip codes.
+    ``cells`` has ``table_name``, ``column_name`` and ``value``. ``leading_zero_count`` tells how many values a numeric
+    type would change, as it does with zip codes.
     """
-    value = F.col("value")
-    types = F.array(*map(F.lit, ("bigint", "double", "string")))
-    width = F.when(value.rlike(WHOLE_NUMBER), 0).when(value.rlike(PLAIN_NUMBER), 1).when(value.isNotNull(), 2)
-    return _cells(spark, tables).groupBy(*_COLUMN_KEY).agg(
-        F.coalesce(F.get(types, F.max(width)), F.lit("string")).alias("inferred_type"),
-        F.count_if(value.startswith("0") & value.rlike(r"\A0[0-9]+\z")).alias("leading_zero_count"),
+    width = f"CASE WHEN value NOT RLIKE r'{PLAIN_NUMBER}' THEN 2 WHEN contains(value, '.') THEN 1 ELSE 0 END"
+    return cells.groupBy(*_COLUMN_KEY).agg(
+        *_named(
+            inferred_type=f"array('bigint', 'double', 'string')[max({width})]",
+            leading_zero_count=r"count_if(startswith(value, '0') AND value RLIKE r'\A0[0-9]+\z')",
+        )
     )
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's copied rows and its null, repeated and conflicting keys."""
-    versions = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(*key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
-    is_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-    return keys.agg(
-        _total("rows").alias("row_count"),
-        _total(F.col("rows") - F.col("versions")).alias("copied_rows"),
-        _total("rows", is_null).alias("null_key_rows"),
-        F.count_if(~is_null & (F.col("rows") > 1)).alias("repeated_keys"),
-        F.count_if(~is_null & (F.col("versions") > 1)).alias("conflicting_keys"),
+    versions = rows.groupBy(*map(identifier, rows.columns)).agg(*_named(_copies="count(*)"))
+    keys = versions.groupBy(*key).agg(*_named(rows="sum(_copies)", versions="count(*)"))
+    is_null = " OR ".join(f"{identifier(name)} IS NULL" for name in key)
+    return keys.selectExpr(
+        f"{_total('rows')} AS row_count",
+        f"{_total('rows - versions')} AS copied_rows",
+        f"{_total('rows', is_null)} AS null_key_rows",
+        f"count_if(NOT ({is_null}) AND rows > 1) AS repeated_keys",
+        f"count_if(NOT ({is_null}) AND versions > 1) AS conflicting_keys",
     )
 
 
@@ -86,22 +86,19 @@ def link_violations(children: Mapping[str, DataFrame], parent: DataFrame, key: s
     The join is never made: rows are counted per key on all sides in one shuffle, and the counts are multiplied.
     """
     sides = [parent, *children.values()]
-    tagged = union_all(rows.select(key, F.lit(side).alias("side")) for side, rows in enumerate(sides))
-    counts = tagged.groupBy(key).agg(*(F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in range(len(sides))))
-    matches = F.when(F.isnotnull(key), F.col("rows_0"))
+    tagged = union_all(rows.selectExpr(f"{identifier(key)} AS id", f"{side} AS side") for side, rows in enumerate(sides))
+    counts = tagged.groupBy("id").agg(*_named(**{f"rows_{side}": f"count_if(side = {side})" for side in range(len(sides))}))
     reports = [
-        F.struct(
-            F.lit(name).alias("child_table"),
-            F.lit(key).alias("column_name"),
-            _total(f"rows_{side}").alias("child_rows"),
-            _total(f"rows_{side}", F.isnull(key)).alias("null_rows"),
-            _total(f"rows_{side}", matches == 0).alias("orphan_rows"),
-            _total(f"rows_{side}", matches > 1).alias("multiplied_rows"),
-            _total(F.col(f"rows_{side}") * matches).alias("joined_rows"),
-        )
+        f"""struct({string_literal(name)} AS child_table,
+                   {string_literal(key)} AS column_name,
+                   {_total(f"rows_{side}")} AS child_rows,
+                   {_total(f"rows_{side}", "id IS NULL")} AS null_rows,
+                   {_total(f"rows_{side}", "id IS NOT NULL AND rows_0 = 0")} AS orphan_rows,
+                   {_total(f"rows_{side}", "id IS NOT NULL AND rows_0 > 1")} AS multiplied_rows,
+                   {_total(f"rows_{side} * rows_0", "id IS NOT NULL")} AS joined_rows)"""
         for side, name in enumerate(children, start=1)
     ]
-    return counts.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return counts.selectExpr(f"array({', '.join(reports)}) AS reports").selectExpr("inline(reports)")
 
 
 def frequent_values(rows: DataFrame, name: str, share: float = 0.01) -> DataFrame:

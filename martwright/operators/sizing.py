@@ -8,7 +8,7 @@ from martwright import scratch
 MEGABYTE = 1024 * 1024
 SMALL_INPUT_BYTES = 10 * MEGABYTE
 
-_MIN_TASK_BYTES = MEGABYTE // 8
+_MIN_TASK_BYTES = MEGABYTE // 2
 _FULL_TASK_BYTES = 32 * MEGABYTE
 
 
@@ -32,11 +32,18 @@ def measured(summary: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal an input of too few splits out to all cores, ahead of costly parsing. A large input is left as it is."""
+    if rows.isStreaming:
+        return rows
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that Spark does not copy their expressions into every later filter that uses them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+def with_columns_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add costly columns, given as columns or as SQL, such that each is computed once per row.
+
+    Spark copies the expression of a plainly added column into every filter that uses it; it cannot see through the
+    one-row generator used here.
+    """
+    values = [F.expr(value) if isinstance(value, str) else value for value in columns.values()]
+    return rows.select("*", F.inline(F.array(F.struct(*values))).alias(*columns))

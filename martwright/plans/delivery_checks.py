@@ -79,8 +79,8 @@ def redelivery_diff(arrivals: DataFrame) -> DataFrame:
     )
     surplus = F.col("surplus")
     changes = (
-        csv_content.record_digests(shop_files.split_listed(compared), ["pair", "sign"])
-        .groupBy("pair", "digest")
+        csv_content.record_cells(shop_files.split_listed(compared), ["pair", "sign"])
+        .groupBy("pair", F.expr("unhex(sha2(to_json(cells), 256))"))
         .agg(F.sum("sign").alias("surplus"))
         .groupBy("pair")
         .agg(F.sum(F.when(surplus > 0, surplus)).alias("records_added"), F.sum(F.when(surplus < 0, -surplus)).alias("records_removed"))
@@ -112,9 +112,11 @@ def load_with_inferred_types(arrivals: DataFrame, warehouse: Warehouse) -> DataF
     with Scratch(spark) as scratch:
         files = scratch.save(shop_files.split_listed(current_files(shop_files.listed(arrivals))), "table_name")
         tables = shop_files.table_records(files)
+        cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
         report = (
-            infer_types(spark, tables)
-            .join(shop_files.header_columns(files), ["table_name", "column_name"])
+            shop_files.header_columns(files)
+            .join(infer_types(cells), ["table_name", "column_name"], "left")
+            .fillna({"inferred_type": "string", "leading_zero_count": 0})
             .select("table_name", "column_name", "inferred_type", "file_count", "leading_zero_count")
             .collect()
         )

@@ -3,11 +3,13 @@
 These are row-by-row transformations, so batch jobs and streams share them.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.times import from_unix_seconds, to_iso_instant
+from martwright.functions.times import EPOCH, to_iso_instant
 from martwright.operators.sizing import spread, with_columns_once
 from martwright.sources import json_records
 
@@ -35,57 +37,53 @@ DESCRIPTION_SEPARATOR = r"\n"
 LAST_SECOND_OF_9999 = 253_402_300_799
 
 
+@cache
 def _schema() -> StructType:
     return StructType.fromDDL(REPLY_FIELDS)
 
 
-def _value(path: str) -> Column:
-    return json_records.typed_field(F.col("document"), _schema(), path)
+def _value(path: str) -> str:
+    return json_records.typed_field("document", _schema(), path)
 
 
-def _time_in_range() -> Column:
-    return _value("dt").between(0, LAST_SECOND_OF_9999)
+def _time_in_range() -> str:
+    return f"{_value('dt')} BETWEEN 0 AND {LAST_SECOND_OF_9999}"
 
 
 def _validated(responses: DataFrame) -> DataFrame:
-    if not responses.isStreaming:
-        responses = spread(responses, "response_id")
-    parsed = json_records.with_document(responses, "body")
-    return with_columns_once(parsed, is_valid=json_records.conforms(F.col("document"), _schema()) & _time_in_range())
+    parsed = json_records.with_document(spread(responses, "response_id"), "body")
+    is_valid = f"is_object AND {json_records.conforms('document', _schema())} AND {_time_in_range()}"
+    return with_columns_once(parsed, is_valid=is_valid)
 
 
 def typed_records(responses: DataFrame) -> DataFrame:
     """Each valid reply as a fully typed nested record, after its ``response_id``."""
-    record = json_records.typed(F.col("document"), _schema(), RENAMED_KEYS)
-    return _validated(responses).where("is_valid").select("response_id", record.alias("reply")).select("response_id", "reply.*")
+    record = json_records.typed("document", _schema(), RENAMED_KEYS)
+    return _validated(responses).where("is_valid").selectExpr("response_id", f"inline(array({record}))")
 
 
 def examine(responses: DataFrame) -> DataFrame:
-    """Parse each reply once, into a ``reading`` if it is valid, else into a ``rejection`` that keeps its raw body.
+    """Parse each reply once: a valid one into its ``reading``, while an invalid one keeps its body and document.
 
     The result is compact, so it is the thing to cache when both ``readings`` and ``rejections`` are wanted.
     """
-    reading = F.struct(
-        _value("id").alias("city_id"),
-        from_unix_seconds(_value("dt")).alias("observed_at"),
-        _value("name").alias("city"),
-        _value("main.temp").alias("temperature"),
-        _value("main.humidity").alias("humidity"),
-        _value("timezone").alias("utc_offset_seconds"),
-        _value("weather.description").alias("descriptions"),
-    )
-    rejection = F.struct(
-        F.when(F.isnotnull("document"), json_records.faults(F.col("document"), _schema())).alias("faults"),
-        (~_time_in_range()).alias("time_out_of_range"),
-        "body",
-    )
-    return _validated(responses).select(
+    reading = f"""
+        struct({_value("id")} AS city_id,
+               timestampadd(SECOND, {_value("dt")}, {EPOCH}) AS observed_at,
+               {_value("name")} AS city,
+               {_value("main.temp")} AS temperature,
+               {_value("main.humidity")} AS humidity,
+               {_value("timezone")} AS utc_offset_seconds,
+               {_value("weather.description")} AS descriptions)
+    """
+    return _validated(responses).selectExpr(
         "response_id",
         "requested_city",
         "fetched_at",
         "is_valid",
-        F.when(F.col("is_valid"), reading).alias("reading"),
-        F.when(~F.col("is_valid"), rejection).alias("rejection"),
+        f"if(is_valid, {reading}, NULL) AS reading",
+        "if(is_valid, NULL, body) AS body",
+        "if(is_valid OR NOT is_object, NULL, document) AS document",
     )
 
 
@@ -96,20 +94,16 @@ def readings(examined: DataFrame) -> DataFrame:
 
 def rejections(examined: DataFrame) -> DataFrame:
     """The other replies, each with its ``reason``, its missing and mistyped fields and its raw body."""
-    no_fields = F.array().cast("array<string>")
-
-    def paths(missing: bool) -> Column:
-        return F.coalesce(F.filter("rejection.faults", lambda fault: fault["is_missing"] == missing)["path"], no_fields)
-
-    bad_time = F.when(F.col("rejection.time_out_of_range"), F.array(F.lit("dt"))).otherwise(no_fields)
-    return examined.where("NOT is_valid").select(
+    faults = f"if(document IS NULL, array(), {json_records.faults('document', _schema())})"
+    bad_time = f"if(NOT {_time_in_range()}, array('dt'), array())"
+    return with_columns_once(examined.where("NOT is_valid"), faults=faults).selectExpr(
         "response_id",
-        F.when(F.isnull("rejection.faults"), "unreadable").otherwise("bad_fields").alias("reason"),
-        F.sort_array(F.array_distinct(paths(missing=True))).alias("missing_fields"),
-        F.sort_array(F.array_union(paths(missing=False), bad_time)).alias("mistyped_fields"),
+        "if(document IS NULL, 'unreadable', 'bad_fields') AS reason",
+        "sort_array(array_distinct(filter(faults, fault -> fault.is_missing).path)) AS missing_fields",
+        f"sort_array(array_union(filter(faults, fault -> NOT fault.is_missing).path, {bad_time})) AS mistyped_fields",
         "requested_city",
         "fetched_at",
-        "rejection.body",
+        "body",
     )
 
 

@@ -3,3 +3,22 @@
 What a job writes goes to a new schema in the cluster's scratch space, and the function returns what it reads back.
 To write to a lasting warehouse, call the job in ``martwright.plans`` or ``martwright.streaming`` directly.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.queries import audits, estimates, files, marts, models, passengers, streams, weather
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, under the names of their functions."""
+    return {
+        name: function
+        for module in (models, files, weather, passengers, audits, marts, streams, estimates)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

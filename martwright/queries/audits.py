@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.profiling import column_profile
 from martwright.plans import geography, sales, source_audits
-from martwright.queries.models import model_sources
+from martwright.queries.inputs import model_sources
 from martwright.sources.tables import read_table, read_tables
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.learning import orders, passengers, recommendations, reviews, zones
-from martwright.queries.models import model_sources
+from martwright.queries.inputs import model_sources
 from martwright.sources.tables import read_table, read_tables
 
 HELD_OUT_FROM = date(2019, 7, 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.plans import customers, geography, logistics, order_versions, places, reviews, sales
-from martwright.queries.models import model_sources, purchases
+from martwright.queries.inputs import model_sources, purchases
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table, read_tables
 

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import build, models
 from martwright.plans.build import publish_view
+from martwright.queries.inputs import model_sources, purchases
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.tables import read_table, read_tables
-
-
-def model_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "shop_orders", "shop_customers")
-
-
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.purchases(*model_sources(spark, data_dir))
+from martwright.sources.tables import read_table
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,4 +4,6 @@ zip_points AS (
     FROM shop_geolocation
     WHERE regexp_full_match(geolocation_zip_code_prefix, '\d{1,9}')
       AND geolocation_lat BETWEEN -90 AND 90 AND geolocation_lng BETWEEN -180 AND 180
+      -- Parquet statistics leave NaN out, so DuckDB may drop the range test as always true.
+      AND isfinite(geolocation_lat + geolocation_lng)
 )

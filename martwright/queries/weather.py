@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.plans import weather_loads, weather_marts, weather_replies
-from martwright.queries.models import model_sources
+from martwright.queries.inputs import model_sources
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table
 

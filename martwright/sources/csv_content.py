@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.encoding import decode
+from martwright.functions.names import identifier, string_literal
 from martwright.operators.sizing import with_columns_once
 
 # Every quantifier is possessive: matching never backtracks, and needs no stack however long a field is.
@@ -24,48 +25,44 @@ _LINE_END = r"(?:\r?\n|\z)"
 _LINE = rf'(?!{_LINE_END})([^"\r\n]++(?={_LINE_END})|{_ANY_FIELD}(?:,{_ANY_FIELD})*+){_LINE_END}'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_TEXT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 
-
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a record line; null if its quoting is broken."""
-    inner_texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
-    unescaped = F.transform(inner_texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), unescaped)
-
-
-def _fits_header(fields: Column) -> Column:
-    return F.coalesce(F.array_size(fields) == F.array_size("header"), F.lit(False))
-
-
-def _column_name(field: Column, position: Column) -> Column:
-    return F.when(field == "", F.concat(F.lit("COLUMN_"), position + 1)).otherwise(F.upper(field))
+# The unquoted fields of ``line``; null if its quoting is broken.
+_FIELDS = f"""
+    CASE WHEN NOT contains(line, '"') THEN split(line, ',')
+         WHEN line RLIKE r'{_SOUND_LINE}'
+         THEN transform(regexp_extract_all(line || ',', r'{_FIELD_TEXT}'), text -> replace(text, '""', '"')) END
+"""
+_IS_RECORD = f"coalesce(array_size({_FIELDS}) = array_size(header), false)"
 
 
 def split_files(files: DataFrame, charset: str) -> DataFrame:
-    """Replace ``content`` by ``header`` (the upper-cased column names), ``lines`` and ``has_records``."""
+    """Replace ``content`` by ``header`` (the upper-cased column names), ``lines`` and ``has_records``.
+
+    A column without a name is called after its position, as in ``COLUMN_3``.
+    """
     text = F.ltrim(decode(F.col("content"), charset), F.lit(_BYTE_ORDER_MARK))
-    lines = F.col("_all_lines")
-    with_lines = with_columns_once(files, _all_lines=F.regexp_extract_all(text, F.lit(_LINE))).drop("content")
-    return (
-        with_columns_once(
-            with_lines,
-            header=F.transform(_fields(F.get(lines, 0)), _column_name),
-            lines=F.slice(lines, 2, F.array_size(lines)),
-        )
-        .drop("_all_lines")
-        .withColumn("has_records", F.exists("lines", lambda line: _fits_header(_fields(line))))
+    cut = with_columns_once(files, _lines=F.regexp_extract_all(text, F.lit(_LINE))).selectExpr(
+        "* EXCEPT (content, _lines)", "get(_lines, 0) AS line", "slice(_lines, 2, array_size(_lines)) AS lines"
+    )
+    header = f"transform({_FIELDS}, (name, index) -> if(name = '', concat('COLUMN_', index + 1), upper(name)))"
+    return with_columns_once(cut, header=header).selectExpr(
+        "* EXCEPT (line)", f"exists(lines, line -> {_IS_RECORD}) AS has_records"
     )
 
 
 def record_count() -> Column:
     """The number of well-formed records of a split file."""
-    return F.array_size(F.filter("lines", lambda line: _fits_header(_fields(line)))).cast("bigint")
+    return F.expr(f"bigint(array_size(filter(lines, line -> {_IS_RECORD})))")
 
 
-def _one_row_per_line(split: DataFrame, *keep: str | Column) -> DataFrame:
-    lines = split.select(*keep, "lines").select("*", F.posexplode("lines").alias("_index", "raw_record")).drop("lines")
-    return with_columns_once(lines, record_number=F.col("_index") + 1, _fields=_fields(F.col("raw_record")))
+def _one_row_per_line(split: DataFrame, *per_file: str, well_formed: bool) -> DataFrame:
+    """The well-formed or the malformed lines with their ``_fields``, beside values worked out once ``per_file``."""
+    lines = split.selectExpr(*per_file, "array_size(header) AS _width", "lines").selectExpr(
+        "* EXCEPT (lines)", "posexplode(lines) AS (_index, line)"
+    )
+    with_fields = with_columns_once(lines, record_number="_index + 1", _fields=_FIELDS)
+    return with_fields.where(f"coalesce(array_size(_fields) = _width, false) = {well_formed}")
 
 
 def records(split: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), numbered: bool = False) -> DataFrame:
@@ -74,36 +71,32 @@ def records(split: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
     A column is looked up in each file's header, ignoring case, and is null where a file lacks it. ``numbered`` adds
     ``record_number``, a record's position in its file.
     """
-    places = F.array(*(F.array_position("header", F.upper(F.lit(name))) for name in columns)).cast("array<int>")
-    rows = _one_row_per_line(split, *keep, places.alias("_places"), F.array_size("header").alias("_width"))
-    values = [F.expr(f"nullif(get(_fields, _places[{index}] - 1), '')").alias(name) for index, name in enumerate(columns)]
-    return rows.where("array_size(_fields) = _width").select(*keep, *(["record_number"] if numbered else []), *values)
+    wanted = ", ".join(map(string_literal, columns))
+    places = f"transform(array({wanted}), name -> int(array_position(header, upper(name))) - 1) AS _places"
+    values = [f"nullif(get(_fields, _places[{index}]), '') AS {identifier(name)}" for index, name in enumerate(columns)]
+    rows = _one_row_per_line(split, *keep, places, well_formed=True)
+    return rows.selectExpr(*keep, *(["record_number"] if numbered else []), *values)
 
 
 def malformed_records(split: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The other lines of split files: the file's columns ``keep``, ``record_number``, ``reason`` and ``raw_record``."""
-    reason = F.when(F.isnull("_fields"), "broken_quoting").otherwise("wrong_field_count")
-    return (
-        _one_row_per_line(split, *keep, F.array_size("header").alias("_width"))
-        .where("NOT coalesce(array_size(_fields) = _width, false)")
-        .select(*keep, "record_number", reason.alias("reason"), "raw_record")
+    return _one_row_per_line(split, *keep, well_formed=False).selectExpr(
+        *keep,
+        "record_number",
+        "if(_fields IS NULL, 'broken_quoting', 'wrong_field_count') AS reason",
+        "line AS raw_record",
     )
 
 
-def record_digests(split: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A SHA-256 ``digest`` per well-formed record that ignores column order, quoting and columns without a value."""
-    header = F.col("header")
-    places = F.transform(
-        F.sort_array(F.array_distinct(header)),
-        lambda name: F.struct(name.alias("name"), (F.array_position(header, name) - 1).cast("int").alias("index")),
-    )
-
-    def named_value(place: Column) -> Column:
-        value = F.nullif(F.get("_fields", place["index"]), F.lit(""))
-        return F.concat(F.length(place["name"]), F.lit(":"), place["name"], F.length(value), F.lit(":"), value)
+def record_cells(split: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each well-formed record as ``cells``: its non-null values with their ``column_name``, sorted by that.
 
-    return (
-        _one_row_per_line(split, *keep, places.alias("_places"), F.array_size(header).alias("_width"))
-        .where("array_size(_fields) = _width")
-        .select(*keep, F.unhex(F.sha2(F.array_join(F.transform("_places", named_value), ""), 256)).alias("digest"))
-    )
+    This form needs no list of columns, and is the same for records that differ only in column order or quoting.
+    """
+    places = """
+        transform(sort_array(array_distinct(header)),
+                  name -> named_struct('name', name, 'index', int(array_position(header, name)) - 1)) AS _places
+    """
+    cells = "transform(_places, place -> named_struct('column_name', place.name, 'value', get(_fields, place.index)))"
+    rows = _one_row_per_line(split, *keep, places, well_formed=True)
+    return rows.selectExpr(*keep, f"filter({cells}, cell -> cell.value != '') AS cells")

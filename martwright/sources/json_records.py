@@ -6,56 +6,82 @@ from a mistyped one. A document is therefore parsed once into a variant, which k
 The schema is a ``StructType`` of strings, bigints, doubles, structs and arrays of structs. A string must be a JSON
 string. A double is any JSON number or a quoted plain number, and a bigint is such a number with a whole 64-bit value.
 Key case matters, unknown keys are ignored, and of a repeated key the last counts.
+
+The expressions grow with the schema, so they are given and returned as SQL text: built from ``Column`` objects, each
+of their nodes would be a call into the JVM.
 """
 
-import operator
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
 
 from martwright.functions.numbers import PLAIN_NUMBER
 from martwright.operators.sizing import with_columns_once
 
+_JSON_SPACE = r"' \t\r\n'"
 
-def _field(node: Column, path: str) -> Column:
-    return F.try_variant_get(node, f"$.{path}", "variant")
 
+def _get(node: str, path: str = "", as_type: str = "variant") -> str:
+    return f"try_variant_get({node}, '${'.' * bool(path)}{path}', '{as_type}')"
 
-def _read(value: Column, type_name: str) -> Column:
-    return F.try_variant_get(value, "$", type_name)
 
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
-def _is_object(value: Column) -> Column:
-    return _read(value, "struct<any_field: variant>").isNotNull()
 
+def _elements(value: str, path: str = "") -> str:
+    return _get(value, path, "array<variant>")
 
-def _is_text(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
 
+def _text(value: str) -> str:
+    return _get(value, as_type="string")
 
-def _is_number(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return kind.isin("DECIMAL", "BIGINT", "DOUBLE") | _read(value, "string").rlike(PLAIN_NUMBER)
 
+def _whole_part(value: str) -> str:
+    return f"coalesce({_get(value, as_type='bigint')}, try_cast(substring_index({_text(value)}, '.', 1) AS bigint))"
 
-def _whole_part(value: Column) -> Column:
-    return F.coalesce(_read(value, "bigint"), F.substring_index(_read(value, "string"), ".", 1).try_cast("bigint"))
 
+def _is_object(value: str) -> str:
+    return f"{_get(value, as_type='struct<any_field: variant>')} IS NOT NULL"
+
+
+def _is_text(value: str) -> str:
+    return f"schema_of_variant({value}) = 'STRING'"
 
-def _is_integer(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    is_whole = F.when(kind == "DOUBLE", _read(value, "double") % 1 == 0).otherwise(
-        ~_read(value, "string").rlike(r"\.0*[1-9]")
-    )
-    return (kind == "BIGINT") | (_is_number(value) & is_whole & _whole_part(value).isNotNull())
+
+def _is_number(value: str) -> str:
+    is_unquoted = f"substring_index(schema_of_variant({value}), '(', 1) IN ('DECIMAL', 'BIGINT', 'DOUBLE')"
+    return f"({is_unquoted} OR {_text(value)} RLIKE r'{PLAIN_NUMBER}')"
+
+
+def _is_integer(value: str) -> str:
+    kind = f"schema_of_variant({value})"
+    is_whole = rf"if({kind} = 'DOUBLE', {_get(value, as_type='double')} % 1 = 0, {_text(value)} NOT RLIKE r'\.0*[1-9]')"
+    return f"({kind} = 'BIGINT' OR {_is_number(value)} AND {is_whole} AND {_whole_part(value)} IS NOT NULL)"
 
 
 _SCALAR_CHECKS = {StringType(): _is_text, LongType(): _is_integer, DoubleType(): _is_number}
 
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``is_object``, whether a column holds exactly one JSON object, and if it does, that object as ``document``.
+
+    Switches the session to accepting repeated keys, which Spark offers only as a setting.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark ignores whatever follows the first value. So the text's hash is slipped in before its last brace, and it
+    # turns up as a field of the document only if that brace is the one which closes the document.
+    unclosed = f"trim(TRAILING {_JSON_SPACE} FROM left(_trimmed, length(_trimmed) - 1))"
+    sealed = f"""concat(_unclosed, if(endswith(_unclosed, '{{'), '', ','), '"_seal":', xxhash64({text}), '}}')"""
+    prepared = rows.selectExpr("*", f"trim(TRAILING {_JSON_SPACE} FROM {text}) AS _trimmed").selectExpr(
+        "*", f"if(endswith(_trimmed, '}}'), {unclosed}, NULL) AS _unclosed"
+    )
+    return with_columns_once(prepared, document=f"try_parse_json({sealed})").selectExpr(
+        "* EXCEPT (_trimmed, _unclosed)", f"{_get('document', '_seal', 'bigint')} <=> xxhash64({text}) AS is_object"
+    )
+
+
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     """The dotted path and type of every scalar and array inside nested structs."""
     for field in schema:
@@ -65,88 +91,70 @@ def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataTyp
             yield prefix + field.name, field.dataType
 
 
-def with_document(rows: DataFrame, text: str, output: str = "document") -> DataFrame:
-    """Add the parsed document, or null unless the text is exactly one JSON object.
-
-    Switches the session to accepting repeated keys, which Spark offers only as a setting.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. Parsed as a list that ends in its own hash, nothing can hide there.
-    seal = F.xxhash64(text)
-    sealed = with_columns_once(rows, _sealed=F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    first = F.try_variant_get("_sealed", "$[0]", "variant")
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    return with_columns_once(sealed, **{output: F.when(is_whole & _is_object(first), first)}).drop("_sealed")
-
-
-def conforms(node: Column, schema: StructType) -> Column:
+def conforms(node: str, schema: StructType) -> str:
     """Whether a document has every field of the schema, non-null and well typed. Never null."""
     leaves = list(_leaves(schema))
-
-    def all_elements_conform(path: str, element_schema: StructType) -> Column:
-        return F.forall(_read(_field(node, path), "array<variant>"), lambda element: conforms(element, element_schema))
-
-    checks = [all_elements_conform(path, kind.elementType) for path, kind in leaves if isinstance(kind, ArrayType)]
+    checks = [
+        f"forall({_elements(node, path)}, element -> {conforms('element', kind.elementType)})"
+        for path, kind in leaves
+        if isinstance(kind, ArrayType)
+    ]
     for scalar, check in _SCALAR_CHECKS.items():
-        if values := [_field(node, path) for path, kind in leaves if kind == scalar]:
-            checks.append(F.forall(F.array(*values), check))
-    return F.coalesce(reduce(operator.and_, checks), F.lit(False))
-
+        if values := [_get(node, path) for path, kind in leaves if kind == scalar]:
+            checks.append(f"forall({_array(values)}, scalar -> {check('scalar')})")
+    return f"coalesce({' AND '.join(checks)}, false)"
 
-def _fault(path: Column, is_missing: Column) -> Column:
-    return F.struct(path.alias("path"), is_missing.alias("is_missing"))
 
+def _slot(path: str, expected: str, value: str) -> str:
+    return f"named_struct('path', '{path}', 'expected', '{expected}', 'value', {value})"
 
-def _is_missing(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
 
-
-def _scalar_faults(node: Column, names: list[str], scalar: DataType, prefix: str) -> Column:
-    fields = F.array(*(F.struct(F.lit(prefix + name).alias("path"), _field(node, name).alias("value")) for name in names))
-    bad = F.filter(fields, lambda field: ~F.coalesce(_SCALAR_CHECKS[scalar](field["value"]), F.lit(False)))
-    return F.transform(bad, lambda field: _fault(field["path"], _is_missing(field["value"])))
-
-
-def _nested_faults(value: Column, kind: DataType, path: str, is_missing: Column) -> Column:
-    itself = F.array(_fault(F.lit(path), is_missing))
-    if isinstance(kind, StructType):
-        return F.when(_is_object(value), faults(value, kind, f"{path}.")).otherwise(itself)
-    per_element = F.transform(
-        _read(value, "array<variant>"), lambda element: _nested_faults(element, kind.elementType, path, F.lit(False))
-    )
-    return F.coalesce(F.flatten(per_element), itself)
+def _slots(node: str, schema: StructType, prefix: str = "") -> str:
+    """An array with the path, expected type and value of each field of an object and of the objects inside it."""
+    parts = [_array(_slot(prefix + field.name, field.dataType.typeName(), _get(node, field.name)) for field in schema)]
+    for field in schema:
+        path, value, kind = prefix + field.name, _get(node, field.name), field.dataType
+        if isinstance(kind, StructType):
+            parts.append(f"if({_is_object(value)}, {_slots(value, kind, path + '.')}, array())")
+        elif isinstance(kind, ArrayType):
+            inner, stray = _slots("element", kind.elementType, path + "."), _slot(path, "element", "element")
+            per_element = f"transform({_elements(value)}, element -> if({_is_object('element')}, {inner}, array({stray})))"
+            parts.append(f"coalesce(flatten({per_element}), array())")
+    return f"concat({', '.join(parts)})"
 
 
-def faults(node: Column, schema: StructType, prefix: str = "") -> Column:
+def faults(node: str, schema: StructType) -> str:
     """An array with the ``path`` of every bad field of an object, and whether it ``is_missing`` or else mistyped.
 
     An object or list that is itself bad is named without its fields; so is a list with an element that is no object.
     """
-    found = []
-    for scalar in _SCALAR_CHECKS:
-        if names := [field.name for field in schema if field.dataType == scalar]:
-            found.append(_scalar_faults(node, names, scalar, prefix))
-    for field in schema:
-        if field.dataType not in _SCALAR_CHECKS:
-            value = _field(node, field.name)
-            found.append(_nested_faults(value, field.dataType, prefix + field.name, _is_missing(value)))
-    return F.concat(*found)
+    checks = {scalar.typeName(): check("slot.value") for scalar, check in _SCALAR_CHECKS.items()}
+    checks |= {"struct": _is_object("slot.value"), "array": f"{_elements('slot.value')} IS NOT NULL"}
+    fits = " ".join(f"WHEN '{expected}' THEN {check}" for expected, check in checks.items())
+    bad_slots = f"filter({_slots(node, schema)}, slot -> (CASE slot.expected {fits} END) IS NOT TRUE)"
+    is_missing = "slot.expected != 'element' AND (slot.value IS NULL OR is_variant_null(slot.value))"
+    return f"transform({bad_slots}, slot -> named_struct('path', slot.path, 'is_missing', {is_missing}))"
 
 
-def typed(value: Column, kind: DataType, renames: Mapping[str, str] | None = None) -> Column:
+def typed(value: str, kind: DataType, renames: Mapping[str, str] | None = None) -> str:
     """A conforming value in its declared type, with the keys in ``renames`` renamed at every depth."""
     renames = renames or {}
     if isinstance(kind, StructType):
-        fields = {renames.get(f.name, f.name): typed(_field(value, f.name), f.dataType, renames) for f in kind}
-        return F.struct(*(field.alias(name) for name, field in fields.items()))
+        fields = (
+            f"'{renames.get(field.name, field.name)}', {typed(_get(value, field.name), field.dataType, renames)}"
+            for field in kind
+        )
+        return f"named_struct({', '.join(fields)})"
     if isinstance(kind, ArrayType):
-        return F.transform(_read(value, "array<variant>"), lambda element: typed(element, kind.elementType, renames))
-    return _whole_part(value) if kind == LongType() else _read(value, kind.simpleString())
+        return f"transform({_elements(value)}, element -> {typed('element', kind.elementType, renames)})"
+    return _whole_part(value) if kind == LongType() else _get(value, as_type=kind.simpleString())
 
 
-def typed_field(node: Column, kind: DataType, path: str) -> Column:
+def typed_field(node: str, kind: DataType, path: str) -> str:
     """One field of a conforming document, by its dotted path. A path through an array gives an array of values."""
-    if isinstance(kind, ArrayType) and path:
-        return F.transform(_read(node, "array<variant>"), lambda element: typed_field(element, kind.elementType, path))
+    if not path:
+        return typed(node, kind)
+    if isinstance(kind, ArrayType):
+        return f"transform({_elements(node)}, element -> {typed_field('element', kind.elementType, path)})"
     name, _, rest = path.partition(".")
-    return typed_field(_field(node, name), kind[name].dataType, rest) if path else typed(node, kind)
+    return typed_field(_get(node, name), kind[name].dataType, rest)
