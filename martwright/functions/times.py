@@ -35,13 +35,19 @@ def to_iso_instant(utc_time: Column) -> Column:
 
 
 def convert_zone(time: Column, source_zone: str | None, target_zone: str) -> Column:
-    """The wall clock in ``target_zone`` when ``source_zone`` shows ``time``. ``None`` means the session's zone."""
-    return F.convert_timezone(F.lit(source_zone) if source_zone else None, F.lit(target_zone), time)
+    """The wall clock, to the second, in ``target_zone`` when ``source_zone`` shows ``time``.
+
+    ``None`` means the session's zone. ``convert_timezone`` gives the same, but looks both zones up for every row.
+    """
+    instant = F.timestamp_seconds(seconds_between(F.expr(EPOCH), time))
+    if source_zone != "UTC":
+        instant = F.to_utc_timestamp(instant, source_zone or F.current_timezone())
+    return from_unix_seconds(F.unix_seconds(F.from_utc_timestamp(instant, target_zone)))
 
 
 def from_unix_seconds(seconds: Column) -> Column:
     """Seconds since 1970 as UTC wall clock."""
-    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH))
+    return F.expr(EPOCH) + seconds.cast("interval second")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -38,16 +38,17 @@ def predict_number(rows: DataFrame, features: Sequence[str], target: str, output
 
     Rows with equal features are merged into one weighted row first, which leaves the least-squares fit the same.
     """
-    cells = _training_rows(rows).groupBy(*features).agg(
-        F.avg(target).alias("label"), F.count("*").alias("weight"), F.min(target).alias("low"), F.max(target).alias("high")
-    )
+    extremes = [F.min(target).alias("low"), F.max(target).alias("high")]
+    merged = [F.avg(target).alias("label"), F.count("*").alias("weight")]
+    cells = _training_rows(rows).groupBy(*features).agg(*merged, *extremes)
     with cached(cells):
         count, low, high, spread, mean = cells.agg(
             F.sum("weight"), F.min("low"), F.max("high"), F.max("label") - F.min("label"), F.avg("label")
         ).first()
         if not spread:
             return rows.withColumn(output, F.lit(mean or 0.0))
-        model = LinearRegression(weightCol="weight", regParam=1 / count + 1e-4, solver="normal").fit(_hashed(cells, features))
+        learner = LinearRegression(weightCol="weight", regParam=1 / count + 1e-4, solver="normal")
+        model = learner.fit(_hashed(cells, features))
     estimate = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     return model.transform(_hashed(rows, features)).select(*rows.columns, estimate.alias(output))
 
@@ -59,7 +60,8 @@ def predict_chance_from_vectors(training: DataFrame, rows: DataFrame, prior_rows
     labels to learn from, all rows get the same smoothed rate.
     """
     with cached(training.select("features", "label", "weight")) as examples:
-        count, positives = (value or 0 for value in examples.agg(F.sum("weight"), F.expr("sum(weight * label)")).first())
+        totals = examples.agg(F.sum("weight"), F.expr("sum(weight * label)")).first()
+        count, positives = (total or 0 for total in totals)
         if positives in (0, count):
             return rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
         learner = LogisticRegression(

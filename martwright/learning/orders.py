@@ -1,6 +1,6 @@
 """Predict how long an order will take and how many orders will come. Times are as written in the source."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +21,9 @@ _ZIPS_PER_REGION = 1_000
 def _orders_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order id with a purchase time: its earliest times, and the smallest address of its customers."""
     region = F.floor(zip_prefix(F.col("customer_zip_code_prefix")) / _ZIPS_PER_REGION)
-    addresses = customers.groupBy("customer_id").agg(F.min("customer_state").alias("state"), F.min(region).alias("region"))
+    addresses = customers.groupBy("customer_id").agg(
+        F.min("customer_state").alias("state"), F.min(region).alias("region")
+    )
     timed = with_times(orders.where(F.isnotnull("order_id")), "purchased_at", "delivered_at", "promised_at")
     versions = skew_join(timed, addresses, "customer_id", "left", keys_from=orders).drop("customer_id")
     smallest = [F.min(name).alias(name) for name in versions.columns if name != "order_id"]
@@ -54,7 +56,8 @@ def predict_delivery_days(orders: DataFrame, customers: DataFrame, test_from: da
             *(value.alias(name) for name, value in features.items()),
         )
     )
-    predicted = predict_number(rows.withColumn("log_days", F.log1p("actual_days")), list(features), "log_days", "estimate")
+    on_log_scale = rows.withColumn("log_days", F.log1p("actual_days"))
+    predicted = predict_number(on_log_scale, list(features), "log_days", "estimate")
     return predicted.select("order_id", "split", "actual_days", F.expm1("estimate").alias("predicted_days"))
 
 

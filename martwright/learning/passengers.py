@@ -23,7 +23,7 @@ def _who() -> dict[str, Column]:
 
 
 def survival_chances(passengers: DataFrame) -> DataFrame:
-    """Each passenger's ``probability`` of survival, from title, sex and age, beside the known ``label`` and ``split``."""
+    """Each passenger's ``probability`` of survival, from title, sex and age, beside ``label`` and ``split``."""
     label, age = survival_code(F.col("survived")), plain_double(F.col("age"))
     age_step = F.when(age.between(0, _OLDEST), F.floor(age / _AGE_STEP))
     features = {
@@ -32,7 +32,9 @@ def survival_chances(passengers: DataFrame) -> DataFrame:
         "age_is_known": age_step.isNotNull(),
         "sex_and_age": F.concat_ws("/", known_sex(F.col("sex")), age_step),
     }
-    rows = passengers.withColumns(features).select("passenger_id", split_of(label, _is_held_out()), label.alias("label"), *features)
+    rows = passengers.withColumns(features).select(
+        "passenger_id", split_of(label, _is_held_out()), label.alias("label"), *features
+    )
     return predict_chance(rows, list(features)).drop(*features)
 
 

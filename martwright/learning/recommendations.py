@@ -18,7 +18,7 @@ from martwright import scratch
 from martwright.operators.joins import skew_join
 from martwright.plans.logistics import with_times
 from martwright.plans.models import with_buyer
-from martwright.plans.sales import product_categories
+from martwright.plans.products import product_categories
 
 _PERSON = "customer_unique_id"
 _EVERYTHING = "everything"
@@ -39,11 +39,12 @@ def _shelve(purchases: DataFrame, products: DataFrame, block_size: int) -> DataF
     slices are summed in order.
     """
     shelves = F.array_compact(F.array(F.lit(_EVERYTHING), F.concat(F.lit("category "), "product_category_name")))
+    tie = F.pmod(F.hash("product_id"), F.lit(_TIE_SLICES))
     stocked = scratch.save(
         purchases.groupBy("product_id")
         .agg(F.count("*").alias("buyers"))
         .join(product_categories(products), "product_id", "left")
-        .select("product_id", "buyers", F.pmod(F.hash("product_id"), F.lit(_TIE_SLICES)).alias("tie"), F.explode(shelves).alias("shelf"))
+        .select("product_id", "buyers", tie.alias("tie"), F.explode(shelves).alias("shelf"))
     )
     shelf, slice_key = Window.partitionBy("shelf"), ["shelf", "buyers", "tie"]
     slices = stocked.groupBy(slice_key).count().select(
@@ -97,7 +98,7 @@ def _first_unowned(purchases: DataFrame, shelved: DataFrame, wanted: int, block_
 def recommend(
     purchases: DataFrame, products: DataFrame, per_person: int = 5, smoothing: float = 2.0, block_size: int = 128
 ) -> DataFrame:
-    """For each person, the best ``per_person`` products that somebody else bought and they did not, by ``product_rank``."""
+    """For each person, the best ``per_person`` products that only other people bought, by ``product_rank``."""
     purchases = scratch.save(purchases)
     shelved = scratch.save(_shelve(purchases, products, block_size))
     taste = F.when(F.col("shelf") != _EVERYTHING, F.col("owned") * F.col("offer.share")).otherwise(0.0)

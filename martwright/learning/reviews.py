@@ -25,7 +25,8 @@ def _messages(reviews: DataFrame, *columns: Column) -> DataFrame:
     """The distinct reviews that have a message, stored with its ``words`` after any garbling is undone."""
     message = F.col("review_comment_message")
     written = reviews.where(message != "").distinct()
-    return scratch.save(written.select("review_id", "order_id", *columns, words(repair_garbling(message)["text"]).alias("words")))
+    repaired = repair_garbling(message)["text"]
+    return scratch.save(written.select("review_id", "order_id", *columns, words(repaired).alias("words")))
 
 
 def unhappiness(reviews: DataFrame, test_from: date) -> DataFrame:
@@ -62,13 +63,18 @@ def topics(reviews: DataFrame, topic_count: int = 8, seed: int = 0) -> DataFrame
         messages = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(messages)
         # Between them, the iterations go through a large corpus once and through a small one several times.
         batch_share = min(max(1 / _TOPIC_ITERATIONS, 2_000 / count), 1.0)
+        learner = LDA(k=topic_count, maxIter=_TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0)
         with cached(messages.select("features")) as corpus:
-            model = LDA(k=topic_count, maxIter=_TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(corpus)
+            model = learner.setSeed(seed).fit(corpus)
         terms = model.describeTopics(_WORDS_PER_TOPIC).orderBy("topic").collect()
         labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in terms])
         messages, shares = model.transform(messages), vector_to_array(F.col("topicDistribution"))
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int")
     return messages.withColumn("shares", shares).select(
-        "review_id", "order_id", topic.alias("topic"), share.alias("topic_share"), F.get(labels, topic - 1).alias("topic_words")
+        "review_id",
+        "order_id",
+        topic.alias("topic"),
+        share.alias("topic_share"),
+        F.get(labels, topic - 1).alias("topic_words"),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martwright.plans.places import valid_points
 from martwright.session import cached, report_frame
 
+_ZONE_COLUMNS = "zone int, centre_lat double, centre_lng double, point_count bigint"
+
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:
     """The number, from 1, of the closest centre; the lowest on a tie."""
@@ -33,4 +35,4 @@ def delivery_zones(geolocation: DataFrame, zones: int = 8, iterations: int = 10)
             for zone, lat, lng, size in _centres_by(coordinates, _nearest(centres)).collect():
                 centres[zone - 1], sizes[zone] = (lat, lng), size
     rows = [(zone, lat, lng, sizes.get(zone, 0)) for zone, (lat, lng) in enumerate(centres, start=1)]
-    return report_frame(geolocation.sparkSession, rows, "zone int, centre_lat double, centre_lng double, point_count bigint")
+    return report_frame(geolocation.sparkSession, rows, _ZONE_COLUMNS)

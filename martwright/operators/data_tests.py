@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 WARN = "warn"
 ERROR = "error"
 
+_REPORT_COLUMNS = "test_name string, severity string, failures bigint, status string"
+
 
 @dataclass(frozen=True, eq=False)
 class DataTest:
@@ -34,6 +36,15 @@ def non_negative(name: str, severity: str = ERROR) -> DataTest:
     return DataTest(f"{name}_non_negative", F.col(name) < 0, severity)
 
 
+def accepted_values(name: str, values: Sequence, severity: str = ERROR) -> DataTest:
+    """Fails values outside a list. Nulls pass; ``not_null`` is there for them."""
+    return DataTest(f"accepted_values_{name}", ~F.col(name).isin(*values), severity)
+
+
+def in_range(name: str, least: float, greatest: float, severity: str = ERROR) -> DataTest:
+    return DataTest(f"{name}_in_range", ~F.col(name).between(least, greatest), severity)
+
+
 def _label(test: DataTest) -> list[Column]:
     return [F.lit(test.name).alias("test_name"), F.lit(test.severity).alias("severity")]
 
@@ -65,7 +76,7 @@ def enforce(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     for result in results:
         level = logging.INFO if result.status == "pass" else logging.WARNING
         log.log(level, "Test %s: %s (%s failing rows)", result.test_name, result.status, result.failures)
-    report = report_frame(rows.sparkSession, results, "test_name string, severity string, failures bigint, status string")
+    report = report_frame(rows.sparkSession, results, _REPORT_COLUMNS)
     if failed := [result.test_name for result in results if result.status == "fail"]:
         raise DataTestError(f"Data tests failed: {', '.join(failed)}.", report)
     return report

@@ -49,9 +49,9 @@ def rollup_distinct(rows: DataFrame, levels: Sequence[str], measures: Mapping[st
     """
     finest = counts_by_first_appearance(rows, levels, measures)
     depth = F.col("depth")
-    at_each_depth = finest.withColumn("depth", F.explode(F.sequence("new_from", F.lit(len(levels))))).select(
-        depth, *(F.when(depth > position, F.col(level)).alias(level) for position, level in enumerate(levels)), *measures
-    )
+    depths = F.explode(F.sequence("new_from", F.lit(len(levels))))
+    group = [F.when(depth > position, F.col(level)).alias(level) for position, level in enumerate(levels)]
+    at_each_depth = finest.withColumn("depth", depths).select(depth, *group, *measures)
     empty_total = rows.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(name) for name in ("depth", *measures)))
     return (
         at_each_depth.unionByName(empty_total, allowMissingColumns=True)

@@ -86,8 +86,9 @@ def link_violations(children: Mapping[str, DataFrame], parent: DataFrame, key: s
     The join is never made: rows are counted per key on all sides in one shuffle, and the counts are multiplied.
     """
     sides = [parent, *children.values()]
-    tagged = union_all(rows.selectExpr(f"{identifier(key)} AS id", f"{side} AS side") for side, rows in enumerate(sides))
-    counts = tagged.groupBy("id").agg(*_named(**{f"rows_{side}": f"count_if(side = {side})" for side in range(len(sides))}))
+    tagged = [rows.selectExpr(f"{identifier(key)} AS id", f"{side} AS side") for side, rows in enumerate(sides)]
+    per_side = [F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(len(sides))]
+    counts = union_all(tagged).groupBy("id").agg(*per_side)
     reports = [
         f"""struct({string_literal(name)} AS child_table,
                    {string_literal(key)} AS column_name,

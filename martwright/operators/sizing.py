@@ -8,7 +8,6 @@ from martwright import scratch
 MEGABYTE = 1024 * 1024
 SMALL_INPUT_BYTES = 10 * MEGABYTE
 
-_MIN_TASK_BYTES = MEGABYTE // 2
 _FULL_TASK_BYTES = 32 * MEGABYTE
 
 
@@ -30,12 +29,12 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else scratch.save(summary)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str, least_task_bytes: int = MEGABYTE // 2) -> DataFrame:
     """Deal an input of too few splits out to all cores, ahead of costly parsing. A large input is left as it is."""
     if rows.isStreaming:
         return rows
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
+    tasks = min(cores, size // least_task_bytes)
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 
 

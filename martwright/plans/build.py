@@ -1,7 +1,7 @@
 """Build the core models as views and tables, test them, and run the whole chain from delivered files."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,11 +13,22 @@ from martwright.errors import BuildError, JobError, MissingInputError
 from martwright.operators import data_tests
 from martwright.operators.profiling import union_all
 from martwright.plans import models, shop_files
+from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources.deliveries import Feed
 
 log = logging.getLogger(__name__)
 
-VIEWS = ("stg_orders", "stg_customers", "int_orders_clean", "int_orders_join_customers")
+SOURCES = ("SHOP_ORDERS", "SHOP_CUSTOMERS")
+# Each model with all the models that it builds on, in the order of building.
+UPSTREAM = {
+    "stg_orders": (),
+    "stg_customers": (),
+    "int_orders_clean": ("stg_orders",),
+    "int_orders_join_customers": ("stg_orders", "stg_customers"),
+    "fact_orders": ("stg_orders", "int_orders_clean"),
+    "fact_orders_geography": ("stg_orders", "stg_customers", "int_orders_join_customers"),
+}
 TABLES = ("fact_orders", "fact_orders_geography")
 TEST_FAILURES = "fact_orders_geography_test_failures"
 
@@ -37,48 +48,57 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
 def _source(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
     if not isinstance(source, str):
         return source
+    if "." not in source:
+        return warehouse.read(source)
     if not warehouse.spark.catalog.tableExists(source):
         raise MissingInputError(f"Source table {source} does not exist.")
     return warehouse.spark.table(source)
 
 
+def _geography_fact(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
+    """Unlike the published view, the fact joins without copied customer rows, which only multiply the pairs."""
+    pairs = models.int_orders_join_customers(staged_orders, models.distinct_buyers(staged_customers))
+    return models.fact_orders_geography(pairs)
+
+
 def build_models(
     orders: DataFrame | str,
     customers: DataFrame | str,
     warehouse: Warehouse,
     source_zone: str | None = "UTC",
     strict: bool = False,
+    select: Iterable[str] = tuple(UPSTREAM),
 ) -> dict[str, DataFrame]:
-    """Publish the four views and replace the two fact tables, from sources given as DataFrames or table names.
+    """Publish the four views and replace the two fact tables, or only the ``select``ed models and what they build on.
 
-    A model that fails keeps only those that build on it from running; the others are still built, and ``BuildError``
-    is raised at the end. Returns the built models by name.
+    A source is a DataFrame, a table of the warehouse, or ``schema.table``. A model that fails keeps only those that
+    build on it from running; the others are still built, and ``BuildError`` is raised at the end. Returns the built
+    models by name.
     """
     orders, customers = _source(warehouse, orders), _source(warehouse, customers)
     built, outcomes, errors = {}, {}, []
-
-    def build(name: str, model: Callable[..., DataFrame], *inputs: str) -> None:
-        if not built.keys() >= set(inputs):
+    recipes: dict[str, Callable[[], DataFrame]] = {
+        "stg_orders": lambda: models.stg_orders(orders, source_zone, strict),
+        "stg_customers": lambda: models.stg_customers(customers, strict),
+        "int_orders_clean": lambda: models.int_orders_clean(built["stg_orders"]),
+        "int_orders_join_customers": lambda: models.int_orders_join_customers(
+            built["stg_orders"], built["stg_customers"]
+        ),
+        "fact_orders": lambda: models.fact_orders(built["int_orders_clean"]),
+        "fact_orders_geography": lambda: _geography_fact(built["stg_orders"], built["stg_customers"]),
+    }
+    wanted = {name for selected in select for name in (*UPSTREAM[selected], selected)}
+    for name in [name for name in UPSTREAM if name in wanted]:
+        if not built.keys() >= set(UPSTREAM[name]):
             outcomes[name] = "skipped"
-            return
+            continue
         publish = warehouse.publish if name in TABLES else publish_view
         try:
-            built[name], outcomes[name] = publish(name, model(*map(built.get, inputs))), "built"
+            built[name], outcomes[name] = publish(name, recipes[name]()), "built"
         except (JobError, PySparkException, Py4JJavaError) as error:
             log.error("Model %s failed: %s", name, error)
             outcomes[name] = "failed"
             errors.append(error)
-
-    def geography(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
-        pairs = models.int_orders_join_customers(staged_orders, models.distinct_buyers(staged_customers))
-        return models.fact_orders_geography(pairs)
-
-    build("stg_orders", lambda: models.stg_orders(orders, source_zone, strict))
-    build("stg_customers", lambda: models.stg_customers(customers, strict))
-    build("int_orders_clean", models.int_orders_clean, "stg_orders")
-    build("int_orders_join_customers", models.int_orders_join_customers, "stg_orders", "stg_customers")
-    build("fact_orders", models.fact_orders, "int_orders_clean")
-    build("fact_orders_geography", geography, "stg_orders", "stg_customers")
     if errors:
         summary = ", ".join(f"{name} {outcome}" for name, outcome in outcomes.items() if outcome != "built")
         raise BuildError(f"The build is incomplete: {summary}.", outcomes) from errors[0]
@@ -108,12 +128,13 @@ def run_model_tests(warehouse: Warehouse, store_failures: bool = False) -> DataF
     return data_tests.enforce(fact, tests)
 
 
-def files_to_facts(deliveries: DataFrame | str, warehouse: Warehouse, source_zone: str | None = "UTC") -> ChainResult:
+def files_to_facts(
+    deliveries: DataFrame | str, warehouse: Warehouse, source_zone: str | None = "UTC", feed: Feed = SHOP_FEED
+) -> ChainResult:
     """Load the delivered orders and customers, build the models on them and test the geography fact.
 
     A source without rows stops the chain before any table is replaced.
     """
-    sources = {"SHOP_ORDERS": models.ORDER_COLUMNS, "SHOP_CUSTOMERS": models.CUSTOMER_COLUMNS}
-    rows_loaded = shop_files.replace_tables(deliveries, warehouse, tables=list(sources), declared_columns=sources)
-    built = build_models(*(warehouse.table(name).read() for name in sources), warehouse, source_zone)
+    rows_loaded = shop_files.replace_tables(deliveries, warehouse, feed.only(*SOURCES), declared_columns=COLUMNS)
+    built = build_models(*SOURCES, warehouse, source_zone)
     return ChainResult(rows_loaded, run_model_tests(warehouse), built["fact_orders_geography"])

@@ -21,8 +21,9 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Times are as written in the source. Of several addresses at one moment, the smallest counts.
     """
     times = orders.select("customer_id", parse_time(F.col("order_purchase_timestamp")).alias("time"))
+    resident = [PERSON, "customer_state", "customer_city"]
     addresses = (
-        with_buyer(times.dropna(), customers.dropna(subset=[PERSON, "customer_state", "customer_city"]), PERSON, "customer_state", "customer_city")
+        with_buyer(times.dropna(), customers.dropna(subset=resident), *resident)
         .groupBy(PERSON, "time")
         .agg(F.min(F.struct("customer_state", "customer_city")).alias("address"))
     )
@@ -69,7 +70,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .where("smallest != greatest")
         .drop("greatest")
     )
-    linked = connected_components(skew_join(people, shared_records, "customer_id").select(PERSON, "smallest").distinct())
+    links = skew_join(people, shared_records, "customer_id").select(PERSON, "smallest").distinct()
+    linked = connected_components(links)
     sizes = linked.groupBy("root").agg((F.count("*") + 1).alias("size"))
     grouped = skew_join(linked, sizes, "root").unionByName(sizes.withColumn("node", F.col("root")))
     return (

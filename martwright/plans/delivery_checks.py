@@ -1,52 +1,81 @@
 """Look at delivered files before loading them: where they would go, whether they are whole, and what changed."""
 
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.encoding import is_multibyte_utf8, latin1_to_utf8
-from martwright.functions.names import column
-from martwright.operators.profiling import infer_types
+from martwright.functions.text import relabel
 from martwright.operators.sizing import measured, spread
 from martwright.operators.timelines import with_previous
-from martwright.plans import shop_files
-from martwright.scratch import Scratch
-from martwright.session import report_frame, run_together
+from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
+from martwright.session import report_frame
 from martwright.sinks.files import write_files
-from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_content
-from martwright.sources.deliveries import current_files, file_path
+from martwright.sources.deliveries import Feed, current_files, file_path, stem_table_name
 
-_TYPE_REPORT = "table_name string, column_name string, inferred_type string, file_count bigint, leading_zero_count bigint"
+
+def _paths_with_ledger_entry(arrivals: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame:
+    return (
+        arrivals.groupBy("folder", "base_name")
+        .agg(F.count("*").alias("arrivals"), F.max("arrived_at").alias("arrived_at"))
+        .withColumns({"path": file_path(), "table_name": feed.table_of(F.col("base_name"))})
+        .join(ledger.select("file_name", "load_timestamp"), F.col("path") == F.col("file_name"), "left")
+    )
 
 
-def routing(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+def routing(arrivals: DataFrame, ledger: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
     """For each delivered path, the table that it feeds and whether a ledger load would load, skip or ignore it.
 
     ``stem_table_name`` is the name that the file's own stem suggests, for deciding on files that are not listed yet.
     """
-    paths = arrivals.groupBy("folder", "base_name").agg(F.count("*").alias("arrivals")).withColumn("path", file_path())
-    stem = F.when(F.col("base_name").endswith(".csv"), F.regexp_replace("base_name", r"\.csv\z", ""))
-    table = shop_files.target_table()
-    action = F.when(table.isNull(), "ignore").when(F.isnotnull("file_name"), "skip").otherwise("load")
-    return paths.join(ledger, F.col("path") == F.col("file_name"), "left").select(
+    action = F.when(F.isnull("table_name"), "ignore").when(F.isnotnull("file_name"), "skip").otherwise("load")
+    return _paths_with_ledger_entry(arrivals, ledger, feed).select(
         "path",
         "arrivals",
-        table.alias("table_name"),
-        F.upper(stem).alias("stem_table_name"),
+        "table_name",
+        stem_table_name(F.col("base_name")).alias("stem_table_name"),
         action.alias("action"),
         "load_timestamp",
     )
 
 
-def completeness(arrivals: DataFrame) -> DataFrame:
-    """For each folder and listed name, whether the current file is ``missing``, ``empty`` or ``ok``, with its counts."""
-    names = F.array(*map(F.lit, shop_files.LISTED_FILES))
-    expected = arrivals.select("folder").distinct().withColumn("base_name", F.explode(names))
-    delivered = (
-        shop_files.split_listed(current_files(shop_files.listed(arrivals)))
-        .select("folder", "base_name", csv_content.record_count().alias("record_count"), F.size("lines").alias("lines"))
+def freshness(
+    arrivals: DataFrame,
+    ledger: DataFrame,
+    feed: Feed = SHOP_FEED,
+    as_of: datetime | None = None,
+    tolerance: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Per table: when a file last arrived and was last loaded, and how many paths the ledger does not have.
+
+    ``status`` is ``silent`` if nothing arrived within ``tolerance`` before ``as_of`` (UTC; by default the feed's last
+    arrival), ``behind`` if the last load is more than that before the last arrival, and otherwise ``fresh``.
+    """
+    listed = feed.listed(arrivals)
+    activity = (
+        _paths_with_ledger_entry(listed, ledger, feed)
+        .groupBy("table_name")
+        .agg(
+            F.max("arrived_at").alias("last_arrival_at"),
+            F.max("load_timestamp").alias("last_load_at"),
+            F.count_if(F.isnull("file_name")).alias("paths_not_loaded"),
+        )
+    )
+    now = F.lit(str(as_of)).cast("timestamp_ntz") if as_of else listed.select(F.max("arrived_at")).scalar()
+    is_delivering = F.col("last_arrival_at") + F.lit(tolerance) >= now
+    is_loading = F.col("last_load_at") + F.lit(tolerance) >= F.col("last_arrival_at")
+    status = F.when(is_delivering, F.when(is_loading, "fresh").otherwise("behind")).otherwise("silent")
+    tables = report_frame(arrivals.sparkSession, [(table,) for table in feed.tables], "table_name string")
+    return tables.join(activity, "table_name", "left").fillna(0).withColumn("status", status)
+
+
+def completeness(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
+    """For each folder and listed name: whether the current file is ``missing``, ``empty`` or ``ok``, and its counts."""
+    expected = arrivals.select("folder").distinct().withColumn("base_name", F.explode(F.lit(list(feed.files))))
+    delivered = feed.split_current(arrivals).select(
+        "folder", "base_name", csv_content.record_count().alias("record_count"), F.size("lines").alias("lines")
     )
     records = F.col("record_count")
     status = F.when(records.isNull(), "missing").when(records == 0, "empty").otherwise("ok")
@@ -60,43 +89,68 @@ def completeness(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def redelivery_diff(arrivals: DataFrame) -> DataFrame:
+def header_drift(arrivals: DataFrame) -> DataFrame:
+    """The current files whose header departs from their table's declared columns, and in which way.
+
+    The load takes such files in its stride, so a column that a sender dropped would otherwise only show as nulls.
+    """
+    headers = {table: [name.upper() for name in names] for table, names in COLUMNS.items()}
+    declared, header = relabel(F.col("table_name"), headers), F.col("header")
+    compared = SHOP_FEED.split_current(arrivals).select(
+        "path",
+        "table_name",
+        F.sort_array(F.array_except(declared, header)).alias("missing_columns"),
+        F.sort_array(F.array_except(header, declared)).alias("extra_columns"),
+        (F.array_intersect(header, declared) != F.array_intersect(declared, header)).alias("is_reordered"),
+    )
+    return compared.where("array_size(missing_columns) + array_size(extra_columns) > 0 OR is_reordered")
+
+
+def redelivery_diff(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
     """How each listed file that came again differs from the arrival before it, in bytes and in records.
 
     Records are never paired up. Each counts +1 in its own file's comparison and -1 in that of the next arrival, and
-    what does not cancel out was added or removed.
+    what does not cancel out was added or removed. Only a record's SHA-256 is shuffled.
     """
-    files = shop_files.listed(arrivals)
+    files = feed.listed(arrivals)
     names = files.select("file_id", "arrived_at", file_path().alias("path"))
-    repeats = with_previous(names, "path", "arrived_at", "file_id", "previous_file_id").where("previous_file_id IS NOT NULL")
     sides = F.create_map("file_id", F.lit(1), "previous_file_id", F.lit(-1))
-    comparisons = repeats.select(F.struct("file_id", "previous_file_id").alias("pair"), F.explode(sides).alias("file_id", "sign"))
+    comparisons = (
+        with_previous(names, "path", "arrived_at", "file_id", "previous_file_id")
+        .where(F.isnotnull("previous_file_id"))
+        .select(F.struct("file_id", "previous_file_id").alias("pair"), F.explode(sides).alias("file_id", "sign"))
+    )
     compared = files.join(measured(comparisons), "file_id")
 
-    digest = F.sha2("content", 256)
-    same_bytes = compared.select("pair", digest.alias("digest")).groupBy("pair").agg(
-        (F.min("digest") == F.max("digest")).alias("same_bytes")
+    same_bytes = (
+        compared.select("pair", F.sha2("content", 256).alias("digest"))
+        .groupBy("pair")
+        .agg((F.min("digest") == F.max("digest")).alias("same_bytes"))
     )
     surplus = F.col("surplus")
     changes = (
-        csv_content.record_cells(shop_files.split_listed(compared), ["pair", "sign"])
-        .groupBy("pair", F.expr("unhex(sha2(to_json(cells), 256))"))
+        csv_content.record_cells(feed.split(compared), ["pair", "sign"])
+        .groupBy("pair", F.unhex(F.sha2(F.to_json("cells"), 256)))
         .agg(F.sum("sign").alias("surplus"))
         .groupBy("pair")
-        .agg(F.sum(F.when(surplus > 0, surplus)).alias("records_added"), F.sum(F.when(surplus < 0, -surplus)).alias("records_removed"))
+        .agg(
+            F.sum(F.when(surplus > 0, surplus)).alias("records_added"),
+            F.sum(F.when(surplus < 0, -surplus)).alias("records_removed"),
+        )
     )
-    return same_bytes.join(changes, "pair", "left").fillna(0).select("pair.*", "same_bytes", "records_added", "records_removed")
+    report = same_bytes.join(changes, "pair", "left").fillna(0)
+    return report.select("pair.*", "same_bytes", "records_added", "records_removed")
 
 
-def transcode(arrivals: DataFrame, target: str) -> DataFrame:
+def transcode(arrivals: DataFrame, target: str, feed: Feed = SHOP_FEED) -> DataFrame:
     """Store each current listed file below ``target`` as UTF-8, with ``_utf8`` in its name, and describe the result.
 
     Every file is taken for ISO-8859-1. ``was_utf8`` flags those that already were UTF-8 and are garbled by that.
     """
-    files = spread(current_files(shop_files.listed(arrivals)), "file_id").withColumnRenamed("content", "original")
+    files = spread(current_files(feed.listed(arrivals)), "file_id").withColumnRenamed("content", "original")
     converted = files.withColumn("content", latin1_to_utf8(F.col("original"))).select(
         "file_id",
-        F.regexp_replace(file_path(), r"\.csv\z", "_utf8.csv").alias("output_path"),
+        F.concat(F.regexp_replace(file_path(), r"\.csv\z", ""), F.lit("_utf8.csv")).alias("output_path"),
         F.octet_length("original").cast("bigint").alias("bytes_in"),
         F.octet_length("content").cast("bigint").alias("bytes_out"),
         F.sha2("content", 256).alias("sha256"),
@@ -104,27 +158,3 @@ def transcode(arrivals: DataFrame, target: str) -> DataFrame:
         "content",
     )
     return write_files(converted, "output_path", target)
-
-
-def load_with_inferred_types(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace each table with column types inferred from all values of all its files, and report the types."""
-    spark = warehouse.spark
-    with Scratch(spark) as scratch:
-        files = scratch.save(shop_files.split_listed(current_files(shop_files.listed(arrivals))), "table_name")
-        tables = shop_files.table_records(files)
-        cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
-        report = (
-            shop_files.header_columns(files)
-            .join(infer_types(cells), ["table_name", "column_name"], "left")
-            .fillna({"inferred_type": "string", "leading_zero_count": 0})
-            .select("table_name", "column_name", "inferred_type", "file_count", "leading_zero_count")
-            .collect()
-        )
-        types = {(row.table_name, row.column_name): row.inferred_type for row in report}
-
-        def write_typed(table: str) -> int:
-            typed = tables[table].select(*(column(name).cast(types[table, name]) for name in tables[table].columns))
-            return shop_files.replace_table(typed, warehouse, table)
-
-        run_together(spark, {table: partial(write_typed, table) for table in tables})
-    return report_frame(spark, report, _TYPE_REPORT)

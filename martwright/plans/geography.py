@@ -29,10 +29,11 @@ def top_cities(purchases: DataFrame, per_state: int = 3) -> DataFrame:
     """The cities with most buyers in each year and state, with their share of the state's distinct buyers."""
     buyers = purchases.select(purchase_year(), *models.BUYER_COLUMNS).dropna()
     people = F.col("people")
+    new_to_state = F.when(F.col("new_from") < len(_LEVELS), people)
     cities = (
         counts_by_first_appearance(buyers, _LEVELS, {"people": "customer_unique_id"})
         .groupBy(*_LEVELS)
-        .agg(F.sum(people).alias("people"), F.sum(F.when(F.col("new_from") < len(_LEVELS), people)).alias("new_to_state"))
+        .agg(F.sum(people).alias("people"), F.sum(new_to_state).alias("new_to_state"))
     )
     state = Window.partitionBy("order_purchase_year", "customer_state")
     return cities.select(
@@ -68,10 +69,11 @@ def monthly_reach_summaries(purchases: DataFrame) -> DataFrame:
 def reach_from_summaries(summaries: DataFrame) -> DataFrame:
     """Estimated distinct buyers per state and year, per state and in total. A summary given twice changes nothing."""
     level = F.when(F.grouping("customer_state") == 1, "total").when(F.grouping("order_purchase_year") == 1, "state")
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
     return (
         summaries.select("*", purchase_year("purchase_month"))
         .rollup("customer_state", "order_purchase_year")
-        .agg(level.otherwise("state_year").alias("level"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"))
+        .agg(level.otherwise("state_year").alias("level"), buyers.alias("approx_customers"))
         .select("level", "customer_state", "order_purchase_year", "approx_customers")
     )
 
@@ -85,9 +87,10 @@ def reconcile_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
         purchase_year("order_purchase_timestamp"), "order_status", "order_id", "customer_id"
     )
     placed = models.with_buyer(kept, customers, "customer_state", "customer_city", F.lit(1).alias("place"), how="left")
-    per_order = placed.distinct().groupBy("order_purchase_year", "order_status", "order_id").agg(F.count("place").alias("places"))
+    groups = ["order_purchase_year", "order_status"]
+    per_order = placed.distinct().groupBy(*groups, "order_id").agg(F.count("place").alias("places"))
     places = F.when(F.isnotnull("order_id"), F.col("places"))
-    return per_order.groupBy("order_purchase_year", "order_status").agg(
+    return per_order.groupBy(groups).agg(
         F.count(places).alias("fact_order_count"),
         F.sum(F.coalesce(places, F.lit(0))).alias("geography_order_count"),
         F.count_if(places == 0).alias("unmatched_orders"),

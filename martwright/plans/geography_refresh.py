@@ -15,6 +15,7 @@ from martwright.operators.distinct_counts import group_members, member_counts
 from martwright.operators.joins import unseen_rows
 from martwright.plans import models
 from martwright.plans.models import GEOGRAPHY_COUNTS, GEOGRAPHY_GROUPS
+from martwright.plans.shop_tables import ORDER_TIMES
 from martwright.session import run_together
 from martwright.sinks.warehouse import BATCH, PERIOD, Warehouse, periods_of
 
@@ -58,13 +59,13 @@ def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse,
     order_log, customer_log, members = map(warehouse.batch_table, (ORDERS, CUSTOMERS, MEMBERS))
     if batch < (order_log.last_batch() or 0) and not members.has_batch(batch):
         raise JobError(f"Batch {batch} is new, but batch {order_log.last_batch()} has already been taken in.")
-    kept = models.int_orders_clean(models.stg_orders(orders)).drop(*models.ORDER_TIMES[1:])
+    kept = models.int_orders_clean(models.stg_orders(orders)).drop(*ORDER_TIMES[1:])
     buyers = models.distinct_buyers(models.stg_customers(customers))
-    run_together(
-        warehouse.spark, {ORDERS: partial(order_log.write, kept, batch), CUSTOMERS: partial(customer_log.write, buyers, batch)}
-    )
+    writes = {ORDERS: partial(order_log.write, kept, batch), CUSTOMERS: partial(customer_log.write, buyers, batch)}
+    run_together(warehouse.spark, writes)
 
-    found = group_members(_new_pairs(warehouse, batch).select("*", models.purchase_year()), GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS)
+    pairs = _new_pairs(warehouse, batch).select("*", models.purchase_year())
+    found = group_members(pairs, GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS)
     if members.exists():
         found = unseen_rows(found, members.read().where(F.col(BATCH) < batch))
     members.write(found, batch)

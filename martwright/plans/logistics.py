@@ -41,7 +41,7 @@ def _month_and_duration() -> list[Column]:
 
 
 def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per state and purchase month: deliveries, how many came after the promised day, and their mean and median days."""
+    """Per state and purchase month: deliveries, how many came after the promised day, and mean and median days."""
     delivered = _completed(orders.where(F.col("order_status") == "delivered"), "promised_at")
     is_late = F.to_date("delivered_at") > F.to_date("promised_at")
     deliveries = (
@@ -82,9 +82,14 @@ def _smallest_zips(rows: DataFrame, key: str, zip_text: str, positions: DataFram
 
 
 def freight_by_distance(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame, band_km: int = 100
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    geolocation: DataFrame,
+    band_km: int = 100,
 ) -> DataFrame:
-    """Items, mean distance and mean freight per band of distance between seller and buyer; null if either is unplaced."""
+    """Items, mean distance and mean freight per band of distance from seller to buyer; null if either is unplaced."""
     positions = measured(zip_positions(geolocation))
     origins = _smallest_zips(sellers, "seller_id", "seller_zip_code_prefix", positions)
     homes = _smallest_zips(customers, "customer_id", "customer_zip_code_prefix", positions)
@@ -96,7 +101,7 @@ def freight_by_distance(
     lines = items.distinct().select("order_id", "seller_id", "freight_value")
     shipped = skew_join(lines, measured(origins), "seller_id", "left", keys_from=items)
     routes = skew_join(shipped.drop("seller_id"), destinations, "order_id", "left", keys_from=items)
-    distances = routes.select(great_circle_km(F.col("place.position"), F.col("destination")).alias("km"), "freight_value")
+    distances = routes.withColumn("km", great_circle_km(F.col("place.position"), F.col("destination")))
     return distances.groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km")).agg(
         F.count("*").alias("item_count"),
         F.avg("km").alias("mean_km"),

@@ -12,20 +12,12 @@ from martwright.functions.times import convert_zone, parse_time
 from martwright.operators.cleaning import convert, select_by_name
 from martwright.operators.data_tests import WARN, DataTest, non_negative, not_null
 from martwright.operators.joins import skew_join
+from martwright.plans.shop_tables import CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_TIMES
 
 SHOP_ZONE = "America/Sao_Paulo"
 # The statuses of an order that went ahead.
 KEPT_STATUSES = ("shipped", "approved", "delivered")
 
-ORDER_STEPS = (
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-)
-ORDER_TIMES = (*ORDER_STEPS, "order_estimated_delivery_date")
-ORDER_COLUMNS = ("order_id", "customer_id", "order_status", *ORDER_TIMES)
-CUSTOMER_COLUMNS = ("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
 ORDER_CONVERTERS = dict.fromkeys(ORDER_TIMES, parse_time)
 CUSTOMER_CONVERTERS = {"customer_zip_code_prefix": zip_prefix}
 
@@ -77,7 +69,7 @@ def with_buyer(orders: DataFrame, customers: DataFrame, *columns: str | Column,
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """``int_orders_join_customers`` straight from the two sources, for models to which copied rows make no difference."""
+    """``int_orders_join_customers`` straight from the two sources, for models that copied rows do not change."""
     return int_orders_join_customers(stg_orders(orders), distinct_buyers(stg_customers(customers)))
 
 

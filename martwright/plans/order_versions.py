@@ -1,4 +1,4 @@
-"""One row per order: chosen among the versions in the source, or merged in from delivered corrections."""
+"""The versions of an order: the current one in the source, corrections from delivered files, and their history."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +7,17 @@ from martwright.functions.times import parse_time, period_name
 from martwright.operators.cleaning import select_by_name
 from martwright.operators.joins import skew_join
 from martwright.operators.picking import greatest_per_key, nulls_last
-from martwright.plans import shop_files
-from martwright.plans.models import ORDER_COLUMNS, ORDER_STEPS
+from martwright.operators.timelines import validity_periods
+from martwright.plans.shop_tables import ORDER_COLUMNS, ORDER_STEPS, SHOP_FEED
 from martwright.scratch import Scratch
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
-from martwright.sources.deliveries import as_arrivals
+from martwright.sources.deliveries import ARRIVAL_ORDER, as_arrivals
 
+ORDER_FEED = SHOP_FEED.only("SHOP_ORDERS")
 MERGED_ORDERS = "shop_orders_merged"
 MERGE_QUARANTINE = "shop_orders_merge_quarantine"
 
-_ARRIVAL_ORDER = ("arrived_at", "file_id")
-
 
 def current_versions(orders: DataFrame) -> DataFrame:
     """For each order id the row that got furthest, with the number of its rows and of its distinct versions.
@@ -65,46 +64,63 @@ def _rejected_records(files: DataFrame, records: DataFrame) -> DataFrame:
     return csv_content.malformed_records(files, ["path", "file_id"]).unionByName(without_id)
 
 
+def _winning_records(records: DataFrame) -> DataFrame:
+    """For each order id the last record of its last arrival, in the columns of the target."""
+    changes = records.where(F.isnotnull("order_id")).drop("path")
+    return greatest_per_key(changes, ["order_id"], [*ARRIVAL_ORDER, "record_number"]).select(
+        *ORDER_COLUMNS, F.lit("inserted").alias("merge_action"), "file_id", "arrived_at", _purchase_period()
+    )
+
+
 def _newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that change the target, with their ``merge_action`` and the ``old_periods`` they leave."""
+    origins = stored.select("order_id", "merge_action", *ARRIVAL_ORDER, PERIOD)
     matches = (
-        skew_join(stored.select("order_id", "merge_action", *_ARRIVAL_ORDER, PERIOD), winners.select("order_id"), "order_id")
+        skew_join(origins, winners.select("order_id"), "order_id")
         .groupBy("order_id")
         .agg(
-            F.max(F.when(F.isnotnull("file_id"), F.struct(*_ARRIVAL_ORDER))).alias("merged_from"),
+            F.max(F.when(F.isnotnull("file_id"), F.struct(*ARRIVAL_ORDER))).alias("merged_from"),
             F.max(F.col("merge_action") != "inserted").alias("is_original"),
             F.collect_set(PERIOD).alias("old_periods"),
         )
     )
     return (
         winners.join(matches, "order_id", "left")
-        .where(F.isnull("merged_from") | (F.col("merged_from") < F.struct(*_ARRIVAL_ORDER)))
+        .where(F.isnull("merged_from") | (F.col("merged_from") < F.struct(*ARRIVAL_ORDER)))
         .withColumn("merge_action", F.when(F.col("is_original"), "updated").otherwise("inserted"))
         .select(*stored.columns, "old_periods")
     )
 
 
-def merge_order_files(deliveries: DataFrame | str, warehouse: Warehouse, batch: int = 1) -> None:
-    """Merge every arrival of the orders file into the target, by order id.
+def merge_order_files(deliveries: DataFrame | str, warehouse: Warehouse, batch: int = 1) -> list[str]:
+    """Merge every arrival of the orders file into the target, by order id. Returns the purchase months changed.
 
     The last record of the last arrival wins and replaces all stored rows of its id. Stored rows remember their
     arrival, so merging a file again, or an older one, changes nothing. Only the purchase months that lose or gain a
     row are rewritten. Malformed records and those without an id become batch ``batch`` of the quarantine.
     """
     target = warehouse.period_table(MERGED_ORDERS)
-    arrivals = shop_files.listed(as_arrivals(warehouse.spark, deliveries), ["SHOP_ORDERS"])
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(shop_files.split_listed(arrivals))
-        records = csv_content.records(files, ORDER_COLUMNS, ["path", *_ARRIVAL_ORDER], numbered=True)
+        files = scratch.save(ORDER_FEED.split(ORDER_FEED.listed(as_arrivals(warehouse.spark, deliveries))))
+        records = csv_content.records(files, ORDER_COLUMNS, ["path", *ARRIVAL_ORDER], numbered=True)
         warehouse.batch_table(MERGE_QUARANTINE).write(_rejected_records(files, records), batch)
 
-        changes = records.where(F.isnotnull("order_id")).drop("path")
-        winners = greatest_per_key(changes, ["order_id"], [*_ARRIVAL_ORDER, "record_number"])
-        winners = scratch.save(
-            winners.select(*ORDER_COLUMNS, F.lit("inserted").alias("merge_action"), "file_id", "arrived_at", _purchase_period())
-        )
+        winners = scratch.save(_winning_records(records))
         stored = target.begin_update(winners.schema)
         accepted = scratch.save(_newer_than_stored(winners, stored))
         touched = periods_of(accepted.select(PERIOD).union(accepted.select(F.explode("old_periods"))))
-        kept = skew_join(stored.where(F.col(PERIOD).isin(touched)), accepted.select("order_id"), "order_id", "left_anti")
+        affected = stored.where(F.col(PERIOD).isin(touched))
+        kept = skew_join(affected, accepted.select("order_id"), "order_id", "left_anti")
         target.finish_update(kept.unionByName(accepted.drop("old_periods")), touched)
+    return touched
+
+
+def status_history(arrivals: DataFrame) -> DataFrame:
+    """Each order's status as the delivered files told it: numbered periods from one arrival to the next that differs.
+
+    A merge keeps only the last word on an order; this shows what was known when. Records without a status say nothing.
+    """
+    files = ORDER_FEED.split(ORDER_FEED.listed(arrivals))
+    reports = csv_content.records(files, ["order_id", "order_status"], ARRIVAL_ORDER, numbered=True).dropna()
+    last_words = greatest_per_key(reports, ["order_id", "arrived_at"], ["file_id", "record_number"])
+    return validity_periods(last_words, "order_id", "arrived_at", "order_status")

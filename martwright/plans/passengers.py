@@ -17,11 +17,10 @@ from martwright.sinks.csv_files import write_csv
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import as_arrivals, split_current
+from martwright.sources.deliveries import Feed, as_arrivals
 
 log = logging.getLogger(__name__)
 
-PASSENGER_FILE = "passengers.csv"
 # The kept columns as a passenger file spells them, and the categories of the two that have a fixed domain.
 KEPT_HEADERS = ("Name", "Sex", "Age", "Survived")
 SEXES = ("male", "female")
@@ -29,6 +28,7 @@ SURVIVAL_LABELS = {0: "No", 1: "Yes"}
 
 PASSENGERS = "PASSENGERS"
 REJECTED_FILES = "PASSENGER_FILES_REJECTED"
+PASSENGER_FEED = Feed({"passengers.csv": PASSENGERS}, UTF_8)
 
 _KEPT_COLUMNS = [header.lower() for header in KEPT_HEADERS]
 
@@ -73,17 +73,19 @@ def load_files(deliveries: DataFrame | str, warehouse: Warehouse, strict: bool =
     Each file may order its columns as it likes. One that lacks a kept column is rejected whole and listed, with what
     it lacks, in ``PASSENGER_FILES_REJECTED``; with ``strict`` it then stops the job.
     """
-    lacking = F.filter(F.array(*map(F.lit, KEPT_HEADERS)), lambda name: ~F.array_contains("header", F.upper(name)).eqNullSafe(True))
+    header = F.coalesce("header", F.array())
+    lacking = F.filter(F.lit(list(KEPT_HEADERS)), lambda name: ~F.array_contains(header, F.upper(name)))
+    is_rejected = F.size("missing_columns") > 0
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(split_current(as_arrivals(warehouse.spark, deliveries), PASSENGER_FILE, UTF_8))
+        files = scratch.save(PASSENGER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)))
         files = files.withColumn("missing_columns", lacking)
         report = warehouse.table(REJECTED_FILES)
-        if rejected := report.replace(files.where(F.size("missing_columns") > 0).select("file_id", "path", "missing_columns")):
+        if rejected := report.replace(files.where(is_rejected).select("file_id", "path", "missing_columns")):
             if strict:
                 first = report.read().first()
                 raise MissingColumnError(f"{first.path} lacks the columns {', '.join(first.missing_columns)}.")
             log.warning("%d passenger files lack a kept column; see %s", rejected, report.name)
-        records = csv_content.records(files.where(F.size("missing_columns") == 0), _KEPT_COLUMNS, ["file_id"])
+        records = csv_content.records(files.where(~is_rejected), _KEPT_COLUMNS, ["file_id"])
         return warehouse.table(PASSENGERS).replace(with_declared_types(records))
 
 

@@ -33,13 +33,14 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
 
 
 def zip_locations(geolocation: DataFrame) -> DataFrame:
-    """One row per zip prefix: the medians of its distinct points, which stray points cannot move, and its usual city."""
+    """One row per zip prefix: the medians of its distinct points, which strays cannot move, and its usual city."""
     points = _points_with_zip(geolocation)
-    coordinates = points.select("zip", "lat", "lng").distinct().unpivot("zip", ["lat", "lng"], "axis", "degrees")
+    axes = ["lat", "lng"]
+    coordinates = points.select("zip", *axes).distinct().unpivot("zip", axes, "axis", "degrees")
     centres = (
         exact_median(coordinates, ["zip", "axis"], "degrees", _MEDIAN_BUCKET_DEGREES)
         .groupBy("zip", F.col("row_count").alias("point_count"))
-        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}") for axis in ("lat", "lng")))
+        .agg(*(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}") for axis in axes))
     )
     names = (
         points.dropna(subset=["state_code", "city"])
@@ -48,13 +49,12 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
         .groupBy("zip")
         .agg(most_frequent(F.col("count"), "state_code", "city").alias("usual"))
     )
-    return centres.join(names, "zip", "left").select(
-        F.col("zip").alias("zip_code_prefix"), "point_count", "median_lat", "median_lng", "usual.state_code", "usual.city"
-    )
+    located = centres.join(names, "zip", "left").select(*centres.columns, "usual.state_code", "usual.city")
+    return located.withColumnRenamed("zip", "zip_code_prefix")
 
 
 def standard_city_names(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Each spelling of a city with the commonest spelling, in its state, that differs only in case, accents or spacing."""
+    """Each spelling of a city with the commonest one in its state that differs only in case, accents or spacing."""
     sources = {"customer": customers, "seller": sellers, "geolocation": geolocation}
     mentions = union_all(
         rows.select(F.col(f"{prefix}_state").alias("state_code"), F.col(f"{prefix}_city").alias("raw_city"))

@@ -6,19 +6,10 @@ from pyspark.sql import functions as F
 from martwright.functions.encoding import repair_garbling
 from martwright.operators.cleaning import select_by_name
 from martwright.operators.sizing import with_columns_once
+from martwright.plans.shop_tables import REVIEW_COLUMNS
 from martwright.sinks.csv_files import write_csv
 from martwright.sources.csv_files import read_csv
 
-REVIEW_COLUMNS = (
-    "review_id",
-    "order_id",
-    "review_score",
-    "review_comment_title",
-    "review_comment_message",
-    "review_creation_date",
-    "review_answer_timestamp",
-)
-
 
 def repair_messages(reviews: DataFrame) -> DataFrame:
     """Each review's ``message`` as it was before being misread as ISO-8859-1, and how many ``repairs`` that took."""

@@ -6,41 +6,28 @@ from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.functions.times import month_start
-from martwright.operators.cleaning import fill_with_mean
 from martwright.operators.joins import skew_join
 from martwright.operators.picking import nulls_last
 from martwright.plans.models import int_orders_clean, stg_orders, with_buyer
+from martwright.plans.products import CATEGORY, product_categories
 from martwright.session import cached
 
 MONEY = "decimal(22,2)"
-PRODUCT_MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
 def _money_total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).cast(MONEY)
 
 
-def product_categories(products: DataFrame) -> DataFrame:
-    """One category per product that has any: the smallest of those it is listed under."""
-    known = products.select("product_id", "product_category_name").dropna()
-    return known.groupBy("product_id").agg(F.min("product_category_name").alias("product_category_name"))
-
-
-def fill_product_measures(products: DataFrame) -> DataFrame:
-    """Missing weights and sizes set to the category's mean, else the overall mean, with a count of those filled."""
-    gaps = sum(F.isnull(name).cast("int") for name in PRODUCT_MEASURES)
-    counted = products.select("product_id", "product_category_name", *PRODUCT_MEASURES, gaps.alias("filled_count"))
-    filled = fill_with_mean(counted, PRODUCT_MEASURES, within="product_category_name")
-    return filled.withColumn("filled_count", F.col("filled_count") - gaps)
-
-
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each distinct line of an order that went ahead, with the details of its order and its buyer.
 
     Where an order has several versions or customer rows, the earliest purchase is taken, then the smallest values.
     """
     buyer = ("customer_unique_id", "customer_state", "customer_city")
-    kept = int_orders_clean(stg_orders(orders)).select("order_id", "customer_id", "order_purchase_timestamp", "order_status")
+    kept = int_orders_clean(stg_orders(orders)).select(
+        "order_id", "customer_id", "order_purchase_timestamp", "order_status"
+    )
     details = (
         with_buyer(kept, customers, *buyer)
         .groupBy("order_id")
@@ -52,14 +39,15 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame)
             *(f"chosen.{name}" for name in buyer),
         )
     )
-    return skew_join(items.distinct(), details, "order_id", keys_from=items).select(
-        "order_id", "order_item_id", "order_status", "order_purchase_date", *buyer, "product_id", "seller_id", "price", "freight_value"
-    )
+    sale = ("product_id", "seller_id", "price", "freight_value")
+    lines = skew_join(items.distinct(), details, "order_id", keys_from=items)
+    return lines.select("order_id", "order_item_id", "order_status", "order_purchase_date", *buyer, *sale)
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order's items cost, what was paid for it, and how the two compare. Both are summed in one shuffle."""
-    billed = items.distinct().select("order_id", (F.zeroifnull("price") + F.zeroifnull("freight_value")).alias("billed"))
+    cost = F.zeroifnull("price") + F.zeroifnull("freight_value")
+    billed = items.distinct().select("order_id", cost.alias("billed"))
     paid = payments.distinct().select("order_id", F.zeroifnull("payment_value").alias("paid"))
     difference = F.col("difference")
     outcome = (
@@ -88,8 +76,9 @@ def monthly_category_revenue(items: DataFrame, orders: DataFrame, products: Data
         .dropna()
     )
     lines = items.distinct().select("order_id", "product_id", "price", "freight_value")
-    categorised = skew_join(lines, product_categories(products), "product_id", "left", keys_from=items).drop("product_id")
-    return skew_join(categorised, months, "order_id", keys_from=items).groupBy("purchase_month", "product_category_name").agg(
+    categorised = skew_join(lines, product_categories(products), "product_id", "left", keys_from=items)
+    dated = skew_join(categorised.drop("product_id"), months, "order_id", keys_from=items)
+    return dated.groupBy("purchase_month", CATEGORY).agg(
         F.count("*").alias("item_count"),
         F.count_distinct("order_id").alias("cnt_distinct_order"),
         _money_total("price").alias("revenue"),
@@ -119,7 +108,9 @@ def seller_scorecard(items: DataFrame, reviews: DataFrame, sellers: DataFrame) -
     return states.join(totals, "seller_id", "right")
 
 
-def frequent_category_sets(items: DataFrame, products: DataFrame, least_orders: int = 2, one_in: int = 5_000) -> DataFrame:
+def frequent_category_sets(
+    items: DataFrame, products: DataFrame, least_orders: int = 2, one_in: int = 5_000
+) -> DataFrame:
     """Every set of two or more categories that at least ``least_orders`` and one in ``one_in`` of all orders contain.
 
     FP-growth merges equal baskets into prefix trees inside each task, so no basket is expanded into its subsets.
@@ -128,7 +119,7 @@ def frequent_category_sets(items: DataFrame, products: DataFrame, least_orders:
     baskets = (
         skew_join(lines, product_categories(products), "product_id")
         .groupBy("order_id")
-        .agg(F.collect_set("product_category_name").alias("items"))
+        .agg(F.collect_set(CATEGORY).alias("items"))
         .select("items")
     )
     with cached(baskets):

@@ -3,43 +3,32 @@
 There are two ways to make a load safe to repeat: replace every table from the current files (``replace_tables``), or
 append only files that a ledger does not know yet (``append_new_files``). Either way the files are decoded and cut
 into lines once, into scratch storage partitioned by table, and each table is written from its own partition. Values
-stay text; giving them types is the work of staging.
+stay text, for staging to give them types, unless ``replace_with_inferred_types`` is used.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import EmptyInputError, JobError
-from martwright.functions.encoding import LATIN_1
-from martwright.functions.text import relabel
+from martwright.functions.names import column
 from martwright.functions.times import from_unix_seconds
 from martwright.operators.cleaning import upper_case_columns
+from martwright.operators.picking import greatest_per_key
+from martwright.operators.profiling import infer_types
 from martwright.operators.sizing import measured
+from martwright.plans.shop_tables import SHOP_FEED
 from martwright.scratch import Scratch
-from martwright.session import run_together
+from martwright.session import report_frame, run_together
 from martwright.sinks.warehouse import BATCH, BatchTable, Warehouse
 from martwright.sources import csv_content
-from martwright.sources.deliveries import as_arrivals, current_files, file_path, first_arrivals, split_arrivals
+from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals
 
 log = logging.getLogger(__name__)
 
-# The only file names that are loaded, and the table that each one feeds.
-LISTED_FILES = {
-    "shop_orders_dataset.csv": "SHOP_ORDERS",
-    "shop_customers_dataset.csv": "SHOP_CUSTOMERS",
-    "shop_order_items_dataset.csv": "SHOP_ORDER_ITEMS",
-    "shop_order_payments_dataset.csv": "SHOP_ORDER_PAYMENTS",
-    "shop_order_reviews_dataset.csv": "SHOP_ORDER_REVIEWS",
-    "shop_products_dataset.csv": "SHOP_PRODUCTS",
-    "shop_sellers_dataset.csv": "SHOP_SELLERS",
-    "shop_geolocation_dataset.csv": "SHOP_GEOLOCATION",
-    "product_category_name_translation.csv": "PRODUCT_CATEGORY_NAME_TRANSLATION",
-}
-SHOP_TABLES = tuple(LISTED_FILES.values())
 CHUNK_ROWS = 50_000
 MAX_COLUMNS = 10_000
 
@@ -47,53 +36,38 @@ LEDGER = "LOADED_FILES"
 QUARANTINE = "MALFORMED_RECORDS"
 SOURCE_FILE = "_SOURCE_FILE"
 
-_ORIGIN = ("table_name", "path", "file_id")
-
-
-def target_table() -> Column:
-    """The table that ``base_name`` feeds; null for a name that is not listed."""
-    return relabel(F.col("base_name"), LISTED_FILES)
-
-
-def listed(arrivals: DataFrame, tables: Collection[str] = SHOP_TABLES) -> DataFrame:
-    return arrivals.where(F.col("base_name").isin([name for name, table in LISTED_FILES.items() if table in tables]))
-
-
-def split_listed(arrivals: DataFrame, charset: str = LATIN_1) -> DataFrame:
-    return split_arrivals(arrivals, charset).withColumn("table_name", target_table())
+_TYPE_REPORT = """
+    table_name string, column_name string, inferred_type string, file_count bigint, leading_zero_count bigint
+"""
 
 
-def header_columns(files: DataFrame) -> DataFrame:
-    """Per table and column of the files that have records: its mean ``position`` and the ``file_count``."""
-    names = F.posexplode(F.array_distinct("header")).alias("position", "column_name")
-    return (
+def _header_columns(files: DataFrame) -> dict[str, dict[str, int]]:
+    """For each table with records: its columns, in the order usual in its files, and how many files have each."""
+    found = (
         files.where("has_records")
-        .select("table_name", names)
+        .select("table_name", F.posexplode(F.array_distinct("header")).alias("position", "column_name"))
         .groupBy("table_name", "column_name")
-        .agg(F.avg("position").alias("position"), F.count("*").alias("file_count"))
+        .agg(F.avg("position").alias("position"), F.count("*").alias("files"))
+        .orderBy("table_name", "position", "column_name")
+        .limit(MAX_COLUMNS + 1)
+        .collect()
     )
-
-
-def table_records(
-    files: DataFrame, declared_columns: Mapping[str, Sequence[str]] | None = None, keep: Sequence[str] = ()
-) -> dict[str, DataFrame]:
-    """The records of each table that has any, with every column that one of its files has, and any declared ones."""
-    found = header_columns(files).limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:
         raise JobError(f"The headers name more than {MAX_COLUMNS} columns; probably some files have no header.")
-    columns: dict[str, list[str]] = {}
-    for table, name, *_ in sorted(found, key=lambda row: (row.table_name, row.position, row.column_name)):
-        names = columns.setdefault(table, [declared.upper() for declared in (declared_columns or {}).get(table, ())])
-        if name not in names:
-            names.append(name)
-    return {
-        table: csv_content.records(files.where(F.col("table_name") == table), names, keep)
-        for table, names in columns.items()
-    }
+    columns: dict[str, dict[str, int]] = {}
+    for row in found:
+        columns.setdefault(row.table_name, {})[row.column_name] = row.files
+    return columns
+
+
+def table_records(files: DataFrame, table: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The well-formed records in one table's share of the split files."""
+    return csv_content.records(files.where(F.col("table_name") == table), columns, keep)
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
-    return csv_content.malformed_records(files, _ORIGIN)
+    """Each malformed record of the split files with its origin, its place in its file and the reason."""
+    return csv_content.malformed_records(files, ["table_name", "path", "file_id"])
 
 
 def replace_table(rows: DataFrame, warehouse: Warehouse, table: str) -> int:
@@ -101,32 +75,60 @@ def replace_table(rows: DataFrame, warehouse: Warehouse, table: str) -> int:
     return warehouse.table(table).replace(upper_case_columns(rows), CHUNK_ROWS)
 
 
+def _replace_all(tables: Mapping[str, DataFrame], files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
+    writes = {table: partial(replace_table, rows, warehouse, table) for table, rows in tables.items()}
+    writes[QUARANTINE] = partial(warehouse.table(QUARANTINE).replace, malformed_records(files))
+    written = run_together(warehouse.spark, writes)
+    return {table: written[table] for table in tables}
+
+
 def replace_tables(
     deliveries: DataFrame | str,
     warehouse: Warehouse,
+    feed: Feed = SHOP_FEED,
     skip_empty: bool = False,
-    tables: Collection[str] = SHOP_TABLES,
     declared_columns: Mapping[str, Sequence[str]] | None = None,
-    charset: str = LATIN_1,
 ) -> dict[str, int]:
     """Replace each table by the records of its current files, and return the rows loaded per table.
 
-    If a table would get no records at all, nothing is written and ``EmptyInputError`` is raised; with ``skip_empty``
-    that table is left as it is instead. Malformed records go to the table ``MALFORMED_RECORDS``.
+    A table gets every column that one of its files has, after any ``declared_columns``. If a table would get no
+    records at all, nothing is written and ``EmptyInputError`` is raised; with ``skip_empty`` that table is left as it
+    is instead. Malformed records go to the table ``MALFORMED_RECORDS``.
     """
-    spark = warehouse.spark
-    current = current_files(listed(as_arrivals(spark, deliveries), tables))
-    with Scratch(spark) as scratch:
-        files = scratch.save(split_listed(current, charset), "table_name")
-        records = table_records(files, declared_columns)
-        if empty := ", ".join(table for table in tables if table not in records):
+    with Scratch(warehouse.spark) as scratch:
+        files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
+        found = _header_columns(files)
+        if empty := ", ".join(table for table in feed.tables if table not in found):
             if not skip_empty:
                 raise EmptyInputError(f"The files for {empty} are missing or have no records.")
             log.warning("Skipping %s: the files are missing or have no records", empty)
-        writes = {table: partial(replace_table, rows, warehouse, table) for table, rows in records.items()}
-        writes[QUARANTINE] = partial(warehouse.table(QUARANTINE).replace, malformed_records(files))
-        written = run_together(spark, writes)
-    return {table: written[table] for table in records}
+        tables = {}
+        for table, names in found.items():
+            declared = map(str.upper, (declared_columns or {}).get(table, ()))
+            tables[table] = table_records(files, table, list(dict.fromkeys([*declared, *names])))
+        return _replace_all(tables, files, warehouse)
+
+
+def replace_with_inferred_types(deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED) -> DataFrame:
+    """Replace each table that has records, with column types inferred from all values of all its files.
+
+    Returns each column's type, the number of files that have it, and the values that as numbers lose leading zeros.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
+        found = _header_columns(files)
+        cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
+        inferred = {(table, name): (kind, zeros) for table, name, kind, zeros in infer_types(cells).collect()}
+        tables, report = {}, []
+        for table, names in found.items():
+            typed = []
+            for name, file_count in names.items():
+                kind, leading_zeros = inferred.get((table, name), ("string", 0))
+                typed.append(column(name).cast(kind))
+                report.append((table, name, kind, file_count, leading_zeros))
+            tables[table] = table_records(files, table, list(names)).select(typed)
+        _replace_all(tables, files, warehouse)
+    return report_frame(warehouse.spark, report, _TYPE_REPORT)
 
 
 def adopt_ledger(loaded_files: DataFrame, warehouse: Warehouse) -> None:
@@ -142,22 +144,25 @@ def _without_earlier(rows: DataFrame, table: BatchTable, run: int, key: str, sto
     return rows.join(table.read().where(F.col(BATCH) < run).select(F.col(stored_as).alias(key)), key, "left_anti")
 
 
-def _append_records(files: DataFrame, warehouse: Warehouse, run: int) -> dict[str, int]:
-    files = files.withColumn(SOURCE_FILE, F.col("path"))
-    records = table_records(files, keep=[SOURCE_FILE])
+def _append_records(files: DataFrame, warehouse: Warehouse, feed: Feed, run: int) -> dict[str, int]:
+    found = _header_columns(files)
     quarantine = warehouse.batch_table(QUARANTINE)
     # A file of only malformed records is never entered in the ledger, and must not be quarantined again on each run.
-    malformed = _without_earlier(files, quarantine, run, "file_id", "file_id").transform(malformed_records)
+    malformed = _without_earlier(malformed_records(files), quarantine, run, "file_id", "file_id")
     writes = {QUARANTINE: partial(quarantine.write, malformed, run)}
-    for name in SHOP_TABLES:
+    for name in feed.tables:
         table = warehouse.batch_table(name)
-        writes[name] = partial(table.write, records[name], run, CHUNK_ROWS) if name in records else partial(table.clear, run)
+        if name in found:
+            rows = table_records(files.withColumnRenamed("path", SOURCE_FILE), name, list(found[name]), [SOURCE_FILE])
+            writes[name] = partial(table.write, rows, run, CHUNK_ROWS)
+        else:
+            table.clear(run)
     written = run_together(warehouse.spark, writes)
-    return {name: written[name] for name in records}
+    return {name: written[name] for name in found}
 
 
 def append_new_files(
-    deliveries: DataFrame | str, warehouse: Warehouse, earliest: bool = False, charset: str = LATIN_1
+    deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED, earliest: bool = False
 ) -> dict[str, int]:
     """Append the listed files whose path is not in the ledger, enter them in it, and return the rows per table.
 
@@ -170,30 +175,33 @@ def append_new_files(
     """
     ledger = warehouse.batch_table(LEDGER)
     run = (ledger.last_batch() or 0) + 1
-    arrivals = listed(as_arrivals(warehouse.spark, deliveries))
-    new = _without_earlier(arrivals.drop("content").withColumn("path", file_path()), ledger, run, "path", "FILE_NAME")
-    wanted = measured((new if earliest else current_files(new)).select("file_id"))
+    arrivals = feed.listed(as_arrivals(warehouse.spark, deliveries))
+    names = arrivals.select(file_path().alias("path"), "arrived_at", "file_id")
+    new = _without_earlier(names, ledger, run, "path", "FILE_NAME")
+    wanted = measured((new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER)).select("file_id"))
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(split_listed(arrivals.join(wanted, "file_id", "left_semi"), charset), "table_name")
+        files = scratch.save(feed.split(arrivals.join(wanted, "file_id", "left_semi")), "table_name")
         if earliest:
-            files = first_arrivals(files.where("has_records")).unionByName(files.where("NOT has_records"))
-        rows_loaded = _append_records(files, warehouse, run)
+            too_late = scratch.save(later_arrivals(files.where("has_records")))
+            files = files.join(too_late, "file_id", "left_anti")
+        rows_loaded = _append_records(files, warehouse, feed, run)
         now = from_unix_seconds(F.unix_seconds(F.current_timestamp()))
         entries = files.where("has_records").select("path", now, "file_id")
         ledger.write(entries.toDF("FILE_NAME", "LOAD_TIMESTAMP", "FILE_ID"), run)
     return rows_loaded
 
 
-def ledger_audit(warehouse: Warehouse) -> DataFrame:
+def ledger_audit(warehouse: Warehouse, feed: Feed = SHOP_FEED) -> DataFrame:
     """Each ledger entry with its table, its run, its arrival and the rows that the table really holds from it."""
-    entries = warehouse.batch_table(LEDGER).read().select(
+    ledger = warehouse.batch_table(LEDGER).read()
+    entries = ledger.select(
         F.col("FILE_NAME").alias("file_name"),
-        relabel(F.substring_index("FILE_NAME", "/", -1), LISTED_FILES).alias("table_name"),
+        feed.table_of(F.substring_index("FILE_NAME", "/", -1)).alias("table_name"),
         F.col(BATCH).cast("int").alias("load_run"),
         F.col("FILE_ID").alias("file_id"),
     )
     origins = entries.select("file_name").limit(0)
-    for table in map(warehouse.batch_table, SHOP_TABLES):
+    for table in map(warehouse.batch_table, feed.tables):
         if table.exists():
             origins = origins.union(table.read().select(SOURCE_FILE))
     return entries.join(origins.groupBy("file_name").agg(F.count("*").alias("rows_loaded")), "file_name", "left")

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import convert_zone, parse_time
 from martwright.operators.cleaning import unreadable_values
-from martwright.operators.data_tests import DataTest, failing_rows
+from martwright.operators.data_tests import (
+    WARN,
+    DataTest,
+    accepted_values,
+    evaluate,
+    failing_rows,
+    in_range,
+    non_negative,
+)
 from martwright.operators.profiling import frequent_values, key_violations, link_violations, union_all
 from martwright.operators.sizing import with_columns_once
 from martwright.plans import models
+from martwright.plans.shop_tables import ORDER_STEPS
 
 TABLE_KEYS = {
     "shop_orders": ("order_id",),
@@ -28,12 +37,16 @@ CHILD_TABLES = {
     "shop_products": ("shop_order_items",),
     "shop_sellers": ("shop_order_items",),
 }
+ORDER_STATUSES = (*models.KEPT_STATUSES, "created", "invoiced", "processing", "canceled", "unavailable")
 CANDIDATE_ZONES = ("UTC", "America/Los_Angeles", models.SHOP_ZONE)
 
 
 def cast_rejects(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every value that staging cannot convert, with its number of rows: what a strict build would stop on."""
-    sources = {"shop_orders": (orders, models.ORDER_CONVERTERS), "shop_customers": (customers, models.CUSTOMER_CONVERTERS)}
+    sources = {
+        "shop_orders": (orders, models.ORDER_CONVERTERS),
+        "shop_customers": (customers, models.CUSTOMER_CONVERTERS),
+    }
     rejects = union_all(
         unreadable_values(rows, converters).withColumn("source_table", F.lit(name))
         for name, (rows, converters) in sources.items()
@@ -44,7 +57,8 @@ def cast_rejects(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def key_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its key violations, and ``warn`` if a key is null or repeated."""
     reports = union_all(
-        key_violations(tables[name], key).select(F.lit(name).alias("table_name"), "*") for name, key in TABLE_KEYS.items()
+        key_violations(tables[name], key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in TABLE_KEYS.items()
     )
     is_broken = (F.col("null_key_rows") > 0) | (F.col("repeated_keys") > 0)
     return reports.withColumn("status", F.when(is_broken, "warn").otherwise("pass"))
@@ -58,10 +72,29 @@ def relationship_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def value_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per rule for a column's values, with the rows that break it, from one scan of each table.
+
+    The marts pass over such rows or take them as they are, so all rules only warn. Nulls break none of them.
+    """
+    rules = {
+        "shop_orders": [accepted_values("order_status", ORDER_STATUSES, WARN)],
+        "shop_order_items": [non_negative("price", WARN), non_negative("freight_value", WARN)],
+        "shop_order_payments": [non_negative("payment_value", WARN)],
+        "shop_order_reviews": [in_range("review_score", 1, 5, WARN)],
+        "shop_products": [DataTest("product_weight_g_positive", F.col("product_weight_g") <= 0, WARN)],
+        "shop_geolocation": [in_range("geolocation_lat", -90, 90, WARN), in_range("geolocation_lng", -180, 180, WARN)],
+    }
+    return union_all(
+        evaluate(tables[name], tests).select(F.lit(name).alias("table_name"), "*") for name, tests in rules.items()
+    )
+
+
 def timeline_failures(orders: DataFrame) -> DataFrame:
     """The orders whose steps are out of order or contradict their status, with the number of failing rows."""
-    steps = with_columns_once(orders, **{f"step_{n}": parse_time(F.col(step)) for n, step in enumerate(models.ORDER_STEPS)})
-    purchase, approval, carrier, delivery = (F.col(f"step_{n}") for n in range(len(models.ORDER_STEPS)))
+    times = {f"parsed_{step}": parse_time(F.col(step)) for step in ORDER_STEPS}
+    steps = with_columns_once(orders, **times)
+    purchase, approval, carrier, delivery = map(F.col, times)
     tests = [
         DataTest("approved_before_purchase", approval < purchase),
         DataTest("carrier_before_approval", carrier < approval),

@@ -1,5 +1,6 @@
 """Batch jobs that put weather replies into tables: land, quarantine, replace and merge."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -20,10 +21,11 @@ from martwright.sinks.csv_files import write_csv
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import as_arrivals, split_current
+from martwright.sources.deliveries import Feed, as_arrivals
 from martwright.sources.weather_service import WeatherService, fetch_replies
 
-WEATHER_FILE = "weather.csv"
+log = logging.getLogger(__name__)
+
 CSV_COLUMNS = ("city", "temperature", "humidity", "weather_description", "timestamp")
 
 RESPONSES = "weather_responses"
@@ -31,6 +33,7 @@ WEATHER = "TBL_WEATHER"
 QUARANTINE = "weather_quarantine"
 HISTORY = "weather_history"
 HISTORY_QUARANTINE = "weather_history_quarantine"
+WEATHER_FEED = Feed({"weather.csv": WEATHER}, UTF_8)
 
 READING_KEY = ("city_id", "observed_at")
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -53,7 +56,9 @@ def quarantine_replies(responses: DataFrame, warehouse: Warehouse) -> ReplyCount
     seen = Observation()
     examined = weather_replies.examine(responses).observe(seen, F.count_if("is_valid").alias("valid"))
     invalid = warehouse.table(QUARANTINE).replace(weather_replies.rejections(examined))
-    return ReplyCounts(seen.get.get("valid", 0), invalid)
+    counts = ReplyCounts(seen.get.get("valid", 0), invalid)
+    log.info("%d replies are valid and %d are not", *counts)
+    return counts
 
 
 def _replace_typed(
@@ -94,18 +99,20 @@ def load_replies(
     return ReplyCounts(load_csv_folder(csv_folder, warehouse, table), invalid)
 
 
-def load_delivered_csv(deliveries: DataFrame | str, warehouse: Warehouse, table: str = WEATHER, strict: bool = False) -> int:
+def load_delivered_csv(
+    deliveries: DataFrame | str, warehouse: Warehouse, table: str = WEATHER, strict: bool = False
+) -> int:
     """Replace the weather table by all current weather files of the deliveries, and return its row count.
 
     Times with any offset become UTC. An unreadable number or time becomes null or, with ``strict``, stops the job.
     """
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(split_current(as_arrivals(warehouse.spark, deliveries), WEATHER_FILE, UTF_8))
+        files = scratch.save(WEATHER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)))
         has_records = files.agg(F.max("has_records")).first()[0]
         if has_records is None:
-            raise MissingInputError(f"No {WEATHER_FILE} was delivered.")
+            raise MissingInputError("No weather file was delivered.")
         if not has_records:
-            raise EmptyInputError(f"No delivered {WEATHER_FILE} has records.")
+            raise EmptyInputError("No delivered weather file has records.")
         converters = {"temperature": plain_float, "humidity": plain_float}
         return _replace_typed(csv_content.records(files, CSV_COLUMNS), converters, warehouse, table, strict)
 
@@ -124,7 +131,8 @@ def merge_history(responses: DataFrame, warehouse: Warehouse, batch: int, period
     history = warehouse.period_table(HISTORY)
     with cached(weather_replies.examine(responses)) as examined:
         warehouse.batch_table(HISTORY_QUARANTINE).write(weather_replies.rejections(examined), batch)
-        new = weather_replies.readings(examined).select(*HISTORY_COLUMNS, period_name(F.col("observed_at"), period).alias(PERIOD))
+        observed_in = period_name(F.col("observed_at"), period).alias(PERIOD)
+        new = weather_replies.readings(examined).select(*HISTORY_COLUMNS, observed_in)
         touched = periods_of(new)
         stored = history.begin_update(new.schema).where(F.col(PERIOD).isin(touched))
         history.finish_update(latest_versions(new.unionByName(stored)), touched)

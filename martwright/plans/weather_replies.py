@@ -36,6 +36,9 @@ RENAMED_KEYS = {"id": "id_", "main": "main_", "sys": "sys_"}
 DESCRIPTION_SEPARATOR = r"\n"
 LAST_SECOND_OF_9999 = 253_402_300_799
 
+# Replies compress tenfold and are costly to check, so even a little stored input keeps a core busy.
+_BYTES_WORTH_A_TASK = 200_000
+
 
 @cache
 def _schema() -> StructType:
@@ -51,8 +54,8 @@ def _time_in_range() -> str:
 
 
 def _validated(responses: DataFrame) -> DataFrame:
-    parsed = json_records.with_document(spread(responses, "response_id"), "body")
-    is_valid = f"is_object AND {json_records.conforms('document', _schema())} AND {_time_in_range()}"
+    parsed = json_records.with_document(spread(responses, "response_id", _BYTES_WORTH_A_TASK), "body")
+    is_valid = f"{json_records.conforms('document', _schema())} AND {_time_in_range()}"
     return with_columns_once(parsed, is_valid=is_valid)
 
 
@@ -83,7 +86,7 @@ def examine(responses: DataFrame) -> DataFrame:
         "is_valid",
         f"if(is_valid, {reading}, NULL) AS reading",
         "if(is_valid, NULL, body) AS body",
-        "if(is_valid OR NOT is_object, NULL, document) AS document",
+        "if(is_valid, NULL, document) AS document",
     )
 
 

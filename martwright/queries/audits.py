@@ -27,6 +27,11 @@ def source_relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.relationship_tests(_by_name(spark, data_dir, *source_audits.TABLE_KEYS))
 
 
+def source_value_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows hold unknown statuses, negative amounts, or scores, weights and coordinates out of range."""
+    return source_audits.value_tests(_by_name(spark, data_dir, *source_audits.TABLE_KEYS, "shop_geolocation"))
+
+
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the commonest value of each column of the two model sources."""
     tables = _by_name(spark, data_dir, "shop_orders", "shop_customers")

@@ -44,8 +44,9 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each known buyer."""
-    *sales, products = read_tables(spark, data_dir, "shop_orders", "shop_customers", "shop_order_items", "shop_products")
-    return recommendations.recommend(recommendations.past_purchases(*sales, before=HELD_OUT_FROM), products)
+    items, products = read_tables(spark, data_dir, "shop_order_items", "shop_products")
+    bought = recommendations.past_purchases(*model_sources(spark, data_dir), items, before=HELD_OUT_FROM)
+    return recommendations.recommend(bought, products)
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.functions.encoding import LATIN_1
 from martwright.operators.profiling import column_profile
-from martwright.plans import delivery_checks, geography_refresh, models, order_versions, shop_files
+from martwright.plans import delivery_checks, geography_refresh, order_versions, shop_files
+from martwright.plans.build import SOURCES
+from martwright.plans.shop_tables import COLUMNS, ORDER_COLUMNS, SHOP_FEED
+from martwright.queries.inputs import model_sources
+from martwright.scratch import Scratch
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources import csv_content
-from martwright.sources.deliveries import split_current
 from martwright.sources.tables import read_table, read_tables
 
 # The day that separates the two batches in which the incremental loads take the deliveries.
@@ -58,9 +59,24 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.completeness(_arrivals(spark, data_dir))
 
 
+def delivery_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the current files that a load would quarantine, with its place and the reason."""
+    return shop_files.malformed_records(SHOP_FEED.split_current(_arrivals(spark, data_dir)))
+
+
+def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current files whose header lacks, adds or reorders columns."""
+    return delivery_checks.header_drift(_arrivals(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's files still arrive, and whether the loads keep up with them."""
+    return delivery_checks.freshness(*read_tables(spark, data_dir, "landed_files", "loaded_files"))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine tables with inferred column types, and report the types."""
-    return delivery_checks.load_with_inferred_types(_arrivals(spark, data_dir), Warehouse.temporary(spark))
+    return shop_files.replace_with_inferred_types(_arrivals(spark, data_dir), Warehouse.temporary(spark))
 
 
 def file_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +90,22 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     order_versions.start_merged_orders(read_table(spark, data_dir, "shop_orders"), warehouse)
     order_versions.merge_order_files(_arrivals(spark, data_dir), warehouse)
     merged = warehouse.period_table(order_versions.MERGED_ORDERS).read()
-    return merged.select(*models.ORDER_COLUMNS, "merge_action", "file_id")
+    return merged.select(*ORDER_COLUMNS, "merge_action", "file_id")
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each order's delivered statuses, with validity periods."""
+    history = order_versions.status_history(_arrivals(spark, data_dir))
+    return Warehouse.temporary(spark).publish("order_status_history", history)
 
 
 def fact_geography_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geography fact, built from the two sources and then refreshed with two batches of delivered files."""
     warehouse, arrivals = Warehouse.temporary(spark), _arrivals(spark, data_dir)
-    geography_refresh.refresh_fact(*read_tables(spark, data_dir, "shop_orders", "shop_customers"), warehouse, batch=0)
-    order_files = split_current(arrivals, "shop_orders_dataset.csv", LATIN_1)
-    customer_files = split_current(arrivals, "shop_customers_dataset.csv", LATIN_1)
-    for batch, in_batch in enumerate((_in_first_batch(), ~_in_first_batch()), start=1):
-        orders = csv_content.records(order_files.where(in_batch), models.ORDER_COLUMNS)
-        customers = csv_content.records(customer_files.where(in_batch), models.CUSTOMER_COLUMNS)
-        geography_refresh.refresh_fact(orders, customers, warehouse, batch)
+    geography_refresh.refresh_fact(*model_sources(spark, data_dir), warehouse, batch=0)
+    with Scratch(spark) as workspace:
+        files = workspace.save(SHOP_FEED.only(*SOURCES).split_current(arrivals), "table_name")
+        for batch, in_batch in enumerate((_in_first_batch(), ~_in_first_batch()), start=1):
+            new_rows = [shop_files.table_records(files.where(in_batch), table, COLUMNS[table]) for table in SOURCES]
+            geography_refresh.refresh_fact(*new_rows, warehouse, batch)
     return geography_refresh.read_fact(warehouse)

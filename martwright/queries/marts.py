@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.plans import customers, geography, logistics, order_versions, places, reviews, sales
+from martwright.plans import customers, geography, logistics, order_versions, places, products, reviews, sales
+from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
 from martwright.queries.inputs import model_sources, purchases
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources import csv_content
 from martwright.sources.tables import read_table, read_tables
 
 
@@ -85,7 +87,8 @@ def category_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's volume, revenue and review scores."""
-    return sales.seller_scorecard(*read_tables(spark, data_dir, "shop_order_items", "shop_order_reviews", "shop_sellers"))
+    tables = read_tables(spark, data_dir, "shop_order_items", "shop_order_reviews", "shop_sellers")
+    return sales.seller_scorecard(*tables)
 
 
 def category_basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,15 @@ def category_basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with missing weights and sizes filled by means."""
-    return sales.fill_product_measures(read_table(spark, data_dir, "shop_products"))
+    return products.fill_measures(read_table(spark, data_dir, "shop_products"))
+
+
+def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of one row per product, with its category's English name from the delivered translation files."""
+    catalogue, arrivals = read_tables(spark, data_dir, "shop_products", "landed_files")
+    table = "PRODUCT_CATEGORY_NAME_TRANSLATION"
+    translations = csv_content.records(SHOP_FEED.only(table).split_current(arrivals), COLUMNS[table])
+    return _published("dim_products", products.product_dimension(catalogue, translations))
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +132,8 @@ def zip_prefix_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_name_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a city with its standard spelling."""
-    return places.standard_city_names(*read_tables(spark, data_dir, "shop_customers", "shop_sellers", "shop_geolocation"))
+    tables = read_tables(spark, data_dir, "shop_customers", "shop_sellers", "shop_geolocation")
+    return places.standard_city_names(*tables)
 
 
 def review_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:

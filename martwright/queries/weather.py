@@ -51,10 +51,10 @@ def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     years = sorted(row.year for row in responses.select(F.year("fetched_at").alias("year")).distinct().collect())
     for year in years or [1970]:
         # A range on the column itself reaches the scan; a condition on its year would not.
-        start, end = (F.make_date(F.lit(number), F.lit(1), F.lit(1)).cast("timestamp_ntz") for number in (year, year + 1))
+        start, end = (F.expr(f"make_timestamp_ntz({number}, 1, 1, 0, 0, 0)") for number in (year, year + 1))
         batch = responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
         weather_loads.merge_history(batch, warehouse, batch=year)
-    return warehouse.period_table(weather_loads.HISTORY).read().select(*weather_loads.HISTORY_COLUMNS).drop("fetched_at")
+    return warehouse.read(weather_loads.HISTORY).select(*weather_loads.HISTORY_COLUMNS).drop("fetched_at")
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

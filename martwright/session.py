@@ -55,7 +55,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]], at_once: int = 4) -> dict[str, Result]:
+def run_together(
+    spark: SparkSession, actions: Mapping[str, Callable[[], Result]], at_once: int = 5
+) -> dict[str, Result]:
     """Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}

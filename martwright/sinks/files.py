@@ -1,11 +1,9 @@
 """Files with names and bytes of their own, written by the executors. Spark's writers only make part files."""
 
-import hashlib
-import io
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property, partial
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright import filesystem, scratch
 
-_COPY_BYTES = 1024 * 1024
 # Path segments that would lead out of the target folder, and the harmless names they are stored under.
 _ESCAPED_SEGMENTS = {"": "%", "..": "%2E%2E"}
 
 
 class FileStore:
-    """A folder on shared storage that tasks write files into."""
+    """A folder on shared storage whose files tasks read and write."""
 
     def __init__(self, uri: str):
         self._uri = uri
@@ -34,28 +31,29 @@ class FileStore:
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self._uri)
 
-    def write(self, relative_path: str, source: BinaryIO) -> tuple[int, str]:
-        """Copy a stream to a file and return its size and SHA-256.
+    def open(self, relative_path: str) -> pa.NativeFile:
+        """A file for reading at any position."""
+        storage, root = self._location
+        return storage.open_input_file(f"{root}/{relative_path}")
 
-        The file takes its name only when it is complete, so a lost or repeated task never leaves half of one.
-        """
+    @contextmanager
+    def create(self, relative_path: str) -> Iterator[pa.NativeFile]:
+        """A file for writing. It takes its name when complete, so a lost or repeated task never leaves half of one."""
         storage, root = self._location
         *folders, name = (_ESCAPED_SEGMENTS.get(segment, segment) for segment in relative_path.split("/"))
         folder = "/".join([root, *(segment for segment in folders if segment != ".")])
         storage.create_dir(folder)
-        unfinished, size, digest = f"{folder}/.{uuid.uuid4().hex}", 0, hashlib.sha256()
-        with storage.open_output_stream(unfinished, compression=None) as sink:
-            while chunk := source.read(_COPY_BYTES):
-                size += sink.write(chunk)
-                digest.update(chunk)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        with storage.open_output_stream(unfinished, compression=None) as file:
+            yield file
         storage.move(unfinished, f"{folder}/{name}")
-        return size, digest.hexdigest()
 
 
 def _store_batches(batches: Iterable[pa.RecordBatch], store: FileStore, path: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for relative_path, content in zip(batch[path].to_pylist(), batch["content"]):
-            store.write(relative_path, io.BytesIO(content.as_py()))
+            with store.create(relative_path) as file:
+                file.write(content.as_buffer())
         yield batch.drop_columns("content")
 
 

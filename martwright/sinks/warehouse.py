@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright import filesystem, scratch
-from martwright.errors import MissingInputError
+from martwright.errors import JobError, MissingInputError
 from martwright.functions.names import identifier, string_literal
 from martwright.sinks.metrics import write_counted
 
@@ -58,8 +58,16 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def read(self, name: str) -> DataFrame:
+        """A table's rows, in whichever of the three ways it was written."""
+        tables = (kind(self, name) for kind in (BatchTable, PeriodTable))
+        return next((table for table in tables if table.has_own_layout()), self.table(name)).read()
+
 
 class _Table:
+    # How the names of the subfolders that hold this kind of table's rows begin.
+    _SUBFOLDERS: tuple[str, ...]
+
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.name = f"{identifier(warehouse.schema)}.{identifier(name)}"
@@ -74,6 +82,15 @@ class _Table:
             raise MissingInputError(f"Table {self.name} has not been written yet.")
         return self.spark.table(self.name)
 
+    def has_own_layout(self) -> bool:
+        """Whether the folder holds no rows other than those of this kind of table."""
+        names = filesystem.child_names(self.spark, self.folder)
+        return all(name.startswith(("_", ".", *self._SUBFOLDERS)) for name in names)
+
+    def _require_own_layout(self) -> None:
+        if not self.has_own_layout():
+            raise JobError(f"Table {self.name} was written by another kind of load; use a schema of its own for each.")
+
     def _attach(self) -> bool:
         raise NotImplementedError
 
@@ -107,10 +124,11 @@ class SnapshotTable(_Table):
     A write that fails leaves the old rows in place, and the new rows may be computed from the old ones.
     """
 
+    _SUBFOLDERS = ("even", "odd")
     _MARKER = "_VERSION_"
 
     def _side(self, version: int) -> str:
-        return f"{self.folder}/{'odd' if version % 2 else 'even'}"
+        return f"{self.folder}/{self._SUBFOLDERS[version % 2]}"
 
     def _version(self) -> int:
         """How often the table has been completely written."""
@@ -124,6 +142,7 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Create or replace the table and return its number of rows. ``rows_per_file`` of 0 sets no limit."""
+        self._require_own_layout()
         version = self._version() + 1
         count = self._write(rows, self._side(version), rows_per_file)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -135,6 +154,7 @@ class SnapshotTable(_Table):
 class BatchTable(_Table):
     """A table with one partition per numbered batch. A batch may bring new columns, which are null in the others."""
 
+    _SUBFOLDERS = (f"{BATCH}=",)
     _MARKER = "_COMPLETE"
 
     def _batch_folder(self, batch: int) -> str:
@@ -159,6 +179,7 @@ class BatchTable(_Table):
 
     def write(self, rows: DataFrame, batch: int, rows_per_file: int = 0) -> int:
         """Make ``rows`` the whole content of a batch, creating the table if needed, and return their number."""
+        self._require_own_layout()
         if not self.exists():
             self._register(StructType(list(rows.schema)).add(BATCH, "long"), self.folder, BATCH)
         else:
@@ -183,6 +204,8 @@ class PeriodTable(_Table):
     else. The old rows are therefore set aside first, and put back by the next update if this one did not finish.
     """
 
+    _SUBFOLDERS = (f"{PERIOD}=",)
+
     def __init__(self, warehouse: Warehouse, name: str):
         super().__init__(warehouse, name)
         self._set_aside = f"{self.folder}/_before_update"
@@ -200,6 +223,7 @@ class PeriodTable(_Table):
 
     def begin_update(self, schema: StructType) -> DataFrame:
         """The rows to base an update on. Creates the table if it is missing and undoes an unfinished update."""
+        self._require_own_layout()
         if not self.spark.catalog.tableExists(self.name):
             self._register(schema, self.folder, PERIOD)
             self._register_partitions(PERIOD, self.periods())
@@ -229,4 +253,4 @@ class PeriodTable(_Table):
 
 def periods_of(rows: DataFrame) -> list[str]:
     """The distinct values of ``period``; the calendar bounds their number."""
-    return [row[PERIOD] for row in rows.select(PERIOD).distinct().collect()]
+    return sorted(row[PERIOD] for row in rows.select(PERIOD).distinct().collect())

@@ -1,41 +1,84 @@
-"""ZIP archives, unpacked by the executors."""
+"""ZIP archives on shared storage, unpacked by the executors.
 
-import io
-import zipfile
+An archive's members are compressed one by one, so no task has to take a whole archive: a first step reads only each
+archive's directory and cuts it into parts, and the parts are dealt out to be streamed into files.
+"""
+
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.operators.sizing import spread
+from martwright.operators.sizing import MEGABYTE
 from martwright.sinks.files import FileStore
+from martwright.sources.deliveries import files_below
 
+_PARTS = "archive string, folder string, members array<string>"
 _EXTRACTED = "folder string, base_name string, size_bytes bigint, sha256 string"
+# Creating a file takes about as long as copying this much, so many tiny members also fill a part.
+_BYTES_PER_FILE_CREATED = 64 * 1024
+
+
+def find_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Every ``.zip`` file below a folder as ``archive``, to be unpacked into a ``folder`` of the same name."""
+    paths = files_below(spark, source, "*.zip").select(F.col("relative_path").alias("archive"))
+    return paths.withColumn("folder", F.regexp_replace("archive", r"\.zip\z", ""))
+
 
+def _parts(archive: ZipFile, part_bytes: int) -> Iterator[list[str]]:
+    sizes = {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+    part, filled = [], 0
+    for name, size in sizes.items():
+        part.append(name)
+        filled += size + _BYTES_PER_FILE_CREATED
+        if filled >= part_bytes:
+            yield part
+            part, filled = [], 0
+    if part:
+        yield part
 
-def _extract(batches: Iterable[pa.RecordBatch], store: FileStore) -> Iterator[pa.RecordBatch]:
+
+def _list_parts(batches: Iterable[pa.RecordBatch], source: FileStore, part_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        extracted = []
-        for folder, content in zip(batch["folder"].to_pylist(), batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                for member in archive.infolist():
-                    if member.is_dir():
-                        continue
-                    with archive.open(member) as source:
-                        size, sha256 = store.write(f"{folder}/{member.filename}", source)
-                    extracted.append({"folder": folder, "base_name": member.filename, "size_bytes": size, "sha256": sha256})
-        if extracted:
-            yield pa.RecordBatch.from_pylist(extracted)
-
-
-def extract_archives(archives: DataFrame, target: str) -> DataFrame:
-    """Unpack each archive (``folder``, ``content``) into its own folder below ``target``, byte for byte.
-
-    Members are streamed, so their size does not matter, and files of an earlier run are overwritten. Returns
-    ``folder``, ``base_name``, ``size_bytes`` and ``sha256`` of every file written.
+        for row in batch.to_pylist():
+            with source.open(row["archive"]) as file, ZipFile(file) as archive:
+                for members in _parts(archive, part_bytes):
+                    yield pa.RecordBatch.from_pylist([{**row, "members": members}])
+
+
+def _extract_member(archive: ZipFile, name: str, folder: str, target: FileStore) -> dict:
+    size, digest = 0, hashlib.sha256()
+    with archive.open(name) as member, target.create(f"{folder}/{name}") as file:
+        while chunk := member.read(MEGABYTE):
+            size += file.write(chunk)
+            digest.update(chunk)
+    return {"folder": folder, "base_name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _extract_parts(batches: Iterable[pa.RecordBatch], source: FileStore, target: FileStore) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch.to_pylist():
+            with source.open(part["archive"]) as file, ZipFile(file) as archive:
+                written = [_extract_member(archive, name, part["folder"], target) for name in part["members"]]
+            yield pa.RecordBatch.from_pylist(written)
+
+
+def extract_archives(archives: DataFrame, source: str, target: str, part_bytes: int = 256 * MEGABYTE) -> DataFrame:
+    """Unpack each ``archive`` below ``source`` into its ``folder`` below ``target``, byte for byte.
+
+    Files of an earlier run are overwritten. Returns ``folder``, ``base_name``, ``size_bytes`` and ``sha256`` of every
+    file written.
     """
-    store = FileStore.at(archives.sparkSession, target)
-    packed = spread(archives.select("folder", "content"), "folder")
-    return scratch.save(packed.mapInArrow(partial(_extract, store=store), _EXTRACTED))
+    spark = archives.sparkSession
+    packed, unpacked = FileStore.at(spark, source), FileStore.at(spark, target)
+    return scratch.save(
+        archives.select("archive", "folder")
+        .mapInArrow(partial(_list_parts, source=packed, part_bytes=part_bytes), _PARTS)
+        .repartition(spark.sparkContext.defaultParallelism, "archive", F.col("members")[0])
+        .mapInArrow(partial(_extract_parts, source=packed, target=unpacked), _EXTRACTED)
+    )

@@ -25,15 +25,22 @@ _LINE_END = r"(?:\r?\n|\z)"
 _LINE = rf'(?!{_LINE_END})([^"\r\n]++(?={_LINE_END})|{_ANY_FIELD}(?:,{_ANY_FIELD})*+){_LINE_END}'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_TEXT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# The unquoted fields of ``line``; null if its quoting is broken.
+# The fields of ``line`` without their outer quotes, and their number; null if its quoting is broken.
 _FIELDS = f"""
     CASE WHEN NOT contains(line, '"') THEN split(line, ',')
-         WHEN line RLIKE r'{_SOUND_LINE}'
-         THEN transform(regexp_extract_all(line || ',', r'{_FIELD_TEXT}'), text -> replace(text, '""', '"')) END
+         WHEN line RLIKE r'{_SOUND_LINE}' THEN regexp_extract_all(line || ',', r'{_FIELD_TEXT}') END
 """
-_IS_RECORD = f"coalesce(array_size({_FIELDS}) = array_size(header), false)"
+_FIELD_COUNT = f"""
+    if(contains(line, '"'), array_size({_FIELDS}), octet_length(line) - octet_length(replace(line, ',')) + 1)
+"""
+_IS_RECORD = f"coalesce({_FIELD_COUNT} = array_size(header), false)"
+
+
+def _value(field: str) -> str:
+    """A field with its inner quotes undoubled; null if it is empty."""
+    return f"""replace(nullif({field}, ''), '""', '"')"""
 
 
 def split_files(files: DataFrame, charset: str) -> DataFrame:
@@ -45,7 +52,7 @@ def split_files(files: DataFrame, charset: str) -> DataFrame:
     cut = with_columns_once(files, _lines=F.regexp_extract_all(text, F.lit(_LINE))).selectExpr(
         "* EXCEPT (content, _lines)", "get(_lines, 0) AS line", "slice(_lines, 2, array_size(_lines)) AS lines"
     )
-    header = f"transform({_FIELDS}, (name, index) -> if(name = '', concat('COLUMN_', index + 1), upper(name)))"
+    header = f"transform({_FIELDS}, (name, index) -> coalesce(upper({_value('name')}), concat('COLUMN_', index + 1)))"
     return with_columns_once(cut, header=header).selectExpr(
         "* EXCEPT (line)", f"exists(lines, line -> {_IS_RECORD}) AS has_records"
     )
@@ -56,13 +63,17 @@ def record_count() -> Column:
     return F.expr(f"bigint(array_size(filter(lines, line -> {_IS_RECORD})))")
 
 
-def _one_row_per_line(split: DataFrame, *per_file: str, well_formed: bool) -> DataFrame:
-    """The well-formed or the malformed lines with their ``_fields``, beside values worked out once ``per_file``."""
-    lines = split.selectExpr(*per_file, "array_size(header) AS _width", "lines").selectExpr(
-        "* EXCEPT (lines)", "posexplode(lines) AS (_index, line)"
+def _one_row_per_line(split: DataFrame, *per_file: str) -> DataFrame:
+    """Each ``line`` with its ``record_number``, beside the header's ``_width`` and values worked out ``per_file``."""
+    return (
+        split.selectExpr(*per_file, "array_size(header) AS _width", "lines")
+        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (_index, line)")
+        .selectExpr("*", "_index + 1 AS record_number")
     )
-    with_fields = with_columns_once(lines, record_number="_index + 1", _fields=_FIELDS)
-    return with_fields.where(f"coalesce(array_size(_fields) = _width, false) = {well_formed}")
+
+
+def _well_formed(split: DataFrame, *per_file: str) -> DataFrame:
+    return with_columns_once(_one_row_per_line(split, *per_file), _fields=_FIELDS).where("array_size(_fields) = _width")
 
 
 def records(split: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), numbered: bool = False) -> DataFrame:
@@ -73,17 +84,18 @@ def records(split: DataFrame, columns: Sequence[str], keep: Sequence[str] = (),
     """
     wanted = ", ".join(map(string_literal, columns))
     places = f"transform(array({wanted}), name -> int(array_position(header, upper(name))) - 1) AS _places"
-    values = [f"nullif(get(_fields, _places[{index}]), '') AS {identifier(name)}" for index, name in enumerate(columns)]
-    rows = _one_row_per_line(split, *keep, places, well_formed=True)
-    return rows.selectExpr(*keep, *(["record_number"] if numbered else []), *values)
+    fields = (f"get(_fields, _places[{index}])" for index in range(len(columns)))
+    values = [f"{_value(field)} AS {identifier(name)}" for field, name in zip(fields, columns)]
+    return _well_formed(split, *keep, places).selectExpr(*keep, *(["record_number"] if numbered else []), *values)
 
 
 def malformed_records(split: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The other lines of split files: the file's columns ``keep``, ``record_number``, ``reason`` and ``raw_record``."""
-    return _one_row_per_line(split, *keep, well_formed=False).selectExpr(
+    malformed = _one_row_per_line(split, *keep).where(f"({_FIELD_COUNT} = _width) IS NOT TRUE")
+    return malformed.selectExpr(
         *keep,
         "record_number",
-        "if(_fields IS NULL, 'broken_quoting', 'wrong_field_count') AS reason",
+        f"if({_FIELD_COUNT} IS NULL, 'broken_quoting', 'wrong_field_count') AS reason",
         "line AS raw_record",
     )
 
@@ -97,6 +109,6 @@ def record_cells(split: DataFrame, keep: Sequence[str]) -> DataFrame:
         transform(sort_array(array_distinct(header)),
                   name -> named_struct('name', name, 'index', int(array_position(header, name)) - 1)) AS _places
     """
-    cells = "transform(_places, place -> named_struct('column_name', place.name, 'value', get(_fields, place.index)))"
-    rows = _one_row_per_line(split, *keep, places, well_formed=True)
-    return rows.selectExpr(*keep, f"filter({cells}, cell -> cell.value != '') AS cells")
+    cell = f"named_struct('column_name', place.name, 'value', {_value('get(_fields, place.index)')})"
+    cells = f"filter(transform(_places, place -> {cell}), cell -> cell.value IS NOT NULL) AS cells"
+    return _well_formed(split, *keep, places).selectExpr(*keep, cells)

@@ -26,9 +26,11 @@ def read_csv(
 
     Columns are picked by header name, since a schema given to Spark would be applied by position. A file whose
     header differs from the others stops the read instead of being misread; ``csv_content`` handles such mixes.
+    Fields may hold line breaks, so each file is read by one task; ``large_csv`` cuts up files too large for that.
     """
     try:
-        rows = spark.read.options(**STANDARD_CSV).csv(path, multiLine=True, enforceSchema=False, encoding=charset)
+        reader = spark.read.options(**STANDARD_CSV, recursiveFileLookup=True)
+        rows = reader.csv(path, multiLine=True, enforceSchema=False, encoding=charset)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(f"There is no CSV file at {path}.") from error

@@ -4,31 +4,45 @@ One row is one arrival. A path (folder and name) may arrive again; arrivals are
 among them looks at these small columns only, so that file contents are not shuffled for it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import filesystem
 from martwright.errors import MissingInputError
+from martwright.functions.encoding import LATIN_1
+from martwright.functions.text import relabel
+from martwright.functions.times import from_unix_seconds
 from martwright.operators.sizing import measured, spread
 from martwright.sources.csv_content import split_files
 
+ARRIVAL_ORDER = ("arrived_at", "file_id")
+
+
+def files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """The files below a folder whose names fit a pattern, as Spark's binary files with a ``relative_path``.
+
+    As everywhere in Spark, files of zero bytes and names that start with a dot or an underscore are passed over.
+    """
+    if not filesystem.exists(spark, root) or filesystem.is_file(spark, root):
+        raise MissingInputError(f"There is no folder at {root}.")
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
+    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
+    return files.withColumn("relative_path", F.substr("path", F.lit(len(prefix) + 1)))
+
 
 def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder as an arrival. ``folder`` is relative to the root, and ``.`` for the root itself.
 
-    As everywhere in Spark, files of zero bytes and names that start with a dot or an underscore are passed over.
+    A file becomes one value in one task. Cut files of more than a few hundred megabytes with ``large_csv`` first.
     """
-    if not filesystem.exists(spark, root):
-        raise MissingInputError(f"There is no folder of deliveries at {root}.")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, root).rstrip("/")) + 2))
-    return files.select(
-        F.xxhash64(relative, "modificationTime").alias("file_id"),
-        F.coalesce(F.regexp_substr(relative, F.lit("(?s).*(?=/)")), F.lit(".")).alias("folder"),
-        F.substring_index("path", "/", -1).alias("base_name"),
-        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')").alias("arrived_at"),
+    return files_below(spark, root).select(
+        F.xxhash64("relative_path", "modificationTime").alias("file_id"),
+        F.coalesce(F.regexp_substr("relative_path", F.lit("(?s).*(?=/)")), F.lit(".")).alias("folder"),
+        F.substring_index("relative_path", "/", -1).alias("base_name"),
+        from_unix_seconds(F.unix_seconds("modificationTime")).alias("arrived_at"),
         "content",
     )
 
@@ -42,28 +56,53 @@ def file_path() -> Column:
     return F.concat_ws("/", "folder", "base_name")
 
 
-def _one_per_path(arrivals: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-    order = F.struct("arrived_at", "file_id")
-    chosen = arrivals.groupBy(file_path()).agg(choose(order)["file_id"].alias("file_id"))
-    # Most paths arrive once, so the arrivals to leave out are the shorter list and the likelier to be broadcast.
-    passed_over = arrivals.select("file_id").join(chosen, "file_id", "left_anti")
-    return arrivals.join(measured(passed_over), "file_id", "left_anti")
+def _all_but_one_per_path(arrivals: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    chosen = arrivals.groupBy(file_path()).agg(choose(F.struct(*ARRIVAL_ORDER))["file_id"].alias("file_id"))
+    return arrivals.select("file_id").join(chosen, "file_id", "left_anti")
 
 
 def current_files(arrivals: DataFrame) -> DataFrame:
     """The last arrival of each path."""
-    return _one_per_path(arrivals, F.max)
+    # Most paths arrive once, so the arrivals to leave out are the shorter list and the likelier to be broadcast.
+    return arrivals.join(measured(_all_but_one_per_path(arrivals, F.max)), "file_id", "left_anti")
+
+
+def later_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The ``file_id`` of every arrival that is not the first of its path."""
+    return _all_but_one_per_path(arrivals, F.min)
+
+
+def stem_table_name(base_name: Column) -> Column:
+    """The table that a file's own name suggests: the part before ``.csv`` in upper case; null for other files."""
+    return F.when(base_name.endswith(".csv"), F.upper(F.regexp_replace(base_name, r"\.csv\z", "")))
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The CSV files that a load takes, by exact name, with the table that each name feeds. Other files are ignored."""
+
+    files: Mapping[str, str]
+    charset: str = LATIN_1
 
+    @property
+    def tables(self) -> list[str]:
+        return list(dict.fromkeys(self.files.values()))
 
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return _one_per_path(arrivals, F.min)
+    def only(self, *tables: str) -> "Feed":
+        return Feed({name: table for name, table in self.files.items() if table in tables}, self.charset)
 
+    def table_of(self, base_name: Column) -> Column:
+        """The table that a name feeds; null for a name that is not listed."""
+        return relabel(base_name, self.files)
 
-def split_arrivals(arrivals: DataFrame, charset: str) -> DataFrame:
-    """Arrivals of CSV files with their ``path``, cut into header and record lines."""
-    return split_files(spread(arrivals, "file_id"), charset).withColumn("path", file_path())
+    def listed(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(F.col("base_name").isin(list(self.files)))
 
+    def split(self, arrivals: DataFrame) -> DataFrame:
+        """Arrivals with their ``path`` and ``table_name``, cut into header and record lines."""
+        files = split_files(spread(arrivals, "file_id"), self.charset)
+        return files.withColumns({"path": file_path(), "table_name": self.table_of(F.col("base_name"))})
 
-def split_current(arrivals: DataFrame, base_name: str, charset: str) -> DataFrame:
-    """The current CSV files of one name, from all folders, cut into header and record lines."""
-    return split_arrivals(current_files(arrivals.where(F.col("base_name") == base_name)), charset)
+    def split_current(self, arrivals: DataFrame) -> DataFrame:
+        """The last arrival of each listed path, split."""
+        return self.split(current_files(self.listed(arrivals)))

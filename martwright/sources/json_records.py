@@ -19,27 +19,35 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringT
 from martwright.functions.numbers import PLAIN_NUMBER
 from martwright.operators.sizing import with_columns_once
 
-_JSON_SPACE = r"' \t\r\n'"
+_STARTS_AN_OBJECT = r"\A[ \t\r\n]*+\{"
+# Patterns for parts of the text that ``schema_of_variant`` gives.
+_FLAT_OBJECT = r"OBJECT<[\w :,()]*+>"
+_FLAT_FIELD = rf"\w++: (?:{_FLAT_OBJECT}|DECIMAL\(\d++,\d++\)|[A-Z]++)"
+_USUAL_SCALARS = {StringType(): "STRING", LongType(): "BIGINT", DoubleType(): r"(?:DECIMAL\(\d++,\d++\)|BIGINT|DOUBLE)"}
 
 
 def _get(node: str, path: str = "", as_type: str = "variant") -> str:
-    return f"try_variant_get({node}, '${'.' * bool(path)}{path}', '{as_type}')"
+    return f"try_variant_get({node}, '{_dotted('$', path)}', '{as_type}')"
+
+
+def _dotted(*names: str) -> str:
+    return ".".join(filter(None, names))
 
 
 def _array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
-def _elements(value: str, path: str = "") -> str:
-    return _get(value, path, "array<variant>")
+def _elements(node: str, path: str = "") -> str:
+    return _get(node, path, "array<variant>")
 
 
-def _text(value: str) -> str:
-    return _get(value, as_type="string")
+def _text(node: str, path: str = "") -> str:
+    return _get(node, path, "string")
 
 
-def _whole_part(value: str) -> str:
-    return f"coalesce({_get(value, as_type='bigint')}, try_cast(substring_index({_text(value)}, '.', 1) AS bigint))"
+def _whole_part(node: str, path: str = "") -> str:
+    return f"coalesce({_get(node, path, 'bigint')}, try_cast(substring_index({_text(node, path)}, '.', 1) AS bigint))"
 
 
 def _is_object(value: str) -> str:
@@ -56,8 +64,8 @@ def _is_number(value: str) -> str:
 
 
 def _is_integer(value: str) -> str:
-    kind = f"schema_of_variant({value})"
-    is_whole = rf"if({kind} = 'DOUBLE', {_get(value, as_type='double')} % 1 = 0, {_text(value)} NOT RLIKE r'\.0*[1-9]')"
+    kind, double = f"schema_of_variant({value})", _get(value, as_type="double")
+    is_whole = rf"if({kind} = 'DOUBLE', {double} % 1 = 0, {_text(value)} NOT RLIKE r'\.0*[1-9]')"
     return f"({kind} = 'BIGINT' OR {_is_number(value)} AND {is_whole} AND {_whole_part(value)} IS NOT NULL)"
 
 
@@ -65,44 +73,58 @@ _SCALAR_CHECKS = {StringType(): _is_text, LongType(): _is_integer, DoubleType():
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``is_object``, whether a column holds exactly one JSON object, and if it does, that object as ``document``.
+    """Add ``document``: the JSON object that a text column holds, or null if it holds anything else or anything more.
 
     Switches the session to accepting repeated keys, which Spark offers only as a setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. So the text's hash is slipped in before its last brace, and it
-    # turns up as a field of the document only if that brace is the one which closes the document.
-    unclosed = f"trim(TRAILING {_JSON_SPACE} FROM left(_trimmed, length(_trimmed) - 1))"
-    sealed = f"""concat(_unclosed, if(endswith(_unclosed, '{{'), '', ','), '"_seal":', xxhash64({text}), '}}')"""
-    prepared = rows.selectExpr("*", f"trim(TRAILING {_JSON_SPACE} FROM {text}) AS _trimmed").selectExpr(
-        "*", f"if(endswith(_trimmed, '}}'), {unclosed}, NULL) AS _unclosed"
-    )
-    return with_columns_once(prepared, document=f"try_parse_json({sealed})").selectExpr(
-        "* EXCEPT (_trimmed, _unclosed)", f"{_get('document', '_seal', 'bigint')} <=> xxhash64({text}) AS is_object"
-    )
+    # Spark ignores whatever follows the first value. So the text is parsed as the first item of a list whose second
+    # is the text's hash, which turns up in that place only if the text is exactly one value.
+    seal = f"xxhash64({text})"
+    sealed = f"if({text} RLIKE r'{_STARTS_AN_OBJECT}', try_parse_json(concat('[', {text}, ',', {seal}, ']')), NULL)"
+    document = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, try_variant_get(_sealed, '$[0]'), NULL)"
+    return with_columns_once(with_columns_once(rows, _sealed=sealed), document=document).drop("_sealed")
 
 
 def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
     """The dotted path and type of every scalar and array inside nested structs."""
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
+            yield from _leaves(field.dataType, _dotted(prefix, field.name))
         else:
-            yield prefix + field.name, field.dataType
+            yield _dotted(prefix, field.name), field.dataType
+
+
+def _usual_shape(kind: DataType) -> str:
+    """A pattern for the type of a value that is written as declared, with no quoted numbers. Keys come sorted."""
+    if isinstance(kind, StructType):
+        fields = (
+            f"(?:(?!{name}: ){_FLAT_FIELD}, )*+{name}: {_usual_shape(kind[name].dataType)}"
+            for name in sorted(kind.names)
+        )
+        return f"OBJECT<{', '.join(fields)}(?:, {_FLAT_FIELD})*+>"
+    return f"ARRAY<(?:VOID|{_FLAT_OBJECT})>" if isinstance(kind, ArrayType) else _USUAL_SCALARS[kind]
 
 
 def conforms(node: str, schema: StructType) -> str:
-    """Whether a document has every field of the schema, non-null and well typed. Never null."""
+    """Whether a document has every field of the schema, non-null and well typed. Never null.
+
+    One look at the document's type settles the usual case; only the others are checked scalar by scalar.
+    """
     leaves = list(_leaves(schema))
-    checks = [
+    one_by_one = [
+        f"forall({_array(values)}, scalar -> {check('scalar')})"
+        for scalar, check in _SCALAR_CHECKS.items()
+        if (values := [_get(node, path) for path, kind in leaves if kind == scalar])
+    ]
+    is_usual = rf"schema_of_variant({node}) RLIKE r'\A{_usual_shape(schema)}\z'"
+    scalars = f"({is_usual} OR {' AND '.join(one_by_one) or 'true'})"
+    lists = [
         f"forall({_elements(node, path)}, element -> {conforms('element', kind.elementType)})"
         for path, kind in leaves
         if isinstance(kind, ArrayType)
     ]
-    for scalar, check in _SCALAR_CHECKS.items():
-        if values := [_get(node, path) for path, kind in leaves if kind == scalar]:
-            checks.append(f"forall({_array(values)}, scalar -> {check('scalar')})")
-    return f"coalesce({' AND '.join(checks)}, false)"
+    return f"coalesce({' AND '.join([scalars, *lists])}, false)"
 
 
 def _slot(path: str, expected: str, value: str) -> str:
@@ -118,8 +140,8 @@ def _slots(node: str, schema: StructType, prefix: str = "") -> str:
             parts.append(f"if({_is_object(value)}, {_slots(value, kind, path + '.')}, array())")
         elif isinstance(kind, ArrayType):
             inner, stray = _slots("element", kind.elementType, path + "."), _slot(path, "element", "element")
-            per_element = f"transform({_elements(value)}, element -> if({_is_object('element')}, {inner}, array({stray})))"
-            parts.append(f"coalesce(flatten({per_element}), array())")
+            per_element = f"element -> if({_is_object('element')}, {inner}, array({stray}))"
+            parts.append(f"coalesce(flatten(transform({_elements(value)}, {per_element})), array())")
     return f"concat({', '.join(parts)})"
 
 
@@ -136,25 +158,26 @@ def faults(node: str, schema: StructType) -> str:
     return f"transform({bad_slots}, slot -> named_struct('path', slot.path, 'is_missing', {is_missing}))"
 
 
-def typed(value: str, kind: DataType, renames: Mapping[str, str] | None = None) -> str:
-    """A conforming value in its declared type, with the keys in ``renames`` renamed at every depth."""
+def typed(node: str, kind: DataType, renames: Mapping[str, str] | None = None, path: str = "") -> str:
+    """The conforming value at ``path`` in its declared type, with the keys in ``renames`` renamed at every depth."""
     renames = renames or {}
     if isinstance(kind, StructType):
         fields = (
-            f"'{renames.get(field.name, field.name)}', {typed(_get(value, field.name), field.dataType, renames)}"
-            for field in kind
+            f"'{renames.get(name, name)}', {typed(node, kind[name].dataType, renames, _dotted(path, name))}"
+            for name in kind.names
         )
         return f"named_struct({', '.join(fields)})"
     if isinstance(kind, ArrayType):
-        return f"transform({_elements(value)}, element -> {typed('element', kind.elementType, renames)})"
-    return _whole_part(value) if kind == LongType() else _get(value, as_type=kind.simpleString())
+        return f"transform({_elements(node, path)}, element -> {typed('element', kind.elementType, renames)})"
+    return _whole_part(node, path) if kind == LongType() else _get(node, path, kind.simpleString())
 
 
-def typed_field(node: str, kind: DataType, path: str) -> str:
+def typed_field(node: str, schema: StructType, path: str) -> str:
     """One field of a conforming document, by its dotted path. A path through an array gives an array of values."""
-    if not path:
-        return typed(node, kind)
-    if isinstance(kind, ArrayType):
-        return f"transform({_elements(node)}, element -> {typed_field('element', kind.elementType, path)})"
-    name, _, rest = path.partition(".")
-    return typed_field(_get(node, name), kind[name].dataType, rest)
+    for leaf, kind in _leaves(schema):
+        if leaf == path:
+            return typed(node, kind, path=path)
+        if path.startswith(f"{leaf}."):
+            inner = typed_field("element", kind.elementType, path.removeprefix(f"{leaf}."))
+            return f"transform({_elements(node, leaf)}, element -> {inner})"
+    raise KeyError(f"The schema has no field {path}.")

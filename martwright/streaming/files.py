@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.plans import shop_files
+from martwright.plans.shop_tables import SHOP_FEED
 from martwright.scratch import Scratch
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources.deliveries import Feed
 from martwright.streaming.batches import for_each_batch
 
 
-def ingest_files(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    arrivals: DataFrame, warehouse: Warehouse, every: str | None = None, feed: Feed = SHOP_FEED
+) -> StreamingQuery:
     """Append the first arrival with records of each listed path to its table, exactly once.
 
     Each micro-batch is a ledger load, so the ledger is all the state there is, and a repeated batch finds nothing new.
@@ -18,6 +22,6 @@ def ingest_files(arrivals: DataFrame, warehouse: Warehouse, every: str | None =
     def load(batch: DataFrame, _number: int) -> None:
         # A micro-batch cannot be read column by column, and the load looks at the file names several times.
         with Scratch(warehouse.spark) as scratch:
-            shop_files.append_new_files(scratch.save(batch), warehouse, earliest=True)
+            shop_files.append_new_files(scratch.save(batch), warehouse, feed, earliest=True)
 
-    return for_each_batch(shop_files.listed(arrivals), load, warehouse, "file_ingest", every)
+    return for_each_batch(feed.listed(arrivals), load, warehouse, "file_ingest", every)

@@ -1,14 +1,14 @@
 """Keep order facts current from streams of orders and reviews."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.times import month_start, parse_time, period_name, time_slot
 from martwright.operators.distinct_counts import group_members, member_counts
-from martwright.operators.joins import skew_join
 from martwright.operators.sizing import measured
 from martwright.plans import models
 from martwright.plans.models import GEOGRAPHY_COUNTS, GEOGRAPHY_GROUPS
@@ -28,6 +28,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LONGEST_MONTH = timedelta(days=31)
 _ORDER_KEY = ["order_id", "purchased_at"]
 _REVIEW_COLUMNS = ["order_id", "review_id", "review_score", "answered_at"]
 
@@ -78,11 +79,23 @@ def _match(orders: DataFrame, reviews: DataFrame, within: timedelta) -> DataFram
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _purchase_months_concerned(within: timedelta) -> Column:
+def _purchase_months_concerned(events: DataFrame, within: timedelta) -> list[str]:
     """For an order its own month; for a review, every month in which a purchase could match it."""
-    first = F.coalesce("purchased_at", F.col("answered_at") - F.lit(within))
-    last = F.coalesce("purchased_at", "answered_at")
-    return F.struct(month_start(first).alias("first"), month_start(last).alias("last"))
+    first = month_start(F.coalesce("purchased_at", F.col("answered_at") - F.lit(within)))
+    last = month_start(F.coalesce("purchased_at", "answered_at"))
+    spans = events.select(first.alias("first"), last.alias("last")).distinct()
+    months = spans.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return periods_of(months.select(period_name(F.col("month")).alias(PERIOD)))
+
+
+def _reviews_in_reach(logged: DataFrame, months: Sequence[str], within: timedelta) -> DataFrame:
+    """The distinct reviews that a purchase in one of the months could match."""
+    answered = F.col("answered_at")
+    starts = F.lit([f"{month}-01" for month in months]).cast("array<timestamp_ntz>")
+    reach = F.lit(_LONGEST_MONTH + within)
+    # The first condition follows from the second, but only it reaches the scan, which then skips the older batches.
+    recent = logged.where(answered >= F.array_min(starts))
+    return recent.where(F.exists(starts, lambda start: answered.between(start, start + reach))).distinct()
 
 
 def match_reviews(
@@ -99,20 +112,20 @@ def match_reviews(
     """
     purchases = orders.select("order_id", parse_time(F.col("order_purchase_timestamp")).alias("purchased_at"))
     answers = reviews.withColumn("answered_at", parse_time(F.col("review_answer_timestamp"))).select(_REVIEW_COLUMNS)
-    events = purchases.dropna().unionByName(answers.dropna(subset=["order_id", "answered_at"]), allowMissingColumns=True)
+    answers = answers.dropna(subset=["order_id", "answered_at"])
+    events = purchases.dropna().unionByName(answers, allowMissingColumns=True)
     purchase_period = period_name(F.col("purchased_at"))
 
     def update(batch: DataFrame, number: int) -> None:
         table, log = warehouse.period_table(MATCHES), warehouse.batch_table(REVIEW_LOG)
         with cached(batch):
             log.write(batch.where(F.isnotnull("answered_at")).select(_REVIEW_COLUMNS), number)
-            spans = batch.select(_purchase_months_concerned(within).alias("span")).distinct()
-            months = spans.select(F.explode(F.expr("sequence(span.first, span.last, INTERVAL 1 MONTH)")).alias("purchased_at"))
-            touched = periods_of(months.withColumn(PERIOD, purchase_period))
-
-            stored = table.begin_update(batch.withColumn(PERIOD, purchase_period).schema).where(F.col(PERIOD).isin(touched))
-            known_orders = stored.select(_ORDER_KEY).union(batch.select(_ORDER_KEY).dropna()).distinct()
-            known_reviews = log.read().select(_REVIEW_COLUMNS).distinct()
-            table.finish_update(_match(known_orders, known_reviews, within).withColumn(PERIOD, purchase_period), touched)
+            touched = _purchase_months_concerned(batch, within)
+            stored = table.begin_update(batch.withColumn(PERIOD, purchase_period).schema)
+            stored_orders = stored.where(F.col(PERIOD).isin(touched)).select(_ORDER_KEY)
+            known_orders = stored_orders.union(batch.select(_ORDER_KEY).dropna()).distinct()
+            known_reviews = _reviews_in_reach(log.read().select(_REVIEW_COLUMNS), touched, within)
+            matches = _match(known_orders, known_reviews, within)
+            table.finish_update(matches.withColumn(PERIOD, purchase_period), touched)
 
     return for_each_batch(events, update, warehouse, MATCHES, every)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.plans.models import CUSTOMER_COLUMNS, ORDER_COLUMNS
-from martwright.plans.shop_files import LISTED_FILES
+from martwright.plans.shop_tables import CUSTOMER_COLUMNS, ORDER_COLUMNS, SHOP_FEED
 from martwright.session import report_frame
 
 SCHEMAS = {
@@ -103,7 +102,9 @@ ODD_TEXTS = [
     "😀", "são", garbled("são"), garbled("ação 😀", 3), "Ã sozinho", garbled("é") + "ā", "word " * 3_000,
 ]
 ZIPS = [None, "", "04120", "4120", "04120", "77000", " 77000", "-5", "1234567890", "12e3", "٣", "000000001", "555"]
-CITIES = [None, "", "são brel", "SÃO  BREL", " sao brel ", "são brel", garbled("são brel"), "tarvel", "Tarvel", "😀", "ａ"]
+CITIES = [
+    None, "", "são brel", "SÃO  BREL", " sao brel ", "são brel", garbled("são brel"), "tarvel", "Tarvel", "😀", "ａ",
+]
 STATES = [None, "", "AA", "AA", "AA", "BB", "aa"]
 STATUSES = [None, "", "delivered", "delivered", "delivered", "shipped", "approved", "canceled", "Delivered", "shipped "]
 AGES = [None, "", "NA", "31.0", "4", "0.5", "-0.5", "-10", "1e2", " 20", "20.", "NaN", "59.99", "60", "old"]
@@ -129,19 +130,25 @@ class _Dice(random.Random):
 def _shop_tables(dice: _Dice) -> dict[str, list]:
     pick, key = dice.choice, dice.key
     sizes, degrees = [None, None, 0, 7, 120], [None, float("nan"), 95.0, -90.0, -20.5, -20.5004, -20.51, -3.25, 40.0]
+
+    def item() -> tuple:
+        line = key("o", 160), pick([None, 1, 2])
+        return *line, key("g", 30), key("s", 9), pick(ODD_TIMES[:2]), dice.money(), dice.money()
+
+    def review() -> tuple:
+        ids = key("r", 150), key("o", 160)
+        return *ids, pick([None, 0, 1, 2, 4, 5, 9]), pick(ODD_TEXTS[:8]), pick(ODD_TEXTS), dice.time(), dice.time()
+
+    def product() -> tuple:
+        return key("g", 28), pick([None, "", *"abcdÉ"]), 1, pick(sizes), pick(sizes), pick(sizes), None
+
     makers = {
         "shop_orders": (300, lambda: (key("o", 150), key("c", 60), pick(STATUSES), *(dice.time() for _ in range(5)))),
         "shop_customers": (90, lambda: (key("c", 60), key("p", 70), pick(ZIPS), pick(CITIES), pick(STATES))),
-        "shop_order_items": (
-            400,
-            lambda: (key("o", 160), pick([None, 1, 2]), key("g", 30), key("s", 9), pick(ODD_TIMES[:2]), dice.money(), dice.money()),
-        ),
+        "shop_order_items": (400, item),
         "shop_order_payments": (150, lambda: (key("o", 170), pick([None, 1, 2]), "voucher", 1, dice.money())),
-        "shop_order_reviews": (
-            200,
-            lambda: (key("r", 150), key("o", 160), pick([None, 0, 1, 2, 4, 5, 9]), pick(ODD_TEXTS[:8]), pick(ODD_TEXTS), dice.time(), dice.time()),
-        ),
-        "shop_products": (50, lambda: (key("g", 28), pick([None, "", *"abcdÉ"]), 1, pick(sizes), pick(sizes), pick(sizes), None)),
+        "shop_order_reviews": (200, review),
+        "shop_products": (50, product),
         "shop_sellers": (12, lambda: (key("s", 8), pick(ZIPS), pick(CITIES), pick(STATES))),
         "shop_geolocation": (200, lambda: (pick(ZIPS[:-1]), pick(degrees), pick(degrees), pick(CITIES), pick(STATES))),
     }
@@ -172,13 +179,22 @@ def _delivered_csv(dice: _Dice, header: list[str], rows: list) -> bytes:
     lines = [[dice.choice([str.upper, str.lower])(header[index]) for index in order]]
     lines += [[row[index] for index in order] for row in rows]
     lines.insert(dice.randrange(1, len(lines) + 1), dice.choice([[], ["stray"] * 11]))
-    content = csv_bytes(lines, "utf-8", quoting=dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator=dice.choice(["\n", "\r\n"]))
-    return dice.choice([content, content.rstrip(b"\r\n"), content + b'"broken"quote,x\n', content + b'"never closed\n1,2'])
+    quoting, line_end = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), dice.choice(["\n", "\r\n"])
+    content = csv_bytes(lines, "utf-8", quoting=quoting, lineterminator=line_end)
+    damaged = [content + b'"broken"quote,x\n', content + b'"never closed\n1,2']
+    return dice.choice([content, content.rstrip(b"\r\n"), *damaged])
 
 
 def _landed_files(dice: _Dice, tables: dict[str, list]) -> list[tuple]:
-    instants = ["2018-03-11T02:30:00Z", "2018-01-01T00:00:00+05:30", "2018-01-01T00:00:00-18:00", "2018-01-01T00:00:00+18:01", "2018-01-01T00:00:00", "2018-02-30T00:00:00Z", "NA"]
-    contents = {name: (["product_category_name", "note.x `y`"], [(text, "007") for text in ODD_TEXTS]) for name in LISTED_FILES}
+    instants = [
+        "2018-03-11T02:30:00Z", "2018-01-01T00:00:00+05:30", "2018-01-01T00:00:00-18:00", "2018-01-01T00:00:00+18:01",
+        "2018-01-01T00:00:00", "2018-02-30T00:00:00Z", "NA",
+    ]
+    translations = (
+        ["product_category_name", "product_category_name_english", "note.x `y`"],
+        [("abc"[number % 3], text, "007") for number, text in enumerate(ODD_TEXTS)],
+    )
+    contents = dict.fromkeys(SHOP_FEED.files, translations)
     for name, rows in tables.items():
         if name.startswith("shop_"):
             contents[f"{name}_dataset.csv"] = (StructType.fromDDL(SCHEMAS[name]).names, rows)
@@ -202,14 +218,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
     dice = _Dice(seed)
     pick = dice.choice
     tables = _shop_tables(dice)
+    names, sexes = [*ODD_TEXTS, "Orlam, Mrs. Tesa"], [None, "male", "female", "Male"]
     tables["passengers"] = [
-        (number, pick([*ODD_TEXTS, "Orlam, Mrs. Tesa"]), pick([None, "male", "female", "Male"]), pick(AGES), pick([None, "0", "1", "01", "2"]))
-        for number in range(-5, 120)
+        (number, pick(names), pick(sexes), pick(AGES), pick([None, "0", "1", "01", "2"])) for number in range(-5, 120)
     ]
+    half_hours = [datetime(2017, 12, 31) + timedelta(minutes=30 * number) for number in range(100)]
     tables["weather_responses"] = [
-        (number, pick(["tarvel", "são brel", ""]), datetime(2017, 12, 31) + timedelta(minutes=30 * dice.randrange(100)), _weather_body(dice))
-        for number in range(300)
+        (number, pick(["tarvel", "são brel", ""]), pick(half_hours), _weather_body(dice)) for number in range(300)
     ]
     tables["landed_files"] = _landed_files(dice, tables)
-    tables["loaded_files"] = [("drop/2/shop_orders_dataset.csv", None), ("gone/x.csv", datetime(2020, 1, 1)), ("drop 1/weather.csv", datetime(2020, 1, 2))]
+    tables["loaded_files"] = [
+        ("drop/2/shop_orders_dataset.csv", None),
+        ("gone/x.csv", datetime(2020, 1, 1)),
+        ("drop 1/weather.csv", datetime(2020, 1, 2)),
+        ("drop 1/shop_sellers_dataset.csv", datetime(2020, 4, 1)),
+    ]
     return tables
