@@ -1,0 +1,8 @@
+"""Lets ``python -m martwright`` and ``spark-submit`` run the command line."""
+
+import sys
+
+from martwright.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -43,18 +43,26 @@ def _contract_chunks(batches: Iterable[pa.RecordBatch], chunk_links: int) -> Ite
         yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
 
 
-def _small_star(links: DataFrame, chunk_links: int) -> DataFrame:
-    """Bring each node's links to smaller ids together and contract them, along with whatever else shares the chunk.
+def _contract(links: DataFrame, chunk_links: int) -> DataFrame:
+    """Settle whatever can be settled within each chunk of links. This only saves passes; small graphs need no more."""
+    return links.hint("rebalance", "root").mapInArrow(partial(_contract_chunks, chunk_links=chunk_links), links.schema)
 
-    Rebalancing splits the links of a hot node over several tasks; each leaves it one link, for the next pass to join.
-    """
-    return links.hint("rebalance", "node").mapInArrow(partial(_contract_chunks, chunk_links=chunk_links), links.schema)
+
+def _with_smallest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the smallest id that one end of each link is linked to; null if it has none smaller than itself."""
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", end)
+    return skew_join(links, smallest, end, "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its smaller end to the smallest neighbour of that end."""
-    onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("_onward"))
-    return skew_join(links, onward, "root", "left").select("node", F.coalesce("_onward", "root").alias("root"))
+    return _with_smallest_neighbour(links, "root").select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Leave each node only the link to its smallest neighbour, and link its other smaller neighbours to that one."""
+    node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return _with_smallest_neighbour(links, "node").select(node, "smallest").toDF("node", "root").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -73,7 +81,7 @@ def connected_components(pairs: DataFrame, chunk_links: int = 1_000_000) -> Data
     links = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     with Scratch(pairs.sparkSession) as passes:
         while True:
-            links = passes.save(_small_star(links, chunk_links))
+            links = passes.save(_contract(links, chunk_links))
             if _all_stars(links):
                 return scratch.save(links)
-            links = _large_star(links)
+            links = _small_star(passes.save(_large_star(links)))

@@ -49,13 +49,17 @@ def _label(test: DataTest) -> list[Column]:
     return [F.lit(test.name).alias("test_name"), F.lit(test.severity).alias("severity")]
 
 
-def _failure_count(rows: DataFrame, test: DataTest) -> Column:
+def _fits(rows: DataFrame, test: DataTest) -> bool:
     try:
         rows.where(test.fails)
     except AnalysisException as error:
         log.error("Test %s cannot be evaluated: %s", test.name, error.getMessage())
-        return F.lit(None).cast("bigint")
-    return F.count_if(test.fails)
+        return False
+    return True
+
+
+def _failure_count(rows: DataFrame, test: DataTest) -> Column:
+    return F.count_if(test.fails) if _fits(rows, test) else F.lit(None).cast("bigint")
 
 
 def evaluate(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
@@ -84,5 +88,6 @@ def enforce(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
 
 def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """Each row once for every test that it fails, after ``test_name`` and ``severity``, from one scan."""
-    verdicts = F.array(*(F.when(test.fails, F.struct(*_label(test))) for test in tests))
+    conditions = [test.fails if _fits(rows, test) else F.lit(False) for test in tests]
+    verdicts = F.array(*(F.when(fails, F.struct(*_label(test))) for fails, test in zip(conditions, tests)))
     return rows.select(F.inline(verdicts), "*").where(F.isnotnull("test_name"))

@@ -42,7 +42,7 @@ class ChainResult(NamedTuple):
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make a model available to the session's SQL under its name. Nothing is stored."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def _source(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:

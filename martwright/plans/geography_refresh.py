@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright import filesystem
 from martwright.errors import JobError
 from martwright.functions.times import UNKNOWN_PERIOD
 from martwright.operators.distinct_counts import group_members, member_counts
@@ -51,14 +52,27 @@ def _add_to_fact(new_members: DataFrame, warehouse: Warehouse, batch: int) -> No
         fact.finish_update(stored.unionByName(gains).groupBy(*GEOGRAPHY_GROUPS, PERIOD).agg(*totals), touched)
 
 
+def _finish_marker(warehouse: Warehouse, batch: int) -> str:
+    return f"{warehouse.period_table(FACT).folder}/_finished_batches/{batch}"
+
+
+def _is_finished(warehouse: Warehouse, batch: int) -> bool:
+    return filesystem.exists(warehouse.spark, _finish_marker(warehouse, batch))
+
+
 def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse, batch: int) -> None:
     """Take in one batch of new source rows, so that the stored fact equals a rebuild from all batches so far.
 
     Batches are numbered upwards. Any of them can be run again; one that stopped must be, before the next.
     """
     order_log, customer_log, members = map(warehouse.batch_table, (ORDERS, CUSTOMERS, MEMBERS))
-    if batch < (order_log.last_batch() or 0) and not members.has_batch(batch):
-        raise JobError(f"Batch {batch} is new, but batch {order_log.last_batch()} has already been taken in.")
+    if _is_finished(warehouse, batch):
+        return
+    if (latest := order_log.last_batch()) not in (None, batch):
+        if batch < latest:
+            raise JobError(f"Batch {batch} is new, but batch {latest} has already been taken in.")
+        if not _is_finished(warehouse, latest):
+            raise JobError(f"Batch {latest} did not finish; run it again before batch {batch}.")
     kept = models.int_orders_clean(models.stg_orders(orders)).drop(*ORDER_TIMES[1:])
     buyers = models.distinct_buyers(models.stg_customers(customers))
     writes = {ORDERS: partial(order_log.write, kept, batch), CUSTOMERS: partial(customer_log.write, buyers, batch)}
@@ -70,6 +84,7 @@ def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse,
         found = unseen_rows(found, members.read().where(F.col(BATCH) < batch))
     members.write(found, batch)
     _add_to_fact(members.read().where(F.col(BATCH) == batch), warehouse, batch)
+    filesystem.write_note(warehouse.spark, _finish_marker(warehouse, batch))
 
 
 def read_fact(warehouse: Warehouse) -> DataFrame:

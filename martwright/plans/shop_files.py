@@ -7,7 +7,7 @@ stay text, for staging to give them types, unless ``replace_with_inferred_types`
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,6 +36,7 @@ LEDGER = "LOADED_FILES"
 QUARANTINE = "MALFORMED_RECORDS"
 SOURCE_FILE = "_SOURCE_FILE"
 
+_LEDGER_COLUMNS = f"FILE_NAME string, LOAD_TIMESTAMP timestamp_ntz, FILE_ID bigint, {BATCH} bigint"
 _TYPE_REPORT = """
     table_name string, column_name string, inferred_type string, file_count bigint, leading_zero_count bigint
 """
@@ -75,6 +76,13 @@ def replace_table(rows: DataFrame, warehouse: Warehouse, table: str) -> int:
     return warehouse.table(table).replace(upper_case_columns(rows), CHUNK_ROWS)
 
 
+def _report_empty_tables(feed: Feed, with_records: Collection[str], skip: bool) -> None:
+    if empty := ", ".join(table for table in feed.tables if table not in with_records):
+        if not skip:
+            raise EmptyInputError(f"The files for {empty} are missing or have no records.")
+        log.warning("Skipping %s: the files are missing or have no records", empty)
+
+
 def _replace_all(tables: Mapping[str, DataFrame], files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     writes = {table: partial(replace_table, rows, warehouse, table) for table, rows in tables.items()}
     writes[QUARANTINE] = partial(warehouse.table(QUARANTINE).replace, malformed_records(files))
@@ -98,10 +106,7 @@ def replace_tables(
     with Scratch(warehouse.spark) as scratch:
         files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
         found = _header_columns(files)
-        if empty := ", ".join(table for table in feed.tables if table not in found):
-            if not skip_empty:
-                raise EmptyInputError(f"The files for {empty} are missing or have no records.")
-            log.warning("Skipping %s: the files are missing or have no records", empty)
+        _report_empty_tables(feed, found, skip_empty)
         tables = {}
         for table, names in found.items():
             declared = map(str.upper, (declared_columns or {}).get(table, ()))
@@ -109,14 +114,17 @@ def replace_tables(
         return _replace_all(tables, files, warehouse)
 
 
-def replace_with_inferred_types(deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED) -> DataFrame:
-    """Replace each table that has records, with column types inferred from all values of all its files.
+def replace_with_inferred_types(
+    deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED, skip_empty: bool = False
+) -> DataFrame:
+    """As ``replace_tables``, but with each column's type inferred from all its values in all files.
 
     Returns each column's type, the number of files that have it, and the values that as numbers lose leading zeros.
     """
     with Scratch(warehouse.spark) as scratch:
         files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
         found = _header_columns(files)
+        _report_empty_tables(feed, found, skip_empty)
         cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
         inferred = {(table, name): (kind, zeros) for table, name, kind, zeros in infer_types(cells).collect()}
         tables, report = {}, []
@@ -137,6 +145,14 @@ def adopt_ledger(loaded_files: DataFrame, warehouse: Warehouse) -> None:
     warehouse.batch_table(LEDGER).write(upper_case_columns(entries), batch=0)
 
 
+def read_ledger(warehouse: Warehouse) -> DataFrame:
+    """The entries of all finished runs; none if there has been no run."""
+    ledger = warehouse.batch_table(LEDGER)
+    if (last_run := ledger.last_batch()) is None:
+        return report_frame(warehouse.spark, [], _LEDGER_COLUMNS)
+    return ledger.read().where(F.col(BATCH) <= last_run)
+
+
 def _without_earlier(rows: DataFrame, table: BatchTable, run: int, key: str, stored_as: str) -> DataFrame:
     """The rows whose key is in none of a table's batches before this run."""
     if not table.exists():
@@ -193,8 +209,7 @@ def append_new_files(
 
 def ledger_audit(warehouse: Warehouse, feed: Feed = SHOP_FEED) -> DataFrame:
     """Each ledger entry with its table, its run, its arrival and the rows that the table really holds from it."""
-    ledger = warehouse.batch_table(LEDGER).read()
-    entries = ledger.select(
+    entries = read_ledger(warehouse).select(
         F.col("FILE_NAME").alias("file_name"),
         feed.table_of(F.substring_index("FILE_NAME", "/", -1)).alias("table_name"),
         F.col(BATCH).cast("int").alias("load_run"),

@@ -76,7 +76,8 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine tables with inferred column types, and report the types."""
-    return shop_files.replace_with_inferred_types(_arrivals(spark, data_dir), Warehouse.temporary(spark))
+    warehouse = Warehouse.temporary(spark)
+    return shop_files.replace_with_inferred_types(_arrivals(spark, data_dir), warehouse, skip_empty=True)
 
 
 def file_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

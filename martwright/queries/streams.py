@@ -4,58 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import shop_files
 from martwright.sinks.warehouse import BATCH, PERIOD, Warehouse
-from martwright.sources.tables import read_tables, stream_table
-from martwright.streaming import files, orders, weather
+from martwright.streaming import launch, orders, weather
+
+
+def _after(job: str, spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    launch.start(job, data_dir, warehouse).awaitTermination()
+    return warehouse
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded path with its table, its arrival and the rows loaded from it."""
-    warehouse = Warehouse.temporary(spark)
-    files.ingest_files(stream_table(spark, data_dir, "landed_files"), warehouse).awaitTermination()
-    return shop_files.ledger_audit(warehouse).drop("load_run")
+    return shop_files.ledger_audit(_after("file-ingest", spark, data_dir)).drop("load_run")
 
 
 def stream_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of flattened valid replies."""
-    warehouse = Warehouse.temporary(spark)
-    weather.load_records(stream_table(spark, data_dir, "weather_responses"), warehouse).awaitTermination()
-    return warehouse.batch_table(weather.RECORDS).read().drop(BATCH)
+    return _after("weather-load", spark, data_dir).read(weather.RECORDS).drop(BATCH)
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each city's current weather."""
-    warehouse = Warehouse.temporary(spark)
-    weather.keep_latest(stream_table(spark, data_dir, "weather_responses"), warehouse).awaitTermination()
-    latest = warehouse.table(weather.LATEST).read()
+    latest = _after("weather-latest", spark, data_dir).read(weather.LATEST)
     return latest.select("city_id", "response_id", "city", "observed_at", "temperature", "humidity")
 
 
 def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of weather per city and hour."""
-    warehouse = Warehouse.temporary(spark)
-    weather.keep_hourly(stream_table(spark, data_dir, "weather_responses"), warehouse).awaitTermination()
-    return warehouse.period_table(weather.HOURLY).read().drop(PERIOD)
+    return _after("weather-hourly", spark, data_dir).read(weather.HOURLY).drop(PERIOD)
 
 
 def stream_weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of two or more invalid replies for one city."""
-    warehouse = Warehouse.temporary(spark)
-    weather.watch_outages(stream_table(spark, data_dir, "weather_responses"), warehouse).awaitTermination()
-    return weather.read_outages(warehouse)
+    return weather.read_outages(_after("weather-outages", spark, data_dir))
 
 
 def stream_fact_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geography fact as kept from the stream of orders."""
-    warehouse = Warehouse.temporary(spark)
-    past_orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
-    stream = stream_table(spark, data_dir, "shop_orders")
-    orders.keep_geography_fact(stream, customers, warehouse, past_orders=past_orders).awaitTermination()
-    return warehouse.table(orders.GEOGRAPHY).read()
+    return _after("fact-geography", spark, data_dir).read(orders.GEOGRAPHY)
 
 
 def stream_order_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of orders with the reviews answered within 60 days, and of those that got none."""
-    warehouse = Warehouse.temporary(spark)
-    streams = [stream_table(spark, data_dir, name) for name in ("shop_orders", "shop_order_reviews")]
-    orders.match_reviews(*streams, warehouse).awaitTermination()
-    return warehouse.period_table(orders.MATCHES).read().drop(PERIOD)
+    return _after("order-review-match", spark, data_dir).read(orders.MATCHES).drop(PERIOD)

@@ -22,6 +22,7 @@ _PARTS = "archive string, folder string, members array<string>"
 _EXTRACTED = "folder string, base_name string, size_bytes bigint, sha256 string"
 # Creating a file takes about as long as copying this much, so many tiny members also fill a part.
 _BYTES_PER_FILE_CREATED = 64 * 1024
+_EMPTY_ARCHIVE_BYTES = 22
 
 
 def find_archives(spark: SparkSession, source: str) -> DataFrame:
@@ -30,8 +31,15 @@ def find_archives(spark: SparkSession, source: str) -> DataFrame:
     return paths.withColumn("folder", F.regexp_replace("archive", r"\.zip\z", ""))
 
 
-def _parts(archive: ZipFile, part_bytes: int) -> Iterator[list[str]]:
-    sizes = {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+def _member_sizes(file: pa.NativeFile) -> dict[str, int]:
+    # In an archive without members, ``ZipFile`` would seek to before the start, which Arrow's files do not forgive.
+    if file.size() == _EMPTY_ARCHIVE_BYTES:
+        return {}
+    with ZipFile(file) as archive:
+        return {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+
+
+def _parts(sizes: dict[str, int], part_bytes: int) -> Iterator[list[str]]:
     part, filled = [], 0
     for name, size in sizes.items():
         part.append(name)
@@ -46,8 +54,8 @@ def _parts(archive: ZipFile, part_bytes: int) -> Iterator[list[str]]:
 def _list_parts(batches: Iterable[pa.RecordBatch], source: FileStore, part_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            with source.open(row["archive"]) as file, ZipFile(file) as archive:
-                for members in _parts(archive, part_bytes):
+            with source.open(row["archive"]) as file:
+                for members in _parts(_member_sizes(file), part_bytes):
                     yield pa.RecordBatch.from_pylist([{**row, "members": members}])
 
 

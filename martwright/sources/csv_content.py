@@ -5,7 +5,8 @@ header and its record lines (``split_files``), which is enough to judge it; the
 fields where they are needed. It is all built-in expressions, so no file leaves the JVM.
 
 The form is RFC 4180 with LF or CRLF line ends. Blank lines are skipped and an empty field is null. A record is
-malformed if its quoting is broken or its number of fields differs from the header's.
+malformed if its quoting is broken or its number of fields differs from the header's. A quote that is never closed
+makes the rest of its file one malformed record.
 """
 
 from collections.abc import Sequence

@@ -64,9 +64,10 @@ def _is_number(value: str) -> str:
 
 
 def _is_integer(value: str) -> str:
-    kind, double = f"schema_of_variant({value})", _get(value, as_type="double")
-    is_whole = rf"if({kind} = 'DOUBLE', {double} % 1 = 0, {_text(value)} NOT RLIKE r'\.0*[1-9]')"
-    return f"({kind} = 'BIGINT' OR {_is_number(value)} AND {is_whole} AND {_whole_part(value)} IS NOT NULL)"
+    whole_double = f"{_get(value, as_type='double')} = {_get(value, as_type='bigint')}"
+    whole_digits = rf"{_text(value)} NOT RLIKE r'\.0*[1-9]' AND {_whole_part(value)} IS NOT NULL"
+    return f"""(CASE schema_of_variant({value}) WHEN 'BIGINT' THEN true WHEN 'DOUBLE' THEN {whole_double}
+                ELSE {_is_number(value)} AND {whole_digits} END)"""
 
 
 _SCALAR_CHECKS = {StringType(): _is_text, LongType(): _is_integer, DoubleType(): _is_number}

@@ -1,10 +1,18 @@
 """Compare results as multisets of rows, allowing for the order in which floats were summed."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.operators import joins, sizing
+from martwright.session import temporary_settings
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
@@ -45,3 +53,24 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir) -> None:
     expected = connect(data_dir).sql(statement).to_arrow_table()
     assert actual.columns == expected.column_names
     assert_rows(actual, [row.values() for row in expected.to_pylist()])
+
+
+@contextmanager
+def plans_for_large_input(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for large inputs: nothing is broadcast, and hot keys are looked for and salted."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
+        patch.setattr(joins, "_MIN_PROBE_HITS", 3)
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
+
+
+@contextmanager
+def run_selected(request, spark: SparkSession, action: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start an action for the ``name`` of each selected test of a class. One small query cannot keep all cores busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -3,20 +3,21 @@ from pathlib import Path
 
 import pytest
 
-from martwright.operators import joins, sizing
-from martwright.session import build_session, temporary_settings
+from martwright.session import build_session
 from martwright.sinks.warehouse import Warehouse
 from tests import made_up
+from tests.comparison import plans_for_large_input
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
     settings = {
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -56,9 +57,24 @@ def warehouse(spark) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large inputs: nothing is broadcast, and hot keys are looked for and salted."""
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(joins, "_MIN_PROBE_HITS", 3)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with plans_for_large_input(spark):
         yield
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a function raise ``made_up.Stop`` in place of its first call whose arguments meet a condition."""
+
+    def arrange(owner, name: str, when=lambda *arguments: True) -> None:
+        original = getattr(owner, name)
+
+        def stopping(*arguments, **options):
+            if when(*arguments):
+                monkeypatch.setattr(owner, name, original)
+                raise made_up.Stop
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, stopping)
+
+    return arrange

@@ -6,6 +6,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,10 @@ SCHEMAS = {
 }
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def _padded(name: str, rows) -> list[tuple]:
     width = len(StructType.fromDDL(SCHEMAS[name]))
     return [(*row, *[None] * (width - len(row))) for row in rows]
@@ -87,6 +92,21 @@ def arrival(file_id: int, path: str, content: bytes | str) -> tuple:
     return file_id, folder, base_name, datetime(2020, 3, 1) + timedelta(hours=file_id), raw
 
 
+def write_files(root: Path, files: dict[str, bytes | str]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(root)
+
+
+def responses(spark: SparkSession, bodies, first_id: int = 0) -> DataFrame:
+    """Weather replies from texts or documents, fetched a minute apart in the order of their ids."""
+    texts = [json.dumps(body) if isinstance(body, dict) else body for body in bodies]
+    start = datetime(2018, 3, 4)
+    rows = [(number, "tarvel", start + timedelta(minutes=number), text) for number, text in enumerate(texts, first_id)]
+    return table(spark, "weather_responses", rows)
+
+
 def garbled(text: str, times: int = 1) -> str:
     return garbled(text.encode().decode("latin-1"), times - 1) if times else text
 

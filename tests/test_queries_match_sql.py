@@ -1,18 +1,56 @@
-"""Every exact query against its statement in DuckDB SQL."""
+"""Every exact query against its statement in DuckDB SQL, on generated, awkward and empty tables."""
 
 import pytest
 
 from martwright import queries
+from martwright.errors import EmptyInputError, MissingInputError
 from martwright.queries import cross_checks
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plans_for_large_input, run_selected
+
+STOP_WITHOUT_ROWS = {
+    "files_to_facts": EmptyInputError,
+    "weather_load": EmptyInputError,
+    "weather_csv_load": MissingInputError,
+}
 
 pytestmark = pytest.mark.parametrize("name", cross_checks.names())
 
 
-def test_on_generated_tables(spark, data_dir, name):
-    assert_matches_sql(queries.by_name()[name](spark, data_dir), cross_checks.sql(name), data_dir)
+def comparisons(request, spark, folder: str):
+    def compare(name: str) -> None:
+        assert_matches_sql(queries.by_name()[name](spark, folder), cross_checks.sql(name), folder)
+
+    return run_selected(request, spark, compare)
+
+
+class TestGeneratedTables:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, data_dir):
+        with comparisons(request, spark, data_dir) as running:
+            yield running
+
+    def test_matches(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardTablesWithThePlansForLargeInput:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, awkward_dir):
+        with plans_for_large_input(spark), comparisons(request, spark, awkward_dir) as running:
+            yield running
+
+    def test_matches(self, outcomes, name):
+        outcomes[name].result()
+
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    def outcomes(self, request, spark, empty_dir):
+        with comparisons(request, spark, empty_dir) as running:
+            yield running
 
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_with_the_plans_for_large_input(spark, awkward_dir, name):
-    assert_matches_sql(queries.by_name()[name](spark, awkward_dir), cross_checks.sql(name), awkward_dir)
+    def test_matches_or_stops_on_purpose(self, outcomes, name):
+        if name in STOP_WITHOUT_ROWS:
+            assert isinstance(outcomes[name].exception(), STOP_WITHOUT_ROWS[name])
+        else:
+            outcomes[name].result()
