@@ -148,7 +148,7 @@ def merge_orders(spark: SparkSession, args: Namespace) -> Outcome:
 def build_models(spark: SparkSession, args: Namespace) -> Outcome:
     """Build the staging and intermediate views and replace the two fact tables."""
     options = {"source_zone": args.source_zone, "strict": args.strict, "select": args.select}
-    return build.build_report(build.build_models(args.orders, args.customers, _warehouse(spark, args), **options))
+    return build.build_report(build.build_models(_warehouse(spark, args), args.orders, args.customers, **options))
 
 
 def test_models(spark: SparkSession, args: Namespace) -> Outcome:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.names import identifier
+
 PLAIN_NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z"
 ZIP_PREFIX = r"\A[0-9]{1,9}\z"
 
@@ -17,9 +19,13 @@ def plain_float(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("float"))
 
 
-def zip_prefix(text: Column) -> Column:
-    """The value of 1 to 9 digits, so that ``04120`` and ``4120`` are the same prefix; null for any other text."""
-    return F.when(text.rlike(ZIP_PREFIX), text.try_cast("int"))
+def zip_prefix_sql(name: str) -> str:
+    return f"if({identifier(name)} RLIKE r'{ZIP_PREFIX}', try_cast({identifier(name)} AS int), NULL)"
+
+
+def zip_prefix(name: str) -> Column:
+    """The value in a column of 1 to 9 digits, so that ``04120`` and ``4120`` are one prefix; null for other text."""
+    return F.expr(zip_prefix_sql(name))
 
 
 def band_of(text: Column, width: int) -> Column:

@@ -1,12 +1,14 @@
 """Wall-clock times (``timestamp_ntz``).
 
 ``date_trunc``, ``date_format`` and ``timestampdiff`` pass such values through the session's zone and shift those that
-fall in a daylight-saving gap. The expressions here avoid them.
+fall in a daylight-saving gap. The expressions here avoid them. Those that stored views need are SQL text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.names import identifier, string_literal
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 UNKNOWN_PERIOD = "unknown"
@@ -18,9 +20,13 @@ _OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
 _PERIOD_LENGTHS = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
 
-def parse_time(text: Column) -> Column:
-    """The time written as exactly ``yyyy-MM-dd HH:mm:ss``; null for any other text and for dates that do not exist."""
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text.try_cast("timestamp_ntz"))
+def parse_time_sql(name: str) -> str:
+    return rf"if({identifier(name)} RLIKE r'\A{_DATE} {_CLOCK}\z', try_cast({identifier(name)} AS timestamp_ntz), NULL)"
+
+
+def parse_time(name: str) -> Column:
+    """The time in a column of exactly ``yyyy-MM-dd HH:mm:ss``; null for other text and for dates that do not exist."""
+    return F.expr(parse_time_sql(name))
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -34,15 +40,16 @@ def to_iso_instant(utc_time: Column) -> Column:
     return F.concat(F.replace(utc_time.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
-def convert_zone(time: Column, source_zone: str | None, target_zone: str) -> Column:
+def convert_zone_sql(time: str, source_zone: str | None, target_zone: str) -> str:
     """The wall clock, to the second, in ``target_zone`` when ``source_zone`` shows ``time``.
 
     ``None`` means the session's zone. ``convert_timezone`` gives the same, but looks both zones up for every row.
     """
-    instant = F.timestamp_seconds(seconds_between(F.expr(EPOCH), time))
+    instant = f"timestamp_seconds(bigint({time} - {EPOCH}))"
     if source_zone != "UTC":
-        instant = F.to_utc_timestamp(instant, source_zone or F.current_timezone())
-    return from_unix_seconds(F.unix_seconds(F.from_utc_timestamp(instant, target_zone)))
+        instant = f"to_utc_timestamp({instant}, {string_literal(source_zone) if source_zone else 'current_timezone()'})"
+    seconds = f"unix_seconds(from_utc_timestamp({instant}, {string_literal(target_zone)}))"
+    return f"({EPOCH} + cast({seconds} AS interval second))"
 
 
 def from_unix_seconds(seconds: Column) -> Column:

@@ -20,7 +20,7 @@ _ZIPS_PER_REGION = 1_000
 
 def _orders_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order id with a purchase time: its earliest times, and the smallest address of its customers."""
-    region = F.floor(zip_prefix(F.col("customer_zip_code_prefix")) / _ZIPS_PER_REGION)
+    region = F.floor(zip_prefix("customer_zip_code_prefix") / _ZIPS_PER_REGION)
     addresses = customers.groupBy("customer_id").agg(
         F.min("customer_state").alias("state"), F.min(region).alias("region")
     )

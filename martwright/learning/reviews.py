@@ -36,7 +36,7 @@ def unhappiness(reviews: DataFrame, test_from: date) -> DataFrame:
     """
     score = F.col("review_score")
     label = F.when(score.isin(1, 2), 1).when(score.isin(4, 5), 0)
-    is_held_out = F.to_date(parse_time(F.col("review_creation_date"))) >= F.lit(test_from)
+    is_held_out = F.to_date(parse_time("review_creation_date")) >= F.lit(test_from)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS, binary=True)
     rows = hashing.transform(_messages(reviews, split_of(label, is_held_out), label.alias("label")))
     training = rows.where(F.col("split") == TRAIN).withColumn("weight", F.lit(1))

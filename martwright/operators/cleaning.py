@@ -1,6 +1,6 @@
 """Column names, declared types and missing values."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,6 @@ from martwright.functions.names import column, identifier
 from martwright.operators.joins import skew_join
 from martwright.operators.sizing import measured
 
-Converter = Callable[[Column], Column]
-
 
 def upper_case_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.upper() for name in rows.columns))
@@ -32,20 +30,17 @@ def require_rows(rows: DataFrame, source: str) -> DataFrame:
     return rows
 
 
-def unreadable_values(rows: DataFrame, converters: Mapping[str, Converter]) -> DataFrame:
-    """``column_name`` and ``raw_value`` for each non-null value that its converter turns into null."""
-    rejects = [
-        F.when(converter(column(name)).isNull(), column(name).cast("string")).alias(name)
-        for name, converter in converters.items()
-    ]
+def unreadable_values(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+    """``column_name`` and ``raw_value`` for each non-null value that its column's conversion turns into null."""
+    rejects = [F.when(value.isNull(), column(name).cast("string")).alias(name) for name, value in conversions.items()]
     return rows.select(rejects).unpivot([], None, "column_name", "raw_value").where(F.isnotnull("raw_value"))
 
 
-def convert(rows: DataFrame, converters: Mapping[str, Converter], strict: bool = False) -> DataFrame:
+def convert(rows: DataFrame, conversions: Mapping[str, Column], strict: bool = False) -> DataFrame:
     """Convert columns in place. An unreadable value becomes null or, if ``strict``, stops the job before it writes."""
-    if strict and (reject := unreadable_values(rows, converters).first()):
+    if strict and (reject := unreadable_values(rows, conversions).first()):
         raise UnreadableValueError(f"Column {reject.column_name} holds the unreadable value {reject.raw_value!r}.")
-    return rows.withColumns({name: converter(column(name)) for name, converter in converters.items()})
+    return rows.withColumns(dict(conversions))
 
 
 def fill_with_mean(rows: DataFrame, names: Sequence[str], within: str | None = None) -> DataFrame:

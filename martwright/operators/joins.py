@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +22,20 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+@lru_cache(maxsize=4)
+def hot_keys(rows: DataFrame, key: str) -> tuple:
     """The values of a column that would each fill half a shuffle partition or more, judged from a small probe.
 
-    The answer only steers how a join is partitioned. A key that it misses is still joined in full.
+    The answer only steers how a join is partitioned. A key that it misses is still joined in full, so joins that
+    start from the same DataFrame can safely share one probe.
     """
     if rows.isStreaming or is_small(rows):
-        return []
-    fraction = max(_PROBE_BYTES / input_bytes(rows), _MIN_PROBE_FRACTION)
-    probe = rows.select(F.col(key).alias("key")).sample(min(fraction, 1.0), seed=0)
+        return ()
+    fraction = max(_PROBE_BYTES / max(input_bytes(rows), _PROBE_BYTES), _MIN_PROBE_FRACTION)
+    probe = rows.select(F.col(key).alias("key")).sample(fraction, seed=0)
     total, commonest = probe.agg(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})")).first()
     least_hits = max(total / _shuffle_partitions(rows) / 2, _MIN_PROBE_HITS)
-    return [value for value, hits in commonest if hits >= least_hits]
+    return tuple(value for value, hits in commonest if hits >= least_hits)
 
 
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner") -> DataFrame:
@@ -64,7 +66,7 @@ def skew_join(
     as the table it derives from. A ``few`` small enough to be broadcast needs neither a probe nor salt.
     """
     columns = [on] if isinstance(on, str) else on
-    hot = [] if is_small(few) else hot_keys(many if keys_from is None else keys_from, columns[0])
+    hot = () if is_small(few) else hot_keys(many if keys_from is None else keys_from, columns[0])
     return salted_join(many, few, columns, hot, how)
 
 

@@ -1,24 +1,36 @@
 """Fit a plan to the size of its input. These helpers change how rows are computed, never which."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright import scratch
 
 MEGABYTE = 1024 * 1024
-SMALL_INPUT_BYTES = 10 * MEGABYTE
 
 _FULL_TASK_BYTES = 32 * MEGABYTE
+_UNKNOWN_BYTES = 2**63 - 1
+
+
+def _leaf_bytes(plan) -> int:
+    leaves = plan.collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that a DataFrame reads. A source of unknown size counts as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    plans = rows._jdf.queryExecution()
+    size = _leaf_bytes(plans.analyzed())
+    # Spark measures a partitioned table only when it has worked out which partitions are read.
+    return size if size < _UNKNOWN_BYTES else _leaf_bytes(plans.optimizedPlan())
 
 
 def is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
+    """Whether all that a DataFrame reads is within the session's broadcast threshold."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)(\w?)", threshold.strip().lower()).groups()
+    return input_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def as_of_join(
     key: str,
     event_time: str,
     state_time: str,
-    slot_seconds: int = SECONDS_PER_DAY,
+    slot_seconds: int = SECONDS_PER_HOUR,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before it, however old; nulls if there is none.
 

@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright import filesystem
 from martwright.errors import BuildError, JobError, MissingInputError
+from martwright.functions.names import identifier
 from martwright.operators import data_tests
 from martwright.operators.profiling import union_all
 from martwright.plans import models, shop_files
@@ -39,20 +41,19 @@ class ChainResult(NamedTuple):
     geography: DataFrame
 
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make a model available to the session's SQL under its name. Nothing is stored."""
-    rows.createOrReplaceTempView(name)
-    return rows
-
-
-def _source(warehouse: Warehouse, source: DataFrame | str) -> DataFrame:
-    if not isinstance(source, str):
-        return source
-    if "." not in source:
-        return warehouse.read(source)
-    if not warehouse.spark.catalog.tableExists(source):
+def _sql_name(warehouse: Warehouse, source: str) -> str:
+    """How SQL names a source, which must exist."""
+    spark = warehouse.spark
+    if "/" in source:
+        exists, name = filesystem.exists(spark, source), f"parquet.{identifier(filesystem.qualified(spark, source))}"
+    elif "." in source:
+        exists, name = spark.catalog.tableExists(source), source
+    else:
+        table = warehouse.find(source)
+        exists, name = table.exists(), table.name
+    if not exists:
         raise MissingInputError(f"Source table {source} does not exist.")
-    return warehouse.spark.table(source)
+    return name
 
 
 def _geography_fact(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
@@ -62,24 +63,30 @@ def _geography_fact(staged_orders: DataFrame, staged_customers: DataFrame) -> Da
 
 
 def build_models(
-    orders: DataFrame | str,
-    customers: DataFrame | str,
     warehouse: Warehouse,
+    orders: str = "SHOP_ORDERS",
+    customers: str = "SHOP_CUSTOMERS",
     source_zone: str | None = "UTC",
     strict: bool = False,
     select: Iterable[str] = tuple(UPSTREAM),
 ) -> dict[str, DataFrame]:
-    """Publish the four views and replace the two fact tables, or only the ``select``ed models and what they build on.
+    """Create or replace the four views and the two fact tables, or only the ``select``ed models and their inputs.
 
-    A source is a DataFrame, a table of the warehouse, or ``schema.table``. A model that fails keeps only those that
+    A source is a table of the warehouse, ``schema.table`` or a Parquet path. A model that fails keeps only those that
     build on it from running; the others are still built, and ``BuildError`` is raised at the end. Returns the built
-    models by name.
+    models by name; in this session, SQL also finds them without the schema.
     """
-    orders, customers = _source(warehouse, orders), _source(warehouse, customers)
+    spark = warehouse.spark
+    wanted = {name for selected in select for name in (*UPSTREAM[selected], selected)}
+    if "stg_orders" in wanted:
+        orders = _sql_name(warehouse, orders)
+    if "stg_customers" in wanted:
+        customers = _sql_name(warehouse, customers)
+    views = models.view_definitions(orders, customers, warehouse.schema, source_zone)
     built, outcomes, errors = {}, {}, []
     recipes: dict[str, Callable[[], DataFrame]] = {
-        "stg_orders": lambda: models.stg_orders(orders, source_zone, strict),
-        "stg_customers": lambda: models.stg_customers(customers, strict),
+        "stg_orders": lambda: models.stg_orders(spark.table(orders), source_zone, strict),
+        "stg_customers": lambda: models.stg_customers(spark.table(customers), strict),
         "int_orders_clean": lambda: models.int_orders_clean(built["stg_orders"]),
         "int_orders_join_customers": lambda: models.int_orders_join_customers(
             built["stg_orders"], built["stg_customers"]
@@ -87,14 +94,22 @@ def build_models(
         "fact_orders": lambda: models.fact_orders(built["int_orders_clean"]),
         "fact_orders_geography": lambda: _geography_fact(built["stg_orders"], built["stg_customers"]),
     }
-    wanted = {name for selected in select for name in (*UPSTREAM[selected], selected)}
+
+    def publish(name: str) -> DataFrame:
+        rows = recipes[name]()
+        if name in TABLES:
+            rows = warehouse.publish(name, rows)
+        else:
+            warehouse.replace_view(name, views[name])
+        rows.createOrReplaceTempView(name)
+        return rows
+
     for name in [name for name in UPSTREAM if name in wanted]:
         if not built.keys() >= set(UPSTREAM[name]):
             outcomes[name] = "skipped"
             continue
-        publish = warehouse.publish if name in TABLES else publish_view
         try:
-            built[name], outcomes[name] = publish(name, recipes[name]()), "built"
+            built[name], outcomes[name] = publish(name), "built"
         except (JobError, PySparkException, Py4JJavaError) as error:
             log.error("Model %s failed: %s", name, error)
             outcomes[name] = "failed"
@@ -136,5 +151,5 @@ def files_to_facts(
     A source without rows stops the chain before any table is replaced.
     """
     rows_loaded = shop_files.replace_tables(deliveries, warehouse, feed.only(*SOURCES), declared_columns=COLUMNS)
-    built = build_models(*SOURCES, warehouse, source_zone)
+    built = build_models(warehouse, *SOURCES, source_zone)
     return ChainResult(rows_loaded, run_model_tests(warehouse), built["fact_orders_geography"])

@@ -20,7 +20,7 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Times are as written in the source. Of several addresses at one moment, the smallest counts.
     """
-    times = orders.select("customer_id", parse_time(F.col("order_purchase_timestamp")).alias("time"))
+    times = orders.select("customer_id", parse_time("order_purchase_timestamp").alias("time"))
     resident = [PERSON, "customer_state", "customer_city"]
     addresses = (
         with_buyer(times.dropna(), customers.dropna(subset=resident), *resident)

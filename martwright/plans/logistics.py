@@ -24,7 +24,7 @@ _TIME_SOURCES = {
 
 def with_times(orders: DataFrame, *times: str) -> DataFrame:
     """``order_id``, ``customer_id`` and the parsed times asked for: purchased_at, delivered_at or promised_at."""
-    parsed = {name: parse_time(F.col(_TIME_SOURCES[name])) for name in times}
+    parsed = {name: parse_time(_TIME_SOURCES[name]) for name in times}
     return with_columns_once(orders, **parsed).select("order_id", "customer_id", *times)
 
 
@@ -75,7 +75,7 @@ def delivery_time_quantiles(orders: DataFrame) -> DataFrame:
 
 def _smallest_zips(rows: DataFrame, key: str, zip_text: str, positions: DataFrame) -> DataFrame:
     """Each key's ``place``: its smallest zip, with that zip's position if it has one."""
-    zips = rows.select(key, zip_prefix(F.col(zip_text)).alias("zip"))
+    zips = rows.select(key, zip_prefix(zip_text).alias("zip"))
     smallest = zips.groupBy(key).agg(F.min("zip").alias("zip")).dropna()
     located = skew_join(smallest, positions, "zip", "left", keys_from=zips)
     return located.select(key, F.struct("zip", "position").alias("place"))

@@ -4,11 +4,14 @@ Each is a lazy function of the models before it, so Spark optimises one plan fro
 reaches the scan, and time columns that a fact does not use are never parsed.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import zip_prefix
-from martwright.functions.times import convert_zone, parse_time
+from martwright.functions.names import identifier, string_literal
+from martwright.functions.numbers import zip_prefix_sql
+from martwright.functions.times import convert_zone_sql, parse_time_sql
 from martwright.operators.cleaning import convert, select_by_name
 from martwright.operators.data_tests import WARN, DataTest, non_negative, not_null
 from martwright.operators.joins import skew_join
@@ -18,29 +21,39 @@ SHOP_ZONE = "America/Sao_Paulo"
 # The statuses of an order that went ahead.
 KEPT_STATUSES = ("shipped", "approved", "delivered")
 
-ORDER_CONVERTERS = dict.fromkeys(ORDER_TIMES, parse_time)
-CUSTOMER_CONVERTERS = {"customer_zip_code_prefix": zip_prefix}
-
+CUSTOMER_ZIP = "customer_zip_code_prefix"
 BUYER_COLUMNS = ("customer_unique_id", "customer_city", "customer_state")
 GEOGRAPHY_GROUPS = ("order_purchase_year", "order_status", "customer_state", "customer_city")
 # The geography fact counts people; the orders fact, under the same name, counts customer records.
 GEOGRAPHY_COUNTS = {"cnt_distinct_order": "order_id", "cnt_distinct_customer": "customer_unique_id"}
 
+# The rules of the first four models, as SQL, so that the functions and the stored views share them.
+_STAGED_ZIP = {CUSTOMER_ZIP: zip_prefix_sql(CUSTOMER_ZIP)}
+_WENT_AHEAD = f"order_status IN ({', '.join(map(string_literal, KEPT_STATUSES))})"
+_PURCHASE = ("order_id", "customer_id", "order_status", "date(order_purchase_timestamp) AS order_purchase_date")
+
+
+def _staged_times(source_zone: str | None) -> dict[str, str]:
+    return {name: convert_zone_sql(parse_time_sql(name), source_zone, SHOP_ZONE) for name in ORDER_TIMES}
+
+
+def _staged(source: DataFrame, conversions: Mapping[str, str], strict: bool) -> DataFrame:
+    return convert(source, {name: F.expr(sql) for name, sql in conversions.items()}, strict)
+
 
 def stg_orders(orders: DataFrame, source_zone: str | None = "UTC", strict: bool = False) -> DataFrame:
     """The orders source, row for row, with its five times parsed and moved from ``source_zone`` to the shop's zone."""
-    parsed = convert(select_by_name(orders, ORDER_COLUMNS, "The orders source"), ORDER_CONVERTERS, strict)
-    return parsed.withColumns({name: convert_zone(F.col(name), source_zone, SHOP_ZONE) for name in ORDER_TIMES})
+    return _staged(select_by_name(orders, ORDER_COLUMNS, "The orders source"), _staged_times(source_zone), strict)
 
 
 def stg_customers(customers: DataFrame, strict: bool = False) -> DataFrame:
     """The customers source, row for row, with the zip prefix as an integer."""
-    return convert(select_by_name(customers, CUSTOMER_COLUMNS, "The customers source"), CUSTOMER_CONVERTERS, strict)
+    return _staged(select_by_name(customers, CUSTOMER_COLUMNS, "The customers source"), _STAGED_ZIP, strict)
 
 
 def int_orders_clean(staged_orders: DataFrame) -> DataFrame:
     """The orders that went ahead."""
-    return staged_orders.where(F.col("order_status").isin(*KEPT_STATUSES))
+    return staged_orders.where(_WENT_AHEAD)
 
 
 def int_orders_join_customers(
@@ -50,11 +63,30 @@ def int_orders_join_customers(
 
     A shared account can hold a large part of all orders, so hot customers are salted; see ``skew_join``.
     """
-    orders = int_orders_clean(staged_orders).select(
-        "order_id", "customer_id", "order_status", F.to_date("order_purchase_timestamp").alias("order_purchase_date")
-    )
+    orders = int_orders_clean(staged_orders).selectExpr(*_PURCHASE)
     buyers = staged_customers.select("customer_id", *BUYER_COLUMNS)
-    return skew_join(orders, buyers, "customer_id", keys_from=keys_from).select(*orders.columns, *BUYER_COLUMNS)
+    pairs = skew_join(orders, buyers, "customer_id", keys_from=staged_orders if keys_from is None else keys_from)
+    return pairs.select(*orders.columns, *BUYER_COLUMNS)
+
+
+def view_definitions(orders: str, customers: str, schema: str, source_zone: str | None) -> dict[str, str]:
+    """The four models above as SQL, for views in ``schema``. The sources are given as SQL names them."""
+
+    def staging(source: str, columns: Sequence[str], conversions: Mapping[str, str]) -> str:
+        values = (f"{conversions.get(name, name)} AS {name}" for name in columns)
+        return f"SELECT {', '.join(values)} FROM {source}"
+
+    staged_orders, staged_customers = (f"{identifier(schema)}.stg_{name}" for name in ("orders", "customers"))
+    return {
+        "stg_orders": staging(orders, ORDER_COLUMNS, _staged_times(source_zone)),
+        "stg_customers": staging(customers, CUSTOMER_COLUMNS, _STAGED_ZIP),
+        "int_orders_clean": f"SELECT * FROM {staged_orders} WHERE {_WENT_AHEAD}",
+        "int_orders_join_customers": f"""
+            SELECT {", ".join([*_PURCHASE, *BUYER_COLUMNS])}
+            FROM {staged_orders} JOIN {staged_customers} USING (customer_id)
+            WHERE {_WENT_AHEAD}
+        """,
+    }
 
 
 def distinct_buyers(customers: DataFrame) -> DataFrame:

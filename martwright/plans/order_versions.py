@@ -25,7 +25,7 @@ def current_versions(orders: DataFrame) -> DataFrame:
     Furthest means the most steps with a readable time. A tie goes to the smallest row, so row order never matters.
     """
     versions = orders.where(F.isnotnull("order_id")).groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
-    steps_to_go = sum(parse_time(F.col(step)).isNull().cast("int") for step in ORDER_STEPS)
+    steps_to_go = sum(parse_time(step).isNull().cast("int") for step in ORDER_STEPS)
     details = ORDER_COLUMNS[1:]
     chosen = versions.select("order_id", "copies", F.struct(steps_to_go, *nulls_last(*details)).alias("version"))
     return (
@@ -36,7 +36,7 @@ def current_versions(orders: DataFrame) -> DataFrame:
 
 
 def _purchase_period() -> Column:
-    return period_name(parse_time(F.col("order_purchase_timestamp"))).alias(PERIOD)
+    return period_name(parse_time("order_purchase_timestamp")).alias(PERIOD)
 
 
 def start_merged_orders(orders: DataFrame, warehouse: Warehouse) -> None:

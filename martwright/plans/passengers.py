@@ -42,7 +42,8 @@ def with_declared_types(rows: DataFrame, strict: bool = False) -> DataFrame:
     So does an age that is no number, unless ``strict`` makes it stop the job.
     """
     present = rows.withColumns({name: null_if_missing(F.col(name)) for name in _KEPT_COLUMNS})
-    return convert(convert(present, {"age": plain_float}, strict), {"sex": known_sex, "survived": survival_code})
+    categories = {"sex": known_sex(F.col("sex")), "survived": survival_code(F.col("survived"))}
+    return convert(present, {"age": plain_float(F.col("age"))}, strict).withColumns(categories)
 
 
 def clean(passengers: DataFrame, strict: bool = False) -> DataFrame:

@@ -23,7 +23,7 @@ def valid_points(geolocation: DataFrame) -> DataFrame:
 
 
 def _points_with_zip(geolocation: DataFrame) -> DataFrame:
-    return with_columns_once(valid_points(geolocation), zip=zip_prefix(F.col("zip_text"))).where(F.isnotnull("zip"))
+    return with_columns_once(valid_points(geolocation), zip=zip_prefix("zip_text")).where(F.isnotnull("zip"))
 
 
 def zip_positions(geolocation: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import convert_zone, parse_time
+from martwright.functions.numbers import zip_prefix
+from martwright.functions.times import convert_zone_sql, parse_time
 from martwright.operators.cleaning import unreadable_values
 from martwright.operators.data_tests import (
     WARN,
@@ -19,7 +20,7 @@ from martwright.operators.data_tests import (
 from martwright.operators.profiling import frequent_values, key_violations, link_violations, union_all
 from martwright.operators.sizing import with_columns_once
 from martwright.plans import models
-from martwright.plans.shop_tables import ORDER_STEPS
+from martwright.plans.shop_tables import ORDER_STEPS, ORDER_TIMES
 
 TABLE_KEYS = {
     "shop_orders": ("order_id",),
@@ -44,12 +45,12 @@ CANDIDATE_ZONES = ("UTC", "America/Los_Angeles", models.SHOP_ZONE)
 def cast_rejects(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every value that staging cannot convert, with its number of rows: what a strict build would stop on."""
     sources = {
-        "shop_orders": (orders, models.ORDER_CONVERTERS),
-        "shop_customers": (customers, models.CUSTOMER_CONVERTERS),
+        "shop_orders": (orders, {name: parse_time(name) for name in ORDER_TIMES}),
+        "shop_customers": (customers, {models.CUSTOMER_ZIP: zip_prefix(models.CUSTOMER_ZIP)}),
     }
     rejects = union_all(
-        unreadable_values(rows, converters).withColumn("source_table", F.lit(name))
-        for name, (rows, converters) in sources.items()
+        unreadable_values(rows, conversions).withColumn("source_table", F.lit(name))
+        for name, (rows, conversions) in sources.items()
     )
     return rejects.groupBy("source_table", "column_name", "raw_value").agg(F.count("*").alias("row_count"))
 
@@ -92,7 +93,7 @@ def value_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def timeline_failures(orders: DataFrame) -> DataFrame:
     """The orders whose steps are out of order or contradict their status, with the number of failing rows."""
-    times = {f"parsed_{step}": parse_time(F.col(step)) for step in ORDER_STEPS}
+    times = {f"parsed_{step}": parse_time(step) for step in ORDER_STEPS}
     steps = with_columns_once(orders, **times)
     purchase, approval, carrier, delivery = map(F.col, times)
     tests = [
@@ -107,12 +108,10 @@ def timeline_failures(orders: DataFrame) -> DataFrame:
 def zone_shifts(orders: DataFrame, zones: tuple[str, ...] = CANDIDATE_ZONES) -> DataFrame:
     """For each zone that the source's times might be in, how many purchases would move to another date or year."""
     written, converted = F.col("written"), F.col("converted")
-    readings = [
-        F.struct(F.lit(zone).alias("source_zone"), convert_zone(written, zone, models.SHOP_ZONE).alias("converted"))
-        for zone in zones
-    ]
+    shop_times = {zone: F.expr(convert_zone_sql("written", zone, models.SHOP_ZONE)) for zone in zones}
+    readings = [F.struct(F.lit(zone).alias("source_zone"), shop_times[zone].alias("converted")) for zone in zones]
     return (
-        with_columns_once(models.int_orders_clean(orders), written=parse_time(F.col("order_purchase_timestamp")))
+        with_columns_once(models.int_orders_clean(orders), written=parse_time("order_purchase_timestamp"))
         .where(written.isNotNull())
         .select(written, F.inline(F.array(*readings)))
         .groupBy("source_zone", models.purchase_year("converted"))

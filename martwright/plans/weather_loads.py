@@ -1,7 +1,7 @@
 """Batch jobs that put weather replies into tables: land, quarantine, replace and merge."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +12,7 @@ from martwright.functions.encoding import UTF_8
 from martwright.functions.numbers import plain_float
 from martwright.functions.text import null_if_missing
 from martwright.functions.times import parse_iso_instant, period_name
-from martwright.operators.cleaning import Converter, convert, require_rows, upper_case_columns
+from martwright.operators.cleaning import convert, require_rows, upper_case_columns
 from martwright.operators.picking import greatest_per_key
 from martwright.plans import weather_replies
 from martwright.scratch import Scratch
@@ -62,10 +62,11 @@ def quarantine_replies(responses: DataFrame, warehouse: Warehouse) -> ReplyCount
 
 
 def _replace_typed(
-    records: DataFrame, converters: Mapping[str, Converter], warehouse: Warehouse, table: str, strict: bool
+    records: DataFrame, to_float: Callable[[Column], Column], warehouse: Warehouse, table: str, strict: bool
 ) -> int:
     present = records.select(*(null_if_missing(F.col(name)).alias(name) for name in CSV_COLUMNS))
-    typed = convert(present, {**converters, "timestamp": parse_iso_instant}, strict)
+    parsers = {"temperature": to_float, "humidity": to_float, "timestamp": parse_iso_instant}
+    typed = convert(present, {name: parse(F.col(name)) for name, parse in parsers.items()}, strict)
     return warehouse.table(table).replace(upper_case_columns(typed))
 
 
@@ -77,7 +78,7 @@ def _any_float(text: Column) -> Column:
 def load_csv_folder(folder: str, warehouse: Warehouse, table: str = WEATHER) -> int:
     """Replace the weather table by the CSV that ``load_replies`` saved. Stops if that is missing or has no rows."""
     records = require_rows(read_csv(warehouse.spark, folder, CSV_COLUMNS), f"The CSV at {folder}")
-    return _replace_typed(records, {"temperature": _any_float, "humidity": _any_float}, warehouse, table, strict=False)
+    return _replace_typed(records, _any_float, warehouse, table, strict=False)
 
 
 def load_replies(
@@ -113,8 +114,7 @@ def load_delivered_csv(
             raise MissingInputError("No weather file was delivered.")
         if not has_records:
             raise EmptyInputError("No delivered weather file has records.")
-        converters = {"temperature": plain_float, "humidity": plain_float}
-        return _replace_typed(csv_content.records(files, CSV_COLUMNS), converters, warehouse, table, strict)
+        return _replace_typed(csv_content.records(files, CSV_COLUMNS), plain_float, warehouse, table, strict)
 
 
 def latest_versions(readings: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 def orders_with_weather(orders: DataFrame, customers: DataFrame, readings: DataFrame) -> DataFrame:
     """Each order that went ahead with the latest reading for its buyer's city at the time of purchase, all in UTC."""
     purchased = int_orders_clean(orders).select(
-        "order_id", "customer_id", parse_time(F.col("order_purchase_timestamp")).alias("purchased_at")
+        "order_id", "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
     )
     events = with_buyer(purchased.dropna(), customers, "customer_city").where("customer_city IS NOT NULL").distinct()
     weather = readings.select(

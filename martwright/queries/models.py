@@ -3,53 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans import build, models
-from martwright.plans.build import publish_view
-from martwright.queries.inputs import model_sources, purchases
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources.tables import read_table
+from martwright.sources.tables import read_table, table_path
+
+
+def _sources(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("shop_orders", "shop_customers")]
+
+
+def _built(model: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return build.build_models(Warehouse.temporary(spark), *_sources(data_dir), select=[model])[model]
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of the orders source with its times in the shop's zone."""
-    return publish_view("stg_orders", models.stg_orders(read_table(spark, data_dir, "shop_orders")))
+    return _built("stg_orders", spark, data_dir)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of the customers source with integer zip prefixes."""
-    return publish_view("stg_customers", models.stg_customers(read_table(spark, data_dir, "shop_customers")))
+    return _built("stg_customers", spark, data_dir)
 
 
 def int_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of shipped, approved and delivered orders."""
-    return publish_view("int_orders_clean", models.int_orders_clean(stg_orders(spark, data_dir)))
+    return _built("int_orders_clean", spark, data_dir)
 
 
 def int_orders_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of those orders with their customers' identity and place."""
-    pairs = models.int_orders_join_customers(stg_orders(spark, data_dir), stg_customers(spark, data_dir))
-    return publish_view("int_orders_join_customers", pairs)
+    """The view of shipped, approved and delivered orders with their customers' identity and place."""
+    return _built("int_orders_join_customers", spark, data_dir)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of distinct orders and customers per year and status."""
-    return Warehouse.temporary(spark).publish("fact_orders", models.fact_orders(int_orders_clean(spark, data_dir)))
+    return _built("fact_orders", spark, data_dir)
 
 
 def fact_orders_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of distinct orders and people per year, status, state and city, sorted by those."""
-    fact = models.fact_orders_geography(purchases(spark, data_dir))
-    return models.in_geography_order(Warehouse.temporary(spark).publish("fact_orders_geography", fact))
+    return models.in_geography_order(_built("fact_orders_geography", spark, data_dir))
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all six models and report how each is kept and how many rows it has."""
-    return build.build_report(build.build_models(*model_sources(spark, data_dir), Warehouse.temporary(spark)))
+    return build.build_report(build.build_models(Warehouse.temporary(spark), *_sources(data_dir)))
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the geography fact and report its six data tests."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.table("fact_orders_geography").replace(models.fact_orders_geography(purchases(spark, data_dir)))
+    build.build_models(warehouse, *_sources(data_dir), select=["fact_orders_geography"])
     return build.run_model_tests(warehouse)
 
 

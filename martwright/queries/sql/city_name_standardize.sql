@@ -4,7 +4,8 @@ WITH mentions AS (
     UNION ALL SELECT geolocation_state, geolocation_city FROM shop_geolocation
 ),
 spellings AS (
-    SELECT *, count(*) AS row_count, trim(regexp_replace(lower(strip_accents(raw_city)), ' +', ' ', 'g'), ' ') AS city_key
+    SELECT *, count(*) AS row_count,
+           trim(regexp_replace(lower(strip_accents(raw_city)), ' +', ' ', 'g'), ' ') AS city_key
     FROM mentions WHERE state_code IS NOT NULL AND raw_city IS NOT NULL GROUP BY ALL
 )
 SELECT *, first(raw_city) OVER (PARTITION BY state_code, city_key ORDER BY row_count DESC, raw_city) AS standard_city

@@ -2,7 +2,8 @@ WITH ${written_orders},
 points AS (
     SELECT customer_unique_id, order_purchase_timestamp AS valid_from, customer_state, customer_city
     FROM written_orders JOIN shop_customers USING (customer_id)
-    WHERE valid_from IS NOT NULL AND customer_unique_id IS NOT NULL AND customer_state IS NOT NULL AND customer_city IS NOT NULL
+    WHERE valid_from IS NOT NULL AND customer_unique_id IS NOT NULL AND customer_state IS NOT NULL
+        AND customer_city IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_unique_id, valid_from ORDER BY customer_state, customer_city) = 1
 ),
 moves AS (

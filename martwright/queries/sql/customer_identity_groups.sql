@@ -1,4 +1,6 @@
-WITH RECURSIVE people AS (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers WHERE customer_unique_id IS NOT NULL),
+WITH RECURSIVE people AS (
+    SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers WHERE customer_unique_id IS NOT NULL
+),
 reached AS (
     SELECT customer_unique_id, customer_unique_id AS other FROM people
     UNION

@@ -1,7 +1,8 @@
 WITH ${records},
 copies AS (
     SELECT file_id, record, count(*) AS copies
-    FROM (SELECT file_id, coalesce(list([column_name, value] ORDER BY column_name) FILTER (value IS NOT NULL), []) AS record
+    FROM (SELECT file_id,
+        coalesce(list([column_name, value] ORDER BY column_name) FILTER (value IS NOT NULL), []) AS record
           FROM cells GROUP BY file_id, record_number)
     GROUP BY ALL
 ),

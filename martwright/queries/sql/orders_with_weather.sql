@@ -9,5 +9,6 @@ weather AS (
     SELECT * FROM readings
     QUALIFY row_number() OVER (PARTITION BY requested_city, observed_at ORDER BY fetched_at DESC, response_id DESC) = 1
 )
-SELECT events.*, response_id, temperature, humidity, date_diff('second', observed_at, purchased_at) AS reading_age_seconds
+SELECT events.*, response_id, temperature, humidity,
+       date_diff('second', observed_at, purchased_at) AS reading_age_seconds
 FROM events ASOF LEFT JOIN weather ON customer_city = requested_city AND purchased_at >= observed_at

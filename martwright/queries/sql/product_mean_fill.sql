@@ -8,5 +8,6 @@ WITH filled AS (
     FROM shop_products
 )
 SELECT * EXCLUDE (known),
-       (list_count([product_weight_g, product_length_cm, product_height_cm, product_width_cm]) - known)::INTEGER AS filled_count
+       (list_count([product_weight_g, product_length_cm, product_height_cm, product_width_cm]) - known)::INTEGER
+           AS filled_count
 FROM filled

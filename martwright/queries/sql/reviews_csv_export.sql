@@ -1 +1,2 @@
-SELECT nullif(COLUMNS('_id$'), ''), review_score, nullif(COLUMNS('_(title|message|date|timestamp)$'), '') FROM shop_order_reviews
+SELECT nullif(COLUMNS('_id$'), ''), review_score, nullif(COLUMNS('_(title|message|date|timestamp)$'), '')
+FROM shop_order_reviews

@@ -10,7 +10,9 @@ delivered_orders AS (
            file_id, arrived_at, record_number, is_current
     FROM records WHERE table_name = 'SHOP_ORDERS'
 ),
-current_orders AS (SELECT * EXCLUDE (file_id, arrived_at, record_number, is_current) FROM delivered_orders WHERE is_current),
+current_orders AS (
+    SELECT * EXCLUDE (file_id, arrived_at, record_number, is_current) FROM delivered_orders WHERE is_current
+),
 current_customers AS (
     SELECT fields[list_position(header, 'CUSTOMER_ID')] AS customer_id,
            fields[list_position(header, 'CUSTOMER_UNIQUE_ID')] AS customer_unique_id,

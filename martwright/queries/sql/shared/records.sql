@@ -18,16 +18,20 @@ file_lines AS (
 line_fields AS (
     SELECT *, CASE WHEN regexp_full_match(line || ',', '(?:(?:"(?:[^"]|"")*"|[^,"]*),)*') THEN list_transform(
                   regexp_extract_all(line || ',', '(?:"(?:[^"]|"")*"|[^,"]*),'),
-                  lambda field: nullif(if(field[1] = '"', replace(field[2:-3], '""', '"'), field[:-2]), '')) END AS fields
+                  lambda field: nullif(if(field[1] = '"', replace(field[2:-3], '""', '"'), field[:-2]), '')) END
+                      AS fields
     FROM file_lines
 ),
-headers AS (SELECT file_id, list_transform(fields, lambda name: upper(name)) AS header FROM line_fields WHERE record_number = 0),
+headers AS (
+    SELECT file_id, list_transform(fields, lambda name: upper(name)) AS header FROM line_fields WHERE record_number = 0
+),
 all_records AS (
     SELECT * EXCLUDE (content), coalesce(len(fields) = len(header), false) AS is_well_formed
     FROM line_fields JOIN headers USING (file_id) JOIN arrivals USING (file_id) WHERE record_number > 0
 ),
 records AS (SELECT * FROM all_records WHERE is_well_formed),
 cells AS (
-    SELECT file_id, table_name, is_current, record_number, column_name, fields[list_position(header, column_name)] AS value
+    SELECT file_id, table_name, is_current, record_number, column_name,
+           fields[list_position(header, column_name)] AS value
     FROM (SELECT *, unnest(list_distinct(header)) AS column_name FROM records)
 )

@@ -9,7 +9,8 @@ required AS (
            'integer' AS expected
     UNION ALL SELECT unnest(['main.temp', 'main.temp_max', 'main.temp_min', 'main.feels_like', 'wind.speed',
                              'coord.lat', 'coord.lon']), 'number'
-    UNION ALL SELECT unnest(['name', 'base', 'sys.country', 'weather.icon', 'weather.main', 'weather.description']), 'VARCHAR'
+    UNION ALL SELECT unnest(['name', 'base', 'sys.country', 'weather.icon', 'weather.main', 'weather.description']),
+    'VARCHAR'
     UNION ALL SELECT unnest(['main', 'sys', 'wind', 'coord', 'clouds']), 'OBJECT'
     UNION ALL SELECT 'weather', 'ARRAY'
 ),
@@ -40,7 +41,8 @@ readings AS (
     SELECT response_id, requested_city, fetched_at, (doc ->> '$.id')::BIGINT AS city_id,
            make_timestamp((doc ->> '$.dt')::BIGINT * 1000000) AS observed_at, doc ->> '$.name' AS city,
            (doc ->> '$.main.temp')::DOUBLE AS temperature, (doc ->> '$.main.humidity')::BIGINT AS humidity,
-           (doc ->> '$.timezone')::BIGINT AS utc_offset, json_extract_string(doc, '$.weather[*].description') AS descriptions
+           (doc ->> '$.timezone')::BIGINT AS utc_offset,
+           json_extract_string(doc, '$.weather[*].description') AS descriptions
     FROM valid
 ),
 history AS (

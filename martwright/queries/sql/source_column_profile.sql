@@ -9,7 +9,8 @@ WITH cells AS (
 ),
 counted AS (SELECT table_name, column_name, value, sum(weight)::BIGINT AS n FROM cells GROUP BY ALL)
 SELECT table_name, column_name, max(n) FILTER (value IS NULL) AS null_count,
-       coalesce(sum(n) FILTER (regexp_full_match(value, ' *')), 0)::BIGINT AS blank_count, count(value) AS distinct_count,
+       coalesce(sum(n) FILTER (regexp_full_match(value, ' *')), 0)::BIGINT AS blank_count,
+       count(value) AS distinct_count,
        max(length(value)) AS max_length, first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
        coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
 FROM counted GROUP BY ALL

@@ -17,7 +17,8 @@ parents AS (
     UNION ALL SELECT 'seller_id', seller_id, count(*) FROM shop_sellers GROUP BY ALL
 )
 SELECT child_table, column_name, count(children.child_table) AS child_rows,
-       count(children.child_table) - count(children.key) AS null_rows, count(children.key) - count(matches) AS orphan_rows,
+       count(children.child_table) - count(children.key) AS null_rows,
+       count(children.key) - count(matches) AS orphan_rows,
        count(*) FILTER (matches > 1) AS multiplied_rows, coalesce(sum(matches), 0)::BIGINT AS joined_rows
 FROM links LEFT JOIN children USING (child_table, column_name) LEFT JOIN parents USING (column_name, key)
 GROUP BY child_table, column_name

@@ -13,8 +13,8 @@ WITH counted(table_name, test_name, failures) AS (
     UNION ALL SELECT 'shop_products', 'product_weight_g_positive', count(*) FROM shop_products
     WHERE product_weight_g <= 0
     UNION ALL SELECT 'shop_geolocation', 'geolocation_lat_in_range', count(*) FROM shop_geolocation
-    WHERE abs(geolocation_lat) > 90
+    WHERE isnan(geolocation_lat) OR abs(geolocation_lat) > 90
     UNION ALL SELECT 'shop_geolocation', 'geolocation_lng_in_range', count(*) FROM shop_geolocation
-    WHERE abs(geolocation_lng) > 180
+    WHERE isnan(geolocation_lng) OR abs(geolocation_lng) > 180
 )
 SELECT table_name, test_name, 'warn' AS severity, failures, if(failures = 0, 'pass', 'warn') AS status FROM counted

@@ -1,5 +1,6 @@
 WITH times AS (
-    UNPIVOT (SELECT COLUMNS('_(timestamp|at|date)$') FROM shop_orders) ON COLUMNS(*) INTO NAME column_name VALUE raw_value
+    UNPIVOT (SELECT COLUMNS('_(timestamp|at|date)$') FROM shop_orders)
+    ON COLUMNS(*) INTO NAME column_name VALUE raw_value
 )
 SELECT 'shop_orders' AS source_table, column_name, raw_value, count(*) AS row_count FROM times
 WHERE strftime(try_strptime(raw_value, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM raw_value

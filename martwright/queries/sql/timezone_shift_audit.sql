@@ -1,7 +1,8 @@
 WITH ${written_orders},
 instants AS (
     SELECT *, timezone(source_zone, written) AS instant
-    FROM (SELECT order_purchase_timestamp AS written, unnest(['UTC', 'America/Los_Angeles', 'America/Sao_Paulo']) AS source_zone
+    FROM (SELECT order_purchase_timestamp AS written,
+        unnest(['UTC', 'America/Los_Angeles', 'America/Sao_Paulo']) AS source_zone
           FROM written_orders WHERE order_status IN ('shipped', 'approved', 'delivered') AND written IS NOT NULL)
 ),
 -- Of a wall time that occurs twice, DuckDB takes the later instant.

@@ -7,7 +7,8 @@ texts AS (
     FROM records WHERE base_name = 'weather.csv' AND is_current
 )
 SELECT CASE WHEN city NOT IN ${missing_markers} THEN city END AS "CITY",
-       CASE WHEN regexp_full_match(temperature, ${plain_number}) THEN try_cast(temperature AS FLOAT) END AS "TEMPERATURE",
+       CASE WHEN regexp_full_match(temperature, ${plain_number})
+           THEN try_cast(temperature AS FLOAT) END AS "TEMPERATURE",
        CASE WHEN regexp_full_match(humidity, ${plain_number}) THEN try_cast(humidity AS FLOAT) END AS "HUMIDITY",
        CASE WHEN description NOT IN ${missing_markers} THEN description END AS "WEATHER_DESCRIPTION",
        CASE WHEN regexp_full_match(instant, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)')

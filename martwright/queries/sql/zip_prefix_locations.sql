@@ -4,7 +4,8 @@ centres AS (
     FROM (SELECT DISTINCT zip, lat, lng FROM zip_points) GROUP BY zip
 ),
 names AS (
-    SELECT zip, state_code, city FROM zip_points WHERE state_code IS NOT NULL AND city IS NOT NULL GROUP BY zip, state_code, city
+    SELECT zip, state_code, city
+    FROM zip_points WHERE state_code IS NOT NULL AND city IS NOT NULL GROUP BY zip, state_code, city
     QUALIFY row_number() OVER (PARTITION BY zip ORDER BY count(*) DESC, state_code, city) = 1
 )
 SELECT zip AS zip_code_prefix, * EXCLUDE (zip) FROM centres LEFT JOIN names USING (zip)

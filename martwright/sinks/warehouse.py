@@ -58,15 +58,22 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def replace_view(self, name: str, select: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {identifier(self.schema)}.{identifier(name)} AS {select}")
+
+    def find(self, name: str) -> "Table":
+        """The table of a name, of whichever kind it was written as."""
+        kind = self.table(name).stored_kind()
+        return {BatchTable.KIND: BatchTable, PeriodTable.KIND: PeriodTable}.get(kind, SnapshotTable)(self, name)
+
     def read(self, name: str) -> DataFrame:
-        """A table's rows, in whichever of the three ways it was written."""
-        tables = (kind(self, name) for kind in (BatchTable, PeriodTable))
-        return next((table for table in tables if table.has_own_layout()), self.table(name)).read()
+        return self.find(name).read()
 
 
-class _Table:
-    # How the names of the subfolders that hold this kind of table's rows begin.
-    _SUBFOLDERS: tuple[str, ...]
+class Table:
+    """What the three kinds share. Each lays out its folder differently, so the first write notes the kind there."""
+
+    KIND: str
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
@@ -82,13 +89,13 @@ class _Table:
             raise MissingInputError(f"Table {self.name} has not been written yet.")
         return self.spark.table(self.name)
 
-    def has_own_layout(self) -> bool:
-        """Whether the folder holds no rows other than those of this kind of table."""
-        names = filesystem.child_names(self.spark, self.folder)
-        return all(name.startswith(("_", ".", *self._SUBFOLDERS)) for name in names)
+    def stored_kind(self) -> str:
+        return filesystem.read_note(self.spark, f"{self.folder}/_KIND")
 
-    def _require_own_layout(self) -> None:
-        if not self.has_own_layout():
+    def _claim_folder(self) -> None:
+        if not (kind := self.stored_kind()):
+            filesystem.write_note(self.spark, f"{self.folder}/_KIND", self.KIND)
+        elif kind != self.KIND:
             raise JobError(f"Table {self.name} was written by another kind of load; use a schema of its own for each.")
 
     def _attach(self) -> bool:
@@ -118,17 +125,17 @@ class _Table:
         return count
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(Table):
     """A table that alternates between two folders: new rows go to the idle one, then the catalog is pointed at it.
 
     A write that fails leaves the old rows in place, and the new rows may be computed from the old ones.
     """
 
-    _SUBFOLDERS = ("even", "odd")
+    KIND = "snapshot"
     _MARKER = "_VERSION_"
 
     def _side(self, version: int) -> str:
-        return f"{self.folder}/{self._SUBFOLDERS[version % 2]}"
+        return f"{self.folder}/{'odd' if version % 2 else 'even'}"
 
     def _version(self) -> int:
         """How often the table has been completely written."""
@@ -142,7 +149,7 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, rows_per_file: int = 0) -> int:
         """Create or replace the table and return its number of rows. ``rows_per_file`` of 0 sets no limit."""
-        self._require_own_layout()
+        self._claim_folder()
         version = self._version() + 1
         count = self._write(rows, self._side(version), rows_per_file)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
@@ -151,10 +158,10 @@ class SnapshotTable(_Table):
         return count
 
 
-class BatchTable(_Table):
+class BatchTable(Table):
     """A table with one partition per numbered batch. A batch may bring new columns, which are null in the others."""
 
-    _SUBFOLDERS = (f"{BATCH}=",)
+    KIND = "batches"
     _MARKER = "_COMPLETE"
 
     def _batch_folder(self, batch: int) -> str:
@@ -179,7 +186,7 @@ class BatchTable(_Table):
 
     def write(self, rows: DataFrame, batch: int, rows_per_file: int = 0) -> int:
         """Make ``rows`` the whole content of a batch, creating the table if needed, and return their number."""
-        self._require_own_layout()
+        self._claim_folder()
         if not self.exists():
             self._register(StructType(list(rows.schema)).add(BATCH, "long"), self.folder, BATCH)
         else:
@@ -197,14 +204,14 @@ class BatchTable(_Table):
             self.write(self.read().drop(BATCH).limit(0), batch)
 
 
-class PeriodTable(_Table):
+class PeriodTable(Table):
     """A table partitioned by a text column ``period``, such as a month, so that a merge rewrites only a few of them.
 
     Spark swaps overwritten partitions one by one, and a stop in the middle of that could lose rows that exist nowhere
     else. The old rows are therefore set aside first, and put back by the next update if this one did not finish.
     """
 
-    _SUBFOLDERS = (f"{PERIOD}=",)
+    KIND = "periods"
 
     def __init__(self, warehouse: Warehouse, name: str):
         super().__init__(warehouse, name)
@@ -223,7 +230,7 @@ class PeriodTable(_Table):
 
     def begin_update(self, schema: StructType) -> DataFrame:
         """The rows to base an update on. Creates the table if it is missing and undoes an unfinished update."""
-        self._require_own_layout()
+        self._claim_folder()
         if not self.spark.catalog.tableExists(self.name):
             self._register(schema, self.folder, PERIOD)
             self._register_partitions(PERIOD, self.periods())

@@ -6,8 +6,12 @@ from martwright import filesystem
 from martwright.errors import MissingInputError
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"Source table {name} is missing: there is nothing at {path}.")
     return spark.read.parquet(path)
@@ -22,6 +26,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     # A file stream wants a folder or a pattern, so a table of one file is named by a pattern that matches only it.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet" if filesystem.is_file(spark, path) else path)
+    return reader.parquet(table_path(folder, "{" + name + "}") if filesystem.is_file(spark, path) else path)

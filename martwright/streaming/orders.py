@@ -110,8 +110,8 @@ def match_reviews(
     Spark's outer join of two streams needs watermarks, and would drop a late side. Instead the table itself remembers
     the orders, a log remembers the reviews, and a batch matches anew the purchase months that it concerns.
     """
-    purchases = orders.select("order_id", parse_time(F.col("order_purchase_timestamp")).alias("purchased_at"))
-    answers = reviews.withColumn("answered_at", parse_time(F.col("review_answer_timestamp"))).select(_REVIEW_COLUMNS)
+    purchases = orders.select("order_id", parse_time("order_purchase_timestamp").alias("purchased_at"))
+    answers = reviews.withColumn("answered_at", parse_time("review_answer_timestamp")).select(_REVIEW_COLUMNS)
     answers = answers.dropna(subset=["order_id", "answered_at"])
     events = purchases.dropna().unionByName(answers, allowMissingColumns=True)
     purchase_period = period_name(F.col("purchased_at"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators import joins, sizing
+from martwright.operators import joins
 from martwright.session import temporary_settings
 
 
@@ -59,7 +59,6 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir) -> None:
 def plans_for_large_input(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large inputs: nothing is broadcast, and hot keys are looked for and salted."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
         patch.setattr(joins, "_MIN_PROBE_HITS", 3)
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             yield

@@ -2,10 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.errors import BuildError, DataTestError, EmptyInputError, MissingInputError
-from martwright.operators.cleaning import upper_case_columns
-from martwright.plans import build
+from martwright.plans import build, shop_files
 from tests import made_up
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 ORDERS = [
     ("o1", "c1", "delivered", "2018-01-01 00:30:00"),
@@ -17,31 +16,41 @@ ORDERS = [
 CUSTOMERS = [("c1", "p1", "04120", "tarvel", None), ("c2", "p1", "4120", "tarvel", None)]
 
 
-def sources(spark, orders=(), customers=()):
-    return (
-        upper_case_columns(made_up.table(spark, "shop_orders", [*ORDERS, *orders])),
-        made_up.table(spark, "shop_customers", [*CUSTOMERS, *customers]),
-    )
+def load_sources(warehouse, orders=(), customers=()) -> None:
+    for name, rows in {"shop_orders": [*ORDERS, *orders], "shop_customers": [*CUSTOMERS, *customers]}.items():
+        shop_files.replace_table(made_up.table(warehouse.spark, name, rows), warehouse, name.upper())
 
 
-def test_the_views_and_tables_can_be_queried_by_name(spark, warehouse):
-    build.build_models(*sources(spark), warehouse, strict=True)
-    views = {"stg_orders": 5, "stg_customers": 2, "int_orders_clean": 4, "int_orders_join_customers": 3}
-    assert {name: spark.table(name).count() for name in views} == views
-    assert_rows(spark.table(f"{warehouse.schema}.fact_orders"), [(2017, "delivered", 2, 2), (None, "shipped", 1, 1)])
-    assert_rows(spark.table(f"{warehouse.schema}.fact_orders_geography"), [(2017, "delivered", None, "tarvel", 2, 1)])
+def test_the_views_and_tables_can_be_queried_by_name_with_and_without_the_schema(spark, warehouse):
+    load_sources(warehouse)
+    built = build.build_models(warehouse, strict=True)
+    assert [rows.count() for rows in built.values()] == [5, 2, 4, 3, 2, 1]
+    assert_rows(spark.table("fact_orders"), [(2017, "delivered", 2, 2), (None, "shipped", 1, 1)])
+    assert_rows(spark.table("fact_orders_geography"), [(2017, "delivered", None, "tarvel", 2, 1)])
+    for name, rows in built.items():
+        stored = spark.table(f"{warehouse.schema}.{name}")
+        assert stored.dtypes == rows.dtypes
+        assert_rows(stored, rows_of(rows))
 
 
-def test_a_selected_model_is_built_with_its_inputs_in_the_given_zone(spark, warehouse):
-    built = build.build_models(*sources(spark), warehouse, "America/Sao_Paulo", select=["fact_orders"])
+def test_the_stored_views_follow_a_reloaded_source(spark, warehouse):
+    load_sources(warehouse)
+    build.build_models(warehouse, f"{warehouse.schema}.SHOP_ORDERS", "not_needed", select=["int_orders_clean"])
+    load_sources(warehouse, orders=[("o5", "c1", "approved")])
+    assert spark.table(f"{warehouse.schema}.int_orders_clean").count() == 5
+
+
+def test_a_selected_model_is_built_with_its_inputs_in_the_given_zone(warehouse):
+    load_sources(warehouse)
+    built = build.build_models(warehouse, source_zone="America/Sao_Paulo", select=["fact_orders"])
     assert list(built) == ["stg_orders", "int_orders_clean", "fact_orders"]
     assert_rows(built["fact_orders"].dropna(), [(2017, "delivered", 1, 1), (2018, "delivered", 1, 1)])
 
 
-def test_a_failed_model_holds_up_only_its_dependants_and_a_rerun_completes_them(spark, warehouse):
-    dirty = sources(spark, customers=[("c3", "p3", "no zip")])
+def test_a_failed_model_holds_up_only_its_dependants_and_a_rerun_completes_them(warehouse):
+    load_sources(warehouse, customers=[("c3", "p3", "no zip")])
     with pytest.raises(BuildError) as failure:
-        build.build_models(*dirty, warehouse, strict=True)
+        build.build_models(warehouse, strict=True)
     unbuilt = {name: outcome for name, outcome in failure.value.outcomes.items() if outcome != "built"}
     assert unbuilt == {
         "stg_customers": "failed",
@@ -49,25 +58,26 @@ def test_a_failed_model_holds_up_only_its_dependants_and_a_rerun_completes_them(
         "fact_orders_geography": "skipped",
     }
     assert warehouse.table("fact_orders").exists() and not warehouse.table("fact_orders_geography").exists()
-    assert list(build.build_models(*dirty, warehouse)) == list(build.UPSTREAM)
+    assert list(build.build_models(warehouse)) == list(build.UPSTREAM)
     assert warehouse.read("fact_orders").count() == 2
 
 
-def test_a_strict_build_stops_on_any_unreadable_time(spark, warehouse):
-    dirty = sources(spark, orders=[("o5", "c1", "canceled", None, "soon")])
+def test_a_strict_build_stops_on_any_unreadable_time(warehouse):
+    load_sources(warehouse, orders=[("o5", "c1", "canceled", None, "soon")])
     with pytest.raises(BuildError, match="stg_orders failed") as failure:
-        build.build_models(*dirty, warehouse, strict=True)
+        build.build_models(warehouse, strict=True)
     assert "order_approved_at holds the unreadable value 'soon'" in str(failure.value.__cause__)
 
 
-@pytest.mark.parametrize("name", ["SHOP_ORDERS", "default.absent"])
-def test_a_missing_source_stops_the_build(spark, warehouse, name):
+@pytest.mark.parametrize("name", ["SHOP_ORDERS", "default.absent", "/no/such.parquet"])
+def test_a_missing_source_stops_the_build(warehouse, name):
     with pytest.raises(MissingInputError):
-        build.build_models(name, sources(spark)[1], warehouse)
+        build.build_models(warehouse, name, select=["fact_orders"])
 
 
-def test_warnings_let_the_run_pass_and_errors_fail_it_after_all_tests(spark, warehouse):
-    fact = build.build_models(*sources(spark), warehouse, select=["fact_orders_geography"])["fact_orders_geography"]
+def test_warnings_let_the_run_pass_and_errors_fail_it_after_all_tests(warehouse):
+    load_sources(warehouse)
+    fact = build.build_models(warehouse, select=["fact_orders_geography"])["fact_orders_geography"]
     warning = ("not_null_customer_state", "warn", 1, "warn")
     assert_rows(build.run_model_tests(warehouse).where("status != 'pass'"), [warning])
 

@@ -35,7 +35,12 @@ def test_only_exact_and_real_times_are_read(spark):
             return None
         return time if str(time) == value else None
 
-    assert_maps(spark, times.parse_time, {value: strictly(value) for value in [*ODD_TIMES, "0001-01-01 00:00:00"]})
+    expected = {value: strictly(value) for value in [*ODD_TIMES, "0001-01-01 00:00:00"]}
+    assert_maps(spark, lambda _: times.parse_time("value"), expected)
+
+
+def in_shop_zone(source_zone):
+    return F.expr(times.convert_zone_sql("value", source_zone, "America/Sao_Paulo"))
 
 
 def test_zone_conversion_follows_historic_daylight_saving(spark):
@@ -44,7 +49,7 @@ def test_zone_conversion_follows_historic_daylight_saving(spark):
         datetime(2018, 7, 1): datetime(2018, 6, 30, 21),
         None: None,
     }
-    assert_maps(spark, lambda time: times.convert_zone(time, "UTC", "America/Sao_Paulo"), expected, "timestamp_ntz")
+    assert_maps(spark, lambda _: in_shop_zone("UTC"), expected, "timestamp_ntz")
 
 
 @pytest.mark.parametrize("source", ["UTC", "America/Los_Angeles", "America/Sao_Paulo", None])
@@ -54,7 +59,7 @@ def test_zone_conversion_equals_the_built_in_at_every_half_hour(spark, source):
 
     def agrees(time):
         built_in = F.convert_timezone(source and F.lit(source), F.lit("America/Sao_Paulo"), time)
-        return times.convert_zone(time, source, "America/Sao_Paulo") == built_in
+        return in_shop_zone(source) == built_in
 
     assert all(apply(spark, agrees, half_hours + extremes, "timestamp_ntz"))
 
@@ -82,7 +87,8 @@ def test_instants_with_any_offset_become_utc(spark):
 def test_only_plain_numbers_are_read(spark):
     unreadable = dict.fromkeys([None, "", " 1", "1\n", "+1", "1e2", "1.", ".5", "NaN", "1d", "٣", "1" * 19])
     assert_maps(spark, numbers.plain_double, {"31.0": 31.0, "-0.5": -0.5, "007": 7.0, **unreadable})
-    assert_maps(spark, numbers.zip_prefix, {"04120": 4120, "-5": None, "1234567890": None, **unreadable})
+    zips = {"04120": 4120, "-5": None, "1234567890": None, **unreadable}
+    assert_maps(spark, lambda _: numbers.zip_prefix("value"), zips)
 
 
 def test_bands_round_down_exactly(spark):

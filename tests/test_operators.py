@@ -14,6 +14,7 @@ from martwright.operators import joins, timelines
 from martwright.operators.components import connected_components
 from martwright.operators.medians import exact_median
 from martwright.operators.profiling import frequent_values
+from martwright.operators.sizing import is_small
 from martwright.session import report_frame, temporary_settings
 from tests.comparison import assert_rows, rows_of
 
@@ -64,6 +65,22 @@ def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup):
         assert largest_share(joins.skew_join(skewed, lookup, "key", "left")) < 0.07
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_null_counts_as_a_hot_key(skewed):
+    assert joins.hot_keys(skewed, "key") == ("7", None)
+
+
+@pytest.mark.parametrize(("threshold", "expected"), [("-1", False), ("100", False), ("1k", False), ("10MB", True)])
+def test_small_means_within_the_broadcast_threshold(spark, skewed, threshold, expected):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert is_small(skewed) == expected
+
+
+def test_only_the_partitions_read_count_towards_the_size(spark, warehouse):
+    warehouse.batch_table("t").write(spark.range(1), 1)
+    assert is_small(warehouse.read("t").where("LOAD_BATCH = 1"))
+
+
 def test_joins_that_salting_would_falsify_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         joins.skew_join(skewed, lookup, "key", "full")
