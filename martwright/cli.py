@@ -93,7 +93,8 @@ def load_weather_files(spark: SparkSession, args: Namespace) -> Outcome:
 def merge_weather(spark: SparkSession, args: Namespace) -> Outcome:
     """Merge raw replies into the weather history, so that repeats vanish and corrections win."""
     warehouse = _warehouse(spark, args)
-    return {"months changed": weather_loads.merge_history(_responses(warehouse, args), warehouse, args.batch)}
+    responses = _responses(warehouse, args)
+    return {"periods changed": weather_loads.merge_history(responses, warehouse, args.batch, args.period)}
 
 
 def extract(spark: SparkSession, args: Namespace) -> Outcome:
@@ -213,6 +214,10 @@ def _weather_table_option(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default=weather_loads.WEATHER, help="the target table (default: %(default)s)")
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martwright", description="Load raw feeds, model them into marts and test the result.")
     parser.add_argument("--schema", default="martwright", help="the schema to read and write (default: %(default)s)")
@@ -238,7 +243,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--requests-per-second", type=float, default=1, help="across all tasks (default: %(default)s)")
     command(load_weather, "csv_folder", _responses_option, _weather_table_option, _strict_option)
     command(load_weather_files, "deliveries", _weather_table_option, _strict_option)
-    command(merge_weather, "", _responses_option, _batch_option)
+    sub = command(merge_weather, "", _responses_option, _batch_option)
+    sub.add_argument("--period", choices=["year", "month", "day"], default="month", help="the history's partitions")
 
     command(extract, "source target")
     sub = command(split_csv, "source target")
@@ -269,7 +275,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("data_dir")
     sub.add_argument("--save-as", metavar="TABLE", help="replace this table by the result instead of printing it")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in queries.by_name().items())
+    sub.epilog = "\n".join(f"{name:30}{_summary(function)}" for name, function in queries.by_name().items())
     sub = command(stream)
     sub.add_argument("job", choices=launch.JOBS)
     sub.add_argument("data_dir")

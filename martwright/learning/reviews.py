@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -50,6 +51,13 @@ def _telling_words(messages: DataFrame, count: int) -> list[str]:
     return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(_TOPIC_VOCABULARY).collect()]
 
 
+def _topic_labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each column of word weights, the words that most set it apart; its commonest are common in every topic."""
+    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
+    relevance = in_topic * np.log(in_topic / overall)
+    return [" ".join(vocabulary[index] for index in np.argsort(-scores)[:_WORDS_PER_TOPIC]) for scores in relevance.T]
+
+
 def topics(reviews: DataFrame, topic_count: int = 8, seed: int = 0) -> DataFrame:
     """Each message's main ``topic``, its ``topic_share`` of the message and the ``topic_words`` that stand for it.
 
@@ -66,8 +74,7 @@ def topics(reviews: DataFrame, topic_count: int = 8, seed: int = 0) -> DataFrame
         learner = LDA(k=topic_count, maxIter=_TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0)
         with cached(messages.select("features")) as corpus:
             model = learner.setSeed(seed).fit(corpus)
-        terms = model.describeTopics(_WORDS_PER_TOPIC).orderBy("topic").collect()
-        labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in terms])
+        labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary))
         messages, shares = model.transform(messages), vector_to_array(F.col("topicDistribution"))
     share = F.nullif(F.array_max("shares"), F.lit(0.0))
     topic = F.array_position("shares", share).cast("int")

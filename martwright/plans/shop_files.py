@@ -19,13 +19,12 @@ from martwright.functions.times import from_unix_seconds
 from martwright.operators.cleaning import upper_case_columns
 from martwright.operators.picking import greatest_per_key
 from martwright.operators.profiling import infer_types
-from martwright.operators.sizing import measured
 from martwright.plans.shop_tables import SHOP_FEED
 from martwright.scratch import Scratch
 from martwright.session import report_frame, run_together
 from martwright.sinks.warehouse import BATCH, BatchTable, Warehouse
 from martwright.sources import csv_content
-from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals
+from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals, pick
 
 log = logging.getLogger(__name__)
 
@@ -194,9 +193,9 @@ def append_new_files(
     arrivals = feed.listed(as_arrivals(warehouse.spark, deliveries))
     names = arrivals.select(file_path().alias("path"), "arrived_at", "file_id")
     new = _without_earlier(names, ledger, run, "path", "FILE_NAME")
-    wanted = measured((new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER)).select("file_id"))
+    wanted = new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER)
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(feed.split(arrivals.join(wanted, "file_id", "left_semi")), "table_name")
+        files = scratch.save(feed.split(pick(arrivals, wanted)), "table_name")
         if earliest:
             too_late = scratch.save(later_arrivals(files.where("has_records")))
             files = files.join(too_late, "file_id", "left_anti")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import select_by_name
-from martwright.sinks.metrics import write_counted
+from martwright.sinks.folders import replace_folder
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.deliveries import Feed
+from martwright.sources.tables import table_path
 
 # The only file names that are loaded, and the table that each one feeds.
 SHOP_FEED = Feed(
@@ -85,5 +86,4 @@ def as_source(loaded: DataFrame, table: str) -> DataFrame:
 
 def export_source(warehouse: Warehouse, table: str, data_dir: str) -> int:
     """Replace ``table.parquet`` in a folder of source tables by a loaded table, and return its number of rows."""
-    rows = as_source(warehouse.read(table), table)
-    return write_counted(rows, lambda writer: writer.parquet(f"{data_dir}/{table.lower()}.parquet", "overwrite"))
+    return replace_folder(as_source(warehouse.read(table), table), table_path(data_dir, table.lower()), "parquet")

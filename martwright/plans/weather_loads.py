@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martwright.errors import EmptyInputError, MissingInputError, UnreadableValueError
+from martwright.errors import EmptyInputError, JobError, MissingInputError, UnreadableValueError
 from martwright.functions.encoding import UTF_8
 from martwright.functions.numbers import plain_float
 from martwright.functions.text import null_if_missing
@@ -134,6 +134,8 @@ def merge_history(responses: DataFrame, warehouse: Warehouse, batch: int, period
         observed_in = period_name(F.col("observed_at"), period).alias(PERIOD)
         new = weather_replies.readings(examined).select(*HISTORY_COLUMNS, observed_in)
         touched = periods_of(new)
+        if len({len(name) for name in [*touched, *history.periods()]}) > 1:
+            raise JobError(f"The history is not partitioned by {period}; keep to the period that it was started with.")
         stored = history.begin_update(new.schema).where(F.col(PERIOD).isin(touched))
         history.finish_update(latest_versions(new.unionByName(stored)), touched)
     return touched

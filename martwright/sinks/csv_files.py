@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from martwright.sinks.metrics import write_counted
+from martwright.sinks.folders import replace_folder
 from martwright.sources.csv_files import STANDARD_CSV
 
 
@@ -19,4 +19,4 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 500_000) -> int
         "ignoreTrailingWhiteSpace": "false",
         "maxRecordsPerFile": rows_per_file,
     }
-    return write_counted(rows, lambda writer: writer.mode("overwrite").options(**options).csv(folder))
+    return replace_folder(rows, folder, "csv", **options)

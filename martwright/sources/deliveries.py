@@ -20,17 +20,25 @@ from martwright.sources.csv_content import split_files
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
+_MOST_IDS_IN_A_FILTER = 20_000
+
 
 def files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files below a folder whose names fit a pattern, as Spark's binary files with a ``relative_path``.
+    """``relative_path``, ``modified_at``, ``length`` and ``content`` of the files below a folder that fit a pattern.
 
-    As everywhere in Spark, files of zero bytes and names that start with a dot or an underscore are passed over.
+    A filter on the first three is applied to the listing, so the files it rules out are never opened. As everywhere
+    in Spark, files of zero bytes and names that start with a dot or an underscore are passed over.
     """
     if not filesystem.exists(spark, root) or filesystem.is_file(spark, root):
         raise MissingInputError(f"There is no folder at {root}.")
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
     prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
-    return files.withColumn("relative_path", F.substr("path", F.lit(len(prefix) + 1)))
+    return files.selectExpr(
+        f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(prefix) + 1}) AS relative_path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_size AS length",
+        "content",
+    )
 
 
 def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +47,10 @@ def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
     A file becomes one value in one task. Cut files of more than a few hundred megabytes with ``large_csv`` first.
     """
     return files_below(spark, root).select(
-        F.xxhash64("relative_path", "modificationTime").alias("file_id"),
+        F.xxhash64("relative_path", "modified_at").alias("file_id"),
         F.coalesce(F.regexp_substr("relative_path", F.lit("(?s).*(?=/)")), F.lit(".")).alias("folder"),
         F.substring_index("relative_path", "/", -1).alias("base_name"),
-        from_unix_seconds(F.unix_seconds("modificationTime")).alias("arrived_at"),
+        from_unix_seconds(F.unix_seconds("modified_at")).alias("arrived_at"),
         "content",
     )
 
@@ -56,6 +64,19 @@ def file_path() -> Column:
     return F.concat_ws("/", "folder", "base_name")
 
 
+def pick(arrivals: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """The arrivals with the given ids.
+
+    A routine load wants a few new files among very many. Their ids then become a filter, which reaches the scan and
+    spares reading the contents of the others; a longer list is joined.
+    """
+    file_ids = measured(file_ids.select("file_id"))
+    ids = [str(row.file_id) for row in file_ids.limit(_MOST_IDS_IN_A_FILTER + 1).collect()]
+    if len(ids) > _MOST_IDS_IN_A_FILTER:
+        return arrivals.join(file_ids, "file_id", "left_semi")
+    return arrivals.where(f"file_id IN ({', '.join(ids)})" if ids else "false")
+
+
 def _all_but_one_per_path(arrivals: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
     chosen = arrivals.groupBy(file_path()).agg(choose(F.struct(*ARRIVAL_ORDER))["file_id"].alias("file_id"))
     return arrivals.select("file_id").join(chosen, "file_id", "left_anti")

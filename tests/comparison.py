@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import joins
 from martwright.session import temporary_settings
+from martwright.sources import deliveries
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
@@ -60,6 +61,7 @@ def plans_for_large_input(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large inputs: nothing is broadcast, and hot keys are looked for and salted."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "_MIN_PROBE_HITS", 3)
+        patch.setattr(deliveries, "_MOST_IDS_IN_A_FILTER", 3)
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             yield
 

@@ -84,6 +84,16 @@ def test_written_files_read_back_without_loss_here_and_elsewhere(spark, tmp_path
     assert_rows(elsewhere, [(a or "", b or "") for a, b in rows])
 
 
+def test_only_the_output_of_an_earlier_run_is_ever_replaced(spark, tmp_path):
+    assert [write_csv(spark.range(count), str(tmp_path / "out")) for count in (3, 1)] == [3, 1]
+    assert_rows(read_csv(spark, str(tmp_path / "out")), [("0",)])
+    write_files(tmp_path, {"notes.txt": "keep me"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(JobError, match="cannot be replaced"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_reading_picks_columns_by_name_and_stops_on_what_is_missing(spark, tmp_path):
     folder = write_files(tmp_path, {"in.csv": "B,x,a\r\n2,0,NA\r\n"})
     assert rows_of(read_csv(spark, folder, ["a", "b"], missing_markers=["NA"])) == [(None, "2")]

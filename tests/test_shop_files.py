@@ -3,6 +3,7 @@ import pytest
 from martwright.errors import EmptyInputError, MissingInputError
 from martwright.plans import delivery_checks, shop_files
 from martwright.plans.shop_tables import SHOP_FEED
+from martwright.session import temporary_settings
 from martwright.sinks.warehouse import BatchTable
 from martwright.sources.deliveries import Feed, read_delivery_folder
 from tests import made_up
@@ -71,6 +72,17 @@ def test_the_ledger_lets_each_path_in_once_and_waits_for_empty_files(warehouse,
     assert warehouse.read(shop_files.QUARANTINE).count() == 1
 
 
+def test_files_that_are_unlisted_or_already_loaded_are_never_opened(spark, warehouse, tmp_path):
+    too_long = "id\n" + "1\n" * 100
+    root = tmp_path / "in +é%20"
+    folder = write_files(root, {f"a+b %41/{ORDERS}": too_long})
+    shop_files.append_new_files(folder, warehouse)
+    write_files(root, {f"ü 😀/{ORDERS}": "id\n2", "export.zip": too_long})
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert shop_files.append_new_files(folder, warehouse) == {"SHOP_ORDERS": 1}
+    assert_rows(warehouse.read("LOADED_FILES").select("FILE_NAME"), [(f"a+b %41/{ORDERS}",), (f"ü 😀/{ORDERS}",)])
+
+
 def test_a_stop_between_loading_and_recording_neither_loses_nor_doubles_rows(spark, warehouse, stop_once):
     first = [arrival(1, f"a/{ORDERS}", "id\n1\nbad,row"), arrival(2, f"a/{SELLERS}", "id\nwithdrawn")]
     later = [arrival(3, f"b/{ORDERS}", "id\n2"), arrival(4, f"a/{SELLERS}", "")]

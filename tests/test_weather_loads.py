@@ -6,7 +6,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from martwright.errors import EmptyInputError, MissingInputError, UnreadableValueError
+from martwright.errors import EmptyInputError, JobError, MissingInputError, UnreadableValueError
 from martwright.plans import weather_loads
 from martwright.session import report_frame
 from martwright.sources import weather_service
@@ -123,3 +123,5 @@ def test_history_batches_may_come_in_any_order_and_twice(spark, warehouse):
 
     assert_rows(warehouse.read(weather_loads.HISTORY).select("response_id", "temperature"), [(0, 1.0), (10, 3.0)])
     assert_rows(warehouse.read(weather_loads.HISTORY_QUARANTINE).select("response_id"), [(11,)])
+    with pytest.raises(JobError, match="not partitioned by day"):
+        weather_loads.merge_history(first, warehouse, batch=3, period="day")
