@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import DateTimeException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import filesystem
@@ -56,6 +56,15 @@ def _sql_name(warehouse: Warehouse, source: str) -> str:
     return name
 
 
+def _require_known_zone(spark: SparkSession, zone: str | None) -> None:
+    """Spark looks a zone up only when it converts a row, which is after a working view has been replaced."""
+    if zone not in (None, "UTC"):
+        try:
+            spark.sql("SELECT to_utc_timestamp(current_timestamp(), ?)", [zone]).collect()
+        except DateTimeException as error:
+            raise JobError(f"{zone} is not a time zone.") from error
+
+
 def _geography_fact(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Unlike the published view, the fact joins without copied customer rows, which only multiply the pairs."""
     pairs = models.int_orders_join_customers(staged_orders, models.distinct_buyers(staged_customers))
@@ -79,6 +88,7 @@ def build_models(
     spark = warehouse.spark
     wanted = {name for selected in select for name in (*UPSTREAM[selected], selected)}
     if "stg_orders" in wanted:
+        _require_known_zone(spark, source_zone)
         orders = _sql_name(warehouse, orders)
     if "stg_customers" in wanted:
         customers = _sql_name(warehouse, customers)

@@ -13,51 +13,81 @@ def _by_name(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataF
 
 
 def staging_cast_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source values that staging cannot convert."""
+    """The source values that staging cannot convert.
+
+    A strict build stops on the first of them; this lists them all, so that they can be fixed in one go.
+    """
     return source_audits.cast_rejects(*model_sources(spark, data_dir))
 
 
 def source_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, repeated and conflicting keys per table."""
+    """Null, repeated and conflicting keys per table.
+
+    The load enforces no keys, while the models join on them.
+    """
     return source_audits.key_tests(_by_name(spark, data_dir, *source_audits.TABLE_KEYS))
 
 
 def source_relationship_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a join along each link between two tables would lose or multiply."""
+    """The rows that a join along each link between two tables would lose or multiply.
+
+    Orphans vanish from an inner join and repeated parents inflate it, both without any error.
+    """
     return source_audits.relationship_tests(_by_name(spark, data_dir, *source_audits.TABLE_KEYS))
 
 
 def source_value_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows hold unknown statuses, negative amounts, or scores, weights and coordinates out of range."""
+    """How many rows hold unknown statuses, negative amounts, or scores, weights and coordinates out of range.
+
+    The marts skip or sum such values silently, so a rise in them should be seen here first.
+    """
     return source_audits.value_tests(_by_name(spark, data_dir, *source_audits.TABLE_KEYS, "shop_geolocation"))
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values, lengths and the commonest value of each column of the two model sources."""
+    """Nulls, blanks, distinct values, lengths and the commonest value of each column of the two model sources.
+
+    Comparing two loads' profiles shows a column that went empty or a placeholder that took over.
+    """
     tables = _by_name(spark, data_dir, "shop_orders", "shop_customers")
     return column_profile(spark, tables).drop("row_count", "total_chars")
 
 
 def order_timeline_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose steps are out of order or contradict their status."""
+    """The orders whose steps are out of order or contradict their status.
+
+    Each one gives a negative or missing duration further on, so there should be none.
+    """
     return source_audits.timeline_failures(read_table(spark, data_dir, "shop_orders"))
 
 
 def timezone_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the zone assumed for the source moves purchases between dates and years."""
+    """How the zone assumed for the source moves purchases between dates and years.
+
+    The source's times carry no zone, and the yearly facts change with the one that the build is given.
+    """
     return source_audits.zone_shifts(read_table(spark, data_dir, "shop_orders"))
 
 
 def frequent_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, sellers and products with an outsized share of rows."""
+    """The customers, sellers and products with an outsized share of rows.
+
+    They are often shared accounts or placeholders, which distort counts and unbalance joins.
+    """
     return source_audits.frequent_join_keys(*read_tables(spark, data_dir, "shop_orders", "shop_order_items"))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the two fact tables count different numbers of orders."""
+    """Why the two fact tables count different numbers of orders.
+
+    The geography fact loses orders without a customer, and counts an order once for each place of its customer.
+    """
     return geography.reconcile_facts(*model_sources(spark, data_dir))
 
 
 def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order cost against what was paid for it."""
+    """What each order cost against what was paid for it.
+
+    Many unpaid or itemless orders at once usually mean that one of the two files was incomplete.
+    """
     return sales.payment_reconciliation(*read_tables(spark, data_dir, "shop_order_items", "shop_order_payments"))

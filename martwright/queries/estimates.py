@@ -13,42 +13,66 @@ FORECAST_FROM = date(2019, 10, 1)
 
 
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passenger's chance of survival."""
+    """Every passenger's chance of survival.
+
+    It is learned from title, sex and age, and also scores those whose outcome is not recorded.
+    """
     return passengers.survival_chances(read_table(spark, data_dir, "passengers"))
 
 
 def passenger_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passenger's estimated age, and missing ages filled with it."""
+    """Every passenger's estimated age, and missing ages filled with it.
+
+    A title says much about age, so this comes closer than giving everyone the one mean.
+    """
     return passengers.estimated_ages(read_table(spark, data_dir, "passengers"))
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each order was expected to take, at purchase."""
+    """The days that each order was expected to take, at purchase.
+
+    Only what is known at that moment is used, so the estimate could be shown to the buyer.
+    """
     return orders.predict_delivery_days(*model_sources(spark, data_dir), HELD_OUT_FROM)
 
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four weeks of forecast daily orders per state, beside what happened."""
+    """Four weeks of forecast daily orders per state, beside what happened.
+
+    The comparison shows how far capacity planning could rely on the forecast.
+    """
     return orders.forecast_order_volume(*model_sources(spark, data_dir), FORECAST_FROM)
 
 
 def review_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review message's chance of being an unhappy one."""
+    """Every review message's chance of being an unhappy one.
+
+    It is learned from the scores, and finds complaints also where the score is neutral or missing.
+    """
     return reviews.unhappiness(read_table(spark, data_dir, "shop_order_reviews"), HELD_OUT_FROM)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review message's main theme."""
+    """Every review message's main theme.
+
+    Themes are found without labels, to show what buyers keep writing about.
+    """
     return reviews.topics(read_table(spark, data_dir, "shop_order_reviews"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new products for each known buyer."""
+    """Five new products for each known buyer.
+
+    They are the popular products of the categories that the person has bought from.
+    """
     items, products = read_tables(spark, data_dir, "shop_order_items", "shop_products")
     bought = recommendations.past_purchases(*model_sources(spark, data_dir), items, before=HELD_OUT_FROM)
     return recommendations.recommend(bought, products)
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight zones clustered from the geolocation points."""
+    """Eight zones clustered from the geolocation points.
+
+    Unlike states and cities, they do not depend on how an address was spelled.
+    """
     return zones.delivery_zones(read_table(spark, data_dir, "shop_geolocation"))

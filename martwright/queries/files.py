@@ -28,7 +28,10 @@ def _in_first_batch() -> Column:
 
 
 def shop_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the nine tables from the current files, and profile each column of what was written."""
+    """Replace the nine tables from the current files, and profile each column of what was written.
+
+    The profile is measured on the tables themselves, so it shows that nothing was lost or doubled on the way.
+    """
     warehouse = Warehouse.temporary(spark)
     loaded = shop_files.replace_tables(_arrivals(spark, data_dir), warehouse, skip_empty=True)
     profile = column_profile(spark, {table: warehouse.table(table).read() for table in loaded})
@@ -36,7 +39,10 @@ def shop_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_files_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after three loads: of the first batch of deliveries, of all of them, and of all of them again."""
+    """The ledger after three loads: of the first batch of deliveries, of all of them, and of all of them again.
+
+    Each path is loaded once: the second run takes only what is new, and the third nothing.
+    """
     warehouse, arrivals = Warehouse.temporary(spark), _arrivals(spark, data_dir)
     shop_files.adopt_ledger(read_table(spark, data_dir, "loaded_files"), warehouse)
     for visible in (arrivals.where(_in_first_batch()), arrivals, arrivals):
@@ -45,48 +51,75 @@ def shop_files_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each listed file as UTF-8 and flag those that already were."""
+    """Store each listed file as UTF-8 and flag those that already were.
+
+    The copies are for tools that read only UTF-8; the flagged ones come out garbled and need the sender's attention.
+    """
     return delivery_checks.transcode(_arrivals(spark, data_dir), scratch.new_folder(spark, "utf8"))
 
 
 def file_table_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered path would be loaded, skipped or ignored."""
+    """Whether each delivered path would be loaded, skipped or ignored.
+
+    This is a dry run of the ledger load, and reads no file contents.
+    """
     return delivery_checks.routing(*read_tables(spark, data_dir, "landed_files", "loaded_files"))
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the nine files of each folder are missing, empty or hold malformed records."""
+    """Which of the nine files of each folder are missing, empty or hold malformed records.
+
+    Loading a folder that is only partly there would leave orders without items or customers.
+    """
     return delivery_checks.completeness(_arrivals(spark, data_dir))
 
 
 def delivery_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record of the current files that a load would quarantine, with its place and the reason."""
+    """Each record of the current files that a load would quarantine, with its place and the reason.
+
+    This is the list to send back to whoever made the files.
+    """
     return shop_files.malformed_records(SHOP_FEED.split_current(_arrivals(spark, data_dir)))
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current files whose header lacks, adds or reorders columns."""
+    """The current files whose header lacks, adds or reorders columns.
+
+    The load matches columns by name and does not stop on any of that.
+    """
     return delivery_checks.header_drift(_arrivals(spark, data_dir))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each table's files still arrive, and whether the loads keep up with them."""
+    """Whether each table's files still arrive, and whether the loads keep up with them.
+
+    A mart built on a stalled source looks right and is merely old.
+    """
     return delivery_checks.freshness(*read_tables(spark, data_dir, "landed_files", "loaded_files"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the nine tables with inferred column types, and report the types."""
+    """Load the nine tables with inferred column types, and report the types.
+
+    The report shows columns that only some files have, and codes that as numbers lose their leading zeros.
+    """
     warehouse = Warehouse.temporary(spark)
     return shop_files.replace_with_inferred_types(_arrivals(spark, data_dir), warehouse, skip_empty=True)
 
 
 def file_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed each time a listed file was delivered again."""
+    """What changed each time a listed file was delivered again.
+
+    The ledger knows files by name, so it would skip such a correction unseen.
+    """
     return delivery_checks.redelivery_diff(_arrivals(spark, data_dir))
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders table after merging all delivered order files into it."""
+    """The orders table after merging all delivered order files into it.
+
+    Corrections replace the rows of their order, without the whole table being loaded again.
+    """
     warehouse = Warehouse.temporary(spark)
     order_versions.start_merged_orders(read_table(spark, data_dir, "shop_orders"), warehouse)
     order_versions.merge_order_files(_arrivals(spark, data_dir), warehouse)
@@ -95,13 +128,19 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each order's delivered statuses, with validity periods."""
+    """The table of each order's delivered statuses, with validity periods.
+
+    It keeps what a merge overwrites: how long an order stayed in each status.
+    """
     history = order_versions.status_history(_arrivals(spark, data_dir))
     return Warehouse.temporary(spark).publish("order_status_history", history)
 
 
 def fact_geography_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography fact, built from the two sources and then refreshed with two batches of delivered files."""
+    """The geography fact, built from the two sources and then refreshed with two batches of delivered files.
+
+    The result equals a rebuild, also where a customer arrives after the order, but only new pairs are worked out.
+    """
     warehouse, arrivals = Warehouse.temporary(spark), _arrivals(spark, data_dir)
     geography_refresh.refresh_fact(*model_sources(spark, data_dir), warehouse, batch=0)
     with Scratch(spark) as workspace:

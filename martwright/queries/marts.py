@@ -17,48 +17,75 @@ def _published(name: str, rows: DataFrame) -> DataFrame:
 
 
 def fact_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct orders and people per city, state, year and in total."""
+    """Exact distinct orders and people per city, state, year and in total.
+
+    Summing the geography fact would count a person once for every place and year.
+    """
     return geography.rollup(purchases(spark, data_dir))
 
 
 def fact_geography_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography fact with estimated counts."""
+    """The geography fact with estimated counts.
+
+    It shuffles sketches instead of ids, for dashboards that can bear an error of a few per cent.
+    """
     return geography.approximate_fact(purchases(spark, data_dir))
 
 
 def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cities with most buyers in each state and year."""
+    """The three cities with most buyers in each state and year.
+
+    Their shares show how much a state's business hangs on a few places.
+    """
     return geography.top_cities(purchases(spark, data_dir))
 
 
 def customer_reach_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buyers over long periods, estimated from stored monthly summaries alone."""
+    """Distinct buyers over long periods, estimated from stored monthly summaries alone.
+
+    Any further period or set of states can then be answered without reading the orders again.
+    """
     summaries = _published("customer_reach_monthly", geography.monthly_reach_summaries(purchases(spark, data_dir)))
     return geography.reach_from_summaries(summaries)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily orders and the people who bought within the last 28 days, per state."""
+    """Daily orders and the people who bought within the last 28 days, per state.
+
+    The window evens out weekdays, and counts a person once however often they bought.
+    """
     return customers.rolling_activity(purchases(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many people of each first-purchase month buy again in later months."""
+    """How many people of each first-purchase month buy again in later months.
+
+    This tells growth through new buyers from growth through returning ones.
+    """
     return customers.cohort_retention(purchases(spark, data_dir))
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension of each person's addresses, with validity periods."""
+    """The dimension of each person's addresses, with validity periods.
+
+    An old order can thus be joined to where its buyer lived at the time.
+    """
     return _published("dim_customer_address", customers.address_history(*model_sources(spark, data_dir)))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person ids that shared customer records connect."""
+    """The person ids that shared customer records connect.
+
+    Counting groups instead of ids keeps one person from being counted as several.
+    """
     return customers.identity_groups(read_table(spark, data_dir, "shop_customers"))
 
 
 def source_dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a tenth of the customers with all their orders, and count each one's rows in the two written tables."""
+    """Write a tenth of the customers with all their orders, and count each one's rows in the two written tables.
+
+    Models can be developed on these small sources, because they still join and stay the same from run to run.
+    """
     warehouse = Warehouse.temporary(spark)
     sampled_orders, sampled_customers = customers.development_sample(*model_sources(spark, data_dir))
     order_rows = warehouse.publish("shop_orders", sampled_orders).select("customer_id", F.lit(True).alias("is_order"))
@@ -69,40 +96,61 @@ def source_dev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of one current row per order."""
+    """The table of one current row per order.
+
+    The source repeats orders in differing versions, which would multiply whatever is joined to it.
+    """
     return _published("orders_current", order_versions.current_versions(read_table(spark, data_dir, "shop_orders")))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of order lines with their order's and buyer's details."""
+    """The table of order lines with their order's and buyer's details.
+
+    Repeated orders and customers never multiply a line, so its amounts can be summed.
+    """
     tables = read_tables(spark, data_dir, "shop_order_items", "shop_orders", "shop_customers")
     return _published("fact_order_items", sales.fact_order_items(*tables))
 
 
 def category_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of revenue per month and product category."""
+    """The table of revenue per month and product category.
+
+    Only orders that went ahead count, and copied rows count once.
+    """
     tables = read_tables(spark, data_dir, "shop_order_items", "shop_orders", "shop_products")
     return _published("fact_category_revenue", sales.monthly_category_revenue(*tables))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's volume, revenue and review scores."""
+    """Each seller's volume, revenue and review scores.
+
+    Each order weighs the same in the score, however many lines and reviews it has.
+    """
     tables = read_tables(spark, data_dir, "shop_order_items", "shop_order_reviews", "shop_sellers")
     return sales.seller_scorecard(*tables)
 
 
 def category_basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of categories that are often bought in one order."""
+    """The sets of categories that are often bought in one order.
+
+    They are the candidates for bundles and for shipping from one place.
+    """
     return sales.frequent_category_sets(*read_tables(spark, data_dir, "shop_order_items", "shop_products"))
 
 
 def product_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with missing weights and sizes filled by means."""
+    """The products with missing weights and sizes filled by means.
+
+    Freight estimates need all four measures; the category's mean is closer than the overall one.
+    """
     return products.fill_measures(read_table(spark, data_dir, "shop_products"))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of one row per product, with its category's English name from the delivered translation files."""
+    """The table of one row per product, with its category's English name from the delivered translation files.
+
+    The catalogue lists some products twice, so it cannot be joined as it is.
+    """
     catalogue, arrivals = read_tables(spark, data_dir, "shop_products", "landed_files")
     table = "PRODUCT_CATEGORY_NAME_TRANSLATION"
     translations = csv_content.records(SHOP_FEED.only(table).split_current(arrivals), COLUMNS[table])
@@ -110,39 +158,60 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery time and late deliveries per state and month."""
+    """Delivery time and late deliveries per state and month.
+
+    It shows where and when the promised day is missed.
+    """
     return logistics.delivery_performance(*model_sources(spark, data_dir))
 
 
 def delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of delivery times per month."""
+    """The median and tail of delivery times per month.
+
+    Buyers complain about the slowest deliveries, which a mean hides.
+    """
     return logistics.delivery_time_quantiles(read_table(spark, data_dir, "shop_orders"))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Freight cost by the distance between seller and buyer."""
+    """Freight cost by the distance between seller and buyer.
+
+    It shows whether what is charged follows how far the goods travel.
+    """
     names = ("shop_order_items", "shop_orders", "shop_customers", "shop_sellers", "shop_geolocation")
     return logistics.freight_by_distance(*read_tables(spark, data_dir, *names))
 
 
 def zip_prefix_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of one location per zip prefix."""
+    """The table of one location per zip prefix.
+
+    The source has many points per prefix, so joining it directly would multiply customers and sellers.
+    """
     return _published("dim_zip_location", places.zip_locations(read_table(spark, data_dir, "shop_geolocation")))
 
 
 def city_name_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a city with its standard spelling."""
+    """Each spelling of a city with its standard spelling.
+
+    Spellings that differ in case, accents or spacing split one city over several rows of the geography fact.
+    """
     tables = read_tables(spark, data_dir, "shop_customers", "shop_sellers", "shop_geolocation")
     return places.standard_city_names(*tables)
 
 
 def review_encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review messages with their garbling undone."""
+    """The review messages with their garbling undone.
+
+    UTF-8 files that are loaded as ISO-8859-1 garble every accent, sometimes several times over.
+    """
     return reviews.repair_messages(read_table(spark, data_dir, "shop_order_reviews"))
 
 
 def reviews_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews, read back from their export as CSV."""
+    """The reviews, read back from their export as CSV.
+
+    Free text with quotes and line breaks is what CSV most easily damages; reading it back shows that it did not.
+    """
     folder = scratch.new_folder(spark, "reviews_csv")
     reviews.export_reviews(read_table(spark, data_dir, "shop_order_reviews"), folder)
     return reviews.read_exported_reviews(spark, folder)

@@ -16,47 +16,74 @@ def _built(model: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the orders source with its times in the shop's zone."""
+    """The view of the orders source with its times in the shop's zone.
+
+    All later models take their times from here, so they agree on the day of a purchase.
+    """
     return _built("stg_orders", spark, data_dir)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of the customers source with integer zip prefixes."""
+    """The view of the customers source with integer zip prefixes.
+
+    As integers, prefixes match whether or not they lost a leading zero.
+    """
     return _built("stg_customers", spark, data_dir)
 
 
 def int_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of shipped, approved and delivered orders."""
+    """The view of shipped, approved and delivered orders.
+
+    These are the orders that went ahead, and the only ones that the facts count.
+    """
     return _built("int_orders_clean", spark, data_dir)
 
 
 def int_orders_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The view of shipped, approved and delivered orders with their customers' identity and place."""
+    """The view of shipped, approved and delivered orders with their customers' identity and place.
+
+    An order appears once for each row of its customer, and not at all without one.
+    """
     return _built("int_orders_join_customers", spark, data_dir)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of distinct orders and customers per year and status."""
+    """The table of distinct orders and customers per year and status.
+
+    It needs no join, so it also counts the orders whose customer is unknown.
+    """
     return _built("fact_orders", spark, data_dir)
 
 
 def fact_orders_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of distinct orders and people per year, status, state and city, sorted by those."""
+    """The table of distinct orders and people per year, status, state and city, sorted by those.
+
+    This is the table that the business reads: where the buyers are and how that changes.
+    """
     return models.in_geography_order(_built("fact_orders_geography", spark, data_dir))
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all six models and report how each is kept and how many rows it has."""
+    """Build all six models and report how each is kept and how many rows it has.
+
+    The counts show at a glance where a filter or a join lost or multiplied rows.
+    """
     return build.build_report(build.build_models(Warehouse.temporary(spark), *_sources(data_dir)))
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the geography fact and report its six data tests."""
+    """Build the geography fact and report its six data tests.
+
+    A null year, status, state or city is worth a warning; a negative count fails the run.
+    """
     warehouse = Warehouse.temporary(spark)
     build.build_models(warehouse, *_sources(data_dir), select=["fact_orders_geography"])
     return build.run_model_tests(warehouse)
 
 
 def files_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography fact after loading the delivered files, building the models on them and testing."""
+    """The geography fact after loading the delivered files, building the models on them and testing.
+
+    This is the whole chain as a scheduler would run it after each delivery.
+    """
     return build.files_to_facts(read_table(spark, data_dir, "landed_files"), Warehouse.temporary(spark)).geography

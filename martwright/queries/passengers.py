@@ -8,12 +8,18 @@ from martwright.sources.tables import read_table
 
 
 def passenger_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all delivered passenger files that have the four kept columns."""
+    """The typed records of all delivered passenger files that have the four kept columns.
+
+    Each file may order its columns differently; one that lacks a column is rejected whole.
+    """
     warehouse = Warehouse.temporary(spark)
     passengers.load_files(read_table(spark, data_dir, "landed_files"), warehouse)
     return warehouse.table(passengers.PASSENGERS).read()
 
 
 def passenger_survival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival rates by sex and age band."""
+    """Survival rates by sex and age band.
+
+    Unknown ages form a band of their own, since filling them would crowd the band of the mean.
+    """
     return passengers.survival_summary(read_table(spark, data_dir, "passengers"))

@@ -14,36 +14,57 @@ def _after(job: str, spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loaded path with its table, its arrival and the rows loaded from it."""
+    """Each loaded path with its table, its arrival and the rows loaded from it.
+
+    Files are loaded as they land, each path exactly once, with the ledger as the only state.
+    """
     return shop_files.ledger_audit(_after("file-ingest", spark, data_dir)).drop("load_run")
 
 
 def stream_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of flattened valid replies."""
+    """The table of flattened valid replies.
+
+    Each reply is appended once as it arrives, either to this table or to the quarantine.
+    """
     return _after("weather-load", spark, data_dir).read(weather.RECORDS).drop(BATCH)
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each city's current weather."""
+    """The table of each city's current weather.
+
+    A reading that comes late never overwrites a newer one.
+    """
     latest = _after("weather-latest", spark, data_dir).read(weather.LATEST)
     return latest.select("city_id", "response_id", "city", "observed_at", "temperature", "humidity")
 
 
 def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of weather per city and hour."""
+    """The table of weather per city and hour.
+
+    Repeats count once, and corrections and late readings change the hours they belong to.
+    """
     return _after("weather-hourly", spark, data_dir).read(weather.HOURLY).drop(PERIOD)
 
 
 def stream_weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of two or more invalid replies for one city."""
+    """The bursts of two or more invalid replies for one city.
+
+    One bad reply is noise; several within half an hour of each other mean that the feed is down.
+    """
     return weather.read_outages(_after("weather-outages", spark, data_dir))
 
 
 def stream_fact_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography fact as kept from the stream of orders."""
+    """The geography fact as kept from the stream of orders.
+
+    The counts stay exact: an id that comes in several batches counts once.
+    """
     return _after("fact-geography", spark, data_dir).read(orders.GEOGRAPHY)
 
 
 def stream_order_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of orders with the reviews answered within 60 days, and of those that got none."""
+    """The table of orders with the reviews answered within 60 days, and of those that got none.
+
+    Either side may come late; an order is listed as unreviewed only until its review arrives.
+    """
     return _after("order-review-match", spark, data_dir).read(orders.MATCHES).drop(PERIOD)

@@ -19,26 +19,38 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather table, replaced from the valid replies by way of CSV."""
+    """The weather table, replaced from the valid replies by way of CSV.
+
+    The CSV is kept for other tools. Invalid replies go to a quarantine instead of stopping the job.
+    """
     warehouse = Warehouse.temporary(spark)
     weather_loads.load_replies(_responses(spark, data_dir), scratch.new_folder(spark, "weather_csv"), warehouse)
     return warehouse.table(weather_loads.WEATHER).read()
 
 
 def weather_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather table, replaced from the delivered weather files."""
+    """The weather table, replaced from the delivered weather files.
+
+    Senders write times with their own offsets; in the table all are UTC.
+    """
     warehouse = Warehouse.temporary(spark)
     weather_loads.load_delivered_csv(read_table(spark, data_dir, "landed_files"), warehouse)
     return warehouse.table(weather_loads.WEATHER).read()
 
 
 def weather_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid reply as a typed nested record."""
+    """Each valid reply as a typed nested record.
+
+    The weather table keeps five fields; this keeps them all, for any other use.
+    """
     return weather_replies.typed_records(_responses(spark, data_dir))
 
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined replies with their missing and mistyped fields."""
+    """The quarantined replies with their missing and mistyped fields.
+
+    A field that suddenly turns up in many of them means that the service changed its form.
+    """
     warehouse = Warehouse.temporary(spark)
     weather_loads.quarantine_replies(_responses(spark, data_dir), warehouse)
     quarantine = warehouse.table(weather_loads.QUARANTINE).read()
@@ -46,7 +58,10 @@ def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather history after merging the replies in one batch per year of fetching."""
+    """The weather history after merging the replies in one batch per year of fetching.
+
+    There is one row per city and observation, so repeats vanish and corrections win.
+    """
     warehouse, responses = Warehouse.temporary(spark), _responses(spark, data_dir)
     years = sorted(row.year for row in responses.select(F.year("fetched_at").alias("year")).distinct().collect())
     for year in years or [1970]:
@@ -58,10 +73,16 @@ def weather_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather per city and local day."""
+    """The weather per city and local day.
+
+    Each reading counts once, in its last version, however often the city was polled.
+    """
     return weather_marts.daily_summary(_readings(spark, data_dir))
 
 
 def orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the weather in its buyer's city at the time of purchase."""
+    """Each order with the weather in its buyer's city at the time of purchase.
+
+    The reading's age is given too, so that stale ones can be left out when relating sales to weather.
+    """
     return weather_marts.orders_with_weather(*model_sources(spark, data_dir), _readings(spark, data_dir))

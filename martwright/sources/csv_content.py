@@ -49,8 +49,9 @@ def split_files(files: DataFrame, charset: str) -> DataFrame:
 
     A column without a name is called after its position, as in ``COLUMN_3``.
     """
-    text = F.ltrim(decode(F.col("content"), charset), F.lit(_BYTE_ORDER_MARK))
-    cut = with_columns_once(files, _lines=F.regexp_extract_all(text, F.lit(_LINE))).selectExpr(
+    decoded = files.withColumn("content", decode(F.col("content"), charset))
+    lines = f"regexp_extract_all(trim(LEADING '{_BYTE_ORDER_MARK}' FROM content), r'{_LINE}')"
+    cut = with_columns_once(decoded, _lines=lines).selectExpr(
         "* EXCEPT (content, _lines)", "get(_lines, 0) AS line", "slice(_lines, 2, array_size(_lines)) AS lines"
     )
     header = f"transform({_FIELDS}, (name, index) -> coalesce(upper({_value('name')}), concat('COLUMN_', index + 1)))"

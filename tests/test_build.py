@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.errors import BuildError, DataTestError, EmptyInputError, MissingInputError
+from martwright.errors import BuildError, DataTestError, EmptyInputError, JobError, MissingInputError
 from martwright.plans import build, shop_files
 from tests import made_up
 from tests.comparison import assert_rows, rows_of
@@ -75,6 +75,12 @@ def test_a_missing_source_stops_the_build(warehouse, name):
         build.build_models(warehouse, name, select=["fact_orders"])
 
 
+def test_an_unknown_zone_stops_the_build_before_any_view_is_replaced(spark, warehouse):
+    with pytest.raises(JobError, match="Mars/Base is not a time zone"):
+        build.build_models(warehouse, source_zone="Mars/Base")
+    assert not spark.catalog.tableExists(f"{warehouse.schema}.stg_orders")
+
+
 def test_warnings_let_the_run_pass_and_errors_fail_it_after_all_tests(warehouse):
     load_sources(warehouse)
     fact = build.build_models(warehouse, select=["fact_orders_geography"])["fact_orders_geography"]
