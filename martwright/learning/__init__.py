@@ -1 +1 @@
-"""Estimates learned from the loaded tables. Every model is fitted by Spark on all of its training rows."""
+"""Estimates learned from the loaded tables. Spark does the fitting; only a model's parameters leave the cluster."""

@@ -41,8 +41,9 @@ def hot_keys(rows: DataFrame, key: str) -> tuple:
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner") -> DataFrame:
     """Join with the rows of ``many`` dealt over all partitions wherever the first join column has a hot value.
 
-    Their partners in ``few`` are copied to each of those partitions. The salt is a hash of the row, not a random
-    number, so a task that runs again after an executor is lost sends every row to the same place.
+    Their partners in ``few`` are copied to each of those partitions. The salt is a hash of the row and, to part
+    exact copies, of the partition it comes from. It is not random, so a task that runs again after an executor is
+    lost sends every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied rows more than once.")
@@ -51,7 +52,8 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequenc
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)
     key = F.col(on[0])
     is_hot = key.isin([value for value in hot if value is not None])
-    dealt = many.withColumn("_salt", F.when(is_hot | key.isNull(), F.pmod(F.hash("*"), F.lit(salts))).otherwise(0))
+    salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
+    dealt = many.withColumn("_salt", F.when(is_hot | key.isNull(), salt).otherwise(0))
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 

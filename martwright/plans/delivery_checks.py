@@ -74,12 +74,14 @@ def freshness(
 def completeness(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
     """For each folder and listed name: whether the current file is ``missing``, ``empty`` or ``ok``, and its counts."""
     expected = arrivals.select("folder").distinct().withColumn("base_name", F.explode(F.lit(list(feed.files))))
-    delivered = feed.split_current(arrivals).select(
-        "folder", "base_name", csv_content.record_count().alias("record_count"), F.size("lines").alias("lines")
+    delivered = (
+        feed.split_current(arrivals)
+        .groupBy("folder", "base_name")
+        .agg(F.sum(csv_content.record_count()).alias("record_count"), F.sum(F.size("lines")).alias("lines"))
     )
     records = F.col("record_count")
     status = F.when(records.isNull(), "missing").when(records == 0, "empty").otherwise("ok")
-    return expected.join(measured(delivered), ["folder", "base_name"], "left").select(
+    return expected.join(delivered, ["folder", "base_name"], "left").select(
         "folder",
         "base_name",
         status.alias("status"),
@@ -96,7 +98,7 @@ def header_drift(arrivals: DataFrame) -> DataFrame:
     """
     headers = {table: [name.upper() for name in names] for table, names in COLUMNS.items()}
     declared, header = relabel(F.col("table_name"), headers), F.col("header")
-    compared = SHOP_FEED.split_current(arrivals).select(
+    compared = csv_content.one_per_file(SHOP_FEED.split_current(arrivals)).select(
         "path",
         "table_name",
         F.sort_array(F.array_except(declared, header)).alias("missing_columns"),
@@ -127,9 +129,9 @@ def redelivery_diff(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
         .groupBy("pair")
         .agg((F.min("digest") == F.max("digest")).alias("same_bytes"))
     )
-    surplus = F.col("surplus")
+    pieces, surplus = feed.split(compared).repartition("file_id", "lines_before"), F.col("surplus")
     changes = (
-        csv_content.record_cells(feed.split(compared), ["pair", "sign"])
+        csv_content.record_cells(pieces, ["pair", "sign"])
         .groupBy("pair", F.unhex(F.sha2(F.to_json("cells"), 256)))
         .agg(F.sum("sign").alias("surplus"))
         .groupBy("pair")

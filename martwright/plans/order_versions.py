@@ -12,7 +12,7 @@ from martwright.plans.shop_tables import ORDER_COLUMNS, ORDER_STEPS, SHOP_FEED
 from martwright.scratch import Scratch
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
-from martwright.sources.deliveries import ARRIVAL_ORDER, as_arrivals
+from martwright.sources.deliveries import ARRIVAL_ORDER, as_arrivals, store_split
 
 ORDER_FEED = SHOP_FEED.only("SHOP_ORDERS")
 MERGED_ORDERS = "shop_orders_merged"
@@ -35,6 +35,10 @@ def current_versions(orders: DataFrame) -> DataFrame:
     )
 
 
+def _split_order_files(arrivals: DataFrame) -> DataFrame:
+    return ORDER_FEED.split(ORDER_FEED.listed(arrivals))
+
+
 def _purchase_period() -> Column:
     return period_name(parse_time("order_purchase_timestamp")).alias(PERIOD)
 
@@ -101,7 +105,7 @@ def merge_order_files(deliveries: DataFrame | str, warehouse: Warehouse, batch:
     """
     target = warehouse.period_table(MERGED_ORDERS)
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(ORDER_FEED.split(ORDER_FEED.listed(as_arrivals(warehouse.spark, deliveries))))
+        files = store_split(_split_order_files(as_arrivals(warehouse.spark, deliveries)), scratch)
         records = csv_content.records(files, ORDER_COLUMNS, ["path", *ARRIVAL_ORDER], numbered=True)
         warehouse.batch_table(MERGE_QUARANTINE).write(_rejected_records(files, records), batch)
 
@@ -120,7 +124,7 @@ def status_history(arrivals: DataFrame) -> DataFrame:
 
     A merge keeps only the last word on an order; this shows what was known when. Records without a status say nothing.
     """
-    files = ORDER_FEED.split(ORDER_FEED.listed(arrivals))
+    files = _split_order_files(arrivals).repartition("file_id", "lines_before")
     reports = csv_content.records(files, ["order_id", "order_status"], ARRIVAL_ORDER, numbered=True).dropna()
     last_words = greatest_per_key(reports, ["order_id", "arrived_at"], ["file_id", "record_number"])
     return validity_periods(last_words, "order_id", "arrived_at", "order_status")

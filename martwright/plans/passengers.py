@@ -17,7 +17,7 @@ from martwright.sinks.csv_files import write_csv
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import Feed, as_arrivals
+from martwright.sources.deliveries import Feed, as_arrivals, store_split
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,11 @@ def load_files(deliveries: DataFrame | str, warehouse: Warehouse, strict: bool =
     lacking = F.filter(F.lit(list(KEPT_HEADERS)), lambda name: ~F.array_contains(header, F.upper(name)))
     is_rejected = F.size("missing_columns") > 0
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(PASSENGER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)))
+        files = store_split(PASSENGER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
         files = files.withColumn("missing_columns", lacking)
         report = warehouse.table(REJECTED_FILES)
-        if rejected := report.replace(files.where(is_rejected).select("file_id", "path", "missing_columns")):
+        unusable = csv_content.one_per_file(files).where(is_rejected)
+        if rejected := report.replace(unusable.select("file_id", "path", "missing_columns")):
             if strict:
                 first = report.read().first()
                 raise MissingColumnError(f"{first.path} lacks the columns {', '.join(first.missing_columns)}.")

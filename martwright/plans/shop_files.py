@@ -24,7 +24,7 @@ from martwright.scratch import Scratch
 from martwright.session import report_frame, run_together
 from martwright.sinks.warehouse import BATCH, BatchTable, Warehouse
 from martwright.sources import csv_content
-from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals, pick
+from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals, pick, store_split
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,14 @@ _TYPE_REPORT = """
 """
 
 
+def _with_records(files: DataFrame) -> DataFrame:
+    return csv_content.one_per_file(files).where("has_records")
+
+
 def _header_columns(files: DataFrame) -> dict[str, dict[str, int]]:
     """For each table with records: its columns, in the order usual in its files, and how many files have each."""
     found = (
-        files.where("has_records")
+        _with_records(files)
         .select("table_name", F.posexplode(F.array_distinct("header")).alias("position", "column_name"))
         .groupBy("table_name", "column_name")
         .agg(F.avg("position").alias("position"), F.count("*").alias("files"))
@@ -103,7 +107,7 @@ def replace_tables(
     is instead. Malformed records go to the table ``MALFORMED_RECORDS``.
     """
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
+        files = store_split(feed.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
         found = _header_columns(files)
         _report_empty_tables(feed, found, skip_empty)
         tables = {}
@@ -121,7 +125,7 @@ def replace_with_inferred_types(
     Returns each column's type, the number of files that have it, and the values that as numbers lose leading zeros.
     """
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(feed.split_current(as_arrivals(warehouse.spark, deliveries)), "table_name")
+        files = store_split(feed.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
         found = _header_columns(files)
         _report_empty_tables(feed, found, skip_empty)
         cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
@@ -195,13 +199,13 @@ def append_new_files(
     new = _without_earlier(names, ledger, run, "path", "FILE_NAME")
     wanted = new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER)
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(feed.split(pick(arrivals, wanted)), "table_name")
+        files = store_split(feed.split(pick(arrivals, wanted)), scratch)
         if earliest:
-            too_late = scratch.save(later_arrivals(files.where("has_records")))
+            too_late = scratch.save(later_arrivals(_with_records(files)))
             files = files.join(too_late, "file_id", "left_anti")
         rows_loaded = _append_records(files, warehouse, feed, run)
         now = from_unix_seconds(F.unix_seconds(F.current_timestamp()))
-        entries = files.where("has_records").select("path", now, "file_id")
+        entries = _with_records(files).select("path", now, "file_id")
         ledger.write(entries.toDF("FILE_NAME", "LOAD_TIMESTAMP", "FILE_ID"), run)
     return rows_loaded
 

@@ -21,7 +21,7 @@ from martwright.sinks.csv_files import write_csv
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import Feed, as_arrivals
+from martwright.sources.deliveries import Feed, as_arrivals, store_split
 from martwright.sources.weather_service import WeatherService, fetch_replies
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def load_delivered_csv(
     Times with any offset become UTC. An unreadable number or time becomes null or, with ``strict``, stops the job.
     """
     with Scratch(warehouse.spark) as scratch:
-        files = scratch.save(WEATHER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)))
+        files = store_split(WEATHER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
         has_records = files.agg(F.max("has_records")).first()[0]
         if has_records is None:
             raise MissingInputError("No weather file was delivered.")

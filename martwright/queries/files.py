@@ -13,6 +13,7 @@ from martwright.plans.shop_tables import COLUMNS, ORDER_COLUMNS, SHOP_FEED
 from martwright.queries.inputs import model_sources
 from martwright.scratch import Scratch
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources.deliveries import store_split
 from martwright.sources.tables import read_table, read_tables
 
 # The day that separates the two batches in which the incremental loads take the deliveries.
@@ -144,7 +145,7 @@ def fact_geography_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, arrivals = Warehouse.temporary(spark), _arrivals(spark, data_dir)
     geography_refresh.refresh_fact(*model_sources(spark, data_dir), warehouse, batch=0)
     with Scratch(spark) as workspace:
-        files = workspace.save(SHOP_FEED.only(*SOURCES).split_current(arrivals), "table_name")
+        files = store_split(SHOP_FEED.only(*SOURCES).split_current(arrivals), workspace)
         for batch, in_batch in enumerate((_in_first_batch(), ~_in_first_batch()), start=1):
             new_rows = [shop_files.table_records(files.where(in_batch), table, COLUMNS[table]) for table in SOURCES]
             geography_refresh.refresh_fact(*new_rows, warehouse, batch)

@@ -24,8 +24,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/{purpose}_{uuid.uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, *partition_by: str, **options) -> DataFrame:
+    rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -44,9 +44,9 @@ class Scratch:
         self._folder = new_folder(self._spark, "scratch")
         return self
 
-    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
         """Compute rows once and return a scan of the stored copy."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", *partition_by, **options)
 
     def __exit__(self, *error) -> None:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)

@@ -1,8 +1,8 @@
 """CSV files held as bytes in a column, each with a header of its own.
 
 Spark's CSV reader cannot read a column, and assumes one header for all files. Here a file is first cut into its
-header and its record lines (``split_files``), which is enough to judge it; the lines are then exploded and cut into
-fields where they are needed. It is all built-in expressions, so no file leaves the JVM.
+header and pieces of record lines (``split_files``). Only that one pass sees a file whole; the pieces can go to any
+task, to be cut into fields. It is all built-in expressions, so no file leaves the JVM.
 
 The form is RFC 4180 with LF or CRLF line ends. Blank lines are skipped and an empty field is null. A record is
 malformed if its quoting is broken or its number of fields differs from the header's. A quote that is never closed
@@ -18,6 +18,8 @@ from martwright.functions.encoding import decode
 from martwright.functions.names import identifier, string_literal
 from martwright.operators.sizing import with_columns_once
 
+PIECE_LINES = 2_000
+
 # Every quantifier is possessive: matching never backtracks, and needs no stack however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _ANY_FIELD = rf"(?:{_QUOTED}?+)?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -45,37 +47,48 @@ def _value(field: str) -> str:
 
 
 def split_files(files: DataFrame, charset: str) -> DataFrame:
-    """Replace ``content`` by ``header`` (the upper-cased column names), ``lines`` and ``has_records``.
+    """Replace ``content`` by the file's ``header`` and ``has_records``, and its row by one or more pieces.
 
-    A column without a name is called after its position, as in ``COLUMN_3``.
+    A piece holds a bounded number of record ``lines``, which follow ``lines_before`` others. The header's names are
+    upper-cased, and a column without one is called after its position, as in ``COLUMN_3``.
     """
-    decoded = files.withColumn("content", decode(F.col("content"), charset))
-    lines = f"regexp_extract_all(trim(LEADING '{_BYTE_ORDER_MARK}' FROM content), r'{_LINE}')"
-    cut = with_columns_once(decoded, _lines=lines).selectExpr(
-        "* EXCEPT (content, _lines)", "get(_lines, 0) AS line", "slice(_lines, 2, array_size(_lines)) AS lines"
-    )
+    all_lines = f"regexp_extract_all(trim(LEADING '{_BYTE_ORDER_MARK}' FROM content), r'{_LINE}')"
     header = f"transform({_FIELDS}, (name, index) -> coalesce(upper({_value('name')}), concat('COLUMN_', index + 1)))"
-    return with_columns_once(cut, header=header).selectExpr(
-        "* EXCEPT (line)", f"exists(lines, line -> {_IS_RECORD}) AS has_records"
+    has_records = f"exists(slice(_lines, 2, array_size(_lines)), line -> {_IS_RECORD})"
+    piece_starts = f"sequence(0, greatest(array_size(_lines) - 2, 0), {PIECE_LINES})"
+    pieces = f"transform({piece_starts}, start -> struct(start, slice(_lines, start + 2, {PIECE_LINES})))"
+    return (
+        files.withColumn("content", decode(F.col("content"), charset))
+        .transform(with_columns_once, _lines=all_lines)
+        .selectExpr("* EXCEPT (content)", "get(_lines, 0) AS line")
+        .transform(with_columns_once, header=header)
+        .selectExpr("* EXCEPT (line)", f"{has_records} AS has_records")
+        .selectExpr("* EXCEPT (_lines)", f"inline({pieces}) AS (lines_before, lines)")
     )
 
 
+def one_per_file(split: DataFrame) -> DataFrame:
+    """The first piece of each split file, to stand for the file."""
+    return split.where("lines_before = 0")
+
+
 def record_count() -> Column:
-    """The number of well-formed records of a split file."""
-    return F.expr(f"bigint(array_size(filter(lines, line -> {_IS_RECORD})))")
+    """The number of well-formed records in a piece."""
+    return F.expr(f"array_size(filter(lines, line -> {_IS_RECORD}))")
 
 
-def _one_row_per_line(split: DataFrame, *per_file: str) -> DataFrame:
-    """Each ``line`` with its ``record_number``, beside the header's ``_width`` and values worked out ``per_file``."""
+def _one_row_per_line(split: DataFrame, *per_piece: str) -> DataFrame:
+    """Each ``line`` with its ``record_number``, beside the header's ``_width`` and values worked out ``per_piece``."""
     return (
-        split.selectExpr(*per_file, "array_size(header) AS _width", "lines")
+        split.selectExpr(*per_piece, "array_size(header) AS _width", "lines_before", "lines")
         .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (_index, line)")
-        .selectExpr("*", "_index + 1 AS record_number")
+        .selectExpr("*", "lines_before + _index + 1 AS record_number")
     )
 
 
-def _well_formed(split: DataFrame, *per_file: str) -> DataFrame:
-    return with_columns_once(_one_row_per_line(split, *per_file), _fields=_FIELDS).where("array_size(_fields) = _width")
+def _well_formed(split: DataFrame, *per_piece: str) -> DataFrame:
+    lines = _one_row_per_line(split, *per_piece)
+    return with_columns_once(lines, _fields=_FIELDS).where("array_size(_fields) = _width")
 
 
 def records(split: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), numbered: bool = False) -> DataFrame:

@@ -15,12 +15,20 @@ from martwright.errors import MissingInputError
 from martwright.functions.encoding import LATIN_1
 from martwright.functions.text import relabel
 from martwright.functions.times import from_unix_seconds
-from martwright.operators.sizing import measured, spread
+from martwright.operators.sizing import MEGABYTE, input_bytes, measured, spread
+from martwright.scratch import Scratch
 from martwright.sources.csv_content import split_files
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
-_MOST_IDS_IN_A_FILTER = 20_000
+_ALWAYS_WORTH_A_FILTER = 2_000
+_MOST_IDS_IN_A_FILTER = 100_000
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 2 * MEGABYTE,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.enable.dictionary": False,
+}
 
 
 def files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
@@ -68,11 +76,12 @@ def pick(arrivals: DataFrame, file_ids: DataFrame) -> DataFrame:
     """The arrivals with the given ids.
 
     A routine load wants a few new files among very many. Their ids then become a filter, which reaches the scan and
-    spares reading the contents of the others; a longer list is joined.
+    spares reading the others. A list too long to be worth planning, for the bytes it could spare, is joined instead.
     """
+    most_ids = min(_ALWAYS_WORTH_A_FILTER + input_bytes(arrivals) // MEGABYTE, _MOST_IDS_IN_A_FILTER)
     file_ids = measured(file_ids.select("file_id"))
-    ids = [str(row.file_id) for row in file_ids.limit(_MOST_IDS_IN_A_FILTER + 1).collect()]
-    if len(ids) > _MOST_IDS_IN_A_FILTER:
+    ids = [str(row.file_id) for row in file_ids.limit(most_ids + 1).collect()]
+    if len(ids) > most_ids:
         return arrivals.join(file_ids, "file_id", "left_semi")
     return arrivals.where(f"file_id IN ({', '.join(ids)})" if ids else "false")
 
@@ -93,6 +102,14 @@ def later_arrivals(arrivals: DataFrame) -> DataFrame:
     return _all_but_one_per_path(arrivals, F.min)
 
 
+def store_split(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store split files by table, so that they are decoded only once and each table's scan reads only its own.
+
+    Row groups are kept small: the scans then share out the pieces of a very large file without any shuffle.
+    """
+    return scratch.save(files, "table_name", **_SMALL_ROW_GROUPS)
+
+
 def stem_table_name(base_name: Column) -> Column:
     """The table that a file's own name suggests: the part before ``.csv`` in upper case; null for other files."""
     return F.when(base_name.endswith(".csv"), F.upper(F.regexp_replace(base_name, r"\.csv\z", "")))
@@ -120,7 +137,7 @@ class Feed:
         return arrivals.where(F.col("base_name").isin(list(self.files)))
 
     def split(self, arrivals: DataFrame) -> DataFrame:
-        """Arrivals with their ``path`` and ``table_name``, cut into header and record lines."""
+        """Arrivals with their ``path`` and ``table_name``, cut into header and pieces of record lines."""
         files = split_files(spread(arrivals, "file_id"), self.charset)
         return files.withColumns({"path": file_path(), "table_name": self.table_of(F.col("base_name"))})
 

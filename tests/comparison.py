@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import joins
 from martwright.session import temporary_settings
-from martwright.sources import deliveries
+from martwright.sources import csv_content, deliveries
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
@@ -58,9 +58,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir) -> None:
 
 @contextmanager
 def plans_for_large_input(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large inputs: nothing is broadcast, and hot keys are looked for and salted."""
+    """Take the paths meant for large inputs: nothing is broadcast, hot keys are salted and files come in pieces."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "_MIN_PROBE_HITS", 3)
+        patch.setattr(csv_content, "PIECE_LINES", 4)
         patch.setattr(deliveries, "_MOST_IDS_IN_A_FILTER", 3)
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             yield

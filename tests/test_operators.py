@@ -55,7 +55,11 @@ def test_a_salted_join_equals_the_plain_one(skewed, lookup, how):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup):
+@pytest.mark.parametrize("as_exact_copies", [False, True])
+def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup, as_exact_copies):
+    if as_exact_copies:
+        skewed = skewed.repartition(100, "id").drop("id")
+
     def largest_share(joined):
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)

@@ -1,11 +1,15 @@
+import hashlib
+
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.errors import EmptyInputError, MissingInputError
 from martwright.plans import delivery_checks, shop_files
 from martwright.plans.shop_tables import SHOP_FEED
+from martwright.scratch import Scratch
 from martwright.session import temporary_settings
 from martwright.sinks.warehouse import BatchTable
-from martwright.sources.deliveries import Feed, read_delivery_folder
+from martwright.sources.deliveries import Feed, read_delivery_folder, store_split
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import Stop, arrival, write_files
@@ -50,6 +54,15 @@ def test_no_written_file_holds_more_than_a_chunk(spark, warehouse):
     assert_rows(chunks.select("count"), [(50_000,), (50_000,), (20_000,)])
 
 
+def test_the_records_of_one_large_file_are_shared_among_tasks(spark):
+    lines = (hashlib.sha256(str(number).encode()).hexdigest() for number in range(400_000))
+    arrivals = made_up.table(spark, "landed_files", [arrival(1, f"a/{ORDERS}", "id\n" + "\n".join(lines))])
+    with Scratch(spark) as scratch:
+        records = shop_files.table_records(store_split(SHOP_FEED.split(arrivals), scratch), "SHOP_ORDERS", ["id"])
+        shares = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400_000 and max(shares) < 300_000
+
+
 def test_inferred_types_fit_the_values_of_all_files(warehouse, tmp_path):
     folder = write_files(tmp_path, {"1/t.csv": "zip,price,mixed,none\n041,1,2,", "2/t.csv": "price,mixed\n1.5,x"})
     report = shop_files.replace_with_inferred_types(folder, warehouse, Feed({"t.csv": "T"}))
