@@ -38,6 +38,15 @@ def hot_keys(rows: DataFrame, key: str) -> tuple:
     return tuple(value for value, hits in commonest if hits >= least_hits)
 
 
+def co_located(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Rows partitioned by a key, so that the groupings and joins that follow on it share this one shuffle.
+
+    If the key has hot values, the rows are left as they are. Each step then shuffles for itself, after shrinking what
+    it can, which costs more but stays balanced.
+    """
+    return rows if hot_keys(rows if keys_from is None else keys_from, key) else rows.repartition(key)
+
+
 def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner") -> DataFrame:
     """Join with the rows of ``many`` dealt over all partitions wherever the first join column has a hot value.
 
@@ -47,6 +56,8 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequenc
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied rows more than once.")
+    if how in ("inner", "left_semi"):
+        hot = [value for value in hot if value is not None]
     if not hot:
         return many.join(few, list(on), how)
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.geo import great_circle_km
 from martwright.functions.numbers import zip_prefix
 from martwright.functions.times import SECONDS_PER_DAY, month_start, parse_time, seconds_between
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import co_located, skew_join
 from martwright.operators.medians import exact_median
 from martwright.operators.sizing import measured, with_columns_once
 from martwright.plans.models import with_buyer
@@ -98,9 +98,9 @@ def freight_by_distance(
         .groupBy("order_id")
         .agg(F.min("place")["position"].alias("destination"))
     )
-    lines = items.distinct().select("order_id", "seller_id", "freight_value")
-    shipped = skew_join(lines, measured(origins), "seller_id", "left", keys_from=items)
-    routes = skew_join(shipped.drop("seller_id"), destinations, "order_id", "left", keys_from=items)
+    lines = co_located(items, "order_id").distinct().select("order_id", "seller_id", "freight_value")
+    addressed = skew_join(lines, destinations, "order_id", "left", keys_from=items).drop("order_id")
+    routes = skew_join(addressed, measured(origins), "seller_id", "left", keys_from=items)
     distances = routes.withColumn("km", great_circle_km(F.col("place.position"), F.col("destination")))
     return distances.groupBy((F.floor(F.col("km") / band_km) * band_km).cast("int").alias("band_km")).agg(
         F.count("*").alias("item_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import parse_time, period_name
 from martwright.operators.cleaning import select_by_name
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import co_located, skew_join
 from martwright.operators.picking import greatest_per_key, nulls_last
 from martwright.operators.timelines import validity_periods
 from martwright.plans.shop_tables import ORDER_COLUMNS, ORDER_STEPS, SHOP_FEED
@@ -24,7 +24,8 @@ def current_versions(orders: DataFrame) -> DataFrame:
 
     Furthest means the most steps with a readable time. A tie goes to the smallest row, so row order never matters.
     """
-    versions = orders.where(F.isnotnull("order_id")).groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+    by_order = co_located(orders.where(F.isnotnull("order_id")), "order_id")
+    versions = by_order.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
     steps_to_go = sum(parse_time(step).isNull().cast("int") for step in ORDER_STEPS)
     details = ORDER_COLUMNS[1:]
     chosen = versions.select("order_id", "copies", F.struct(steps_to_go, *nulls_last(*details)).alias("version"))

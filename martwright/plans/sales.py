@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.functions.times import month_start
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import co_located, skew_join
 from martwright.operators.picking import nulls_last
 from martwright.plans.models import int_orders_clean, stg_orders, with_buyer
 from martwright.plans.products import CATEGORY, product_categories
@@ -19,6 +19,10 @@ def _money_total(name: str) -> Column:
     return F.coalesce(F.sum(name), F.lit(0)).cast(MONEY)
 
 
+def _with_order_id(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("order_id"))
+
+
 def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each distinct line of an order that went ahead, with the details of its order and its buyer.
 
@@ -40,15 +44,16 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame)
         )
     )
     sale = ("product_id", "seller_id", "price", "freight_value")
-    lines = skew_join(items.distinct(), details, "order_id", keys_from=items)
+    items = _with_order_id(items)
+    lines = skew_join(co_located(items, "order_id").distinct(), details, "order_id", keys_from=items)
     return lines.select("order_id", "order_item_id", "order_status", "order_purchase_date", *buyer, *sale)
 
 
 def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """What each order's items cost, what was paid for it, and how the two compare. Both are summed in one shuffle."""
     cost = F.zeroifnull("price") + F.zeroifnull("freight_value")
-    billed = items.distinct().select("order_id", cost.alias("billed"))
-    paid = payments.distinct().select("order_id", F.zeroifnull("payment_value").alias("paid"))
+    billed, paid = items.withColumn("billed", cost), payments.withColumn("paid", F.zeroifnull("payment_value"))
+    entries = _with_order_id(billed.unionByName(paid, allowMissingColumns=True))
     difference = F.col("difference")
     outcome = (
         F.when(F.isnull("billed"), "no_items")
@@ -58,8 +63,8 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("balanced")
     )
     return (
-        billed.unionByName(paid, allowMissingColumns=True)
-        .where(F.isnotnull("order_id"))
+        co_located(entries, "order_id")
+        .distinct()
         .groupBy("order_id")
         .agg(F.sum("billed").cast(MONEY).alias("billed"), F.sum("paid").cast(MONEY).alias("paid"))
         .withColumn("difference", (F.col("paid") - F.col("billed")).cast(MONEY))
@@ -75,9 +80,10 @@ def monthly_category_revenue(items: DataFrame, orders: DataFrame, products: Data
         .agg(month_start(F.min("order_purchase_timestamp")).alias("purchase_month"))
         .dropna()
     )
-    lines = items.distinct().select("order_id", "product_id", "price", "freight_value")
-    categorised = skew_join(lines, product_categories(products), "product_id", "left", keys_from=items)
-    dated = skew_join(categorised.drop("product_id"), months, "order_id", keys_from=items)
+    items = _with_order_id(items)
+    categorised = skew_join(items, product_categories(products), "product_id", "left")
+    lines = co_located(categorised, "order_id", keys_from=items).distinct()
+    dated = skew_join(lines.select("order_id", CATEGORY, "price", "freight_value"), months, "order_id", keys_from=items)
     return dated.groupBy("purchase_month", CATEGORY).agg(
         F.count("*").alias("item_count"),
         F.count_distinct("order_id").alias("cnt_distinct_order"),
@@ -88,11 +94,16 @@ def monthly_category_revenue(items: DataFrame, orders: DataFrame, products: Data
 
 def seller_scorecard(items: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's volume, revenue and mean review score. Lines and reviews meet only as one row per order."""
-    sales = items.where(F.isnotnull("seller_id")).distinct().groupBy("seller_id", "order_id").agg(
-        F.count("*").alias("items"), F.sum("price").alias("price")
+    sales = (
+        co_located(items, "order_id")
+        .where(F.isnotnull("seller_id"))
+        .distinct()
+        .groupBy("seller_id", "order_id")
+        .agg(F.count("*").alias("items"), F.sum("price").alias("price"))
     )
     scores = (
-        reviews.where(F.col("review_score").between(1, 5))
+        co_located(_with_order_id(reviews), "order_id")
+        .where(F.col("review_score").between(1, 5))
         .distinct()
         .groupBy("order_id")
         .agg(F.avg("review_score").alias("score"))

@@ -224,7 +224,8 @@ def test_topics_separate_planted_themes(spark):
 @pytest.mark.parametrize("name", sorted(queries.by_name().keys() - set(cross_checks.names())))
 class TestOddInput:
     @pytest.fixture(scope="class")
-    def results(self, request, spark, awkward_dir, empty_dir):
+    @classmethod
+    def results(cls, request, spark, awkward_dir, empty_dir):
         def run(name):
             return [queries.by_name()[name](spark, folder).toArrow().to_pandas() for folder in (awkward_dir, empty_dir)]
 

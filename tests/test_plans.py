@@ -22,6 +22,15 @@ def test_the_geography_fact_filters_at_the_scan_and_reads_only_its_columns(spark
     assert "order_approved_at" not in plan and "customer_zip_code_prefix" not in plan
 
 
+def test_dropping_copies_and_summing_per_order_share_one_shuffle(spark, data_dir, plan_of):
+    assert plan_of(audits.order_payment_reconciliation(spark, data_dir)).count(") Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_order_is_thinned_before_it_is_brought_together(spark, awkward_dir, plan_of):
+    assert plan_of(audits.order_payment_reconciliation(spark, awkward_dir)).count(") Exchange") == 2
+
+
 def test_each_reply_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(weather.weather_daily_summary(spark, data_dir)).count("parseJson") == 1
 

@@ -25,7 +25,8 @@ def comparisons(request, spark, folder: str):
 
 class TestGeneratedTables:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, data_dir):
+    @classmethod
+    def outcomes(cls, request, spark, data_dir):
         with comparisons(request, spark, data_dir) as running:
             yield running
 
@@ -35,7 +36,8 @@ class TestGeneratedTables:
 
 class TestAwkwardTablesWithThePlansForLargeInput:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, awkward_dir):
+    @classmethod
+    def outcomes(cls, request, spark, awkward_dir):
         with plans_for_large_input(spark), comparisons(request, spark, awkward_dir) as running:
             yield running
 
@@ -45,7 +47,8 @@ class TestAwkwardTablesWithThePlansForLargeInput:
 
 class TestEmptyTables:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, empty_dir):
+    @classmethod
+    def outcomes(cls, request, spark, empty_dir):
         with comparisons(request, spark, empty_dir) as running:
             yield running
 
