@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.operators.sizing import MEGABYTE, input_bytes, is_small
+from martwright.operators.sizing import MEGABYTE, input_bytes, is_small, will_be_broadcast
 
 MAX_HOT_KEYS = 100
 
@@ -76,11 +76,12 @@ def skew_join(
 
     Adaptive execution cannot split a hot partition when ``few`` was just aggregated on the join key, which is how
     most lookups are made; salting can. ``keys_from`` is a cheaper place to look for hot values than ``many``, such
-    as the table it derives from. A ``few`` small enough to be broadcast needs neither a probe nor salt.
+    as the table it derives from. A ``few`` that Spark will broadcast needs neither a probe nor salt.
     """
     columns = [on] if isinstance(on, str) else on
-    hot = () if is_small(few) else hot_keys(many if keys_from is None else keys_from, columns[0])
-    return salted_join(many, few, columns, hot, how)
+    probed = many if keys_from is None else keys_from
+    is_plain = probed.isStreaming or is_small(probed) or will_be_broadcast(few)
+    return salted_join(many, few, columns, () if is_plain else hot_keys(probed, columns[0]), how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

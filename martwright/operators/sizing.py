@@ -26,11 +26,20 @@ def input_bytes(rows: DataFrame) -> int:
     return size if size < _UNKNOWN_BYTES else _leaf_bytes(plans.optimizedPlan())
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"(-?\d+)(\w?)", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a DataFrame reads is within the session's broadcast threshold."""
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.match(r"(-?\d+)(\w?)", threshold.strip().lower()).groups()
-    return input_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    return input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows is within that threshold. A join of small inputs need not be."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(rows)
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ archive's directory and cuts it into parts, and the parts are dealt out to be st
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from zipfile import ZipFile
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,15 @@ def find_archives(spark: SparkSession, source: str) -> DataFrame:
     return paths.withColumn("folder", F.regexp_replace("archive", r"\.zip\z", ""))
 
 
-def _member_sizes(file: pa.NativeFile) -> dict[str, int]:
+def _member_sizes(file: pa.NativeFile, name: str) -> dict[str, int]:
     # In an archive without members, ``ZipFile`` would seek to before the start, which Arrow's files do not forgive.
     if file.size() == _EMPTY_ARCHIVE_BYTES:
         return {}
-    with ZipFile(file) as archive:
-        return {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+    try:
+        with ZipFile(file) as archive:
+            return {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+    except (BadZipFile, pa.ArrowInvalid) as error:
+        raise BadZipFile(f"{name} is cut off or is no ZIP archive.") from error
 
 
 def _parts(sizes: dict[str, int], part_bytes: int) -> Iterator[list[str]]:
@@ -55,7 +58,7 @@ def _list_parts(batches: Iterable[pa.RecordBatch], source: FileStore, part_bytes
     for batch in batches:
         for row in batch.to_pylist():
             with source.open(row["archive"]) as file:
-                for members in _parts(_member_sizes(file), part_bytes):
+                for members in _parts(_member_sizes(file, row["archive"]), part_bytes):
                     yield pa.RecordBatch.from_pylist([{**row, "members": members}])
 
 
@@ -79,8 +82,8 @@ def _extract_parts(batches: Iterable[pa.RecordBatch], source: FileStore, target:
 def extract_archives(archives: DataFrame, source: str, target: str, part_bytes: int = 256 * MEGABYTE) -> DataFrame:
     """Unpack each ``archive`` below ``source`` into its ``folder`` below ``target``, byte for byte.
 
-    Files of an earlier run are overwritten. Returns ``folder``, ``base_name``, ``size_bytes`` and ``sha256`` of every
-    file written.
+    Files of an earlier run are overwritten; an archive that cannot be opened stops the job before any is. Returns
+    ``folder``, ``base_name``, ``size_bytes`` and ``sha256`` of every file written.
     """
     spark = archives.sparkSession
     packed, unpacked = FileStore.at(spark, source), FileStore.at(spark, target)

@@ -1,6 +1,9 @@
 import hashlib
 import zipfile
 
+import pytest
+from pyspark.errors import PythonException
+
 from martwright.sources.archives import extract_archives, find_archives
 from tests.comparison import assert_rows
 from tests.made_up import write_files
@@ -40,3 +43,12 @@ def test_no_member_name_leads_out_of_the_target(spark, tmp_path):
     extract(spark, tmp_path)
     assert sorted(files_below(tmp_path / "out/a").values()) == [b"1", b"2"]
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["in", "out"]
+
+
+def test_a_cut_off_archive_is_named_and_nothing_is_unpacked(spark, tmp_path):
+    pack(tmp_path / "in/good.zip", {"a.csv": b"1"})
+    # A made-up download that broke off.
+    write_files(tmp_path, {"in/bad.zip": (tmp_path / "in/good.zip").read_bytes()[:40]})
+    with pytest.raises(PythonException, match="bad.zip is cut off"):
+        extract(spark, tmp_path)
+    assert not (tmp_path / "out").exists()

@@ -80,6 +80,14 @@ def test_small_means_within_the_broadcast_threshold(spark, skewed, threshold, ex
         assert is_small(skewed) == expected
 
 
+def test_a_lookup_of_small_inputs_is_salted_if_spark_will_not_broadcast_it(spark, skewed, capsys):
+    keys = scratch.save(spark.range(0, 10, 1, 1).selectExpr("string(id) AS key"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        for few, is_salted in ((keys, False), (keys.join(keys, "key"), True)):
+            joins.skew_join(skewed, few, "key").explain()
+            assert is_small(few) and ("_salt" in capsys.readouterr().out) == is_salted
+
+
 def test_only_the_partitions_read_count_towards_the_size(spark, warehouse):
     warehouse.batch_table("t").write(spark.range(1), 1)
     assert is_small(warehouse.read("t").where("LOAD_BATCH = 1"))
