@@ -77,18 +77,19 @@ def _first_unowned(purchases: DataFrame, shelved: DataFrame, wanted: int, block_
     last_block = F.floor((F.col("owned") + wanted - 1) / block_size)
     taken = F.coalesce("taken", F.array())
     free_places = F.slice(F.array_except(F.sequence(F.lit(0), F.size(taken) + wanted - 1), taken), 1, wanted)
-    searches = (
+    searches = scratch.save(
         owned.groupBy(_PERSON, "shelf")
         .agg(F.sum(F.size("taken")).alias("owned"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
         .join(owned, [_PERSON, "shelf", "block"], "left")
         .select(_PERSON, "shelf", "block", "owned", free_places.alias("free_places"))
     )
-    blocks = shelved.groupBy("shelf", "block").agg(
+    searched = shelved.join(searches.select("shelf", "block").distinct(), ["shelf", "block"])
+    blocks = searched.groupBy("shelf", "block").agg(
         F.sort_array(F.collect_list(F.struct("place", "product_id", "buyers", "share"))).alias("stock")
     )
     return (
-        skew_join(searches, blocks, ["shelf", "block"], keys_from=shelved)
+        skew_join(searches, blocks, ["shelf", "block"])
         .withColumn("free_place", F.explode("free_places"))
         .select(_PERSON, "shelf", "owned", F.get("stock", "free_place").alias("offer"))
         .where(F.isnotnull("offer"))

@@ -4,38 +4,43 @@ import operator
 from collections.abc import Sequence
 from functools import lru_cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.operators.sizing import MEGABYTE, input_bytes, is_small, will_be_broadcast
 
-MAX_HOT_KEYS = 100
-
 _PROBE_BYTES = 2 * MEGABYTE
 _MIN_PROBE_FRACTION = 1e-5
 _MIN_PROBE_HITS = 50
 _SALTS_PER_PARTITION = 4
+_LARGEST_TOP_K_SKETCH = 1_000_000
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_hash(parts: Sequence[Column | str]) -> Column:
+    """One number for a key of any columns; null if a part is null, since such a key matches nothing."""
+    return F.when(reduce(operator.and_, map(F.isnotnull, parts)), F.xxhash64(*parts))
+
+
 @lru_cache(maxsize=4)
-def hot_keys(rows: DataFrame, key: str) -> tuple:
-    """The values of a column that would each fill half a shuffle partition or more, judged from a small probe.
+def hot_keys(rows: DataFrame, *key: str) -> tuple[int | None, ...]:
+    """The ``key_hash`` of every key that would fill half a shuffle partition or more, judged from a small probe.
 
     The answer only steers how a join is partitioned. A key that it misses is still joined in full, so joins that
     start from the same DataFrame can safely share one probe.
     """
     if rows.isStreaming or is_small(rows):
         return ()
+    half_partitions = 2 * _shuffle_partitions(rows)
+    tracked = min(max(10_000, 16 * half_partitions), _LARGEST_TOP_K_SKETCH)
     fraction = max(_PROBE_BYTES / max(input_bytes(rows), _PROBE_BYTES), _MIN_PROBE_FRACTION)
-    probe = rows.select(F.col(key).alias("key")).sample(fraction, seed=0)
-    total, commonest = probe.agg(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})")).first()
-    least_hits = max(total / _shuffle_partitions(rows) / 2, _MIN_PROBE_HITS)
-    return tuple(value for value, hits in commonest if hits >= least_hits)
+    probe = rows.select(*key).sample(fraction, seed=0).select(key_hash(key).alias("key"))
+    total, commonest = probe.agg(F.count("*"), F.expr(f"approx_top_k(key, {half_partitions}, {tracked})")).first()
+    return tuple(value for value, hits in commonest if hits >= max(total / half_partitions, _MIN_PROBE_HITS))
 
 
 def co_located(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
@@ -47,12 +52,14 @@ def co_located(rows: DataFrame, key: str, keys_from: DataFrame | None = None) ->
     return rows if hot_keys(rows if keys_from is None else keys_from, key) else rows.repartition(key)
 
 
-def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join with the rows of ``many`` dealt over all partitions wherever the first join column has a hot value.
+def salted_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence[int | None], how: str = "inner"
+) -> DataFrame:
+    """Join with the rows of ``many`` dealt over all partitions wherever their whole key is among the ``hot_keys``.
 
-    Their partners in ``few`` are copied to each of those partitions. The salt is a hash of the row and, to part
-    exact copies, of the partition it comes from. It is not random, so a task that runs again after an executor is
-    lost sends every row to the same place.
+    Their partners in ``few``, and no other rows, are copied to each of those partitions. The salt is a hash of the row
+    and, to part exact copies, of the partition it comes from. It is not random, so a task that runs again after an
+    executor is lost sends every row to the same place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied rows more than once.")
@@ -61,7 +68,10 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequenc
     if not hot:
         return many.join(few, list(on), how)
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)
-    key = F.col(on[0])
+    # Equal values hash alike only in the same type, so both sides are hashed in the type that they are compared in.
+    no_keys = many.sparkSession.range(0).select(*(F.lit(None).cast(part.dataType) for part in many.select(*on).schema))
+    common_types = few.select(*on).union(no_keys).schema
+    key = key_hash([F.col(part.name).cast(part.dataType) for part in common_types])
     is_hot = key.isin([value for value in hot if value is not None])
     salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
     dealt = many.withColumn("_salt", F.when(is_hot | key.isNull(), salt).otherwise(0))
@@ -72,16 +82,16 @@ def salted_join(many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequenc
 def skew_join(
     many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """``many.join(few, on, how)``, with the hot values of the first join column found and salted.
+    """``many.join(few, on, how)``, with the hot keys of ``many`` found and salted.
 
     Adaptive execution cannot split a hot partition when ``few`` was just aggregated on the join key, which is how
-    most lookups are made; salting can. ``keys_from`` is a cheaper place to look for hot values than ``many``, such
+    most lookups are made; salting can. ``keys_from`` is a cheaper place to look for hot keys than ``many``, such
     as the table it derives from. A ``few`` that Spark will broadcast needs neither a probe nor salt.
     """
     columns = [on] if isinstance(on, str) else on
     probed = many if keys_from is None else keys_from
     is_plain = probed.isStreaming or is_small(probed) or will_be_broadcast(few)
-    return salted_join(many, few, columns, () if is_plain else hot_keys(probed, columns[0]), how)
+    return salted_join(many, few, columns, () if is_plain else hot_keys(probed, *columns), how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

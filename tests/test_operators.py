@@ -71,7 +71,23 @@ def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup, as
 
 @pytest.mark.usefixtures("as_if_large")
 def test_null_counts_as_a_hot_key(skewed):
-    assert joins.hot_keys(skewed, "key") == ("7", None)
+    assert joins.hot_keys(skewed, "key") == (skewed.select(joins.key_hash([F.lit("7")])).first()[0], None)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_any_number_of_keys_can_be_hot(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+        assert len(joins.hot_keys(spark.range(3000).selectExpr("id % 300 AS key"), "key")) == 300
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_lookup_rows_whose_whole_key_is_hot_are_copied(spark, monkeypatch):
+    many = spark.range(900).selectExpr("'all' AS shelf", "int(if(id % 3 = 0, 0, id)) AS block", "id")
+    few = spark.range(900).selectExpr("'all' AS shelf", "id AS block")
+    lookups, join = [], type(many).join
+    monkeypatch.setattr(type(many), "join", lambda left, right, *rest: lookups.append(right) or join(left, right, *rest))
+    assert joins.skew_join(many, few, ["shelf", "block"]).count() == 900
+    assert rows_of(lookups[0].groupBy("block").count().where("count > 1").select("block")) == [(0,)]
 
 
 @pytest.mark.parametrize(("threshold", "expected"), [("-1", False), ("100", False), ("1k", False), ("10MB", True)])
