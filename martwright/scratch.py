@@ -44,9 +44,13 @@ class Scratch:
         self._folder = new_folder(self._spark, "scratch")
         return self
 
+    def new_folder(self) -> str:
+        """An unused path that goes with the block."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
         """Compute rows once and return a scan of the stored copy."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", *partition_by, **options)
+        return _write_and_read(rows, self.new_folder(), *partition_by, **options)
 
     def __exit__(self, *error) -> None:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
