@@ -5,7 +5,7 @@ dropping them leaves the files, and any later session can read the folder again.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,19 @@ def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
         writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, folder))
 
 
-def read_buckets(spark: SparkSession, folder: str, columns: str, key: str, buckets: int) -> DataFrame:
-    """Read a folder that ``write_buckets`` wrote with the same key and number of buckets."""
+def read_buckets(
+    spark: SparkSession, parent: str, folders: Sequence[str], columns: str, key: str, buckets: int
+) -> DataFrame:
+    """The rows of some folders in ``parent`` that ``write_buckets`` wrote with the same key and number of buckets.
+
+    They are read in one scan, with a task per bucket. Do not ``union`` bucketed scans instead: Spark 4.1 plans as if
+    that kept each bucket together but does not run it so, and groups and joins then come out wrong.
+    """
+    pattern = f"{filesystem.qualified(spark, parent)}/{{{','.join(folders)}}}"
     with _passing_table_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "
             f"CLUSTERED BY ({identifier(key)}) SORTED BY ({identifier(key)}) INTO {buckets} BUCKETS "
-            f"LOCATION {string_literal(filesystem.qualified(spark, folder))}"
+            f"LOCATION {string_literal(pattern)}"
         )
         return spark.table(name)
