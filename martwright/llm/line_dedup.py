@@ -7,7 +7,6 @@ where they lie and only the new batch is shuffled.
 
 import re
 import uuid
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ class Run(NamedTuple):
     first_batch: int
     last_batch: int
     buckets: int
-    folder: str
+    name: str
 
 
 def _lines(text: Column) -> Column:
@@ -67,16 +66,17 @@ class LineStore:
     def runs(self) -> list[Run]:
         """The complete runs that no merged run has replaced, oldest first."""
         names = filter(None, map(_RUN_NAME.fullmatch, filesystem.child_names(self._spark, self._folder)))
-        found = [Run(*map(int, name.groups()), f"{self._folder}/{name[0]}") for name in names]
+        found = [Run(*map(int, name.groups()), name[0]) for name in names]
         live = []
         for run in sorted(found, key=lambda run: (run.first_batch, -run.level)):
             is_replaced = live and run.last_batch <= live[-1].last_batch
-            if not is_replaced and filesystem.exists(self._spark, f"{run.folder}/_COMPLETE"):
+            if not is_replaced and filesystem.exists(self._spark, f"{self._folder}/{run.name}/_COMPLETE"):
                 live.append(run)
         return live
 
-    def _read(self, run: Run) -> DataFrame:
-        return read_buckets(self._spark, run.folder, "hash BINARY, documents BIGINT", "hash", run.buckets)
+    def _read(self, *runs: Run) -> DataFrame:
+        names = [run.name for run in runs]
+        return read_buckets(self._spark, self._folder, names, "hash BINARY, documents BIGINT", "hash", runs[0].buckets)
 
     def _write(self, counts: DataFrame, level: int, first_batch: int, last_batch: int, buckets: int) -> None:
         folder = f"{self._folder}/level{level}_batches{first_batch}-{last_batch}_buckets{buckets}_{uuid.uuid4().hex}"
@@ -84,8 +84,7 @@ class LineStore:
         filesystem.write_note(self._spark, f"{folder}/_COMPLETE")
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs))
-        return entries.groupBy("hash").agg(F.sum("documents").alias("documents"))
+        return self._read(*runs).groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     def _common(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("documents") >= self._min_documents).select("hash")
@@ -157,3 +156,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
         for batch in range(batches):
             store.add(lines.where(F.col("batch") == batch), batch)
         return _without_lines(docs, lines, work.save(store.common_hashes()))
+
+
+def strip_boilerplate(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+    """``drop_common_lines`` with exactly the columns of ``docs``, and without the documents that it leaves blank."""
+    others = F.struct("*").withField("text", F.lit(None).cast("string"))
+    cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("document")), min_documents)
+    kept = cleaned.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(WHITE_SPACE)) != ""))
+    return kept.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
