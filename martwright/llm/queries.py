@@ -1,10 +1,24 @@
 """Each operator applied to its whole table in a folder of tables: every function takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.llm import line_dedup, mixing, url_filter
+from martwright.llm import (
+    approximation_files,
+    license_scan,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    small_world,
+    toxicity,
+    toxicity_training,
+    url_filter,
+)
+from martwright.llm.license_signatures import BASE_SIGNATURES, SIGNATURES
 from martwright.llm.url_filter import ALLOW, BLOCK, Rule
 from martwright.llm.words import word_count
 from martwright.sources.tables import read_table
@@ -22,6 +36,35 @@ SOURCE_CURVES = ((4, 3, 2), (0.5, 1, 1.5), (1, 3, 1))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+COMMON_LINE_DOCUMENTS = 10
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT_ID = 1
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted on the labelled documents, but for a fifth that is held out to measure it on."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity_training.fit(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and the terms that say so."""
+    judged = toxicity.toxicity(F.col("text"), learn_toxicity(spark, data_dir))
+    return read_table(spark, data_dir, "documents").select("doc_id", judged.alias("toxicity")).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        "toxicity.n_hits",
+        "toxicity.n_quoted",
+        F.array_join("toxicity.terms", ",").alias("terms"),
+    )
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by its own rule or by a blocked alias."""
@@ -41,5 +84,62 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses because ten documents or more have them, and a digest of the rest."""
-    cleaned = line_dedup.drop_common_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), 10)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_common_lines(docs, COMMON_LINE_DOCUMENTS)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.nvl("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by 80% of their word pairs, and the one that stays."""
+    return near_dedup.duplicate_groups(read_table(spark, data_dir, "documents"), near_dedup.Likeness(shingle_words=2))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states, beside a plain count of the three base phrases."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base = F.filter("matches", lambda match: match["priority"].isin(*map(SIGNATURES.index, BASE_SIGNATURES)))
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents")).withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        listed(F.col("base.label")).alias("base_labels"),
+        listed(F.concat("base.label", "detections.label")).alias("labels"),
+        "score",
+    )
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, that the graphs find for every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = scratch.save(small_world.build_index(vectors))
+    return small_world.nearest_neighbours(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact twenty best matches of every twentieth embedding, with components in whole 64ths."""
+    in_64ths = approximation_files.fixed_point(F.col("embedding"), 64)
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", in_64ths.alias("embedding"))
+    index = scratch.save(approximation_files.build_index(vectors))
+    return approximation_files.top_k(index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its ids."""
+    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.place_pieces(scratch.save(pieces), SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in as few training sequences as the plan can reach."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
