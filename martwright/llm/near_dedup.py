@@ -162,17 +162,28 @@ def _seats_across_blocks(circles: DataFrame, roots: DataFrame, work: Scratch) ->
     return seats.select("leader", "doc_id", "bands", F.transform(met_blocks, tile_with).alias("tiles"), "group")
 
 
-def _linked_roots(docs: DataFrame, signed: DataFrame, likeness: Likeness, work: Scratch) -> DataFrame:
-    circles = _circles(signed, likeness.block_bytes, work)
+def _roots(docs: DataFrame, signed: DataFrame, likeness: Likeness, work: Scratch) -> DataFrame:
+    """The ``doc_id`` of every document that is linked to a smaller one, and the ``root`` of its group."""
+    signed = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+    distinct_sets = work.save(
+        signed.groupBy(*_SET, "keys").agg(
+            F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies")
+        )
+    )
+    originals = work.save(distinct_sets.where("copies > 1").select(*_SET, F.col("doc_id").alias("root")))
+    exact_links = skew_join(signed.select("doc_id", *_SET), originals, _SET).select("doc_id", "root")
+
+    circles = _circles(distinct_sets, likeness.block_bytes, work)
     involved = work.save(circles.select(F.explode(F.array("leader", "doc_id")).alias("doc_id")).distinct())
     # Hashing the ids of a partition spares a sort of its texts.
     texts = work.save(docs.select("doc_id", "text").join(involved.hint("shuffle_hash"), "doc_id", "left_semi"))
-    roots = connected_components(work.save(_verified_links(_seats_within_blocks(circles), texts, likeness)))
+    links = work.save(_verified_links(_seats_within_blocks(circles), texts, likeness))
+    roots = connected_components(links.union(exact_links))
     large_circles = circles.where("blocks > 1")
-    if large_circles.isEmpty():
-        return roots
-    more_links = work.save(_verified_links(_seats_across_blocks(large_circles, roots, work), texts, likeness))
-    return roots if more_links.isEmpty() else connected_components(roots.union(more_links))
+    if not large_circles.isEmpty():
+        links = work.save(_verified_links(_seats_across_blocks(large_circles, roots, work), texts, likeness))
+        roots = roots if links.isEmpty() else connected_components(roots.union(links))
+    return roots.withColumnRenamed("node", "doc_id")
 
 
 def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -182,31 +193,20 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     A text that is null or has no words is linked with nothing. So is a row without an id, which is kept and has no
     component. Rows that share an id are one document, linked through any of its texts.
     """
-    signed = scratch.save(signatures(docs, likeness))
-    is_linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with Scratch(docs.sparkSession) as work:
-        distinct_sets = work.save(
-            signed.where(is_linkable)
-            .groupBy(*_SET, "keys")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("copies"))
-        )
-        roots = _linked_roots(docs, distinct_sets, likeness, work).withColumnRenamed("node", "doc_id")
-        grouped_sets = scratch.save(
-            distinct_sets.join(roots, "doc_id", "left")
-            .where("copies > 1 OR root IS NOT NULL")
-            .select(*_SET, F.coalesce("root", "doc_id").alias("root"))
-        )
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    return skew_join(signed.drop("keys"), grouped_sets, _SET, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        signed = work.save(signatures(docs, likeness))
+        sizes, roots = scratch.save(signed.select("doc_id", "n_shingles")), _roots(docs, signed, likeness, work)
+    return sizes.join(roots, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``duplicate_groups`` keeps: the least id of each group."""
-    copies = scratch.save(duplicate_groups(docs, likeness).where("NOT kept").select("doc_id"))
+    with Scratch(docs.sparkSession) as work:
+        copies = _roots(docs, work.save(signatures(docs, likeness)), likeness, work)
     rows = docs.select("doc_id", F.struct("*").alias("document"))
-    return rows.join(copies, "doc_id", "left_anti").select("document.*")
+    return rows.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select("document.*")
 
 
 def bucket_leaders(docs: DataFrame, likeness: Likeness) -> DataFrame:
