@@ -16,6 +16,9 @@ class Signature(NamedTuple):
 
 
 _SHORTHANDS = {
+    "AFFERO_V": "(?:(?:affero general public LICENSE|agpl) VERSION|agplv?)",
+    "LESSER_V": "(?:(?:(?:lesser|library) general public LICENSE|lgpl) VERSION|lgplv?)",
+    "GENERAL_V": "(?:(?:general public LICENSE|gpl) VERSION|gplv?)",
     "LICENSE": "licen[cs]e",
     "VERSION": "(?:version |ver |v ?)?",
     "CC": "(?:cc|creative commons)",
@@ -140,18 +143,18 @@ unlicense | unlicense | unlicense org
 """
 
 _VERSIONED_NAMES = """
-agpl-3.0-or-later | affero agpl agplv3 | (?:affero general public LICENSE |agpl ?)VERSION3(?: 0)? LATER
-agpl-3.0 | affero agpl agplv3 | (?:affero general public LICENSE |agpl ?)VERSION3(?: 0)?
-lgpl-3.0-or-later | lesser lgpl lgplv3 | (?:lesser general public LICENSE |lgpl ?)VERSION3(?: 0)? LATER
-lgpl-3.0 | lesser lgpl lgplv3 | (?:lesser general public LICENSE |lgpl ?)VERSION3(?: 0)?
-lgpl-2.1-or-later | lesser lgpl lgplv2 | (?:lesser general public LICENSE |lgpl ?)VERSION2 1 LATER
-lgpl-2.1 | lesser lgpl lgplv2 | (?:lesser general public LICENSE |lgpl ?)VERSION2 1
-lgpl-2.0 | library lgpl lgplv2 | (?:library general public LICENSE |lgpl ?)VERSION2(?: 0)?
-gpl-3.0-or-later | general gpl gplv3 gpl3 | (?:general public LICENSE |gpl ?)VERSION3(?: 0)? LATER
-gpl-3.0 | general gpl gplv3 gpl3 | (?:general public LICENSE |gpl ?)VERSION3(?: 0)?
-gpl-2.0-or-later | general gpl gplv2 gpl2 | (?:general public LICENSE |gpl ?)VERSION2(?: 0)? LATER
-gpl-2.0 | general gpl gplv2 gpl2 | (?:general public LICENSE |gpl ?)VERSION2(?: 0)?
-gpl-1.0 | general gpl gplv1 | (?:general public LICENSE |gpl ?)VERSION1(?: 0)?
+agpl-3.0-or-later | affero agpl agpl3 agplv3 | AFFERO_V3(?: 0)? LATER
+agpl-3.0 | affero agpl agpl3 agplv3 | AFFERO_V3(?: 0)?
+lgpl-3.0-or-later | lesser library lgpl lgpl3 lgplv3 | LESSER_V3(?: 0)? LATER
+lgpl-3.0 | lesser library lgpl lgpl3 lgplv3 | LESSER_V3(?: 0)?
+lgpl-2.1-or-later | lesser library lgpl lgpl2 lgplv2 | LESSER_V2 1 LATER
+lgpl-2.1 | lesser library lgpl lgpl2 lgplv2 | LESSER_V2 1
+lgpl-2.0 | lesser library lgpl lgpl2 lgplv2 | LESSER_V2(?: 0)?
+gpl-3.0-or-later | general gpl gplv3 gpl3 | GENERAL_V3(?: 0)? LATER
+gpl-3.0 | general gpl gplv3 gpl3 | GENERAL_V3(?: 0)?
+gpl-2.0-or-later | general gpl gplv2 gpl2 | GENERAL_V2(?: 0)? LATER
+gpl-2.0 | general gpl gplv2 gpl2 | GENERAL_V2(?: 0)?
+gpl-1.0 | general gpl gpl1 gplv1 | GENERAL_V1(?: 0)?
 gfdl-1.3 | documentation gfdl | (?:free documentation LICENSE|gfdl) VERSION1 3
 gfdl-1.2 | documentation gfdl | (?:free documentation LICENSE|gfdl) VERSION1 2
 gfdl-1.1 | documentation gfdl | (?:free documentation LICENSE|gfdl) VERSION1 1
@@ -277,7 +280,7 @@ dl-de | datenlizenz | datenlizenz deutschland
 nlod | norwegian | norwegian LICENSE for open government data
 free-art | art | free art LICENSE|licence art libre
 opl-1.0 | publication | open publication LICENSE
-open-game | game | open gam(?:e|ing) LICENSE
+open-game | game gaming | open gam(?:e|ing) LICENSE
 openrail | openrail rail | openrail|open rail (?:m )?LICENSE
 hippocratic | hippocratic | hippocratic LICENSE
 busl-1.1 | business busl | business source LICENSE|busl 1 1
