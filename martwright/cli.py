@@ -9,6 +9,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,14 @@ from martwright.errors import DataTestError, JobError
 from martwright.operators.sizing import MEGABYTE
 from martwright.plans import (
     build,
+    compaction,
     delivery_checks,
     geography_refresh,
     order_versions,
     passengers,
     shop_files,
     shop_tables,
+    strict_publish,
     weather_loads,
 )
 from martwright.plans.shop_tables import SHOP_FEED
@@ -46,7 +49,11 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _feed(args: Namespace) -> Feed:
     given = (entry.partition("=") for entry in args.file)
     files = {name: (table or name.removesuffix(".csv")).upper() for name, _, table in given}
-    return Feed(files or SHOP_FEED.files, args.charset)
+    return Feed(files or SHOP_FEED.files, args.charset, shop_tables.COLUMNS if args.quarantine_headerless else None)
+
+
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_delivery_folder(spark, args.deliveries, args.exclude)
 
 
 def _responses(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -109,12 +116,12 @@ def split_csv(spark: SparkSession, args: Namespace) -> Outcome:
 
 def transcode(spark: SparkSession, args: Namespace) -> Outcome:
     """Store a UTF-8 copy of each listed ISO-8859-1 file."""
-    return delivery_checks.transcode(read_delivery_folder(spark, args.deliveries), args.target, _feed(args))
+    return delivery_checks.transcode(_arrivals(spark, args), args.target, _feed(args))
 
 
 def check_deliveries(spark: SparkSession, args: Namespace) -> Outcome:
     """Show the listed files that are missing, empty or partly malformed; fail if any is missing or empty."""
-    report = delivery_checks.completeness(read_delivery_folder(spark, args.deliveries), _feed(args))
+    report = delivery_checks.completeness(_arrivals(spark, args), _feed(args))
     findings = scratch.save(report.where("status != 'ok' OR malformed_count > 0")).orderBy("folder", "base_name")
     if not findings.where("status != 'ok'").isEmpty():
         raise DataTestError("Some listed files are missing or empty.", findings)
@@ -124,18 +131,37 @@ def check_deliveries(spark: SparkSession, args: Namespace) -> Outcome:
 def plan_load(spark: SparkSession, args: Namespace) -> Outcome:
     """Show which files append-files would load, skip or ignore."""
     ledger = shop_files.read_ledger(_warehouse(spark, args))
-    return delivery_checks.routing(read_delivery_folder(spark, args.deliveries), ledger, _feed(args)).orderBy("path")
+    return delivery_checks.routing(_arrivals(spark, args), ledger, _feed(args)).orderBy("path")
+
+
+def check_freshness(spark: SparkSession, args: Namespace) -> Outcome:
+    """Show whether each table's files still arrive and get appended; fail if not."""
+    now, ledger = datetime.now(UTC).replace(tzinfo=None), shop_files.read_ledger(_warehouse(spark, args))
+    report = delivery_checks.freshness(_arrivals(spark, args), ledger, now, _feed(args), timedelta(days=args.days))
+    report = scratch.save(report).orderBy("table_name")
+    if not report.where("status != 'fresh'").isEmpty():
+        raise DataTestError("Some tables are not fresh.", report)
+    return report
 
 
 def load_files(spark: SparkSession, args: Namespace) -> Outcome:
     """Replace one table per kind of listed file."""
     load = shop_files.replace_with_inferred_types if args.infer_types else shop_files.replace_tables
-    return load(args.deliveries, _warehouse(spark, args), _feed(args), args.skip_empty)
+    return load(
+        _arrivals(spark, args), _warehouse(spark, args), _feed(args), args.skip_empty, rows_per_file=args.rows_per_file
+    )
 
 
 def append_files(spark: SparkSession, args: Namespace) -> Outcome:
     """Append the listed files that the ledger does not know yet."""
-    return shop_files.append_new_files(args.deliveries, _warehouse(spark, args), _feed(args)) or {"new files": 0}
+    arrivals, warehouse = _arrivals(spark, args), _warehouse(spark, args)
+    loaded = shop_files.append_new_files(arrivals, warehouse, _feed(args), rows_per_file=args.rows_per_file)
+    return loaded or {"new files": 0}
+
+
+def compact_tables(spark: SparkSession, args: Namespace) -> Outcome:
+    """Merge the small files that append-files has left into a few of bounded size."""
+    return compaction.compact_tables(_warehouse(spark, args), _feed(args), args.rows_per_file)
 
 
 def merge_orders(spark: SparkSession, args: Namespace) -> Outcome:
@@ -159,7 +185,22 @@ def test_models(spark: SparkSession, args: Namespace) -> Outcome:
 
 def files_to_facts(spark: SparkSession, args: Namespace) -> Outcome:
     """Load the delivered orders and customers, build the models and test them."""
-    return build.files_to_facts(args.deliveries, _warehouse(spark, args), args.source_zone, _feed(args)).test_report
+    arrivals, warehouse = _arrivals(spark, args), _warehouse(spark, args)
+    return build.files_to_facts(arrivals, warehouse, args.source_zone, _feed(args), args.strict).test_report
+
+
+def publish_deliveries(spark: SparkSession, args: Namespace) -> Outcome:
+    """Keep out every delivery that has a fault, and load, build and test from the others."""
+    options = {"stop_on_fault": args.stop_on_fault, "source_zone": args.source_zone, "feed": _feed(args)}
+    result = strict_publish.publish_sound_deliveries(_arrivals(spark, args), _warehouse(spark, args), **options)
+    if result.test_report is not None:
+        _show(result.test_report, args.rows)
+    return result.outcomes.orderBy("folder")
+
+
+def refresh_facts(spark: SparkSession, args: Namespace) -> Outcome:
+    """Reopen a built warehouse from its folder alone, and replace the two facts from its stored views."""
+    return build.refresh_facts(Warehouse.reopen(spark, args.folder))
 
 
 def refresh_geography(spark: SparkSession, args: Namespace) -> Outcome:
@@ -196,6 +237,14 @@ def _feed_options(parser: ArgumentParser) -> None:
     listing = "a file name to take instead of the nine usual ones; its table defaults to its stem (repeatable)"
     parser.add_argument("--file", action="append", default=[], metavar="NAME[=TABLE]", help=listing)
     parser.add_argument("--charset", default=SHOP_FEED.charset, help="the files' charset (default: %(default)s)")
+    parser.add_argument("--exclude", metavar="REGEX", help="pass over the files in whose relative path this is found")
+    headerless = "set a file aside whole if its first line names none of its table's columns"
+    parser.add_argument("--quarantine-headerless", action="store_true", help=headerless)
+
+
+def _file_size_option(parser: ArgumentParser) -> None:
+    limit = "the most rows in one written file (default: %(default)s)"
+    parser.add_argument("--rows-per-file", type=int, default=shop_files.CHUNK_ROWS, help=limit)
 
 
 def _zone_option(parser: ArgumentParser) -> None:
@@ -252,10 +301,13 @@ def _parser() -> ArgumentParser:
     command(transcode, "deliveries target", _feed_options)
     command(check_deliveries, "deliveries", _feed_options)
     command(plan_load, "deliveries", _feed_options)
-    sub = command(load_files, "deliveries", _feed_options)
+    sub = command(check_freshness, "deliveries", _feed_options)
+    sub.add_argument("--days", type=float, default=7, help="the longest silence or wait (default: %(default)s)")
+    sub = command(load_files, "deliveries", _feed_options, _file_size_option)
     sub.add_argument("--skip-empty", action="store_true", help="leave a table without records as it is")
     sub.add_argument("--infer-types", action="store_true", help="store numbers as numbers instead of as text")
-    command(append_files, "deliveries", _feed_options)
+    command(append_files, "deliveries", _feed_options, _file_size_option)
+    command(compact_tables, "", _feed_options, _file_size_option)
     sub = command(merge_orders, "deliveries", _batch_option)
     sub.add_argument("--start-from", metavar="TABLE", help="first reset the merged table to a copy of this one")
 
@@ -265,7 +317,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--select", nargs="+", choices=build.UPSTREAM, default=list(build.UPSTREAM), metavar="MODEL")
     sub = command(test_models)
     sub.add_argument("--store-failures", action="store_true", help=f"write the failing rows to {build.TEST_FAILURES}")
-    command(files_to_facts, "deliveries", _feed_options, _zone_option)
+    command(files_to_facts, "deliveries", _feed_options, _zone_option, _strict_option)
+    sub = command(publish_deliveries, "deliveries", _feed_options, _zone_option)
+    sub.add_argument("--stop-on-fault", action="store_true", help="publish nothing if any delivery has a fault")
+    command(refresh_facts, "folder")
     command(refresh_geography, "data_dir", _batch_option)
 
     sub = command(export_sources, "data_dir")
@@ -298,11 +353,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    try:
-        _show(args.run(spark, args), args.rows)
-    except JobError as error:
-        if isinstance(error, DataTestError):
-            _show(error.report, args.rows)
-        print(f"martwright: {error}", file=sys.stderr)
-        return 1
+    with scratch.job(spark):
+        try:
+            _show(args.run(spark, args), args.rows)
+        except JobError as error:
+            if isinstance(error, DataTestError):
+                _show(error.report, args.rows)
+            print(f"martwright: {error}", file=sys.stderr)
+            return 1
     return 0

@@ -51,3 +51,9 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself in this run. Never pass a path that came from outside."""
+    storage, hadoop_path = _resolve(spark, folder)
+    storage.delete(hadoop_path, True)

@@ -5,13 +5,14 @@ Each function learns from the rows whose ``split`` is ``train`` and predicts for
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.scratch import Scratch
 from martwright.session import cached
 
 TRAIN = "train"
@@ -68,8 +69,10 @@ def predict_chance_from_vectors(training: DataFrame, rows: DataFrame, prior_rows
             weightCol="weight", regParam=prior_rows / count, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
         model = learner.fit(examples)
-    # The training summary holds the session, which cannot be sent to tasks once it has counted the rows of a write.
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    # A fresh model holds the session in its training summary and may fail to reach the tasks; a stored one has none.
+    with Scratch(rows.sparkSession) as work:
+        model.save(folder := work.new_folder())
+        model = LogisticRegressionModel.load(folder)
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 

@@ -14,7 +14,7 @@ from martwright.operators.joins import skew_join
 from martwright.plans.logistics import with_times
 from martwright.plans.models import with_buyer
 
-_LONGEST_PROMISE_DAYS = 180
+_TREND_REFITS = 30
 _ZIPS_PER_REGION = 1_000
 
 
@@ -30,17 +30,20 @@ def _orders_at_purchase(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return versions.groupBy("order_id").agg(*smallest).where(F.isnotnull("purchased_at"))
 
 
-def predict_delivery_days(orders: DataFrame, customers: DataFrame, test_from: date) -> DataFrame:
+def predict_delivery_days(
+    orders: DataFrame, customers: DataFrame, test_from: date, longest_promise_days: int = 180
+) -> DataFrame:
     """Each order's ``predicted_days`` to delivery, learned from the orders purchased before ``test_from``.
 
     Only what is known at purchase is used: the days promised, the weekday and the buyer's state and zip region. The
     fit is on the logarithm of the days, so that a few very late orders do not pull up the estimate for the usual one.
+    A promise of more than ``longest_promise_days`` is taken for a slip and treated as unknown.
     """
     purchased = F.col("purchased_at")
     days = seconds_between(purchased, F.col("delivered_at")) / SECONDS_PER_DAY
     actual = F.when(days >= 0, days)
     promised = F.datediff("promised_at", purchased)
-    promised = F.when(promised.between(0, _LONGEST_PROMISE_DAYS), promised)
+    promised = F.when(promised.between(0, longest_promise_days), promised)
     features = {
         "state": F.col("state"),
         "region": F.col("region").cast("string"),
@@ -61,51 +64,58 @@ def predict_delivery_days(orders: DataFrame, customers: DataFrame, test_from: da
     return predicted.select("order_id", "split", "actual_days", F.expm1("estimate").alias("predicted_days"))
 
 
-def _extend_weekly_pattern(totals: np.ndarray, days: int) -> np.ndarray:
-    """Continue whole weeks of daily totals, as a straight trend times each weekday's usual share.
+def _recency(days_ago, half_weight_days: float):
+    """The weight of a day, for numbers or columns. It falls by a power, so that no day's ever reaches 0."""
+    return (1 + days_ago * ((2**0.25 - 1) / half_weight_days)) ** -4
+
+
+def _extend_weekly_pattern(totals: np.ndarray, weights: np.ndarray, days: int) -> np.ndarray:
+    """Continue whole weeks of weighted daily totals, as a straight trend times each weekday's usual share.
 
-    The trend is the median slope between weeks (Theil and Sen), which a single sale week does not tilt.
+    The trend has the least absolute deviations, which a single sale week does not tilt. A week without any order is
+    a gap in the source, such as that after a mistyped year, and says nothing about it. The trend is not followed below
+    a tenth of the weighted mean: a falling line says that orders dwindle, not that they end.
     """
     weeks = totals.reshape(-1, 7)
-    weeks = weeks[np.argmax(weeks.any(axis=1)) :]
-    if not weeks.any():
-        return np.zeros(days)
-    volume, week = weeks.sum(axis=1), np.arange(len(weeks))
-    early, late = np.triu_indices(len(weeks), 1)
-    slope = np.median((volume[late] - volume[early]) / (late - early)) if len(weeks) > 1 else 0.0
-    level = np.median(volume - slope * week)
-    ahead = np.arange(days)
-    return np.maximum(level + slope * (len(weeks) + ahead // 7), 0) * (weeks.sum(axis=0) / volume.sum())[ahead % 7]
+    weight = weights.reshape(-1, 7).sum(axis=1) * weeks.any(axis=1)
+    volume, week, ahead = weeks.sum(axis=1), np.arange(-len(weeks), 0), np.arange(days)
+    mean = np.average(volume, weights=weight)
+    trend = np.array([0, mean])
+    for _ in range(_TREND_REFITS if np.count_nonzero(weight) > 1 else 0):
+        deviations = np.abs(volume - np.polyval(trend, week)) + mean / 100
+        trend = np.polyfit(week, volume, 1, w=np.sqrt(weight / deviations))
+    return np.maximum(np.polyval(trend, ahead // 7), mean / 10) * (weight @ weeks / (weight @ volume))[ahead % 7]
 
 
 def forecast_order_volume(
-    orders: DataFrame, customers: DataFrame, first_day: date, days: int = 28, history_weeks: int = 39
+    orders: DataFrame, customers: DataFrame, first_day: date, days: int = 28, half_weight_days: float = 120
 ) -> DataFrame:
     """Each state's ``predicted_orders`` for the days from ``first_day`` on, beside its ``actual_orders``.
 
     A single state's day is mostly noise, so trend and weekday pattern are learned from the daily totals of all states
-    (one number per day of history), and each state gets its share of the orders in that history.
+    (one number per day of history), and each state gets its share of the orders. All history counts, a day that is
+    ``half_weight_days`` old half as much as the last.
     """
-    history_days = 7 * history_weeks
     day, volume = F.col("day"), F.col("volume")
     dated = with_times(orders, "purchased_at").select(
         "order_id", "customer_id", F.datediff("purchased_at", F.lit(first_day)).alias("day")
     )
+    located = customers.dropna(subset=["customer_state"])
     daily = scratch.save(
-        with_buyer(dated.dropna().where(day < days), customers.dropna(subset=["customer_state"]), "customer_state")
+        with_buyer(dated.dropna().where(day < days), located, "customer_state", source=orders)
         .groupBy("customer_state", day)
         .agg(F.count_distinct("order_id").alias("volume"))
     )
-    in_history = day.between(-history_days, -1)
-    totals = np.zeros(history_days)
-    for days_back, total in daily.where(in_history).groupBy(day).agg(F.sum(volume)).collect():
-        totals[days_back] = total
-    per_past_order = _extend_weekly_pattern(totals, days) / max(totals.sum(), 1)
+    history, per_past_order = daily.where(day < 0), np.zeros(days)
+    if past := dict(history.groupBy(day).agg(F.sum(volume)).collect()):
+        totals = np.zeros(-7 * (min(past) // 7))
+        totals[list(past)] = list(past.values())
+        weights = _recency(np.arange(len(totals), 0, -1), half_weight_days)
+        per_past_order = _extend_weekly_pattern(totals, weights, days) / (weights @ totals)
 
     return (
-        daily.where(day < 0)
-        .groupBy("customer_state")
-        .agg(F.sum(F.when(in_history, volume).otherwise(0)).alias("past_orders"))
+        history.groupBy("customer_state")
+        .agg(F.sum(volume * _recency(-day, half_weight_days)).alias("past_orders"))
         .select("*", F.posexplode(F.lit(per_past_order.tolist())).alias("day", "rate"))
         .join(daily, ["customer_state", "day"], "left")
         .select(

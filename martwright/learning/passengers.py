@@ -8,7 +8,6 @@ from martwright.learning.linear import predict_chance, predict_number, split_of
 from martwright.plans.passengers import known_sex, survival_code
 
 _AGE_STEP = 5
-_OLDEST = 100
 
 
 def _is_held_out() -> Column:
@@ -22,13 +21,16 @@ def _who() -> dict[str, Column]:
     return {"title": title, "sex": sex, "title_and_sex": F.concat_ws("/", title, sex)}
 
 
-def survival_chances(passengers: DataFrame) -> DataFrame:
-    """Each passenger's ``probability`` of survival, from title, sex and age, beside ``label`` and ``split``."""
+def survival_chances(passengers: DataFrame, oldest: int = 100) -> DataFrame:
+    """Each passenger's ``probability`` of survival, from title, sex and age, beside ``label`` and ``split``.
+
+    An age above ``oldest`` is taken for a slip and treated as unknown.
+    """
     label, age = survival_code(F.col("survived")), plain_double(F.col("age"))
-    age_step = F.when(age.between(0, _OLDEST), F.floor(age / _AGE_STEP))
+    age_step = F.when(age.between(0, oldest), F.floor(age / _AGE_STEP))
     features = {
         **_who(),
-        "age_share": F.coalesce(age_step * _AGE_STEP / _OLDEST, F.lit(0.0)),
+        "age_share": F.coalesce(age_step * _AGE_STEP / oldest, F.lit(0.0)),
         "age_is_known": age_step.isNotNull(),
         "sex_and_age": F.concat_ws("/", known_sex(F.col("sex")), age_step),
     }

@@ -28,7 +28,7 @@ _TIE_SLICES = 256
 def past_purchases(orders: DataFrame, customers: DataFrame, items: DataFrame, before: date) -> DataFrame:
     """The distinct pairs of person and product from orders, of any status, purchased before a day."""
     past = with_times(orders, "purchased_at").where(F.to_date("purchased_at") < F.lit(before)).drop("purchased_at")
-    buyers = with_buyer(past, customers.dropna(subset=[_PERSON]), _PERSON).distinct()
+    buyers = with_buyer(past, customers.dropna(subset=[_PERSON]), _PERSON, source=orders).distinct()
     return skew_join(items.select("order_id", "product_id").dropna(), buyers, "order_id").drop("order_id").distinct()
 
 

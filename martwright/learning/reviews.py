@@ -2,23 +2,19 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright import scratch
 from martwright.functions.encoding import repair_garbling
 from martwright.functions.text import words
 from martwright.functions.times import parse_time
+from martwright.learning import topic_mixture
 from martwright.learning.linear import TRAIN, predict_chance_from_vectors, split_of
 from martwright.session import cached
 
 _HASHED_WORDS = 2**16
-_TOPIC_VOCABULARY = 20_000
-_TOPIC_ITERATIONS = 20
 _WORDS_PER_TOPIC = 8
 
 
@@ -44,44 +40,39 @@ def unhappiness(reviews: DataFrame, test_from: date) -> DataFrame:
     return predict_chance_from_vectors(training, rows, prior_rows=3).drop("words", "features")
 
 
-def _telling_words(messages: DataFrame, count: int) -> list[str]:
-    """The vocabulary of the topic model: the commonest words that recur, but in at most a quarter of all messages."""
-    spread = messages.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = spread.where(F.col("count").between(2, max(count // 4, 2)))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").limit(_TOPIC_VOCABULARY).collect()]
-
-
-def _topic_labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each column of word weights, the words that most set it apart; its commonest are common in every topic."""
-    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = in_topic * np.log(in_topic / overall)
-    return [" ".join(vocabulary[index] for index in np.argsort(-scores)[:_WORDS_PER_TOPIC]) for scores in relevance.T]
+def _topic_words(assigned: DataFrame) -> DataFrame:
+    """For each ``topic``, the words that most set its messages apart; its commonest are common in every topic."""
+    uses = assigned.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    counts = uses.groupBy("topic", "word").count()
+    sizes = counts.groupBy("topic").agg(F.sum("count").alias("size"))
+    in_topic = F.col("count") / F.col("size")
+    overall = F.sum("count").over(Window.partitionBy("word")) / sizes.select(F.sum("size")).scalar()
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("relevance"), "word"))
+    return (
+        counts.join(F.broadcast(sizes), "topic")
+        .withColumn("relevance", in_topic * F.log(in_topic / overall))
+        .withColumn("place", place)
+        .where(F.col("place") <= _WORDS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("topic_words"))
+    )
 
 
 def topics(reviews: DataFrame, topic_count: int = 8, seed: int = 0) -> DataFrame:
-    """Each message's main ``topic``, its ``topic_share`` of the message and the ``topic_words`` that stand for it.
+    """Each distinct review's ``topic``, the probability of it as ``topic_share``, and the ``topic_words`` for it.
 
-    Topics are found by online latent Dirichlet allocation. A message without a word of the vocabulary has no topic.
+    Every word of every message enters the fit. A review without a topic has a ``reason``: ``no_message``, or
+    ``no_words`` if its message has no letters.
     """
-    messages = _messages(reviews)
-    count = messages.count()
-    vocabulary = _telling_words(messages, count)
-    shares, labels = F.lit(None).cast("array<double>"), F.lit(None).cast("array<string>")
-    if vocabulary:
-        messages = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(messages)
-        # Between them, the iterations go through a large corpus once and through a small one several times.
-        batch_share = min(max(1 / _TOPIC_ITERATIONS, 2_000 / count), 1.0)
-        learner = LDA(k=topic_count, maxIter=_TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0)
-        with cached(messages.select("features")) as corpus:
-            model = learner.setSeed(seed).fit(corpus)
-        labels = F.lit(_topic_labels(model.topicsMatrix().toArray(), vocabulary))
-        messages, shares = model.transform(messages), vector_to_array(F.col("topicDistribution"))
-    share = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", share).cast("int")
-    return messages.withColumn("shares", shares).select(
-        "review_id",
-        "order_id",
-        topic.alias("topic"),
-        share.alias("topic_share"),
-        F.get(labels, topic - 1).alias("topic_words"),
-    )
+    messages = _messages(reviews).withColumn("slots", topic_mixture.word_slots(F.col("words")))
+    worded, wordless = messages.where(F.size("words") > 0), messages.where(F.size("words") == 0)
+    with cached(worded.select("slots")) as corpus:
+        model = topic_mixture.fit(corpus, topic_count, seed)
+    likeliest = topic_mixture.likeliest_topic(F.col("slots"), model).alias("likeliest")
+    review = ["review_id", "order_id"]
+    assigned = scratch.save(worded.select(*review, "words", likeliest).select(*review, "words", "likeliest.*"))
+    silent = reviews.where("nullif(review_comment_message, '') IS NULL").distinct()
+    left_out = wordless.selectExpr(*review, "'no_words' AS reason").union(silent.selectExpr(*review, "'no_message'"))
+    labelled = assigned.join(F.broadcast(_topic_words(assigned)), "topic")
+    labelled = labelled.select(*review, "topic", "topic_share", "topic_words")
+    return labelled.unionByName(left_out, allowMissingColumns=True)

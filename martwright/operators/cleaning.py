@@ -30,10 +30,11 @@ def require_rows(rows: DataFrame, source: str) -> DataFrame:
     return rows
 
 
-def unreadable_values(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+def unreadable_values(rows: DataFrame, conversions: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """``column_name`` and ``raw_value`` for each non-null value that its column's conversion turns into null."""
     rejects = [F.when(value.isNull(), column(name).cast("string")).alias(name) for name, value in conversions.items()]
-    return rows.select(rejects).unpivot([], None, "column_name", "raw_value").where(F.isnotnull("raw_value"))
+    values = rows.select(*keep, *rejects).unpivot(list(keep), None, "column_name", "raw_value")
+    return values.where(F.isnotnull("raw_value"))
 
 
 def convert(rows: DataFrame, conversions: Mapping[str, Column], strict: bool = False) -> DataFrame:

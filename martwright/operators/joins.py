@@ -7,7 +7,6 @@ from functools import lru_cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright import scratch
 from martwright.operators.sizing import MEGABYTE, input_bytes, is_small, will_be_broadcast
 
 _PROBE_BYTES = 2 * MEGABYTE
@@ -52,6 +51,11 @@ def co_located(rows: DataFrame, key: str, keys_from: DataFrame | None = None) ->
     return rows if hot_keys(rows if keys_from is None else keys_from, key) else rows.repartition(key)
 
 
+def _as_compared(many: DataFrame, few: DataFrame, on: Sequence[str]) -> list[Column]:
+    """The key columns in the types in which the join compares them. Equal values hash alike only in one type."""
+    return [F.col(part.name).cast(part.dataType) for part in many.select(*on).union(few.select(*on)).schema]
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence[int | None], how: str = "inner"
 ) -> DataFrame:
@@ -68,10 +72,7 @@ def salted_join(
     if not hot:
         return many.join(few, list(on), how)
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)
-    # Equal values hash alike only in the same type, so both sides are hashed in the type that they are compared in.
-    no_keys = many.sparkSession.range(0).select(*(F.lit(None).cast(part.dataType) for part in many.select(*on).schema))
-    common_types = few.select(*on).union(no_keys).schema
-    key = key_hash([F.col(part.name).cast(part.dataType) for part in common_types])
+    key = key_hash(_as_compared(many, few, on))
     is_hot = key.isin([value for value in hot if value is not None])
     salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
     dealt = many.withColumn("_salt", F.when(is_hot | key.isNull(), salt).otherwise(0))
@@ -90,8 +91,11 @@ def skew_join(
     """
     columns = [on] if isinstance(on, str) else on
     probed = many if keys_from is None else keys_from
-    is_plain = probed.isStreaming or is_small(probed) or will_be_broadcast(few)
-    return salted_join(many, few, columns, () if is_plain else hot_keys(probed, *columns), how)
+    if probed.isStreaming or is_small(probed) or will_be_broadcast(few):
+        return salted_join(many, few, columns, (), how)
+    if probed.select(*columns).dtypes != few.select(*columns).dtypes:
+        probed = probed.select(_as_compared(many, few, columns))
+    return salted_join(many, few, columns, hot_keys(probed, *columns), how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -99,13 +103,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     renamed = {name: f"_right_{name}" for name in on}
     same_group = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
-
-
-def unseen_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
-    """The candidates that equal no row of a history. If they are few, the history is scanned but not shuffled."""
-    history = history.select(candidates.columns)
-    if not is_small(history):
-        candidates = scratch.save(candidates)
-        if is_small(candidates):
-            history = null_safe_join(history, candidates, candidates.columns, "left_semi")
-    return null_safe_join(candidates, history, candidates.columns, "left_anti")

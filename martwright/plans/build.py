@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,7 @@ from martwright.operators import data_tests
 from martwright.operators.profiling import union_all
 from martwright.plans import models, shop_files
 from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
+from martwright.sinks.quarantine import refuse_malformed, set_aside
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.deliveries import Feed
 
@@ -130,6 +132,27 @@ def build_models(
     return built
 
 
+def refresh_facts(warehouse: Warehouse) -> dict[str, int]:
+    """Replace the two fact tables from the stored views, as these were built, and return their numbers of rows."""
+    facts = {
+        "fact_orders": models.fact_orders(warehouse.read("int_orders_clean")),
+        "fact_orders_geography": _geography_fact(warehouse.read("stg_orders"), warehouse.read("stg_customers")),
+    }
+    return {name: warehouse.table(name).replace(rows) for name, rows in facts.items()}
+
+
+def append_to_sources(deliveries: DataFrame | str, warehouse: Warehouse, batch: int, feed: Feed = SHOP_FEED) -> None:
+    """Make the declared columns of the current order and customer files a batch of the two sources.
+
+    Their malformed records become the same batch of the quarantine. The views show the new rows at once.
+    """
+    with feed.only(*SOURCES).opened(warehouse.spark, deliveries) as files:
+        quarantine = warehouse.batch_table(shop_files.QUARANTINE)
+        set_aside(shop_files.malformed_records(files), partial(quarantine.write, batch=batch), quarantine.name)
+        for name in SOURCES:
+            warehouse.batch_table(name).write(shop_files.table_records(files, name, COLUMNS[name]), batch)
+
+
 def build_report(built: dict[str, DataFrame]) -> DataFrame:
     """``model_name``, ``materialized`` and ``row_count``, counted on each built view and table."""
     return union_all(
@@ -154,12 +177,24 @@ def run_model_tests(warehouse: Warehouse, store_failures: bool = False) -> DataF
 
 
 def files_to_facts(
-    deliveries: DataFrame | str, warehouse: Warehouse, source_zone: str | None = "UTC", feed: Feed = SHOP_FEED
+    deliveries: DataFrame | str,
+    warehouse: Warehouse,
+    source_zone: str | None = "UTC",
+    feed: Feed = SHOP_FEED,
+    strict: bool = False,
 ) -> ChainResult:
     """Load the delivered orders and customers, build the models on them and test the geography fact.
 
-    A source without rows stops the chain before any table is replaced.
+    A source without rows stops the chain before any table is replaced. With ``strict``, so does a malformed record or
+    an unreadable time or zip prefix.
     """
-    rows_loaded = shop_files.replace_tables(deliveries, warehouse, feed.only(*SOURCES), declared_columns=COLUMNS)
+    feed = feed.only(*SOURCES)
+    with feed.opened(warehouse.spark, deliveries) as files:
+        tables = shop_files.tables_of(files, feed, declared_columns=COLUMNS)
+        if strict:
+            refuse_malformed(shop_files.malformed_records(files))
+            models.stg_orders(tables["SHOP_ORDERS"], strict=True)
+            models.stg_customers(tables["SHOP_CUSTOMERS"], strict=True)
+        rows_loaded = shop_files.replace_all(tables, files, warehouse)
     built = build_models(warehouse, *SOURCES, source_zone)
     return ChainResult(rows_loaded, run_model_tests(warehouse), built["fact_orders_geography"])

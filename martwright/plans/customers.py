@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright import scratch
 from martwright.functions.times import month_start, parse_time
 from martwright.operators.components import connected_components
 from martwright.operators.distinct_counts import daily_and_rolling_distinct
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import co_located, skew_join
+from martwright.operators.quantiles import with_rank_classes
+from martwright.operators.sizing import measured
 from martwright.operators.timelines import validity_periods
 from martwright.plans.models import GEOGRAPHY_COUNTS, with_buyer
 
@@ -23,7 +26,7 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     times = orders.select("customer_id", parse_time("order_purchase_timestamp").alias("time"))
     resident = [PERSON, "customer_state", "customer_city"]
     addresses = (
-        with_buyer(times.dropna(), customers.dropna(subset=resident), *resident)
+        with_buyer(times.dropna(), customers.dropna(subset=resident), *resident, source=orders)
         .groupBy(PERSON, "time")
         .agg(F.min(F.struct("customer_state", "customer_city")).alias("address"))
     )
@@ -31,6 +34,32 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return periods.select(PERSON, "version", "address.*", "valid_from", "valid_to")
 
 
+def buyer_dimension(purchases: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per person: first and last purchase, orders, amount paid, and a score from 1 to 5 for the last three.
+
+    A score is the fifth of all buyers in which a person stands. An order of several people counts fully for each.
+    """
+    day, paid = F.col("order_purchase_date"), F.col("payment_value")
+    bought = (
+        purchases.dropna(subset=["order_id", PERSON, "order_purchase_date"])
+        .groupBy(PERSON, "order_id")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    )
+    amounts = co_located(payments, "order_id").distinct().groupBy("order_id").agg(F.sum(paid).alias("payment_value"))
+    people = skew_join(measured(bought), amounts, "order_id", "left").groupBy(PERSON).agg(
+        F.min("first_day").alias("first_purchase_date"),
+        F.max("last_day").alias("last_purchase_date"),
+        F.count("*").alias("order_count"),
+        F.zeroifnull(F.sum(paid)).cast("decimal(22,2)").alias("total_paid"),
+    )
+    measures = {
+        "recency_score": F.unix_date("last_purchase_date"),
+        "frequency_score": F.col("order_count"),
+        "value_score": F.col("total_paid"),
+    }
+    return with_rank_classes(scratch.save(people), measures, 5)
+
+
 def rolling_activity(purchases: DataFrame, days: int = 28) -> DataFrame:
     """Per state and day with a purchase: that day's orders and people, and the people of the last ``days`` days."""
     return daily_and_rolling_distinct(

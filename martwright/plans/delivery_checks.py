@@ -1,19 +1,35 @@
 """Look at delivered files before loading them: where they would go, whether they are whole, and what changed."""
 
+import codecs
+import hashlib
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import cache, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.encoding import is_multibyte_utf8, latin1_to_utf8
+from martwright import scratch
+from martwright.functions.encoding import LATIN_1, UTF_8, is_multibyte_utf8, latin1_to_utf8
 from martwright.functions.text import relabel
-from martwright.operators.sizing import measured, spread
+from martwright.operators.sizing import MEGABYTE, measured, spread
 from martwright.operators.timelines import with_previous
 from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
 from martwright.session import report_frame
-from martwright.sinks.files import write_files
+from martwright.sinks.files import FileStore, write_files
 from martwright.sources import csv_content
-from martwright.sources.deliveries import Feed, current_files, file_path, stem_table_name
+from martwright.sources.deliveries import (
+    ARRIVAL_ORDER,
+    Feed,
+    current_files,
+    file_path,
+    holds_contents,
+    pick,
+    stem_table_name,
+)
+
+_TRANSCODED = "file_id bigint, output_path string, bytes_in bigint, bytes_out bigint, sha256 string, was_utf8 boolean"
 
 
 def _paths_with_ledger_entry(arrivals: DataFrame, ledger: DataFrame, feed: Feed) -> DataFrame:
@@ -44,31 +60,43 @@ def routing(arrivals: DataFrame, ledger: DataFrame, feed: Feed = SHOP_FEED) -> D
 def freshness(
     arrivals: DataFrame,
     ledger: DataFrame,
+    as_of: datetime,
     feed: Feed = SHOP_FEED,
-    as_of: datetime | None = None,
     tolerance: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Per table: when a file last arrived and was last loaded, and how many paths the ledger does not have.
+    """Per table: when a file last arrived and was last loaded, and what is still waiting for the ledger load.
 
-    ``status`` is ``silent`` if nothing arrived within ``tolerance`` before ``as_of`` (UTC; by default the feed's last
-    arrival), ``behind`` if the last load is more than that before the last arrival, and otherwise ``fresh``.
+    A path waits from its first arrival with records. One whose current file has none cannot be loaded and is counted
+    apart. ``status`` is ``silent`` if nothing arrived within ``tolerance`` before ``as_of`` (UTC), ``behind`` if a path
+    has waited for longer than that, and otherwise ``fresh``. Only files that the ledger lacks are opened.
     """
     listed = feed.listed(arrivals)
     activity = (
         _paths_with_ledger_entry(listed, ledger, feed)
         .groupBy("table_name")
+        .agg(F.max("arrived_at").alias("last_arrival_at"), F.max("load_timestamp").alias("last_load_at"))
+    )
+    unloaded = listed.select("file_id", file_path().alias("file_name")).join(ledger, "file_name", "left_anti")
+    backlog = (
+        csv_content.one_per_file(feed.split(pick(listed, unloaded)))
+        .groupBy("table_name", "path")
+        .agg(
+            F.max_by("has_records", F.struct(*ARRIVAL_ORDER)).alias("is_waiting"),
+            F.min(F.when(F.col("has_records"), F.col("arrived_at"))).alias("since"),
+        )
+        .groupBy("table_name")
         .agg(
-            F.max("arrived_at").alias("last_arrival_at"),
-            F.max("load_timestamp").alias("last_load_at"),
-            F.count_if(F.isnull("file_name")).alias("paths_not_loaded"),
+            F.count_if("is_waiting").alias("paths_not_loaded"),
+            F.count_if(~F.col("is_waiting")).alias("empty_paths"),
+            F.min(F.when(F.col("is_waiting"), F.col("since"))).alias("waiting_since"),
         )
     )
-    now = F.lit(str(as_of)).cast("timestamp_ntz") if as_of else listed.select(F.max("arrived_at")).scalar()
-    is_delivering = F.col("last_arrival_at") + F.lit(tolerance) >= now
-    is_loading = F.col("last_load_at") + F.lit(tolerance) >= F.col("last_arrival_at")
-    status = F.when(is_delivering, F.when(is_loading, "fresh").otherwise("behind")).otherwise("silent")
+    overdue = F.lit(str(as_of - tolerance)).cast("timestamp_ntz")
+    keeping_up = F.when(F.col("waiting_since") < overdue, "behind").otherwise("fresh")
+    status = F.when(F.col("last_arrival_at") >= overdue, keeping_up).otherwise("silent")
     tables = report_frame(arrivals.sparkSession, [(table,) for table in feed.tables], "table_name string")
-    return tables.join(activity, "table_name", "left").fillna(0).withColumn("status", status)
+    report = tables.join(activity, "table_name", "left").join(backlog, "table_name", "left")
+    return report.fillna(0).withColumn("status", status)
 
 
 def completeness(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
@@ -94,18 +122,25 @@ def completeness(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
 def header_drift(arrivals: DataFrame) -> DataFrame:
     """The current files whose header departs from their table's declared columns, and in which way.
 
-    The load takes such files in its stride, so a column that a sender dropped would otherwise only show as nulls.
+    The load takes such files in its stride: a column that a sender dropped would otherwise only show as nulls, and the
+    second of two columns of one name not at all. A header with broken quoting has no names to compare.
     """
     headers = {table: [name.upper() for name in names] for table, names in COLUMNS.items()}
     declared, header = relabel(F.col("table_name"), headers), F.col("header")
-    compared = csv_content.one_per_file(SHOP_FEED.split_current(arrivals)).select(
+    repeats = F.filter(header, lambda name, index: F.array_position(header, name) <= index)
+    files = csv_content.one_per_file(SHOP_FEED.split_current(arrivals))
+    compared = files.where(header.isNull() | (F.size(header) > 0)).select(
         "path",
         "table_name",
         F.sort_array(F.array_except(declared, header)).alias("missing_columns"),
         F.sort_array(F.array_except(header, declared)).alias("extra_columns"),
+        F.sort_array(F.array_distinct(repeats)).alias("repeated_columns"),
         (F.array_intersect(header, declared) != F.array_intersect(declared, header)).alias("is_reordered"),
+        header.isNull().alias("is_broken"),
+    )
+    return compared.where(
+        "is_broken OR is_reordered OR array_size(concat(missing_columns, extra_columns, repeated_columns)) > 0"
     )
-    return compared.where("array_size(missing_columns) + array_size(extra_columns) > 0 OR is_reordered")
 
 
 def redelivery_diff(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
@@ -144,15 +179,38 @@ def redelivery_diff(arrivals: DataFrame, feed: Feed = SHOP_FEED) -> DataFrame:
     return report.select("pair.*", "same_bytes", "records_added", "records_removed")
 
 
+def _transcode_stored(batches: Iterable[pa.RecordBatch], target: FileStore) -> Iterator[pa.RecordBatch]:
+    store = cache(FileStore)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        digest, as_utf8 = hashlib.sha256(), codecs.getincrementaldecoder(UTF_8)("ignore")
+        bytes_in = bytes_out = valid_bytes = 0
+        origin = store(file.pop("store"))
+        with origin.open(file.pop("relative_path")) as source, target.create(file["output_path"]) as copy:
+            while chunk := source.read(MEGABYTE):
+                digest.update(converted := chunk.decode(LATIN_1).encode())
+                bytes_in, bytes_out = bytes_in + len(chunk), bytes_out + copy.write(converted)
+                valid_bytes += len(as_utf8.decode(chunk).encode())
+        file |= {"bytes_in": bytes_in, "bytes_out": bytes_out, "sha256": digest.hexdigest()}
+        yield pa.RecordBatch.from_pylist([file | {"was_utf8": valid_bytes == bytes_in < bytes_out}])
+
+
 def transcode(arrivals: DataFrame, target: str, feed: Feed = SHOP_FEED) -> DataFrame:
     """Store each current listed file below ``target`` as UTF-8, with ``_utf8`` in its name, and describe the result.
 
-    Every file is taken for ISO-8859-1. ``was_utf8`` flags those that already were UTF-8 and are garbled by that.
+    Every file is taken for ISO-8859-1. ``was_utf8`` flags those that already were UTF-8 and are garbled by that. The
+    files of a folder are streamed, so they can be of any size.
     """
-    files = spread(current_files(feed.listed(arrivals)), "file_id").withColumnRenamed("content", "original")
+    spark, files = arrivals.sparkSession, current_files(feed.listed(arrivals))
+    output_path = F.concat(F.regexp_replace(file_path(), r"\.csv\z", ""), F.lit("_utf8.csv")).alias("output_path")
+    if not holds_contents(files):
+        places = files.select("file_id", output_path, "store", "relative_path")
+        places = places.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        copy = partial(_transcode_stored, target=FileStore.at(spark, target))
+        return scratch.save(places.mapInArrow(copy, _TRANSCODED))
+    files = spread(files, "file_id").withColumnRenamed("content", "original")
     converted = files.withColumn("content", latin1_to_utf8(F.col("original"))).select(
         "file_id",
-        F.concat(F.regexp_replace(file_path(), r"\.csv\z", ""), F.lit("_utf8.csv")).alias("output_path"),
+        output_path,
         F.octet_length("original").cast("bigint").alias("bytes_in"),
         F.octet_length("content").cast("bigint").alias("bytes_out"),
         F.sha2("content", 256).alias("sha256"),

@@ -86,7 +86,8 @@ def reconcile_facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     kept = models.int_orders_clean(models.stg_orders(orders)).select(
         purchase_year("order_purchase_timestamp"), "order_status", "order_id", "customer_id"
     )
-    placed = models.with_buyer(kept, customers, "customer_state", "customer_city", F.lit(1).alias("place"), how="left")
+    place = ("customer_state", "customer_city", F.lit(1).alias("place"))
+    placed = models.with_buyer(kept, customers, *place, source=orders, how="left")
     groups = ["order_purchase_year", "order_status"]
     per_order = placed.distinct().groupBy(*groups, "order_id").agg(F.count("place").alias("places"))
     places = F.when(F.isnotnull("order_id"), F.col("places"))

@@ -2,42 +2,39 @@
 
 Distinct counts cannot be added to, so beside the fact a table of members records which ids each group has counted.
 A batch adds only the pairs that involve one of its rows, and only those ids of them that are not members yet.
+Orders, customers and members are kept in keyed logs, so a batch reads of them only what has one of its own keys.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright import filesystem
+from martwright import filesystem, scratch
 from martwright.errors import JobError
 from martwright.functions.times import UNKNOWN_PERIOD
 from martwright.operators.distinct_counts import group_members, member_counts
-from martwright.operators.joins import unseen_rows
+from martwright.operators.joins import null_safe_join
 from martwright.plans import models
 from martwright.plans.models import GEOGRAPHY_COUNTS, GEOGRAPHY_GROUPS
 from martwright.plans.shop_tables import ORDER_TIMES
-from martwright.session import run_together
+from martwright.sinks.keyed_log import KeyedLog
 from martwright.sinks.warehouse import BATCH, PERIOD, Warehouse, periods_of
 
 FACT = "fact_geography_incremental"
-ORDERS = "fact_geography_orders"
-CUSTOMERS = "fact_geography_customers"
-MEMBERS = "fact_geography_members"
-
 
-def _new_pairs(warehouse: Warehouse, batch: int) -> DataFrame:
-    """This batch's orders with every customer so far, and earlier orders with this batch's customers."""
-    orders, customers = (warehouse.batch_table(name).read() for name in (ORDERS, CUSTOMERS))
+_MEMBER = (*GEOGRAPHY_GROUPS, "measure", "member")
 
-    def pairs(of_orders: Column, of_customers: Column) -> DataFrame:
-        return models.int_orders_join_customers(orders.where(of_orders), customers.where(of_customers))
 
-    number = F.col(BATCH)
-    return pairs(number == batch, number <= batch).unionByName(pairs(number < batch, number == batch))
+def _new_pairs(orders: KeyedLog, customers: KeyedLog, batch: int, is_first: bool) -> DataFrame:
+    """This batch's orders with every customer so far, and earlier orders with this batch's customers."""
+    new_orders, new_customers = orders.batch(batch), customers.batch(batch)
+    if is_first:
+        return models.int_orders_join_customers(new_orders, new_customers)
+    earlier_orders = orders.look_up(new_customers).where(F.col(BATCH) < batch)
+    pairs = models.int_orders_join_customers(new_orders, customers.look_up(new_orders))
+    return pairs.unionByName(models.int_orders_join_customers(scratch.save(earlier_orders), new_customers))
 
 
-def _add_to_fact(new_members: DataFrame, warehouse: Warehouse, batch: int) -> None:
+def _add_to_fact(new_members: DataFrame, warehouse: Warehouse, name: str, batch: int) -> None:
     """Raise the counts of the groups that gained members, rewriting only their years."""
     period = F.coalesce(F.col("order_purchase_year").cast("string"), F.lit(UNKNOWN_PERIOD)).alias(PERIOD)
     gains = (
@@ -45,47 +42,46 @@ def _add_to_fact(new_members: DataFrame, warehouse: Warehouse, batch: int) -> No
         .agg(*member_counts(GEOGRAPHY_COUNTS))
         .select("*", F.lit(batch).cast("bigint").alias("last_batch"), period)
     )
-    fact, touched = warehouse.period_table(FACT), periods_of(new_members.select(period))
+    fact, touched = warehouse.period_table(name), periods_of(new_members.select(period))
     stored = fact.begin_update(gains.schema).where(F.col(PERIOD).isin(touched))
     if stored.where(F.col("last_batch") >= batch).isEmpty():
         totals = [*(F.sum(name).alias(name) for name in GEOGRAPHY_COUNTS), F.max("last_batch").alias("last_batch")]
         fact.finish_update(stored.unionByName(gains).groupBy(*GEOGRAPHY_GROUPS, PERIOD).agg(*totals), touched)
 
 
-def _finish_marker(warehouse: Warehouse, batch: int) -> str:
-    return f"{warehouse.period_table(FACT).folder}/_finished_batches/{batch}"
-
-
-def _is_finished(warehouse: Warehouse, batch: int) -> bool:
-    return filesystem.exists(warehouse.spark, _finish_marker(warehouse, batch))
+def _append_unseen(rows: DataFrame, log: KeyedLog, batch: int) -> None:
+    if log.last_batch() not in (None, batch):
+        rows = scratch.save(rows)
+        rows = null_safe_join(rows, log.look_up(rows).drop(BATCH), rows.columns, "left_anti")
+    log.append(rows, batch)
 
 
-def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse, batch: int) -> None:
+def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse, batch: int, name: str = FACT) -> bool:
     """Take in one batch of new source rows, so that the stored fact equals a rebuild from all batches so far.
 
-    Batches are numbered upwards. Any of them can be run again; one that stopped must be, before the next.
+    Batches are numbered upwards. Any of them can be run again; one that stopped must be, before the next. Returns
+    whether the batch was taken in now rather than before.
     """
-    order_log, customer_log, members = map(warehouse.batch_table, (ORDERS, CUSTOMERS, MEMBERS))
-    if _is_finished(warehouse, batch):
-        return
+    spark, finished = warehouse.spark, f"{warehouse.period_table(name).folder}/_finished_batches"
+    order_log = KeyedLog(warehouse, f"{name}_orders", ["customer_id"])
+    customer_log = KeyedLog(warehouse, f"{name}_customers", ["customer_id"])
+    members = KeyedLog(warehouse, f"{name}_members", _MEMBER)
+    if filesystem.exists(spark, f"{finished}/{batch}"):
+        return False
     if (latest := order_log.last_batch()) not in (None, batch):
         if batch < latest:
             raise JobError(f"Batch {batch} is new, but batch {latest} has already been taken in.")
-        if not _is_finished(warehouse, latest):
+        if not filesystem.exists(spark, f"{finished}/{latest}"):
             raise JobError(f"Batch {latest} did not finish; run it again before batch {batch}.")
-    kept = models.int_orders_clean(models.stg_orders(orders)).drop(*ORDER_TIMES[1:])
-    buyers = models.distinct_buyers(models.stg_customers(customers))
-    writes = {ORDERS: partial(order_log.write, kept, batch), CUSTOMERS: partial(customer_log.write, buyers, batch)}
-    run_together(warehouse.spark, writes)
-
-    pairs = _new_pairs(warehouse, batch).select("*", models.purchase_year())
-    found = group_members(pairs, GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS)
-    if members.exists():
-        found = unseen_rows(found, members.read().where(F.col(BATCH) < batch))
-    members.write(found, batch)
-    _add_to_fact(members.read().where(F.col(BATCH) == batch), warehouse, batch)
-    filesystem.write_note(warehouse.spark, _finish_marker(warehouse, batch))
-
-
-def read_fact(warehouse: Warehouse) -> DataFrame:
-    return warehouse.period_table(FACT).read().select(*GEOGRAPHY_GROUPS, *GEOGRAPHY_COUNTS)
+    with scratch.job(spark):
+        order_log.append(models.int_orders_clean(models.stg_orders(orders)).drop(*ORDER_TIMES[1:]), batch)
+        _append_unseen(models.distinct_buyers(models.stg_customers(customers)), customer_log, batch)
+        pairs = _new_pairs(order_log, customer_log, batch, is_first=latest is None).select("*", models.purchase_year())
+        _append_unseen(group_members(pairs, GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS), members, batch)
+        _add_to_fact(members.batch(batch), warehouse, name, batch)
+    filesystem.write_note(spark, f"{finished}/{batch}")
+    return True
+
+
+def read_fact(warehouse: Warehouse, name: str = FACT) -> DataFrame:
+    return warehouse.period_table(name).read().select(*GEOGRAPHY_GROUPS, *GEOGRAPHY_COUNTS)

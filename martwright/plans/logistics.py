@@ -45,7 +45,7 @@ def delivery_performance(orders: DataFrame, customers: DataFrame) -> DataFrame:
     delivered = _completed(orders.where(F.col("order_status") == "delivered"), "promised_at")
     is_late = F.to_date("delivered_at") > F.to_date("promised_at")
     deliveries = (
-        with_buyer(delivered, customers, "customer_state")
+        with_buyer(delivered, customers, "customer_state", source=orders)
         .distinct()
         .select("customer_state", *_month_and_duration(), is_late.cast("int").alias("late"))
     )

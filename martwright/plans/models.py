@@ -56,16 +56,14 @@ def int_orders_clean(staged_orders: DataFrame) -> DataFrame:
     return staged_orders.where(_WENT_AHEAD)
 
 
-def int_orders_join_customers(
-    staged_orders: DataFrame, staged_customers: DataFrame, keys_from: DataFrame | None = None
-) -> DataFrame:
+def int_orders_join_customers(staged_orders: DataFrame, staged_customers: DataFrame) -> DataFrame:
     """Each order that went ahead with its purchase date, once for every row of its customer.
 
     A shared account can hold a large part of all orders, so hot customers are salted; see ``skew_join``.
     """
     orders = int_orders_clean(staged_orders).selectExpr(*_PURCHASE)
     buyers = staged_customers.select("customer_id", *BUYER_COLUMNS)
-    pairs = skew_join(orders, buyers, "customer_id", keys_from=staged_orders if keys_from is None else keys_from)
+    pairs = skew_join(orders, buyers, "customer_id", keys_from=staged_orders)
     return pairs.select(*orders.columns, *BUYER_COLUMNS)
 
 
@@ -76,7 +74,7 @@ def view_definitions(orders: str, customers: str, schema: str, source_zone: str
         values = (f"{conversions.get(name, name)} AS {name}" for name in columns)
         return f"SELECT {', '.join(values)} FROM {source}"
 
-    staged_orders, staged_customers = (f"{identifier(schema)}.stg_{name}" for name in ("orders", "customers"))
+    staged_orders, staged_customers = (f"{identifier(schema)}.`stg_{name}`" for name in ("orders", "customers"))
     return {
         "stg_orders": staging(orders, ORDER_COLUMNS, _staged_times(source_zone)),
         "stg_customers": staging(customers, CUSTOMER_COLUMNS, _STAGED_ZIP),
@@ -94,10 +92,15 @@ def distinct_buyers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", *BUYER_COLUMNS).distinct()
 
 
-def with_buyer(orders: DataFrame, customers: DataFrame, *columns: str | Column, how: str = "inner") -> DataFrame:
-    """Replace an order's ``customer_id`` by each distinct value that its customer has in the given columns."""
+def with_buyer(
+    orders: DataFrame, customers: DataFrame, *columns: str | Column, source: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Replace an order's ``customer_id`` by each distinct value that its customer has in the given columns.
+
+    Hot customers are looked for in the raw ``source`` of the orders, where that costs one column and no parsing.
+    """
     known = customers.select("customer_id", *columns).distinct()
-    return skew_join(orders, known, "customer_id", how).drop("customer_id")
+    return skew_join(orders, known, "customer_id", how, keys_from=source).drop("customer_id")
 
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:

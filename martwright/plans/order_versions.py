@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright import scratch
 from martwright.functions.times import parse_time, period_name
 from martwright.operators.cleaning import select_by_name
 from martwright.operators.joins import co_located, skew_join
 from martwright.operators.picking import greatest_per_key, nulls_last
 from martwright.operators.timelines import validity_periods
 from martwright.plans.shop_tables import ORDER_COLUMNS, ORDER_STEPS, SHOP_FEED
-from martwright.scratch import Scratch
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
 from martwright.sources.deliveries import ARRIVAL_ORDER, as_arrivals, store_split
@@ -105,14 +105,14 @@ def merge_order_files(deliveries: DataFrame | str, warehouse: Warehouse, batch:
     row are rewritten. Malformed records and those without an id become batch ``batch`` of the quarantine.
     """
     target = warehouse.period_table(MERGED_ORDERS)
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(_split_order_files(as_arrivals(warehouse.spark, deliveries)), scratch)
+    with scratch.job(warehouse.spark) as work:
+        files = store_split(_split_order_files(as_arrivals(warehouse.spark, deliveries)), work)
         records = csv_content.records(files, ORDER_COLUMNS, ["path", *ARRIVAL_ORDER], numbered=True)
         warehouse.batch_table(MERGE_QUARANTINE).write(_rejected_records(files, records), batch)
 
-        winners = scratch.save(_winning_records(records))
+        winners = work.save(_winning_records(records))
         stored = target.begin_update(winners.schema)
-        accepted = scratch.save(_newer_than_stored(winners, stored))
+        accepted = work.save(_newer_than_stored(winners, stored))
         touched = periods_of(accepted.select(PERIOD).union(accepted.select(F.explode("old_periods"))))
         affected = stored.where(F.col(PERIOD).isin(touched))
         kept = skew_join(affected, accepted.select("order_id"), "order_id", "left_anti")
@@ -120,12 +120,17 @@ def merge_order_files(deliveries: DataFrame | str, warehouse: Warehouse, batch:
     return touched
 
 
-def status_history(arrivals: DataFrame) -> DataFrame:
-    """Each order's status as the delivered files told it: numbered periods from one arrival to the next that differs.
+def status_history(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each order's statuses as numbered periods: that of the source, then one per delivered file that changed it.
 
-    A merge keeps only the last word on an order; this shows what was known when. Records without a status say nothing.
+    A merge keeps only the last word on an order; this shows what was known when. The source's status is that of the
+    order's current version and has no ``valid_from``. Records without a status say nothing.
     """
+    ever_since = F.lit("0001-01-01").cast("timestamp_ntz")
+    original = current_versions(orders).select("order_id", "order_status", ever_since.alias("arrived_at")).dropna()
     files = _split_order_files(arrivals).repartition("file_id", "lines_before")
     reports = csv_content.records(files, ["order_id", "order_status"], ARRIVAL_ORDER, numbered=True).dropna()
     last_words = greatest_per_key(reports, ["order_id", "arrived_at"], ["file_id", "record_number"])
-    return validity_periods(last_words, "order_id", "arrived_at", "order_status")
+    statuses = original.union(last_words.select(original.columns))
+    periods = validity_periods(statuses, "order_id", "arrived_at", "order_status")
+    return periods.withColumn("valid_from", F.nullif("valid_from", ever_since))

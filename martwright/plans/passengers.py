@@ -3,21 +3,24 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martwright import filesystem
-from martwright.errors import JobError, MissingColumnError
+from martwright import filesystem, scratch
+from martwright.errors import JobError, MissingColumnError, MissingInputError
 from martwright.functions.encoding import UTF_8
 from martwright.functions.numbers import band_of, plain_float
 from martwright.functions.text import in_domain, null_if_missing, relabel
 from martwright.operators.cleaning import convert, fill_with_mean, select_by_name
-from martwright.scratch import Scratch
 from martwright.sinks.csv_files import write_csv
+from martwright.sinks.folders import MALFORMED_FOLDER, replace_folder
+from martwright.sinks.quarantine import refuse_malformed, set_aside
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import Feed, as_arrivals, store_split
+from martwright.sources.deliveries import Feed
+from martwright.sources.large_csv import read_parts
+from martwright.sources.listing import files_at
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +31,7 @@ SURVIVAL_LABELS = {0: "No", 1: "Yes"}
 
 PASSENGERS = "PASSENGERS"
 REJECTED_FILES = "PASSENGER_FILES_REJECTED"
+MALFORMED = "PASSENGER_RECORDS_MALFORMED"
 PASSENGER_FEED = Feed({"passengers.csv": PASSENGERS}, UTF_8)
 
 _KEPT_COLUMNS = [header.lower() for header in KEPT_HEADERS]
@@ -56,11 +60,42 @@ def clean(passengers: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def export_clean(spark: SparkSession, source: str, target: str, strict: bool = False) -> int:
-    """Clean the passenger CSV at ``source``, replace the folder ``target`` by the result and return its row count."""
+def _missing_columns() -> Column:
+    header = F.coalesce("header", F.array())
+    return F.filter(F.lit(list(KEPT_HEADERS)), lambda name: ~F.array_contains(header, F.upper(name)))
+
+
+def _lacks_columns(path: str, missing_columns: list[str]) -> MissingColumnError:
+    return MissingColumnError(f"{path} lacks the columns {', '.join(missing_columns)}.")
+
+
+def export_clean(spark: SparkSession, source: str, target: str, strict: bool = False, pattern: str = "*.csv") -> int:
+    """Clean the passenger CSV at ``source``, replace the folder ``target`` by the result and return its row count.
+
+    ``source`` is a file of any size, or a folder whose files fit ``pattern``. Malformed records are set aside as JSON
+    in ``_malformed`` inside the target or, with ``strict``, stop the job before it writes.
+    """
     if f"{filesystem.qualified(spark, source)}/".startswith(f"{filesystem.qualified(spark, target)}/"):
         raise JobError(f"Replacing {target} would destroy the input {source}.")
-    return write_csv(clean(read_csv(spark, source, KEPT_HEADERS), strict).toDF(*KEPT_HEADERS), target)
+    with scratch.job(spark) as work:
+        parts = read_parts(files_at(spark, source, pattern)).withColumnRenamed("relative_path", "path")
+        faulty_file = F.min(F.when(F.size(_missing_columns()) > 0, F.struct("path", _missing_columns())))
+        files = work.save(csv_content.split_files(parts, UTF_8))
+        lines, faulty = files.agg(F.sum(F.size("lines")), faulty_file).first()
+        if lines is None:
+            raise MissingInputError(f"There is no CSV file at {source}.")
+        if faulty:
+            raise _lacks_columns(*faulty)
+        sound = Observation()
+        records = work.save(csv_content.records(files, _KEPT_COLUMNS).observe(sound, F.count("*").alias("records")))
+        has_malformed, malformed = sound.get["records"] < lines, csv_content.malformed_records(files, ["path"])
+        if has_malformed and strict:
+            refuse_malformed(malformed)
+        written = write_csv(clean(records, strict).toDF(*KEPT_HEADERS), target)
+        if has_malformed:
+            aside = f"{target}/{MALFORMED_FOLDER}"
+            set_aside(malformed, partial(replace_folder, folder=aside, file_format="json"), aside)
+        return written
 
 
 def read_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,21 +107,21 @@ def load_files(deliveries: DataFrame | str, warehouse: Warehouse, strict: bool =
     """Replace the table ``PASSENGERS`` by the typed records of all current passenger files; returns its row count.
 
     Each file may order its columns as it likes. One that lacks a kept column is rejected whole and listed, with what
-    it lacks, in ``PASSENGER_FILES_REJECTED``; with ``strict`` it then stops the job.
+    it lacks, in ``PASSENGER_FILES_REJECTED``; malformed records go to ``PASSENGER_RECORDS_MALFORMED``. With ``strict``,
+    either then stops the job.
     """
-    header = F.coalesce("header", F.array())
-    lacking = F.filter(F.lit(list(KEPT_HEADERS)), lambda name: ~F.array_contains(header, F.upper(name)))
     is_rejected = F.size("missing_columns") > 0
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(PASSENGER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
-        files = files.withColumn("missing_columns", lacking)
-        report = warehouse.table(REJECTED_FILES)
+    with PASSENGER_FEED.opened(warehouse.spark, deliveries) as files:
+        files = files.withColumn("missing_columns", _missing_columns())
+        report, quarantine = warehouse.table(REJECTED_FILES), warehouse.table(MALFORMED)
         unusable = csv_content.one_per_file(files).where(is_rejected)
         if rejected := report.replace(unusable.select("file_id", "path", "missing_columns")):
             if strict:
-                first = report.read().first()
-                raise MissingColumnError(f"{first.path} lacks the columns {', '.join(first.missing_columns)}.")
+                raise _lacks_columns(*report.read().drop("file_id").first())
             log.warning("%d passenger files lack a kept column; see %s", rejected, report.name)
+        malformed = csv_content.malformed_records(files.where(~is_rejected), ["path", "file_id"])
+        if set_aside(malformed, quarantine.replace, quarantine.name) and strict:
+            refuse_malformed(malformed)
         records = csv_content.records(files.where(~is_rejected), _KEPT_COLUMNS, ["file_id"])
         return warehouse.table(PASSENGERS).replace(with_declared_types(records))
 

@@ -33,7 +33,7 @@ def fact_order_items(items: DataFrame, orders: DataFrame, customers: DataFrame)
         "order_id", "customer_id", "order_purchase_timestamp", "order_status"
     )
     details = (
-        with_buyer(kept, customers, *buyer)
+        with_buyer(kept, customers, *buyer, source=orders)
         .groupBy("order_id")
         .agg(F.min(F.struct(*nulls_last("order_purchase_timestamp", "order_status", *buyer))).alias("chosen"))
         .select(

@@ -13,15 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.errors import EmptyInputError, JobError
+from martwright import scratch
+from martwright.errors import EmptyInputError
 from martwright.functions.names import column
 from martwright.functions.times import from_unix_seconds
 from martwright.operators.cleaning import upper_case_columns
 from martwright.operators.picking import greatest_per_key
 from martwright.operators.profiling import infer_types
 from martwright.plans.shop_tables import SHOP_FEED
-from martwright.scratch import Scratch
 from martwright.session import report_frame, run_together
+from martwright.sinks.quarantine import set_aside
 from martwright.sinks.warehouse import BATCH, BatchTable, Warehouse
 from martwright.sources import csv_content
 from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file_path, later_arrivals, pick, store_split
@@ -29,7 +30,6 @@ from martwright.sources.deliveries import ARRIVAL_ORDER, Feed, as_arrivals, file
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 50_000
-MAX_COLUMNS = 10_000
 
 LEDGER = "LOADED_FILES"
 QUARANTINE = "MALFORMED_RECORDS"
@@ -53,11 +53,8 @@ def _header_columns(files: DataFrame) -> dict[str, dict[str, int]]:
         .groupBy("table_name", "column_name")
         .agg(F.avg("position").alias("position"), F.count("*").alias("files"))
         .orderBy("table_name", "position", "column_name")
-        .limit(MAX_COLUMNS + 1)
         .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise JobError(f"The headers name more than {MAX_COLUMNS} columns; probably some files have no header.")
     columns: dict[str, dict[str, int]] = {}
     for row in found:
         columns.setdefault(row.table_name, {})[row.column_name] = row.files
@@ -74,9 +71,9 @@ def malformed_records(files: DataFrame) -> DataFrame:
     return csv_content.malformed_records(files, ["table_name", "path", "file_id"])
 
 
-def replace_table(rows: DataFrame, warehouse: Warehouse, table: str) -> int:
+def replace_table(rows: DataFrame, warehouse: Warehouse, table: str, rows_per_file: int = CHUNK_ROWS) -> int:
     """Create or replace one table, with upper-case column names and files of bounded size. Returns its row count."""
-    return warehouse.table(table).replace(upper_case_columns(rows), CHUNK_ROWS)
+    return warehouse.table(table).replace(upper_case_columns(rows), rows_per_file)
 
 
 def _report_empty_tables(feed: Feed, with_records: Collection[str], skip: bool) -> None:
@@ -86,9 +83,29 @@ def _report_empty_tables(feed: Feed, with_records: Collection[str], skip: bool)
         log.warning("Skipping %s: the files are missing or have no records", empty)
 
 
-def _replace_all(tables: Mapping[str, DataFrame], files: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    writes = {table: partial(replace_table, rows, warehouse, table) for table, rows in tables.items()}
-    writes[QUARANTINE] = partial(warehouse.table(QUARANTINE).replace, malformed_records(files))
+def tables_of(
+    files: DataFrame,
+    feed: Feed,
+    skip_empty: bool = False,
+    declared_columns: Mapping[str, Sequence[str]] | None = None,
+    keep: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """The records of stored split files by table, as ``replace_tables`` describes them, after ``keep``."""
+    found, tables = _header_columns(files), {}
+    _report_empty_tables(feed, found, skip_empty)
+    for table, names in found.items():
+        declared = map(str.upper, (declared_columns or {}).get(table, ()))
+        tables[table] = table_records(files, table, list(dict.fromkeys([*declared, *names])), keep)
+    return tables
+
+
+def replace_all(
+    tables: Mapping[str, DataFrame], files: DataFrame, warehouse: Warehouse, rows_per_file: int = CHUNK_ROWS
+) -> dict[str, int]:
+    """Replace the tables, and the quarantine by the malformed records of the files. Returns the rows per table."""
+    quarantine = warehouse.table(QUARANTINE)
+    writes = {table: partial(replace_table, rows, warehouse, table, rows_per_file) for table, rows in tables.items()}
+    writes[QUARANTINE] = partial(set_aside, malformed_records(files), quarantine.replace, quarantine.name)
     written = run_together(warehouse.spark, writes)
     return {table: written[table] for table in tables}
 
@@ -99,6 +116,7 @@ def replace_tables(
     feed: Feed = SHOP_FEED,
     skip_empty: bool = False,
     declared_columns: Mapping[str, Sequence[str]] | None = None,
+    rows_per_file: int = CHUNK_ROWS,
 ) -> dict[str, int]:
     """Replace each table by the records of its current files, and return the rows loaded per table.
 
@@ -106,26 +124,22 @@ def replace_tables(
     records at all, nothing is written and ``EmptyInputError`` is raised; with ``skip_empty`` that table is left as it
     is instead. Malformed records go to the table ``MALFORMED_RECORDS``.
     """
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(feed.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
-        found = _header_columns(files)
-        _report_empty_tables(feed, found, skip_empty)
-        tables = {}
-        for table, names in found.items():
-            declared = map(str.upper, (declared_columns or {}).get(table, ()))
-            tables[table] = table_records(files, table, list(dict.fromkeys([*declared, *names])))
-        return _replace_all(tables, files, warehouse)
+    with feed.opened(warehouse.spark, deliveries) as files:
+        return replace_all(tables_of(files, feed, skip_empty, declared_columns), files, warehouse, rows_per_file)
 
 
 def replace_with_inferred_types(
-    deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED, skip_empty: bool = False
+    deliveries: DataFrame | str,
+    warehouse: Warehouse,
+    feed: Feed = SHOP_FEED,
+    skip_empty: bool = False,
+    rows_per_file: int = CHUNK_ROWS,
 ) -> DataFrame:
     """As ``replace_tables``, but with each column's type inferred from all its values in all files.
 
     Returns each column's type, the number of files that have it, and the values that as numbers lose leading zeros.
     """
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(feed.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
+    with feed.opened(warehouse.spark, deliveries) as files:
         found = _header_columns(files)
         _report_empty_tables(feed, found, skip_empty)
         cells = csv_content.record_cells(files, ["table_name"]).select("table_name", F.inline_outer("cells"))
@@ -138,7 +152,7 @@ def replace_with_inferred_types(
                 typed.append(column(name).cast(kind))
                 report.append((table, name, kind, file_count, leading_zeros))
             tables[table] = table_records(files, table, list(names)).select(typed)
-        _replace_all(tables, files, warehouse)
+        replace_all(tables, files, warehouse, rows_per_file)
     return report_frame(warehouse.spark, report, _TYPE_REPORT)
 
 
@@ -163,51 +177,59 @@ def _without_earlier(rows: DataFrame, table: BatchTable, run: int, key: str, sto
     return rows.join(table.read().where(F.col(BATCH) < run).select(F.col(stored_as).alias(key)), key, "left_anti")
 
 
-def _append_records(files: DataFrame, warehouse: Warehouse, feed: Feed, run: int) -> dict[str, int]:
+def _append_run(files: DataFrame, warehouse: Warehouse, run: int, rows_per_file: int) -> dict[str, int]:
     found = _header_columns(files)
     quarantine = warehouse.batch_table(QUARANTINE)
     # A file of only malformed records is never entered in the ledger, and must not be quarantined again on each run.
     malformed = _without_earlier(malformed_records(files), quarantine, run, "file_id", "file_id")
-    writes = {QUARANTINE: partial(quarantine.write, malformed, run)}
-    for name in feed.tables:
-        table = warehouse.batch_table(name)
-        if name in found:
-            rows = table_records(files.withColumnRenamed("path", SOURCE_FILE), name, list(found[name]), [SOURCE_FILE])
-            writes[name] = partial(table.write, rows, run, CHUNK_ROWS)
-        else:
-            table.clear(run)
+    if not found and malformed.isEmpty():
+        return {}
+    writes = {QUARANTINE: partial(set_aside, malformed, partial(quarantine.write, batch=run), quarantine.name)}
+    for name, columns in found.items():
+        rows = table_records(files.withColumnRenamed("path", SOURCE_FILE), name, list(columns), [SOURCE_FILE])
+        writes[name] = partial(warehouse.batch_table(name).write, rows, run, rows_per_file)
     written = run_together(warehouse.spark, writes)
+    entries = _with_records(files).select("path", from_unix_seconds(F.unix_seconds(F.current_timestamp())), "file_id")
+    warehouse.batch_table(LEDGER).write(entries.toDF("FILE_NAME", "LOAD_TIMESTAMP", "FILE_ID"), run)
     return {name: written[name] for name in found}
 
 
+def next_run(warehouse: Warehouse, feed: Feed) -> int:
+    """The number after the ledger's last, with whatever a stopped run left under it emptied."""
+    run = (warehouse.batch_table(LEDGER).last_batch() or 0) + 1
+    for name in (*feed.tables, QUARANTINE):
+        warehouse.batch_table(name).clear(run)
+    return run
+
+
 def append_new_files(
-    deliveries: DataFrame | str, warehouse: Warehouse, feed: Feed = SHOP_FEED, earliest: bool = False
+    deliveries: DataFrame | str,
+    warehouse: Warehouse,
+    feed: Feed = SHOP_FEED,
+    earliest: bool = False,
+    rows_per_file: int = CHUNK_ROWS,
 ) -> dict[str, int]:
     """Append the listed files whose path is not in the ledger, enter them in it, and return the rows per table.
 
     Of a path that arrived several times the last arrival is taken or, with ``earliest``, the first that has records.
     A file without records is not entered, so a later delivery of it can still be loaded. Each row names its file in
-    ``_SOURCE_FILE``.
+    ``_SOURCE_FILE``. A run that finds nothing new writes nothing.
 
     A run writes one numbered batch to every table, and its ledger batch last. A run that stops before that never
     used up its number, so the next one overwrites whatever it left behind.
     """
-    ledger = warehouse.batch_table(LEDGER)
-    run = (ledger.last_batch() or 0) + 1
-    arrivals = feed.listed(as_arrivals(warehouse.spark, deliveries))
-    names = arrivals.select(file_path().alias("path"), "arrived_at", "file_id")
-    new = _without_earlier(names, ledger, run, "path", "FILE_NAME")
-    wanted = new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER)
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(feed.split(pick(arrivals, wanted)), scratch)
+    run = next_run(warehouse, feed)
+    with scratch.job(warehouse.spark) as work:
+        arrivals = feed.listed(as_arrivals(warehouse.spark, deliveries))
+        names = arrivals.select(file_path().alias("path"), "arrived_at", "file_id")
+        new = _without_earlier(names, warehouse.batch_table(LEDGER), run, "path", "FILE_NAME")
+        wanted = pick(arrivals, new if earliest else greatest_per_key(new, ["path"], ARRIVAL_ORDER))
+        if wanted.isEmpty():
+            return {}
+        files = store_split(feed.split(wanted), work)
         if earliest:
-            too_late = scratch.save(later_arrivals(_with_records(files)))
-            files = files.join(too_late, "file_id", "left_anti")
-        rows_loaded = _append_records(files, warehouse, feed, run)
-        now = from_unix_seconds(F.unix_seconds(F.current_timestamp()))
-        entries = _with_records(files).select("path", now, "file_id")
-        ledger.write(entries.toDF("FILE_NAME", "LOAD_TIMESTAMP", "FILE_ID"), run)
-    return rows_loaded
+            files = files.join(work.save(later_arrivals(_with_records(files))), "file_id", "left_anti")
+        return _append_run(files, warehouse, run, rows_per_file)
 
 
 def ledger_audit(warehouse: Warehouse, feed: Feed = SHOP_FEED) -> DataFrame:

@@ -15,13 +15,13 @@ from martwright.functions.times import parse_iso_instant, period_name
 from martwright.operators.cleaning import convert, require_rows, upper_case_columns
 from martwright.operators.picking import greatest_per_key
 from martwright.plans import weather_replies
-from martwright.scratch import Scratch
 from martwright.session import cached
 from martwright.sinks.csv_files import write_csv
+from martwright.sinks.quarantine import refuse_malformed, set_aside
 from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
 from martwright.sources import csv_content
 from martwright.sources.csv_files import read_csv
-from martwright.sources.deliveries import Feed, as_arrivals, store_split
+from martwright.sources.deliveries import Feed
 from martwright.sources.weather_service import WeatherService, fetch_replies
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,7 @@ CSV_COLUMNS = ("city", "temperature", "humidity", "weather_description", "timest
 RESPONSES = "weather_responses"
 WEATHER = "TBL_WEATHER"
 QUARANTINE = "weather_quarantine"
+MALFORMED = "weather_malformed_records"
 HISTORY = "weather_history"
 HISTORY_QUARANTINE = "weather_history_quarantine"
 WEATHER_FEED = Feed({"weather.csv": WEATHER}, UTF_8)
@@ -105,10 +106,13 @@ def load_delivered_csv(
 ) -> int:
     """Replace the weather table by all current weather files of the deliveries, and return its row count.
 
-    Times with any offset become UTC. An unreadable number or time becomes null or, with ``strict``, stops the job.
+    Times with any offset become UTC. An unreadable number or time becomes null, and a malformed record goes to the
+    table ``weather_malformed_records``; with ``strict``, either stops the job.
     """
-    with Scratch(warehouse.spark) as scratch:
-        files = store_split(WEATHER_FEED.split_current(as_arrivals(warehouse.spark, deliveries)), scratch)
+    with WEATHER_FEED.opened(warehouse.spark, deliveries) as files:
+        malformed, quarantine = csv_content.malformed_records(files, ["path", "file_id"]), warehouse.table(MALFORMED)
+        if set_aside(malformed, quarantine.replace, quarantine.name) and strict:
+            refuse_malformed(malformed)
         has_records = files.agg(F.max("has_records")).first()[0]
         if has_records is None:
             raise MissingInputError("No weather file was delivered.")

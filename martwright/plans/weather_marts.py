@@ -1,6 +1,6 @@
 """Summaries of validated weather readings, and the weather at each purchase."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import SECONDS_PER_HOUR, from_unix_seconds, parse_time, seconds_between, time_slot
@@ -11,10 +11,14 @@ from martwright.plans.weather_loads import FETCH_ORDER, latest_versions
 from martwright.plans.weather_replies import LAST_SECOND_OF_9999
 
 
+def hour_start() -> Column:
+    """The UTC hour in which a reading was observed."""
+    return from_unix_seconds(time_slot(F.col("observed_at"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("hour_start")
+
+
 def hourly_summary(history: DataFrame) -> DataFrame:
     """Temperature and humidity per city and UTC hour, from one row per reading."""
-    hour_start = from_unix_seconds(time_slot(F.col("observed_at"), SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-    return history.groupBy("city_id", hour_start.alias("hour_start")).agg(
+    return history.groupBy("city_id", hour_start()).agg(
         F.count("*").alias("reading_count"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
@@ -61,7 +65,8 @@ def orders_with_weather(orders: DataFrame, customers: DataFrame, readings: DataF
     purchased = int_orders_clean(orders).select(
         "order_id", "customer_id", parse_time("order_purchase_timestamp").alias("purchased_at")
     )
-    events = with_buyer(purchased.dropna(), customers, "customer_city").where("customer_city IS NOT NULL").distinct()
+    events = with_buyer(purchased.dropna(), customers, "customer_city", source=orders)
+    events = events.where("customer_city IS NOT NULL").distinct()
     weather = readings.select(
         F.col("requested_city").alias("customer_city"), "observed_at", *FETCH_ORDER, "temperature", "humidity"
     )

@@ -1,23 +1,27 @@
 """Loads of delivered marketplace files, and checks ahead of them."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import scratch
+from martwright.functions.names import column
 from martwright.operators.profiling import column_profile
-from martwright.plans import delivery_checks, geography_refresh, order_versions, shop_files
+from martwright.plans import compaction, delivery_checks, geography_refresh, order_versions, shop_files
 from martwright.plans.build import SOURCES
 from martwright.plans.shop_tables import COLUMNS, ORDER_COLUMNS, SHOP_FEED
 from martwright.queries.inputs import model_sources
-from martwright.scratch import Scratch
-from martwright.sinks.warehouse import Warehouse
-from martwright.sources.deliveries import store_split
+from martwright.session import report_frame, run_together
+from martwright.sinks.warehouse import BATCH, Warehouse
+from martwright.sources.deliveries import current_files
 from martwright.sources.tables import read_table, read_tables
 
 # The day that separates the two batches in which the incremental loads take the deliveries.
 SECOND_BATCH_FROM = date(2020, 4, 1)
+# The moment, at the end of the deliveries' last month, for which their freshness is reported.
+FRESH_AS_OF = datetime(2020, 6, 1)
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,35 @@ def shop_files_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_files.ledger_audit(warehouse).drop("table_name")
 
 
+def loaded_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table holds, and in how many files, after three appends, a compaction and one more load.
+
+    Every append adds small files, and every reader pays for opening them; merging them must change no row.
+    """
+    warehouse, current = Warehouse.temporary(spark), current_files(SHOP_FEED.listed(_arrivals(spark, data_dir)))
+    for day in (date(2020, 3, 15), date(2020, 4, 15)):
+        shop_files.append_new_files(current.where(F.to_date("arrived_at") < F.lit(day)), warehouse)
+    shop_files.append_new_files(current, warehouse)
+    before = compaction.compact_tables(warehouse)
+    shop_files.append_new_files(current, warehouse)
+
+    def measure(name: str) -> tuple:
+        table = warehouse.batch_table(name)
+        rows, after = table.read(), compaction.layout_of(table)
+        values = list(map(column, rows.drop(BATCH, shop_files.SOURCE_FILE).columns))
+        contents = rows.agg(
+            F.count_distinct(shop_files.SOURCE_FILE),
+            F.sum(F.size(F.array_compact(F.array(*values)))),
+            F.sum(F.length(F.concat_ws("", *values))),
+        )
+        return name, after.rows, *contents.first(), before[name].files, after.files, after.largest_file_rows
+
+    columns = """table_name string, row_count long, path_count long, value_count long, total_chars long,
+        files_before long, files_after long, largest_file_rows long"""
+    measured = run_together(spark, {name: partial(measure, name) for name in before})
+    return report_frame(spark, list(measured.values()), columns)
+
+
 def file_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listed file as UTF-8 and flag those that already were.
 
@@ -84,7 +117,7 @@ def delivery_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current files whose header lacks, adds or reorders columns.
+    """The current files whose header lacks, adds, repeats or reorders columns, or cannot be read.
 
     The load matches columns by name and does not stop on any of that.
     """
@@ -96,7 +129,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A mart built on a stalled source looks right and is merely old.
     """
-    return delivery_checks.freshness(*read_tables(spark, data_dir, "landed_files", "loaded_files"))
+    return delivery_checks.freshness(*read_tables(spark, data_dir, "landed_files", "loaded_files"), FRESH_AS_OF)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +162,11 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each order's delivered statuses, with validity periods.
+    """The table of each order's statuses, in the source and then as delivered, with validity periods.
 
     It keeps what a merge overwrites: how long an order stayed in each status.
     """
-    history = order_versions.status_history(_arrivals(spark, data_dir))
+    history = order_versions.status_history(*read_tables(spark, data_dir, "shop_orders", "landed_files"))
     return Warehouse.temporary(spark).publish("order_status_history", history)
 
 
@@ -144,8 +177,7 @@ def fact_geography_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, arrivals = Warehouse.temporary(spark), _arrivals(spark, data_dir)
     geography_refresh.refresh_fact(*model_sources(spark, data_dir), warehouse, batch=0)
-    with Scratch(spark) as workspace:
-        files = store_split(SHOP_FEED.only(*SOURCES).split_current(arrivals), workspace)
+    with SHOP_FEED.only(*SOURCES).opened(spark, arrivals) as files:
         for batch, in_batch in enumerate((_in_first_batch(), ~_in_first_batch()), start=1):
             new_rows = [shop_files.table_records(files.where(in_batch), table, COLUMNS[table]) for table in SOURCES]
             geography_refresh.refresh_fact(*new_rows, warehouse, batch)

@@ -146,6 +146,16 @@ def product_mean_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.fill_measures(read_table(spark, data_dir, "shop_products"))
 
 
+def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of one row per person, with scores for how recently, how often and for how much they bought.
+
+    Marketing picks its audiences by these: high value with low recency is a good buyer about to be lost.
+    """
+    payments = read_table(spark, data_dir, "shop_order_payments")
+    with scratch.job(spark):
+        return _published("dim_customers", customers.buyer_dimension(purchases(spark, data_dir), payments))
+
+
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of one row per product, with its category's English name from the delivered translation files.
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans import build, models
+from martwright.plans import build, models, strict_publish
+from martwright.session import report_frame
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_table, table_path
 
@@ -87,3 +88,38 @@ def files_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the whole chain as a scheduler would run it after each delivery.
     """
     return build.files_to_facts(read_table(spark, data_dir, "landed_files"), Warehouse.temporary(spark)).geography
+
+
+def strict_delivery_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivery was published or stopped, why, and how many rows it brought.
+
+    A delivery with any fault is kept out whole, so that the facts never rest on half of one.
+    """
+    arrivals = read_table(spark, data_dir, "landed_files")
+    return strict_publish.publish_sound_deliveries(arrivals, Warehouse.temporary(spark)).outcomes
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's rows when built, after a later session has appended to the sources, and after it has refreshed.
+
+    The later session knows only the folder. Its views follow the sources at once, and its facts once refreshed.
+    """
+
+    def row_counts(warehouse: Warehouse) -> dict[tuple[str, str], int]:
+        by_name = {name: warehouse.spark.table(warehouse.table(name).name) for name in build.UPSTREAM}
+        report = build.build_report(by_name)
+        return {(name, kind): rows for name, kind, rows in report.collect()}
+
+    first = Warehouse.temporary(spark)
+    for name in build.SOURCES:
+        first.batch_table(name).write(read_table(spark, data_dir, name.lower()), batch=0)
+    build.build_models(first)
+    counts = [row_counts(first)]
+
+    later = Warehouse.reopen(spark.newSession(), first.location, f"{first.schema}_reopened")
+    build.append_to_sources(read_table(later.spark, data_dir, "landed_files"), later, batch=1)
+    counts.append(row_counts(later))
+    build.refresh_facts(later)
+    counts.append(row_counts(later))
+    columns = "model_name string, materialized string, rows_built long, rows_after_append long, rows_after_refresh long"
+    return report_frame(spark, [(*model, *(rows[model] for rows in counts)) for model in counts[0]], columns)

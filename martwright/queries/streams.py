@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans import shop_files
-from martwright.sinks.warehouse import BATCH, PERIOD, Warehouse
+from martwright.plans import geography_refresh, shop_files
+from martwright.sinks.warehouse import BATCH, Warehouse
 from martwright.streaming import launch, orders, weather
 
 
@@ -43,7 +43,7 @@ def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeats count once, and corrections and late readings change the hours they belong to.
     """
-    return _after("weather-hourly", spark, data_dir).read(weather.HOURLY).drop(PERIOD)
+    return _after("weather-hourly", spark, data_dir).read(weather.HOURLY)
 
 
 def stream_weather_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def stream_fact_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The counts stay exact: an id that comes in several batches counts once.
     """
-    return _after("fact-geography", spark, data_dir).read(orders.GEOGRAPHY)
+    return geography_refresh.read_fact(_after("fact-geography", spark, data_dir), orders.GEOGRAPHY)
 
 
 def stream_order_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def stream_order_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Either side may come late; an order is listed as unreviewed only until its review arrives.
     """
-    return _after("order-review-match", spark, data_dir).read(orders.MATCHES).drop(PERIOD)
+    return _after("order-review-match", spark, data_dir).read(orders.MATCHES)

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright import filesystem
 from martwright.errors import JobError
 
+_running_job: ContextVar["Scratch | None"] = ContextVar("running_job", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,7 +36,9 @@ def _write_and_read(rows: DataFrame, folder: str, *partition_by: str, **options)
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows that a returned DataFrame builds on. Like a checkpoint, the files stay."""
+    """Cut the lineage of rows that a returned DataFrame builds on. Outside a ``job``, the files stay."""
+    if running := _running_job.get():
+        return running.save(rows)
     return _write_and_read(rows, new_folder(rows.sparkSession, "saved"))
 
 
@@ -53,5 +61,15 @@ class Scratch:
         return _write_and_read(rows, self.new_folder(), *partition_by, **options)
 
     def __exit__(self, *error) -> None:
-        own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+        filesystem.remove_own_folder(self._spark, self._folder)
+
+
+@contextmanager
+def job(spark: SparkSession) -> Iterator[Scratch]:
+    """A ``Scratch`` block for work that ends in written tables: whatever any helper saves inside it goes with it."""
+    with Scratch(spark) as work:
+        outer = _running_job.set(work)
+        try:
+            yield work
+        finally:
+            _running_job.reset(outer)

@@ -23,10 +23,11 @@ def _passing_table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
-    """Write one sorted file per bucket into a new folder."""
+def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int, may_have_hot_keys: bool = False) -> None:
+    """Write one sorted file per bucket into a new folder, or several where tasks share the bucket of a hot key."""
     spark = rows.sparkSession
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    dealt = rows.hint("rebalance", buckets, key) if may_have_hot_keys else rows.repartition(buckets, key)
+    writer = dealt.write.bucketBy(buckets, key).sortBy(key)
     with _passing_table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, folder))
 

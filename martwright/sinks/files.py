@@ -20,7 +20,7 @@ class FileStore:
     """A folder on shared storage whose files tasks read and write."""
 
     def __init__(self, uri: str):
-        self._uri = uri
+        self.uri = uri
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> "FileStore":
@@ -29,7 +29,14 @@ class FileStore:
 
     @cached_property
     def _location(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(self._uri)
+        return fs.FileSystem.from_uri(self.uri)
+
+    def list(self, folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The relative path and the details of everything in a subfolder, or in the store itself for an empty name."""
+        storage, root = self._location
+        prefix = f"{root.rstrip('/')}/"
+        for info in storage.get_file_info(fs.FileSelector(prefix + folder, recursive=recursive)):
+            yield info.path.removeprefix(prefix), info
 
     def open(self, relative_path: str) -> pa.NativeFile:
         """A file for reading at any position."""

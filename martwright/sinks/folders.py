@@ -6,8 +6,10 @@ from martwright import filesystem
 from martwright.errors import JobError
 from martwright.sinks.metrics import write_counted
 
-# How the names of everything that a Spark write leaves in its folder begin.
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# The subfolder of an output in which a job may set aside what it could not read. Spark's readers pass over it.
+MALFORMED_FOLDER = "_malformed"
+# How the names of everything that a write leaves in its folder begin.
+_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", MALFORMED_FOLDER)
 
 
 def replace_folder(rows: DataFrame, folder: str, file_format: str, **options) -> int:

@@ -4,12 +4,13 @@
 * ``BatchTable``: appended to in numbered batches; writing a number again replaces that batch.
 * ``PeriodTable``: updated by rewriting only the partitions that a change touches.
 
-All that a restart needs is in the tables' folders, so a session without a lasting metastore finds them again.
-A table has one writer at a time.
+All that a restart needs is in the warehouse's folder, so a session without a lasting metastore finds its tables and
+views again. A table has one writer at a time.
 """
 
 import json
 import logging
+import re
 from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 BATCH = "LOAD_BATCH"
 PERIOD = "period"
 
+# Stands for the schema in the stored text of a view, so that the folder can be opened under any name.
+_OWN_SCHEMA = "`{schema}`."
+
 
 class Warehouse:
     """A catalog schema and the folder that holds its tables. The schema is created if it is missing."""
@@ -36,6 +40,8 @@ class Warehouse:
         placement = f"LOCATION {string_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} {placement}")
         self.location = location or spark.catalog.getDatabase(identifier(schema)).locationUri
+        # The batch folders that were made through this object, and so the only ones that a compaction may remove.
+        self.own_folders: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -43,6 +49,22 @@ class Warehouse:
         folder = scratch.new_folder(spark, "run")
         return cls(spark, folder.rpartition("/")[2], folder)
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, location: str, schema: str | None = None) -> "Warehouse":
+        """An existing warehouse with all its tables and views in the catalog, by default named after its folder."""
+        if not filesystem.exists(spark, location):
+            raise MissingInputError(f"There is no warehouse at {location}.")
+        folder_name = location.rstrip("/").rpartition("/")[2].removesuffix(".db")
+        warehouse = cls(spark, schema or re.sub(r"\W", "_", folder_name, flags=re.ASCII), location)
+        for name in warehouse.stored_names():
+            warehouse.attach(name)
+        return warehouse
+
+    def stored_names(self) -> list[str]:
+        """The names, in lower case, of the tables and then of the views in the folder."""
+        tables, views = (filesystem.child_names(self.spark, self.location + part) for part in ("", "/_views"))
+        return [*sorted(name for name in tables if self.table(name).stored_kind()), *sorted(views)]
+
     def table(self, name: str) -> "SnapshotTable":
         return SnapshotTable(self, name)
 
@@ -58,8 +80,24 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def _view_note(self, name: str) -> str:
+        return f"{self.location}/_views/{name.lower()}"
+
     def replace_view(self, name: str, select: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {identifier(self.schema)}.{identifier(name)} AS {select}")
+        """Create or replace a view and store its text. It must name this schema and its members in backticks."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name).name} AS {select}")
+        portable = select.replace(f"{identifier(self.schema)}.", _OWN_SCHEMA)
+        filesystem.write_note(self.spark, self._view_note(name), portable)
+
+    def attach(self, name: str) -> bool:
+        """Enter a stored table, or a view and all it reads, in the catalog. Returns whether there is one."""
+        if not (select := filesystem.read_note(self.spark, self._view_note(name))):
+            return self.find(name).exists()
+        for source in re.findall(f"{re.escape(_OWN_SCHEMA)}`([^`]+)`", select):
+            self.attach(source)
+        select = select.replace(_OWN_SCHEMA, f"{identifier(self.schema)}.")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name).name} AS {select}")
+        return True
 
     def find(self, name: str) -> "Table":
         """The table of a name, of whichever kind it was written as."""
@@ -67,6 +105,8 @@ class Warehouse:
         return {BatchTable.KIND: BatchTable, PeriodTable.KIND: PeriodTable}.get(kind, SnapshotTable)(self, name)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table or view."""
+        self.attach(name)
         return self.find(name).read()
 
 
@@ -76,7 +116,7 @@ class Table:
     KIND: str
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.spark = warehouse.spark
+        self.spark, self._own_folders = warehouse.spark, warehouse.own_folders
         self.name = f"{identifier(warehouse.schema)}.{identifier(name)}"
         self.folder = f"{warehouse.location}/{name.lower()}"
 
@@ -152,9 +192,13 @@ class SnapshotTable(Table):
         self._claim_folder()
         version = self._version() + 1
         count = self._write(rows, self._side(version), rows_per_file)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         filesystem.write_note(self.spark, f"{self._side(version)}/{self._MARKER}{version}")
-        self._register(rows.schema, self._side(version))
+        if self.spark.catalog.tableExists(self.name) and self.spark.table(self.name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {string_literal(self._side(version))}")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._register(rows.schema, self._side(version))
         return count
 
 
@@ -163,6 +207,7 @@ class BatchTable(Table):
 
     KIND = "batches"
     _MARKER = "_COMPLETE"
+    _HOLDS_ALL_EARLIER = "_COMPACTED"
 
     def _batch_folder(self, batch: int) -> str:
         return f"{self.folder}/{BATCH}={batch}"
@@ -172,7 +217,11 @@ class BatchTable(Table):
         return filesystem.exists(self.spark, f"{self._batch_folder(batch)}/{self._MARKER}")
 
     def _complete_batches(self) -> Iterator[int]:
-        return filter(self.has_batch, sorted(map(int, self._stored_partitions(BATCH)), reverse=True))
+        """The batches that make up the table, newest first."""
+        for batch in filter(self.has_batch, sorted(map(int, self._stored_partitions(BATCH)), reverse=True)):
+            yield batch
+            if filesystem.exists(self.spark, f"{self._batch_folder(batch)}/{self._HOLDS_ALL_EARLIER}"):
+                return
 
     def _attach(self) -> bool:
         if batches := list(self._complete_batches()):
@@ -184,6 +233,11 @@ class BatchTable(Table):
     def last_batch(self) -> int | None:
         return next(self._complete_batches(), None)
 
+    def _write_batch(self, rows: DataFrame, batch: int, rows_per_file: int) -> int:
+        if not filesystem.exists(self.spark, self._batch_folder(batch)):
+            self._own_folders.add(self._batch_folder(batch))
+        return self._write(rows, self._batch_folder(batch), rows_per_file)
+
     def write(self, rows: DataFrame, batch: int, rows_per_file: int = 0) -> int:
         """Make ``rows`` the whole content of a batch, creating the table if needed, and return their number."""
         self._claim_folder()
@@ -193,11 +247,27 @@ class BatchTable(Table):
             known = self.spark.table(self.name).columns
             if added := StructType([field for field in rows.schema if field.name not in known]):
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-        count = self._write(rows, self._batch_folder(batch), rows_per_file)
+        count = self._write_batch(rows, batch, rows_per_file)
         self._register_partitions(BATCH, [batch])
         filesystem.write_note(self.spark, f"{self._batch_folder(batch)}/{self._MARKER}")
         return count
 
+    def compact(self, batch: int, files: int, rows_per_file: int = 0) -> None:
+        """Write all rows as one new batch, which takes the place of all earlier ones once it is complete.
+
+        Replaced batches are removed if this ``Warehouse`` object wrote them. Others stay on disk and are never read.
+        """
+        replaced = set(map(self._batch_folder, self._complete_batches()))
+        self._write_batch(self.read().drop(BATCH).repartition(files), batch, rows_per_file)
+        for marker in (self._HOLDS_ALL_EARLIER, self._MARKER):
+            filesystem.write_note(self.spark, f"{self._batch_folder(batch)}/{marker}")
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self._attach()
+        for folder in replaced & self._own_folders:
+            filesystem.remove_own_folder(self.spark, folder)
+        if replaced - self._own_folders:
+            log.info("The batches before %d in %s are no longer read and can be removed", batch, self.folder)
+
     def clear(self, batch: int) -> None:
         """Empty a batch, if an earlier attempt wrote to it."""
         if filesystem.exists(self.spark, self._batch_folder(batch)) and self.exists():
@@ -208,7 +278,8 @@ class PeriodTable(Table):
     """A table partitioned by a text column ``period``, such as a month, so that a merge rewrites only a few of them.
 
     Spark swaps overwritten partitions one by one, and a stop in the middle of that could lose rows that exist nowhere
-    else. The old rows are therefore set aside first, and put back by the next update if this one did not finish.
+    else. The old rows are therefore set aside first, and put back by the next update if this one did not finish. Until
+    then ``read`` takes them from there.
     """
 
     KIND = "periods"
@@ -228,16 +299,26 @@ class PeriodTable(Table):
     def periods(self) -> list[str]:
         return self._stored_partitions(PERIOD)
 
+    def _untouched_by_unfinished_update(self) -> list[str] | None:
+        note = filesystem.read_note(self.spark, self._unfinished)
+        return json.loads(note) if note.endswith("]") else None
+
+    def read(self) -> DataFrame:
+        """The rows as the last finished update left them."""
+        if (untouched := self._untouched_by_unfinished_update()) is None:
+            return super().read()
+        old_rows = self.spark.read.parquet(f"{self._set_aside}/rows")
+        return old_rows.union(super().read().where(F.col(PERIOD).isin(untouched))) if untouched else old_rows
+
     def begin_update(self, schema: StructType) -> DataFrame:
         """The rows to base an update on. Creates the table if it is missing and undoes an unfinished update."""
         self._claim_folder()
         if not self.spark.catalog.tableExists(self.name):
             self._register(schema, self.folder, PERIOD)
             self._register_partitions(PERIOD, self.periods())
-        note = filesystem.read_note(self.spark, self._unfinished)
-        if note.endswith("]"):
+        if (untouched := self._untouched_by_unfinished_update()) is not None:
             old_rows = self.spark.read.schema(schema).parquet(f"{self._set_aside}/rows")
-            self._swap_in(old_rows, set(self.periods()) - set(json.loads(note)))
+            self._swap_in(old_rows, set(self.periods()) - set(untouched))
         return self.spark.table(self.name)
 
     def finish_update(self, rows: DataFrame, periods: Collection[str]) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martwright import scratch
 from martwright.operators.sizing import MEGABYTE
 from martwright.sinks.files import FileStore
-from martwright.sources.deliveries import files_below
+from martwright.sources.listing import files_below
 
 _PARTS = "archive string, folder string, members array<string>"
 _EXTRACTED = "folder string, base_name string, size_bytes bigint, sha256 string"

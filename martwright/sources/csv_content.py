@@ -1,8 +1,8 @@
 """CSV files held as bytes in a column, each with a header of its own.
 
 Spark's CSV reader cannot read a column, and assumes one header for all files. Here a file is first cut into its
-header and pieces of record lines (``split_files``). Only that one pass sees a file whole; the pieces can go to any
-task, to be cut into fields. It is all built-in expressions, so no file leaves the JVM.
+header and pieces of record lines (``split_files``). Only that one pass sees a file, or a part of a large one, whole;
+the pieces can go to any task, to be cut into fields. It is all built-in expressions.
 
 The form is RFC 4180 with LF or CRLF line ends. Blank lines are skipped and an empty field is null. A record is
 malformed if its quoting is broken or its number of fields differs from the header's. A quote that is never closed
@@ -28,7 +28,7 @@ _LINE_END = r"(?:\r?\n|\z)"
 _LINE = rf'(?!{_LINE_END})([^"\r\n]++(?={_LINE_END})|{_ANY_FIELD}(?:,{_ANY_FIELD})*+){_LINE_END}'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_TEXT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_WITHOUT_BYTE_ORDER_MARK = "if(startswith(content, X'EFBBBF'), substr(content, 4), content)"
 
 # The fields of ``line`` without their outer quotes, and their number; null if its quoting is broken.
 _FIELDS = f"""
@@ -46,24 +46,35 @@ def _value(field: str) -> str:
     return f"""replace(nullif({field}, ''), '""', '"')"""
 
 
-def split_files(files: DataFrame, charset: str) -> DataFrame:
+def split_files(files: DataFrame, charset: str, known_names: Column | None = None) -> DataFrame:
     """Replace ``content`` by the file's ``header`` and ``has_records``, and its row by one or more pieces.
 
     A piece holds a bounded number of record ``lines``, which follow ``lines_before`` others. The header's names are
-    upper-cased, and a column without one is called after its position, as in ``COLUMN_3``.
+    upper-cased, and a column without one is called after its position, as in ``COLUMN_3``. The header is null if its
+    quoting is broken, and empty if the file has no lines. A first line that has none of the ``known_names``, where
+    those are given, is no header either, which makes all lines of its file malformed.
+
+    The parts of ``large_csv.read_parts`` bring their own ``lines_before`` and the whole file's ``has_records``.
     """
-    all_lines = f"regexp_extract_all(trim(LEADING '{_BYTE_ORDER_MARK}' FROM content), r'{_LINE}')"
-    header = f"transform({_FIELDS}, (name, index) -> coalesce(upper({_value('name')}), concat('COLUMN_', index + 1)))"
-    has_records = f"exists(slice(_lines, 2, array_size(_lines)), line -> {_IS_RECORD})"
-    piece_starts = f"sequence(0, greatest(array_size(_lines) - 2, 0), {PIECE_LINES})"
-    pieces = f"transform({piece_starts}, start -> struct(start, slice(_lines, start + 2, {PIECE_LINES})))"
-    return (
-        files.withColumn("content", decode(F.col("content"), charset))
-        .transform(with_columns_once, _lines=all_lines)
+    if "lines_before" not in files.columns:
+        files = files.selectExpr("*", "0L AS lines_before", "false AS has_records")
+    names = f"transform({_FIELDS}, (name, index) -> coalesce(upper({_value('name')}), concat('COLUMN_', index + 1)))"
+    lines = (
+        files.withColumn("content", decode(F.expr(_WITHOUT_BYTE_ORDER_MARK), charset))
+        .transform(with_columns_once, _lines=f"regexp_extract_all(content, r'{_LINE}')")
         .selectExpr("* EXCEPT (content)", "get(_lines, 0) AS line")
-        .transform(with_columns_once, header=header)
-        .selectExpr("* EXCEPT (line)", f"{has_records} AS has_records")
-        .selectExpr("* EXCEPT (_lines)", f"inline({pieces}) AS (lines_before, lines)")
+        .transform(with_columns_once, header=f"if(line IS NULL, array(), {names})")
+    )
+    if known_names is not None:
+        is_foreign = ~F.arrays_overlap("header", known_names)
+        lines = lines.withColumn("header", F.when(is_foreign, F.array()).otherwise(F.col("header")))
+    first = "if(array_size(header) = 0, 1, 2)"
+    has_records = f"has_records OR exists(slice(_lines, {first}, array_size(_lines)), line -> {_IS_RECORD})"
+    piece_starts = f"sequence(0, greatest(array_size(_lines) - {first}, 0), {PIECE_LINES})"
+    piece = f"struct(bigint(lines_before + start), slice(_lines, start + {first}, {PIECE_LINES}))"
+    return lines.selectExpr("* EXCEPT (line, has_records)", f"{has_records} AS has_records").selectExpr(
+        "* EXCEPT (_lines, lines_before)",
+        f"inline(transform({piece_starts}, start -> {piece})) AS (lines_before, lines)",
     )
 
 
@@ -110,7 +121,8 @@ def malformed_records(split: DataFrame, keep: Sequence[str]) -> DataFrame:
     return malformed.selectExpr(
         *keep,
         "record_number",
-        f"if({_FIELD_COUNT} IS NULL, 'broken_quoting', 'wrong_field_count') AS reason",
+        f"""CASE WHEN _width = 0 THEN 'no_header' WHEN {_FIELD_COUNT} IS NULL THEN 'broken_quoting'
+                 ELSE 'wrong_field_count' END AS reason""",
         "line AS raw_record",
     )
 

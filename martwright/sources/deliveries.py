@@ -1,23 +1,24 @@
 """Delivered files as rows: ``file_id``, ``folder``, ``base_name``, ``arrived_at`` and ``content``.
 
 One row is one arrival. A path (folder and name) may arrive again; arrivals are ordered by time, then by id. Choosing
-among them looks at these small columns only, so that file contents are not shuffled for it.
+among them looks at these small columns only, so that file contents are not shuffled for it. The arrivals of a folder
+have, in place of ``content``, the place of their file, which is opened only when it is split.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright import filesystem
-from martwright.errors import MissingInputError
+from martwright import scratch
 from martwright.functions.encoding import LATIN_1
 from martwright.functions.text import relabel
-from martwright.functions.times import from_unix_seconds
 from martwright.operators.sizing import MEGABYTE, input_bytes, measured, spread
-from martwright.scratch import Scratch
 from martwright.sources.csv_content import split_files
+from martwright.sources.large_csv import read_parts
+from martwright.sources.listing import files_below
 
 ARRIVAL_ORDER = ("arrived_at", "file_id")
 
@@ -31,38 +32,26 @@ _SMALL_ROW_GROUPS = {
 }
 
 
-def files_below(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """``relative_path``, ``modified_at``, ``length`` and ``content`` of the files below a folder that fit a pattern.
+def read_delivery_folder(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    """Every file below a folder as an arrival, but for those in whose relative path the regex ``exclude`` is found.
 
-    A filter on the first three is applied to the listing, so the files it rules out are never opened. As everywhere
-    in Spark, files of zero bytes and names that start with a dot or an underscore are passed over.
+    ``folder`` is relative to the root, and ``.`` for the root itself.
     """
-    if not filesystem.exists(spark, root) or filesystem.is_file(spark, root):
-        raise MissingInputError(f"There is no folder at {root}.")
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
-    return files.selectExpr(
-        f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(prefix) + 1}) AS relative_path",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_size AS length",
-        "content",
-    )
-
-
-def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder as an arrival. ``folder`` is relative to the root, and ``.`` for the root itself.
-
-    A file becomes one value in one task. Cut files of more than a few hundred megabytes with ``large_csv`` first.
-    """
-    return files_below(spark, root).select(
+    return files_below(spark, root, exclude=exclude).select(
         F.xxhash64("relative_path", "modified_at").alias("file_id"),
         F.coalesce(F.regexp_substr("relative_path", F.lit("(?s).*(?=/)")), F.lit(".")).alias("folder"),
         F.substring_index("relative_path", "/", -1).alias("base_name"),
-        from_unix_seconds(F.unix_seconds("modified_at")).alias("arrived_at"),
-        "content",
+        F.col("modified_at").alias("arrived_at"),
+        "store",
+        "relative_path",
+        "length",
     )
 
 
+def holds_contents(arrivals: DataFrame) -> bool:
+    return "content" in arrivals.columns
+
+
 def as_arrivals(spark: SparkSession, deliveries: DataFrame | str) -> DataFrame:
     """Jobs take their deliveries either as a table of arrivals or as the path of a folder."""
     return read_delivery_folder(spark, deliveries) if isinstance(deliveries, str) else deliveries
@@ -75,9 +64,11 @@ def file_path() -> Column:
 def pick(arrivals: DataFrame, file_ids: DataFrame) -> DataFrame:
     """The arrivals with the given ids.
 
-    A routine load wants a few new files among very many. Their ids then become a filter, which reaches the scan and
-    spares reading the others. A list too long to be worth planning, for the bytes it could spare, is joined instead.
+    Of a folder, only these files are ever opened, however many they are. In a table of contents, a few ids become a
+    filter that reaches the scan; a list too long to be worth planning, for the bytes it could spare, is joined.
     """
+    if not holds_contents(arrivals):
+        return arrivals.join(file_ids, "file_id", "left_semi")
     most_ids = min(_ALWAYS_WORTH_A_FILTER + input_bytes(arrivals) // MEGABYTE, _MOST_IDS_IN_A_FILTER)
     file_ids = measured(file_ids.select("file_id"))
     ids = [str(row.file_id) for row in file_ids.limit(most_ids + 1).collect()]
@@ -102,12 +93,12 @@ def later_arrivals(arrivals: DataFrame) -> DataFrame:
     return _all_but_one_per_path(arrivals, F.min)
 
 
-def store_split(files: DataFrame, scratch: Scratch) -> DataFrame:
+def store_split(files: DataFrame, work: scratch.Scratch) -> DataFrame:
     """Store split files by table, so that they are decoded only once and each table's scan reads only its own.
 
     Row groups are kept small: the scans then share out the pieces of a very large file without any shuffle.
     """
-    return scratch.save(files, "table_name", **_SMALL_ROW_GROUPS)
+    return work.save(files, "table_name", **_SMALL_ROW_GROUPS)
 
 
 def stem_table_name(base_name: Column) -> Column:
@@ -117,17 +108,22 @@ def stem_table_name(base_name: Column) -> Column:
 
 @dataclass(frozen=True)
 class Feed:
-    """The CSV files that a load takes, by exact name, with the table that each name feeds. Other files are ignored."""
+    """The CSV files that a load takes, by exact name, with the table that each name feeds. Other files are ignored.
+
+    Where ``known_columns`` has a table, a file whose first line names none of them is taken to lack its header and is
+    malformed as a whole. Otherwise the values of that line would become columns.
+    """
 
     files: Mapping[str, str]
     charset: str = LATIN_1
+    known_columns: Mapping[str, Sequence[str]] | None = None
 
     @property
     def tables(self) -> list[str]:
         return list(dict.fromkeys(self.files.values()))
 
     def only(self, *tables: str) -> "Feed":
-        return Feed({name: table for name, table in self.files.items() if table in tables}, self.charset)
+        return replace(self, files={name: table for name, table in self.files.items() if table in tables})
 
     def table_of(self, base_name: Column) -> Column:
         """The table that a name feeds; null for a name that is not listed."""
@@ -138,9 +134,18 @@ class Feed:
 
     def split(self, arrivals: DataFrame) -> DataFrame:
         """Arrivals with their ``path`` and ``table_name``, cut into header and pieces of record lines."""
-        files = split_files(spread(arrivals, "file_id"), self.charset)
-        return files.withColumns({"path": file_path(), "table_name": self.table_of(F.col("base_name"))})
+        table = self.table_of(F.col("base_name"))
+        known = {name: list(map(str.upper, columns)) for name, columns in (self.known_columns or {}).items()}
+        contents = spread(arrivals, "file_id") if holds_contents(arrivals) else read_parts(arrivals)
+        files = split_files(contents, self.charset, relabel(table, known) if known else None)
+        return files.withColumns({"path": file_path(), "table_name": table})
 
     def split_current(self, arrivals: DataFrame) -> DataFrame:
         """The last arrival of each listed path, split."""
         return self.split(current_files(self.listed(arrivals)))
+
+    @contextmanager
+    def opened(self, spark: SparkSession, deliveries: DataFrame | str) -> Iterator[DataFrame]:
+        """The current files, split and stored, for the length of a job that leaves no scratch files behind."""
+        with scratch.job(spark) as work:
+            yield store_split(self.split_current(as_arrivals(spark, deliveries)), work)

@@ -3,36 +3,48 @@
 Spark cannot split a CSV file whose fields may hold line breaks, because a task that starts in the middle cannot tell
 whether it is inside quotes. But at the start of a line there are only those two possibilities. So each block of a
 file is scanned for both, independently of the others; a window over the blocks' few outcomes settles which one holds;
-and the file is copied out in parts that begin at true record boundaries, each with the header.
+and the file is read, or copied out, in parts that begin at true record boundaries, each with the header.
 
 This works on bytes, for any charset that extends ASCII, and treats broken quoting exactly as ``csv_content`` does.
 """
 
+import codecs
 import io
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright import filesystem, scratch
 from martwright.errors import JobError
 from martwright.operators.sizing import MEGABYTE
 from martwright.sinks.files import FileStore
-from martwright.sources.deliveries import files_below
+from martwright.sources.listing import files_below
 
-PART_BYTES = 32 * MEGABYTE
+PART_BYTES = 16 * MEGABYTE
 
 # Text in which every quoted field is closed. A quote opens one only at the start of a field.
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
-_BLOCKS = """
-    relative_path string, length bigint, line_start bigint, record_start_if_open bigint,
-    ends_open bigint, ends_open_if_open bigint
-"""
+_QUOTED_TEXT = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+"?+')
+_FILLED_LINE = re.compile(rb"^(?!\r?\n|\Z)", re.MULTILINE)
+_SOUND_FIELD = rb'''(?:"(?:[^"]++|"")*+"|[^,"]*+)'''
+_SOUND_RECORD = re.compile(rb"(?:\r?\n)*+%b(?:,%b)*+(?:\r?\n)?" % (_SOUND_FIELD, _SOUND_FIELD))
+_OUTCOME = pa.struct({"start": pa.int64(), "ends_open": pa.int64(), "lines": pa.int64(), "has_records": pa.bool_()})
+_BLOCKS = pa.schema({
+    "store": pa.string(),
+    "relative_path": pa.string(),
+    "length": pa.int64(),
+    "line_start": pa.int64(),
+    "closed": _OUTCOME,
+    "open": _OUTCOME,
+})
+_FILE = ["store", "relative_path"]
 _PARTS = "source_path string, part bigint, part_path string, size_bytes bigint"
 
 
@@ -53,61 +65,133 @@ def _rest_of_record(file: BinaryIO, is_open: bool) -> bytes:
 
 def _next_line_start(file: BinaryIO, position: int) -> int:
     if position == 0:
-        return 0
+        file.seek(0)
+        return len(codecs.BOM_UTF8) if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
     file.seek(position - 1)
     return position - 1 + len(file.readline())
 
 
-def _scan_blocks(batches: Iterable[pa.RecordBatch], source: FileStore) -> Iterator[pa.RecordBatch]:
-    """For each block in which a line starts: how those lines end if the first is outside quotes, and if inside."""
+def _header(file: BinaryIO) -> bytes:
+    """Read the first record, without a byte order mark."""
+    file.seek(_next_line_start(file, 0))
+    return _rest_of_record(file, is_open=False)
+
+
+def _field_count(record: bytes) -> int | None:
+    """None for broken quoting, and for blank lines without a record after them."""
+    is_sound = _FILLED_LINE.search(record) and _SOUND_RECORD.fullmatch(record)
+    return _QUOTED_TEXT.sub(b"", record).count(b",") + 1 if is_sound else None
+
+
+def _outcome(file: BinaryIO, start: int, lines: bytes, width: int | None, starts_open: bool) -> dict:
+    """Where a block's first record starts, how its lines end, how many records start in it and if one is sound."""
+    first = start + (len(_rest_of_record(io.BytesIO(lines), is_open=True)) if starts_open else 0)
+    file.seek(first)
+    has_records = False
+    while width and not has_records and file.tell() < start + len(lines):
+        has_records = _field_count(_rest_of_record(file, is_open=False)) == width
+    return {
+        "start": first,
+        "ends_open": int(_ends_open(lines, starts_open)),
+        "lines": len(_FILLED_LINE.findall(_QUOTED_TEXT.sub(b"x", lines[first - start :]))),
+        "has_records": has_records,
+    }
+
+
+def _scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block in which a line after the header starts: the outcome if that is outside quotes, and if inside."""
+    store = cache(FileStore)
     for block in (block for batch in batches for block in batch.to_pylist()):
-        with io.BufferedReader(source.open(block["relative_path"])) as file:
-            start, end = (_next_line_start(file, block.pop(edge)) for edge in ("start", "end"))
+        with io.BufferedReader(store(block["store"]).open(block["relative_path"])) as file:
+            width, header_end = _field_count(_header(file)), file.tell()
+            start, end = (max(_next_line_start(file, block.pop(edge)), header_end) for edge in ("start", "end"))
             file.seek(start)
-            lines = file.read(end - start)
-        if lines:
-            outcomes = {
-                "line_start": start,
-                "record_start_if_open": start + len(_rest_of_record(io.BytesIO(lines), is_open=True)),
-                "ends_open": int(_ends_open(lines, starts_open=False)),
-                "ends_open_if_open": int(_ends_open(lines, starts_open=True)),
-            }
-            yield pa.RecordBatch.from_pylist([block | outcomes])
+            if lines := file.read(end - start):
+                closed, opened = (_outcome(file, start, lines, width, starts_open) for starts_open in (False, True))
+                block |= {"line_start": start, "closed": closed, "open": opened}
+                yield pa.RecordBatch.from_pylist([block], _BLOCKS)
 
 
-def _part_bounds(blocks: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` of each file's numbered parts.
+def _part_bounds(files: DataFrame, part_bytes: int) -> DataFrame:
+    """Each file's numbered parts: ``start``, ``end``, the ``lines_before`` it and whether the file ``has_records``.
 
     A block either ends the same way however it starts, or hands on the state that it started in, or flips it. So the
     state after a block is that left by the last block of the first kind, flipped once for each flip since.
     """
-    in_order = Window.partitionBy("relative_path").orderBy("line_start")
-    flips, ends_open, if_open = F.col("flips"), F.col("ends_open"), F.col("ends_open_if_open")
+    starts = F.explode(F.sequence(F.lit(0), F.col("length"), F.lit(part_bytes))).alias("start")
+    blocks = (
+        files.select(*_FILE, "length", starts)
+        .withColumn("end", F.least(F.col("start") + part_bytes, "length"))
+        .repartition(_task_count(files), "relative_path", "start")
+        .mapInArrow(_scan_blocks, from_arrow_schema(_BLOCKS))
+    )
+    whole_file = Window.partitionBy(*_FILE)
+    in_order = whole_file.orderBy("line_start")
+    flips, ends_open, if_open = F.col("flips"), F.col("closed.ends_open"), F.col("open.ends_open")
     settled = F.last(F.when(ends_open == if_open, ends_open - flips), ignorenulls=True).over(in_order)
     starts_open = F.lag("is_open_after", default=False).over(in_order)
     return (
         blocks.withColumn("flips", F.count_if(ends_open > if_open).over(in_order))
         .withColumn("is_open_after", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
-        .withColumn("start", F.when(starts_open, F.col("record_start_if_open")).otherwise(F.col("line_start")))
-        .withColumn("block_end", F.coalesce(F.lead("line_start").over(in_order), "length"))
-        .where("start < block_end")
+        .withColumn("outcome", F.when(starts_open, F.col("open")).otherwise(F.col("closed")))
+        .where("outcome.lines > 0")
         .select(
-            "relative_path",
+            *_FILE,
             F.row_number().over(in_order).alias("part"),
-            "start",
-            F.coalesce(F.lead("start").over(in_order), "length").alias("end"),
+            "outcome.start",
+            F.coalesce(F.lead("outcome.start").over(in_order), "length").alias("end"),
+            (F.sum("outcome.lines").over(in_order) - F.col("outcome.lines")).alias("lines_before"),
+            F.max("outcome.has_records").over(whole_file).alias("has_records"),
         )
     )
 
 
+def _task_count(files: DataFrame) -> int:
+    return files.sparkSession.sparkContext.defaultParallelism
+
+
+def _part_content(store: FileStore, path: str, start: int, end: int) -> bytes:
+    with io.BufferedReader(store.open(path)) as file:
+        header = _header(file) if start else b""
+        file.seek(start)
+        return header + file.read(end - start)
+
+
+def _add_contents(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+    store = cache(FileStore)
+    for batch in batches:
+        contents, size = [], 0
+        for done, part in enumerate(batch.select([*_FILE, "start", "end"]).to_pylist(), 1):
+            contents.append(_part_content(store(part["store"]), part["relative_path"], part["start"], part["end"]))
+            size += len(contents[-1])
+            if size >= batch_bytes or done == len(batch):
+                yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def read_parts(files: DataFrame) -> DataFrame:
+    """Listed files of any size with their ``content``, in parts of about ``PART_BYTES``, for ``split_files``.
+
+    Only a file that needs several parts is scanned for their bounds. Contents are read last and never shuffled.
+    """
+    large = files.where(F.col("length") > PART_BYTES)
+    if large.isEmpty():
+        parts = files.withColumns(dict.fromkeys(("start", "end", "lines_before", "has_records"), F.lit(None)))
+    else:
+        parts = files.join(scratch.save(_part_bounds(large, PART_BYTES).drop("part")), _FILE, "left")
+    whole_file = {"start": F.lit(0), "end": F.col("length"), "lines_before": F.lit(0), "has_records": F.lit(False)}
+    parts = parts.withColumns({name: F.coalesce(name, value) for name, value in whole_file.items()})
+    with_content = parts.withColumn("content", F.lit(None).cast("binary")).schema
+    dealt = parts.repartition(_task_count(files), "relative_path", "start")
+    read = dealt.mapInArrow(partial(_add_contents, batch_bytes=PART_BYTES), with_content)
+    return read.drop("store", "length", "start", "end")
+
+
 def _copy_parts(batches: Iterable[pa.RecordBatch], source: FileStore, target: FileStore) -> Iterator[pa.RecordBatch]:
     for path, part, start, end in (bounds.values() for batch in batches for bounds in batch.to_pylist()):
         part_path = posixpath.join(posixpath.dirname(path), f"part-{part:06}", posixpath.basename(path))
-        with io.BufferedReader(source.open(path)) as file, target.create(part_path) as copy:
-            size = copy.write(_rest_of_record(file, is_open=False))
-            file.seek(max(start, size))
-            while file.tell() < end and (chunk := file.read(min(end - file.tell(), MEGABYTE))):
-                size += copy.write(chunk)
+        with target.create(part_path) as copy:
+            size = copy.write(_part_content(source, path, start, end))
         written = {"source_path": path, "part": part, "part_path": part_path, "size_bytes": size}
         yield pa.RecordBatch.from_pylist([written])
 
@@ -117,20 +201,12 @@ def split_csv_files(
 ) -> DataFrame:
     """Copy each CSV file below ``source`` to ``target`` in parts of about ``part_bytes``, and list the parts.
 
-    ``drop/orders.csv`` becomes ``drop/part-000001/orders.csv`` and so on: the name stays, so the loads take the parts
-    like any other deliveries. ``target`` must be empty, as parts left from a longer file would be loaded too.
+    ``drop/orders.csv`` becomes ``drop/part-000001/orders.csv`` and so on, for tools that read a file in one task; the
+    loads here need no such copy. ``target`` must be empty, as parts left from a longer file would be read too.
     """
     if filesystem.child_names(spark, target):
         raise JobError(f"The folder {target} for the parts is not empty.")
-    whole, parts = FileStore.at(spark, source), FileStore.at(spark, target)
-    tasks = spark.sparkContext.defaultParallelism
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(part_bytes))).alias("start")
-    blocks = (
-        files_below(spark, source, pattern)
-        .select("relative_path", "length", starts)
-        .withColumn("end", F.least(F.col("start") + part_bytes, "length"))
-        .repartition(tasks, "relative_path", "start")
-        .mapInArrow(partial(_scan_blocks, source=whole), _BLOCKS)
-    )
-    bounds = _part_bounds(blocks).repartition(tasks, "relative_path", "part")
-    return scratch.save(bounds.mapInArrow(partial(_copy_parts, source=whole, target=parts), _PARTS))
+    copy = partial(_copy_parts, source=FileStore.at(spark, source), target=FileStore.at(spark, target))
+    bounds = _part_bounds(files_below(spark, source, pattern), part_bytes)
+    bounds = bounds.select("relative_path", "part", "start", "end")
+    return scratch.save(bounds.repartition(_task_count(bounds), "relative_path", "part").mapInArrow(copy, _PARTS))

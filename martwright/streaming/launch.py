@@ -13,11 +13,7 @@ JOBS = {
     "weather-latest": (weather.keep_latest, ["weather_responses"], {}),
     "weather-hourly": (weather.keep_hourly, ["weather_responses"], {}),
     "weather-outages": (weather.watch_outages, ["weather_responses"], {}),
-    "fact-geography": (
-        orders.keep_geography_fact,
-        ["shop_orders"],
-        {"customers": "shop_customers", "past_orders": "shop_orders"},
-    ),
+    "fact-geography": (orders.keep_geography_fact, ["shop_orders"], {"customers": "shop_customers"}),
     "order-review-match": (orders.match_reviews, ["shop_orders", "shop_order_reviews"], {}),
 }
 

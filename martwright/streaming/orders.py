@@ -1,65 +1,40 @@
 """Keep order facts current from streams of orders and reviews."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.times import month_start, parse_time, period_name, time_slot
-from martwright.operators.distinct_counts import group_members, member_counts
-from martwright.operators.sizing import measured
-from martwright.plans import models
-from martwright.plans.models import GEOGRAPHY_COUNTS, GEOGRAPHY_GROUPS
-from martwright.session import cached, temporary_settings
-from martwright.sinks.warehouse import PERIOD, Warehouse, periods_of
+from martwright.functions.times import parse_time, time_slot
+from martwright.plans import geography_refresh
+from martwright.scratch import Scratch
+from martwright.sinks.keyed_log import KeyedLog, KeyedTable
+from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.batches import for_each_batch
 
 GEOGRAPHY = "fact_geography_streamed"
 MATCHES = "order_review_matches"
-REVIEW_LOG = "order_review_matches_reviews"
-
-# The ids seen so far outgrow any heap; RocksDB keeps them on disk and checkpoints only what changed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_LONGEST_MONTH = timedelta(days=31)
+
 _ORDER_KEY = ["order_id", "purchased_at"]
 _REVIEW_COLUMNS = ["order_id", "review_id", "review_score", "answered_at"]
 
 
 def keep_geography_fact(
-    orders: DataFrame,
-    customers: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    past_orders: DataFrame | None = None,
+    orders: DataFrame, customers: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the geography fact, with exact distinct counts, from a stream of orders and a static customers table.
 
-    Spark's state store remembers each group's ids, one small entry each, so a batch costs no more as history grows.
-    A stream cannot be probed for hot customers; ``past_orders`` is a table to find them in instead.
+    Each micro-batch is a batch of ``geography_refresh``. The customers are read once per start, with its first batch;
+    those that are new since the last start are then also matched with the earlier orders.
     """
-    buyers = measured(models.distinct_buyers(models.stg_customers(customers)))
-    pairs = models.int_orders_join_customers(models.stg_orders(orders), buyers, keys_from=past_orders)
-    counts = (
-        group_members(pairs.select("*", models.purchase_year()), GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS)
-        .groupBy(*GEOGRAPHY_GROUPS)
-        .agg(*member_counts(GEOGRAPHY_COUNTS))
-    )
 
-    def upsert(changed: DataFrame, _number: int) -> None:
-        table = warehouse.table(GEOGRAPHY)
-        rows = changed.unionByName(table.read()) if table.exists() else changed
-        table.replace(rows.groupBy(*GEOGRAPHY_GROUPS).agg(*(F.max(name).alias(name) for name in GEOGRAPHY_COUNTS)))
+    def update(batch: DataFrame, number: int) -> None:
+        nonlocal customers
+        if geography_refresh.refresh_fact(batch, customers, warehouse, number, GEOGRAPHY):
+            customers = customers.limit(0)
 
-    with temporary_settings(orders.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(counts, upsert, warehouse, GEOGRAPHY, every, output_mode="update")
+    return for_each_batch(orders, update, warehouse, GEOGRAPHY, every)
 
 
 def _match(orders: DataFrame, reviews: DataFrame, within: timedelta) -> DataFrame:
@@ -79,25 +54,6 @@ def _match(orders: DataFrame, reviews: DataFrame, within: timedelta) -> DataFram
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _purchase_months_concerned(events: DataFrame, within: timedelta) -> list[str]:
-    """For an order its own month; for a review, every month in which a purchase could match it."""
-    first = month_start(F.coalesce("purchased_at", F.col("answered_at") - F.lit(within)))
-    last = month_start(F.coalesce("purchased_at", "answered_at"))
-    spans = events.select(first.alias("first"), last.alias("last")).distinct()
-    months = spans.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return periods_of(months.select(period_name(F.col("month")).alias(PERIOD)))
-
-
-def _reviews_in_reach(logged: DataFrame, months: Sequence[str], within: timedelta) -> DataFrame:
-    """The distinct reviews that a purchase in one of the months could match."""
-    answered = F.col("answered_at")
-    starts = F.lit([f"{month}-01" for month in months]).cast("array<timestamp_ntz>")
-    reach = F.lit(_LONGEST_MONTH + within)
-    # The first condition follows from the second, but only it reaches the scan, which then skips the older batches.
-    recent = logged.where(answered >= F.array_min(starts))
-    return recent.where(F.exists(starts, lambda start: answered.between(start, start + reach))).distinct()
-
-
 def match_reviews(
     orders: DataFrame,
     reviews: DataFrame,
@@ -107,25 +63,20 @@ def match_reviews(
 ) -> StreamingQuery:
     """Keep a table of orders with the reviews answered at most ``within`` after purchase, and of those with none yet.
 
-    Spark's outer join of two streams needs watermarks, and would drop a late side. Instead the table itself remembers
-    the orders, a log remembers the reviews, and a batch matches anew the purchase months that it concerns.
+    Spark's outer join of two streams needs watermarks, and would drop a late side. Instead a log remembers both sides,
+    and a batch matches anew only the order ids that it has.
     """
     purchases = orders.select("order_id", parse_time("order_purchase_timestamp").alias("purchased_at"))
     answers = reviews.withColumn("answered_at", parse_time("review_answer_timestamp")).select(_REVIEW_COLUMNS)
     answers = answers.dropna(subset=["order_id", "answered_at"])
     events = purchases.dropna().unionByName(answers, allowMissingColumns=True)
-    purchase_period = period_name(F.col("purchased_at"))
+    log, table = KeyedLog(warehouse, f"{MATCHES}_events", ["order_id"]), KeyedTable(warehouse, MATCHES, ["order_id"])
 
     def update(batch: DataFrame, number: int) -> None:
-        table, log = warehouse.period_table(MATCHES), warehouse.batch_table(REVIEW_LOG)
-        with cached(batch):
-            log.write(batch.where(F.isnotnull("answered_at")).select(_REVIEW_COLUMNS), number)
-            touched = _purchase_months_concerned(batch, within)
-            stored = table.begin_update(batch.withColumn(PERIOD, purchase_period).schema)
-            stored_orders = stored.where(F.col(PERIOD).isin(touched)).select(_ORDER_KEY)
-            known_orders = stored_orders.union(batch.select(_ORDER_KEY).dropna()).distinct()
-            known_reviews = _reviews_in_reach(log.read().select(_REVIEW_COLUMNS), touched, within)
-            matches = _match(known_orders, known_reviews, within)
-            table.finish_update(matches.withColumn(PERIOD, purchase_period), touched)
+        log.append(batch, number)
+        with Scratch(warehouse.spark) as work:
+            known = work.save(log.look_up(log.batch(number)))
+            known_reviews = known.where(F.isnotnull("answered_at")).select(_REVIEW_COLUMNS).distinct()
+            table.append(_match(known.select(_ORDER_KEY).dropna().distinct(), known_reviews, within), number)
 
     return for_each_batch(events, update, warehouse, MATCHES, every)

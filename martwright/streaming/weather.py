@@ -11,6 +11,7 @@ from martwright.operators.picking import greatest_per_key
 from martwright.operators.timelines import event_spans, merge_spans
 from martwright.plans import weather_loads, weather_marts, weather_replies
 from martwright.session import cached
+from martwright.sinks.keyed_log import KeyedLog, KeyedTable
 from martwright.sinks.warehouse import PERIOD, Warehouse
 from martwright.streaming.batches import for_each_batch
 
@@ -18,6 +19,7 @@ RECORDS = "weather_records"
 RECORDS_QUARANTINE = "weather_records_quarantine"
 LATEST = "weather_latest"
 HOURLY = "weather_hourly"
+HOURLY_QUARANTINE = "weather_hourly_quarantine"
 OUTAGES = "weather_outages"
 
 
@@ -46,22 +48,22 @@ def keep_latest(responses: DataFrame, warehouse: Warehouse, every: str | None =
     return for_each_batch(responses, upsert, warehouse, LATEST, every)
 
 
-def keep_hourly(
-    responses: DataFrame, warehouse: Warehouse, every: str | None = None, period: str = "month"
-) -> StreamingQuery:
+def keep_hourly(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep temperature and humidity per city and hour, counting each reading once, with its latest values.
 
-    A correction can lower a maximum, which no running aggregate allows. So each batch is merged into the history of
-    readings, and the hours are worked out again for the periods that it changed.
+    A correction can lower a maximum, which no running aggregate allows. So readings are logged by city and hour, and a
+    batch works out again only the hours that it has readings for.
     """
+    hour = ["city_id", "hour_start"]
+    log, table = KeyedLog(warehouse, f"{HOURLY}_readings", hour), KeyedTable(warehouse, HOURLY, hour)
 
     def update(batch: DataFrame, number: int) -> None:
-        touched = weather_loads.merge_history(batch, warehouse, number, period)
-        readings = warehouse.period_table(weather_loads.HISTORY).read().where(F.col(PERIOD).isin(touched))
-        hours = weather_marts.hourly_summary(readings).withColumn(PERIOD, period_name(F.col("hour_start"), period))
-        table = warehouse.period_table(HOURLY)
-        table.begin_update(hours.schema)
-        table.finish_update(hours, touched)
+        with cached(weather_replies.examine(batch)) as examined:
+            warehouse.batch_table(HOURLY_QUARANTINE).write(weather_replies.rejections(examined), number)
+            readings = weather_replies.readings(examined)
+            log.append(readings.select(*weather_loads.HISTORY_COLUMNS, weather_marts.hour_start()), number)
+        current = weather_loads.latest_versions(log.look_up(log.batch(number)).drop("hour_start"))
+        table.append(weather_marts.hourly_summary(current), number)
 
     return for_each_batch(responses, update, warehouse, HOURLY, every)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators import joins
 from martwright.session import temporary_settings
+from martwright.sinks import keyed_log
 from martwright.sources import csv_content, deliveries
 
 
@@ -63,6 +64,7 @@ def plans_for_large_input(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "_MIN_PROBE_HITS", 3)
         patch.setattr(csv_content, "PIECE_LINES", 4)
         patch.setattr(deliveries, "_MOST_IDS_IN_A_FILTER", 3)
+        patch.setattr(keyed_log, "_MOST_KEYS_IN_A_FILTER", 3)
         with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             yield
 

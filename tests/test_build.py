@@ -1,8 +1,19 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.errors import BuildError, DataTestError, EmptyInputError, JobError, MissingInputError
-from martwright.plans import build, shop_files
+from martwright.errors import (
+    BuildError,
+    DataTestError,
+    EmptyInputError,
+    JobError,
+    MissingInputError,
+    UnreadableValueError,
+)
+from martwright.plans import build, shop_files, strict_publish
+from martwright.queries import models
+from martwright.sinks.warehouse import Warehouse
 from tests import made_up
 from tests.comparison import assert_rows, rows_of
 
@@ -109,3 +120,57 @@ def test_the_chain_stops_before_the_build_if_a_source_has_no_rows(warehouse, tmp
     with pytest.raises(EmptyInputError, match="SHOP_CUSTOMERS"):
         build.files_to_facts(folder, warehouse)
     assert not warehouse.table("SHOP_ORDERS").exists() and not warehouse.table("fact_orders").exists()
+
+
+def test_the_geography_fact_comes_sorted_by_its_groups_with_nulls_last(spark, tmp_path):
+    years, states, cities = (2017, 2018, None), ("AA", "BB", None), ("Zor", "alv", None)
+    groups = list(product(years, ("approved", "shipped"), states, cities))
+    times = {year: year and f"{year}-06-01 12:00:00" for year in years}
+    orders = [("o", f"{state}{city}", status, times[year]) for year, status, state, city in groups]
+    customers = [(f"{state}{city}", "p", None, city, state) for state, city in product(states, cities)]
+    for name, rows in {"shop_orders": orders[::-1], "shop_customers": customers[::-1]}.items():
+        made_up.write_table(tmp_path / f"{name}.parquet", name, rows)
+    assert [row[:4] for row in models.fact_orders_geography(spark, str(tmp_path)).collect()] == groups
+
+
+def test_a_reopened_warehouse_has_all_six_models_and_its_views_follow_its_own_sources(spark, warehouse):
+    load_sources(warehouse)
+    build.build_models(warehouse)
+    later = Warehouse.reopen(spark.newSession(), warehouse.location, f"{warehouse.schema}_later")
+    assert [later.spark.table(f"{later.schema}.{name}").count() for name in build.UPSTREAM] == [5, 2, 4, 3, 2, 1]
+    load_sources(later, orders=[("o5", "c1", "approved")])
+    assert build.refresh_facts(later) == {"fact_orders": 3, "fact_orders_geography": 2}
+
+
+def delivery(folder: str, order: str = "o1,c1,shipped,2018-06-01 12:00:00", customer: str = "c1,04120") -> dict:
+    return {
+        f"{folder}/shop_orders_dataset.csv": f"order_id,customer_id,order_status,order_approved_at\n{order}",
+        f"{folder}/shop_customers_dataset.csv": f"customer_id,customer_zip_code_prefix\n{customer}",
+    }
+
+
+@pytest.mark.parametrize("fault", [{"order": "o1,,,\ncut"}, {"order": "o1,c1,canceled,soon"}, {"customer": "c1,none"}])
+def test_the_strict_chain_stops_before_it_replaces_a_table(warehouse, tmp_path, fault):
+    with pytest.raises(UnreadableValueError):
+        build.files_to_facts(made_up.write_files(tmp_path, delivery(".", **fault)), warehouse, strict=True)
+    assert warehouse.stored_names() == []
+
+
+def test_faulty_deliveries_are_reported_and_kept_out_or_stop_the_run(warehouse, tmp_path):
+    files = delivery("good") | delivery("zip", customer="c1,none") | delivery("both", "o2,c1,shipped,soon", "c0,1\nc1")
+    folder = made_up.write_files(tmp_path, files)
+    outcomes, tests = strict_publish.publish_sound_deliveries(folder, warehouse)
+    assert_rows(
+        outcomes,
+        [
+            ("good", "published", 0, 0, 1, 1, 1),
+            ("zip", "bad_zip", 0, 1, 0, 0, 0),
+            ("both", "malformed_record", 1, 0, 0, 0, 0),
+        ],
+    )
+    assert_rows(warehouse.read(strict_publish.FAULTS).select("raw_value"), [("none",), ("soon",), ("c1",)])
+    assert tests.count() == 6
+    made_up.write_files(tmp_path, delivery("new"))
+    with pytest.raises(DataTestError):
+        strict_publish.publish_sound_deliveries(folder, warehouse, stop_on_fault=True)
+    assert warehouse.read("SHOP_ORDERS").count() == 1

@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from martwright.errors import JobError, MissingColumnError, MissingInputError
 from martwright.session import report_frame
 from martwright.sinks.csv_files import write_csv
-from martwright.sources import csv_content
+from martwright.sources import csv_content, large_csv
 from martwright.sources.csv_files import read_csv
 from martwright.sources.deliveries import read_delivery_folder
 from martwright.sources.large_csv import split_csv_files
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, connect, rows_of
 from tests.made_up import ODD_TEXTS, csv_bytes, write_files
 
 AWKWARD_CHARACTERS = 'ab ,"\n\r\\é#'
@@ -119,16 +119,34 @@ def test_the_parts_of_a_file_hold_its_records_and_are_of_even_size(spark, tmp_pa
     assert records == rows
 
 
-def test_cutting_changes_no_line_even_of_files_with_broken_quoting(spark, tmp_path):
+def whole_files(spark, files: dict[str, bytes]):
+    return report_frame(spark, list(files.items()), "base_name string, content binary")
+
+
+def numbered_lines(contents) -> list[tuple]:
+    pieces = csv_content.split_files(contents, "UTF-8").selectExpr("*", "posexplode_outer(lines)")
+    return rows_of(pieces.selectExpr("base_name", "header", "col", "lines_before + pos", "has_records"))
+
+
+def test_cutting_changes_no_line_even_of_files_with_broken_quoting(spark, tmp_path, monkeypatch):
     files = {f"{number}.csv": f"a,b\n{text}" for number, text in enumerate(random_texts(40, 120, 'aa,,""\n\n\r'))}
-    files |= {"long field.csv": '\n\na,b\n1,"' + "x\n" * 50 + '"\n2,3', "header only.csv": "a,b"}
+    files |= {"long field.csv": '\n\na,b\n1,"' + "x\n" * 50 + '"\n2,3', "header only.csv": "a,b" * 9, "none.csv": ""}
+    files |= {"marked.csv": '\ufeff"a\n",b\n' + "\n" * 40 + "late\n" * 9 + "1,2", "broken.csv": 'a"b\n' + "1\n" * 20}
     source, target = write_files(tmp_path / "in", files), str(tmp_path / "out")
     assert split_csv_files(spark, source, target, part_bytes=16).count() > 2 * len(files)
 
-    def lines(folder):
-        split_files = csv_content.split_files(read_delivery_folder(spark, folder), "UTF-8")
-        return rows_of(split_files.selectExpr("base_name", "header", "explode(lines)"))
-
-    assert_rows(lines(target), lines(source))
+    whole = numbered_lines(whole_files(spark, {name: text.encode() for name, text in files.items()}))
+    copied = numbered_lines(large_csv.read_parts(read_delivery_folder(spark, target)))
+    assert_rows([line[:3] for line in copied], [line[:3] for line in whole if line[2] is not None])
+    monkeypatch.setattr(large_csv, "PART_BYTES", 16)
+    assert_rows(numbered_lines(large_csv.read_parts(read_delivery_folder(spark, source))), whole)
     with pytest.raises(JobError, match="not empty"):
         split_csv_files(spark, source, target)
+
+
+def test_the_generated_exports_read_by_byte_range_as_they_do_whole(spark, data_dir, tmp_path, monkeypatch):
+    blocks = connect(data_dir).sql("SELECT list(content ORDER BY block_id) FROM large_file_blocks GROUP BY path")
+    files = {f"{number}.csv": b"".join(contents) for number, (contents,) in enumerate(blocks.fetchall())}
+    monkeypatch.setattr(large_csv, "PART_BYTES", 3_000)
+    parts = large_csv.read_parts(read_delivery_folder(spark, write_files(tmp_path, files)))
+    assert_rows(numbered_lines(parts), numbered_lines(whole_files(spark, files)))

@@ -13,7 +13,7 @@ from martwright import queries
 from martwright.learning import orders, passengers, recommendations, reviews
 from martwright.plans import customers, geography, logistics
 from martwright.queries import audits, cross_checks, estimates, inputs, marts
-from martwright.session import report_frame
+from martwright.session import report_frame, temporary_settings
 from martwright.sources.tables import read_table
 from tests import made_up
 from tests.comparison import assert_rows, connect, rows_of, run_selected
@@ -215,10 +215,27 @@ def test_topics_separate_planted_themes(spark):
         for theme, words in themes.items()
     ]
     table = made_up.table(spark, "shop_order_reviews", [*rows, ("r", "no words", 5, None, "?!"), ("r", "no message")])
-    found = reviews.topics(table, topic_count=2).select("order_id", "topic", "topic_words").distinct().collect()
-    assert sorted(row.order_id for row in found) == ["no words", "pa", "zo"]
-    for theme, topic, words in found:
-        assert set(words.split()) <= set(themes[theme]) if topic else theme == "no words"
+    found = reviews.topics(table, topic_count=2).drop("review_id", "topic_share").distinct().collect()
+    assert sorted(row.order_id for row in found) == ["no message", "no words", "pa", "zo"]
+    for theme, topic, words, reason in found:
+        assert set(words.split()) <= set(themes[theme]) if topic else reason == theme.replace(" ", "_")
+
+
+def test_every_review_gets_a_topic_or_a_reason_whatever_the_order_of_the_rows(spark, data_dir):
+    table = read_table(spark, data_dir, "shop_order_reviews")
+    found = rows_of(reviews.topics(table))
+    assert len(found) == table.distinct().count() and all((row[2] is None) != (row[5] is None) for row in found)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+        assert_rows(reviews.topics(table.orderBy(F.desc("review_comment_message"))), found)
+
+
+def test_a_state_with_only_old_orders_is_still_forecast(spark):
+    days = [date(2019, 9, 1) + timedelta(number) for number in range(30)]
+    rows = [("old", "c1", None, "2011-01-01 12:00:00"), *((str(day), "c2", None, f"{day} 12:00:00") for day in days)]
+    states = made_up.table(spark, "shop_customers", [("c1", "p", None, None, "OLD"), ("c2", "p", None, None, "NEW")])
+    forecast = orders.forecast_order_volume(made_up.table(spark, "shop_orders", rows), states, date(2019, 10, 1))
+    least = dict(rows_of(forecast.groupBy("customer_state").agg(F.min("predicted_orders"))))
+    assert 0 < least["OLD"] < 0.01 and least["NEW"] > 0.5
 
 
 @pytest.mark.parametrize("name", sorted(queries.by_name().keys() - set(cross_checks.names())))

@@ -4,7 +4,8 @@ import pytest
 
 from martwright.errors import JobError
 from martwright.plans import geography_refresh, order_versions
-from martwright.sinks.warehouse import PeriodTable
+from martwright.sinks import keyed_log
+from martwright.sinks.warehouse import PeriodTable, Warehouse
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import Stop
@@ -34,6 +35,34 @@ def test_merged_orders_survive_a_stop_a_repeat_and_an_older_file(spark, warehous
     assert_rows(quarantine.select("reason"), [("no_order_id",), ("wrong_field_count",)])
 
 
+def test_the_status_history_starts_from_the_status_that_a_file_corrects(spark):
+    stored = [("o1", "c", "shipped", JUNE), ("o1", "c", "created"), ("o3", "c", "same")]
+    source = made_up.table(spark, "shop_orders", stored)
+    first = order_file(spark, 1, "o1,delivered,", "o2,created,", "o3,same,")
+    second = order_file(spark, 2, "o1,canceled,")
+    at = [file.first().arrived_at for file in (first, second)]
+    assert_rows(
+        order_versions.status_history(source, first.union(second)),
+        [
+            ("o1", 1, "shipped", None, at[0]),
+            ("o1", 2, "delivered", at[0], at[1]),
+            ("o1", 3, "canceled", at[1], None),
+            ("o2", 1, "created", at[0], None),
+            ("o3", 1, "same", None, None),
+        ],
+    )
+
+
+def test_a_keyed_table_merges_its_runs_and_shows_each_key_as_its_last_batch_left_it(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_log, "RUNS_PER_LEVEL", 2)
+    table = keyed_log.KeyedTable(warehouse, "t", ["key"])
+    for batch in (0, 1, 2, 3, 3, 4):
+        table.append(spark.sql(f"SELECT explode(array(NULL, NULL, {batch})) AS key, {batch} AS value"), batch)
+    current = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location).read("t")
+    assert_rows(current, [(None, 4), (None, 4), *((batch, batch) for batch in range(5))])
+    assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
+
+
 BATCHES = {
     1: ([("o1", "c1", "shipped", JUNE), ("o2", "c2", "shipped", JUNE)], [("c1", "p1", None, "tarvel")]),
     2: ([("o1", "c1", "shipped", JUNE), ("o3", "c1", "shipped", None)], [("c2", "p1", None, "tarvel")]),

@@ -85,7 +85,7 @@ def test_only_lookup_rows_whose_whole_key_is_hot_are_copied(spark, monkeypatch):
     many = spark.range(900).selectExpr("'all' AS shelf", "int(if(id % 3 = 0, 0, id)) AS block", "id")
     few = spark.range(900).selectExpr("'all' AS shelf", "id AS block")
     lookups, join = [], type(many).join
-    monkeypatch.setattr(type(many), "join", lambda left, right, *rest: lookups.append(right) or join(left, right, *rest))
+    monkeypatch.setattr(type(many), "join", lambda *arguments: lookups.append(arguments[1]) or join(*arguments))
     assert joins.skew_join(many, few, ["shelf", "block"]).count() == 900
     assert rows_of(lookups[0].groupBy("block").count().where("count > 1").select("block")) == [(0,)]
 

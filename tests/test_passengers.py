@@ -4,6 +4,8 @@ import pytest
 
 from martwright.errors import JobError, MissingColumnError, MissingInputError, UnreadableValueError
 from martwright.plans import passengers
+from martwright.sources import large_csv
+from martwright.sources.listing import files_at
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import write_files
@@ -58,3 +60,24 @@ def test_a_file_that_lacks_a_column_is_rejected_whole_and_reported(warehouse, tm
     assert_rows(report.select("path", "missing_columns"), [("b/passengers.csv", ["Age", "Survived"])])
     with pytest.raises(MissingColumnError, match="b/passengers.csv lacks the columns Age, Survived"):
         passengers.load_files(folder, warehouse, strict=True)
+
+
+def test_malformed_records_are_set_aside_or_stop_a_strict_job(spark, warehouse, tmp_path):
+    folder = write_files(tmp_path / "in", {"passengers.csv": "Name,Sex,Age,Survived\nTev,male,20,1\nCut off\nIla,,,,1"})
+    target, malformed = str(tmp_path / "out"), [(2, "Cut off"), (3, "Ila,,,,1")]
+    with pytest.raises(UnreadableValueError, match="of passengers.csv is malformed"):
+        passengers.export_clean(spark, folder, target, strict=True)
+    with pytest.raises(UnreadableValueError, match="is malformed"):
+        passengers.load_files(folder, warehouse, strict=True)
+    assert not (tmp_path / "out").exists() and not warehouse.table(passengers.PASSENGERS).exists()
+    assert passengers.export_clean(spark, folder, target) == passengers.load_files(folder, warehouse) == 1
+    for aside in (spark.read.json(f"{target}/_malformed/part-*"), warehouse.read(passengers.MALFORMED)):
+        assert_rows(aside.select("record_number", "raw_record"), malformed)
+    assert_rows(passengers.read_clean(spark, target), [("Tev", "male", 20.0, "Yes")])
+
+
+def test_one_large_list_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "PART_BYTES", 1_000)
+    source = write_files(tmp_path, {"list": "Name,Sex,Age,Survived\n" + '"Orlam,\nTev",male,20,1\n' * 1_000}) + "/list"
+    assert large_csv.read_parts(files_at(spark, source, "*")).selectExpr("spark_partition_id()").distinct().count() > 1
+    assert passengers.export_clean(spark, source, str(tmp_path / "out"), strict=True) == 1_000

@@ -1,17 +1,21 @@
 import hashlib
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import filesystem
 from martwright.errors import EmptyInputError, MissingInputError
 from martwright.plans import delivery_checks, shop_files
-from martwright.plans.shop_tables import SHOP_FEED
+from martwright.plans.shop_tables import COLUMNS, SHOP_FEED
 from martwright.scratch import Scratch
 from martwright.session import temporary_settings
-from martwright.sinks.warehouse import BatchTable
+from martwright.sinks.warehouse import BatchTable, Warehouse
+from martwright.sources import large_csv
 from martwright.sources.deliveries import Feed, read_delivery_folder, store_split
 from tests import made_up
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.made_up import Stop, arrival, write_files
 
 ORDERS, SELLERS = "shop_orders_dataset.csv", "shop_sellers_dataset.csv"
@@ -86,16 +90,70 @@ def test_the_ledger_lets_each_path_in_once_and_waits_for_empty_files(warehouse,
 
 
 def test_files_that_are_unlisted_or_already_loaded_are_never_opened(spark, warehouse, tmp_path):
-    too_long = "id\n" + "1\n" * 100
     root = tmp_path / "in +é%20"
-    folder = write_files(root, {f"a+b %41/{ORDERS}": too_long})
+    folder = write_files(root, {f"a+b %41/{ORDERS}": "id\n1"})
     shop_files.append_new_files(folder, warehouse)
-    write_files(root, {f"ü 😀/{ORDERS}": "id\n2", "export.zip": too_long})
-    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
-        assert shop_files.append_new_files(folder, warehouse) == {"SHOP_ORDERS": 1}
+    write_files(root, {f"ü 😀/{ORDERS}": "id\n2", "export.zip": "id\n3"})
+    only_the_new_can_be_opened = F.when(F.col("folder") == "ü 😀", F.col("relative_path")).otherwise("nowhere")
+    arrivals = read_delivery_folder(spark, folder).withColumn("relative_path", only_the_new_can_be_opened)
+    assert shop_files.append_new_files(arrivals, warehouse) == {"SHOP_ORDERS": 1}
     assert_rows(warehouse.read("LOADED_FILES").select("FILE_NAME"), [(f"a+b %41/{ORDERS}",), (f"ü 😀/{ORDERS}",)])
 
 
+def test_a_folder_gives_what_a_table_of_its_files_gives_whatever_their_names_and_sizes(spark, tmp_path, monkeypatch):
+    files = {
+        f"a/{ORDERS}": b"id,note\n" + b'1,"s\xe3o\nsecond line"\n' * 100 + b"cut off",
+        f"_late/{ORDERS}": "id\nsão",
+        f".b/deep/er/{ORDERS}": "id\n3",
+        f"only empty/{ORDERS}": "",
+    }
+    monkeypatch.setattr(large_csv, "PART_BYTES", 200)
+
+    def results(arrivals, name):
+        replaced, appended = Warehouse.temporary(spark), Warehouse.temporary(spark)
+        assert shop_files.replace_tables(arrivals, replaced, skip_empty=True) == {"SHOP_ORDERS": 102}
+        shop_files.append_new_files(arrivals, appended)
+        reports = (
+            replaced.read("SHOP_ORDERS"),
+            replaced.read(shop_files.QUARANTINE),
+            shop_files.ledger_audit(appended),
+            delivery_checks.completeness(arrivals, TWO_TABLES),
+            delivery_checks.transcode(arrivals, str(tmp_path / name)),
+        )
+        return [rows_of(report.drop("file_id")) for report in reports]
+
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        from_folder = results(read_delivery_folder(spark, write_files(tmp_path / "in", files)), "from folder")
+    table = made_up.table(spark, "landed_files", [arrival(number, *file) for number, file in enumerate(files.items())])
+    for found, expected in zip(from_folder, results(table, "from table")):
+        assert_rows(found, expected)
+    assert ("only empty", ORDERS, "empty", 0, 0, False) in from_folder[3]
+    assert read_delivery_folder(spark, str(tmp_path / "in"), exclude="^[._]").count() == 2
+
+
+def test_files_without_a_header_can_be_set_aside_while_sound_ones_load(warehouse, tmp_path):
+    files = {f"{number}/{ORDERS}": ",".join(f"v{number}_{place}" for place in range(8)) for number in range(1_260)}
+    folder = write_files(tmp_path, files | {SELLERS: "seller_id\ns1", ORDERS: "note,order_id\nx,o1"})
+    loaded = shop_files.append_new_files(folder, warehouse, replace(SHOP_FEED, known_columns=COLUMNS))
+    assert loaded == {"SHOP_ORDERS": 1, "SHOP_SELLERS": 1}
+    assert_rows(warehouse.read(shop_files.QUARANTINE).groupBy("reason").count(), [("no_header", 1_260)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_load_leaves_no_scratch_files_and_one_with_nothing_new_writes_nothing(spark, tmp_path):
+    def stored():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "tables").rglob("*")}
+
+    shared, warehouse = spark.conf.get("spark.checkpoint.dir"), Warehouse(spark, "tidy", str(tmp_path / "tables"))
+    folder = write_files(tmp_path / "in", {f"a/{ORDERS}": "id\n1", f"b/{ORDERS}": "", f"c/{ORDERS}": "id\nbad,row"})
+    scratch_before = filesystem.child_names(spark, shared)
+    shop_files.replace_tables(folder, Warehouse(spark, "tidy_too", str(tmp_path / "other")), skip_empty=True)
+    shop_files.append_new_files(folder, warehouse)
+    tables_before = stored()
+    assert shop_files.append_new_files(folder, warehouse) == {}
+    assert stored() == tables_before and filesystem.child_names(spark, shared) == scratch_before
+
+
 def test_a_stop_between_loading_and_recording_neither_loses_nor_doubles_rows(spark, warehouse, stop_once):
     first = [arrival(1, f"a/{ORDERS}", "id\n1\nbad,row"), arrival(2, f"a/{SELLERS}", "id\nwithdrawn")]
     later = [arrival(3, f"b/{ORDERS}", "id\n2"), arrival(4, f"a/{SELLERS}", "")]
@@ -120,11 +178,36 @@ def test_transcoding_stores_copies_and_leaves_the_input(spark, tmp_path):
     assert (tmp_path / "in/a" / SELLERS).read_bytes() == content
 
 
-def test_freshness_tells_a_silent_sender_from_a_lagging_load(spark):
-    arrivals = [arrival(1, "a/old.csv", ""), arrival(900, "a/loaded.csv", ""), arrival(901, "a/waiting.csv", "")]
-    now = arrivals[-1][3]
-    feed = Feed({f"{name}.csv": name for name in ("old", "loaded", "waiting", "never")})
-    ledger = made_up.table(spark, "loaded_files", [("a/loaded.csv", now)])
-    report = delivery_checks.freshness(made_up.table(spark, "landed_files", arrivals), ledger, feed, as_of=now)
-    expected = [("old", 1, "silent"), ("loaded", 0, "fresh"), ("waiting", 1, "behind"), ("never", 0, "silent")]
-    assert_rows(report.select("table_name", "paths_not_loaded", "status"), expected)
+def test_freshness_sees_a_silent_sender_an_old_backlog_and_a_stop_of_the_whole_feed(spark):
+    files = {1: "a/old.csv", 2: "a/backlog.csv", 900: "b/backlog.csv", 901: "a/loaded.csv", 902: "b/loaded.csv"}
+    arrivals = [*(arrival(hour, path, "id\n1") for hour, path in files.items()), arrival(3, "empty/loaded.csv", "")]
+    at = {row[0]: row[3] for row in arrivals}
+    feed = Feed({f"{name}.csv": name for name in ("old", "backlog", "loaded", "never")})
+    ledger = made_up.table(spark, "loaded_files", [("b/backlog.csv", at[902]), ("a/loaded.csv", at[902])])
+
+    def report(as_of):
+        return delivery_checks.freshness(made_up.table(spark, "landed_files", arrivals), ledger, as_of, feed)
+
+    assert_rows(
+        report(at[902]).select("table_name", "paths_not_loaded", "empty_paths", "waiting_since", "status"),
+        [
+            ("old", 1, 0, at[1], "silent"),
+            ("backlog", 1, 0, at[2], "behind"),
+            ("loaded", 1, 1, at[902], "fresh"),
+            ("never", 0, 0, None, "silent"),
+        ],
+    )
+    assert_rows(report(at[902] + timedelta(days=8)).select("status"), [("silent",)] * 4)
+
+
+def test_header_drift_reports_a_repeated_column_and_a_broken_header(spark):
+    sound = ",".join(COLUMNS["SHOP_SELLERS"])
+    headers = {"sound": sound, "none": "", "twice": f"{sound},SELLER_CITY", "broken": f'{sound}"'}
+    arrivals = [arrival(number, f"{name}/{SELLERS}", text) for number, (name, text) in enumerate(headers.items())]
+    assert_rows(
+        delivery_checks.header_drift(made_up.table(spark, "landed_files", arrivals)).drop("table_name"),
+        [
+            (f"twice/{SELLERS}", [], [], ["SELLER_CITY"], False, False),
+            (f"broken/{SELLERS}", None, None, None, None, True),
+        ],
+    )

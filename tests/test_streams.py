@@ -1,6 +1,8 @@
 """Each stream, fed in several batches and killed once after writing one, must end with the tables of a single pass."""
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,3 +72,48 @@ def test_every_reply_ends_in_exactly_one_of_table_and_quarantine(spark, warehous
     stored_ids = loaded.select("response_id").union(rejected.select("response_id"))
     assert_rows(stored_ids, source.select("response_id").collect())
     assert rejected.select(source.columns).exceptAll(source).isEmpty()
+
+
+def history_rows(name: str, numbers: range) -> list[tuple]:
+    time = "2018-06-15 12:00:00"
+    row = {
+        "shop_orders": lambda n: (f"o{n}", f"c{n}", "shipped", time),
+        "shop_customers": lambda n: (f"c{n}", f"p{n}", None, "tarvel"),
+        "shop_order_reviews": lambda n: (f"r{n}", f"o{n}", 5, None, None, None, time),
+        "weather_responses": lambda n: (n, "tarvel", datetime(2018, 6, 15), json.dumps(made_up.reply(city_id=n))),
+    }[name]
+    return list(map(row, numbers))
+
+
+def rows_moved(spark, action) -> int:
+    """The rows that all stages of an action shuffle or write."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    submitted = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages = map(context.statusStore().lastStageAttempt, submitted)
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["weather-hourly", "order-review-match", "fact-geography"])
+def test_a_batch_of_one_row_moves_only_a_few_rows_of_a_long_history(spark, warehouse, tmp_path, job):
+    _, streamed, static = launch.JOBS[job]
+    for name in (*streamed, *static.values()):
+        (tmp_path / f"{name}.parquet").mkdir()
+        made_up.write_table(tmp_path / f"{name}.parquet/history.parquet", name, history_rows(name, range(3_000)))
+    name = streamed[-1]
+    made_up.write_table(tmp_path / "late.parquet", name, history_rows(name, range(7, 8)))
+
+    def take_in_one_row():
+        os.link(tmp_path / "late.parquet", tmp_path / f"{name}.parquet/late.parquet")
+        running.processAllAvailable()
+
+    running = launch.start(job, str(tmp_path), warehouse, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        assert 0 < rows_moved(spark, take_in_one_row) < 50
+    finally:
+        running.stop()

@@ -68,12 +68,14 @@ def test_an_update_rewrites_only_its_periods(warehouse):
         assert_rows(each.read("t"), [(1, "2017"), (20, "2018"), (4, "2020")])
 
 
-def test_an_unfinished_update_is_undone_by_the_next(warehouse, stop_once):
+def test_an_unfinished_update_is_never_read_and_is_undone_by_the_next(warehouse, stop_once):
     update(warehouse.period_table("t"), [(1, "2017"), (2, "2018")], [])
     stop_once(PeriodTable, "_register_partitions")
     with pytest.raises(Stop):
         update(warehouse.period_table("t"), [(9, "2019")], ["2018"])
 
+    for each in (warehouse, reopened(warehouse)):
+        assert_rows(each.read("t"), [(1, "2017"), (2, "2018")])
     table = reopened(warehouse).period_table("t")
     update(table, [(10, "2017")], ["2017"])
     assert_rows(table.read(), [(10, "2017"), (2, "2018")])

@@ -125,3 +125,13 @@ def test_history_batches_may_come_in_any_order_and_twice(spark, warehouse):
     assert_rows(warehouse.read(weather_loads.HISTORY_QUARANTINE).select("response_id"), [(11,)])
     with pytest.raises(JobError, match="not partitioned by day"):
         weather_loads.merge_history(first, warehouse, batch=3, period="day")
+
+
+def test_a_malformed_weather_record_is_set_aside_or_stops_a_strict_load(warehouse, tmp_path):
+    records = "tarvel,20.5,60,mist,2018-03-04T05:06:07Z\ntarvel,cut off"
+    folder = write_files(tmp_path, {"weather.csv": f"{HEADER}\n{records}"})
+    with pytest.raises(UnreadableValueError, match="Record 2 of ./weather.csv is malformed"):
+        weather_loads.load_delivered_csv(folder, warehouse, strict=True)
+    assert not warehouse.table(weather_loads.WEATHER).exists()
+    assert weather_loads.load_delivered_csv(folder, warehouse) == 1
+    assert_rows(warehouse.read(weather_loads.MALFORMED).select("raw_record"), [("tarvel,cut off",)])
