@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order: twice, once or not at all, as the mix takes them. None without words is taken."""
+    """The documents in training order, each as often as the mix takes it. One without words is never taken."""
     curriculum = mixing.Curriculum.in_rotation(queries.SOURCE_CURVES)
     return mixing.training_order(mixing.schedule(docs, curriculum, queries.MIX_BUDGET, queries.MAX_EPOCHS))
 
