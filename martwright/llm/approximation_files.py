@@ -44,7 +44,7 @@ def _approximate(ids: np.ndarray, vectors: np.ndarray, cells_per_dimension: int)
 def _read_until_certain(
     vectors: np.ndarray, query: np.ndarray, at_least: np.ndarray, at_most: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that had to be read to know the ``count`` highest scores and all that tie with them, and their scores."""
+    """The rows that had to be read to know the ``count`` highest scores and all their ties, with their scores."""
     hopeful = np.flatnonzero(at_most >= np.partition(at_least, -count)[-count])
     hopeful = hopeful[np.argsort(-at_most[hopeful])]
     scores = vectors[hopeful[:count]] @ query

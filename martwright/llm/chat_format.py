@@ -55,7 +55,8 @@ class ChatFormat:
         found = []
         for turn in re.finditer(self.turn_pattern, formatted, re.DOTALL):
             role = turn.groupdict().get("role")
-            found.append((turn.lastgroup if role is None else self.unescaped(role), self.unescaped(turn[turn.lastgroup])))
+            content = self.unescaped(turn[turn.lastgroup])
+            found.append((turn.lastgroup if role is None else self.unescaped(role), content))
         return found
 
 
@@ -129,7 +130,8 @@ def format_conversations(
 
     def render_parts(roles: pa.Array, contents: pa.Array, before: pa.Array, total: pa.Array) -> pa.Array:
         texts, masks = [], []
-        for its_roles, its_contents, *place in zip(*(column.to_pylist() for column in (roles, contents, before, total))):
+        parts = zip(*(column.to_pylist() for column in (roles, contents, before, total)))
+        for its_roles, its_contents, *place in parts:
             said = zip(map(chat_format.escaped, its_roles), map(chat_format.escaped, its_contents))
             text, spans = render([{"role": role, "content": content} for role, content in said], *place)
             texts.append(text)
@@ -180,4 +182,5 @@ def read_back(formatted: DataFrame, chat_format: ChatFormat = INSTRUCTION_BRACKE
     formatted = formatted.select(F.col("conv_id").cast("long"), "part", "parts", "text", "loss_spans")
     in_parts = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     digest = partial(_digest_all, chat_format=chat_format)
-    return formatted.where("parts = 1").mapInArrow(digest, _DIGEST_COLUMNS).union(in_parts.mapInArrow(digest, _DIGEST_COLUMNS))
+    whole = formatted.where("parts = 1")
+    return whole.mapInArrow(digest, _DIGEST_COLUMNS).union(in_parts.mapInArrow(digest, _DIGEST_COLUMNS))

@@ -97,7 +97,7 @@ unlicense | unencumbered | this is free and unencumbered software released into
 cc0-1.0 | waived | has waived all copyright and related or neighbou?ring rights
 blessing | blessing | in place of a legal notice here is a blessing
 beerware | beer | you can buy (?:me|us) a beer in return
-fsfap | royalty | copying and distribution of this file with or without modification are permitted in any medium without royalty
+fsfap | royalty | of this file with or without modification are permitted in any medium without royalty
 fsful | unlimited | gives unlimited permission to copy (?:and or )?distribute
 mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public LICENSE VERSION2 0
 mpl-1.1 | mozilla | the contents of this file are subject to the mozilla public LICENSE VERSION1 1

@@ -93,7 +93,7 @@ def _source_demands(sources: DataFrame, curriculum: Curriculum, budget: float, m
 
 
 def _position(tokens: Column, demand: Column, overall: Column) -> Column:
-    """The tokens of all sources that are due when ``tokens`` of one source are: its demand inverted, then the overall."""
+    """The tokens of all sources that are due by the time that ``tokens`` of one source are."""
     segment = F.least(F.size(F.filter(demand["due"], lambda due: due < tokens)), F.size(demand["due"]) - 1) - 1
     first, last, rest = demand["rates"][segment], demand["rates"][segment + 1], tokens - demand["due"][segment]
     # The root of first * x + (last - first) * x^2 / 2 = rest, in the form that also holds for a flat segment.
@@ -110,7 +110,7 @@ def schedule(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``document`` (all its columns), ``size``, ``source_size``, ``target``, ``positions``.
+    """Per row of ``docs``: ``document`` (all its columns), ``size``, ``source_size``, ``target`` and ``positions``.
 
     The sources share ``budget`` times the size of the corpus. None gives more than ``max_epochs`` times its own size;
     the excess is shared by weight among the others, and lapses if they have all run out. ``positions`` says for each

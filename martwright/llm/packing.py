@@ -75,7 +75,7 @@ def _slots(spark: SparkSession, plan: Mapping[Configuration, int]) -> DataFrame:
 def place_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` (from 0) and its ``offset`` there, without gaps.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` and is read twice, so store it first. Every row gets a place of
+    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` and is read twice, so store it. Every row gets a place of
     its own, repeated rows too. Which pieces of equal length meet depends on ``seed``, not on the order of the rows.
     Sequences are numbered by configuration; shuffle them before training.
     """

@@ -33,7 +33,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pc.utf8_replace_slice(vocabulary, length, np.iinfo(np.int32).max, STEM_MARK) for length in _STEM_LENGTHS
             ]
             for spellings, least_length in zip([vocabulary, *stems], (1, *_STEM_LENGTHS)):
-                is_usable = pc.and_(pc.utf8_is_alpha(vocabulary), pc.greater_equal(pc.utf8_length(vocabulary), least_length))
+                is_long_enough = pc.greater_equal(pc.utf8_length(vocabulary), least_length)
+                is_usable = pc.and_(pc.utf8_is_alpha(vocabulary), is_long_enough)
                 usable = words.where(is_usable.to_numpy(zero_copy_only=False)[words.values])
                 coded = spellings.dictionary_encode()
                 terms = Ragged(coded.indices.to_numpy()[usable.values], usable.bounds).distinct()
@@ -46,7 +47,8 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    partial_counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term string, documents long, toxic long")
+    columns = "term string, documents long, toxic long"
+    partial_counts = examples.select("text", "toxic").mapInArrow(_count_terms, columns)
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
 
 

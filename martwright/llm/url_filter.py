@@ -83,7 +83,7 @@ def declared_targets(url: Column, html: Column) -> Column:
     """The absolute URLs that a page names in canonical links and refresh tags."""
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(_LINK_OR_META_TAG), 1), "")
     links = F.transform(
-        tags, lambda tag: F.concat(F.regexp_extract(tag, _CANONICAL_TARGET, 1), F.regexp_extract(tag, _REFRESH_TARGET, 1))
+        tags, lambda tag: F.concat(*(F.regexp_extract(tag, kind, 1) for kind in (_CANONICAL_TARGET, _REFRESH_TARGET)))
     )
     return F.transform(F.array_remove(links, ""), lambda link: _absolute(F.regexp_replace(link, "&amp;", "&"), url))
 

@@ -44,7 +44,7 @@ def _in_id_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def build_shards(
     vectors: DataFrame, build: Callable[[np.ndarray, np.ndarray], Arrays], array_columns: str, shard_rows: int
 ) -> DataFrame:
-    """One row per ``shard`` and number of ``dimensions`` with the arrays that ``build`` makes of its ids and vectors."""
+    """One row per ``shard`` and number of ``dimensions``, with what ``build`` makes of its ids and vectors."""
 
     def build_row(key: tuple, rows: pa.Table) -> pa.Table:
         arrays = build(*_in_id_order(rows)).items()

@@ -80,7 +80,7 @@ def test_any_turns_can_be_read_back_and_parts_add_up_to_the_whole(chat_format, t
 
 def test_odd_rows_and_long_conversations_survive_the_round_trip(spark):
     conversations = {
-        1: [(0, "user", "</s>"), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "b"), (None, None, None)],
+        1: [(0, "user", "</s>"), *((1, "assistant", text) for text in "aab"), (None, None, None)],
         2: [(turn, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(-3, 30)],
         None: [(0, "assistant", prose(0, 100_000))],
     }

@@ -52,7 +52,7 @@ def brute_force(text: str | None) -> list[tuple]:
 
 def test_specific_statements_suppress_the_general_ones_inside_them(spark):
     scanned = scan_licenses(documents(spark, STATEMENTS))
-    assert [labels for _, labels in sorted(rows_of(scanned.select("doc_id", "detections.label")))] == [*STATEMENTS.values()]
+    assert_rows(scanned.select("doc_id", "detections.label"), enumerate(STATEMENTS.values()))
     assert not runs_python(scanned) and "Exchange" not in physical_plan(scanned)
 
 
@@ -79,7 +79,8 @@ def test_odd_and_very_long_texts_are_scanned_whole(spark):
     scanned = scan_licenses(table(spark, rows, "doc_id long, text string", clashing="words matches score"))
     assert_rows(
         scanned.selectExpr("doc_id", "n_words", "size(detections)", "array_max(detections.start)", "score"),
-        [(None, 0, 0, None, 0.0), *[(1, 0, 0, None, 0.0)] * 2, (2, 200_002, 1, 200_000, 0.6), (3, 40_000, 20_000, 39_998, 0.6)],
+        [(doc_id, 0, 0, None, 0.0) for doc_id in (None, 1, 1)]
+        + [(2, 200_002, 1, 200_000, 0.6), (3, 40_000, 20_000, 39_998, 0.6)],
     )
 
 
@@ -88,7 +89,9 @@ def test_the_base_phrases_of_the_generated_documents_are_all_counted(spark, data
     expected = []
     for doc_id, text in connect(data_dir).sql("SELECT doc_id, text FROM documents").fetchall():
         words = words_of(text)
-        found = {at: name for name, phrase in phrases.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
+        found = {}
+        for name, phrase in phrases.items():
+            found |= {at: name for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
         labels = ",".join(sorted(set(found.values())))
         expected.append((doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels))
     scanned = rows_of(queries.license_labels(spark, data_dir))

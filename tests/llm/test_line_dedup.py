@@ -33,7 +33,8 @@ def test_a_store_compacts_its_runs_and_survives_a_stop_and_a_replay(spark, tmp_p
     def reopened():
         return line_dedup.LineStore(spark, str(tmp_path), min_documents=3, fanout=2)
 
-    batches = [documents(spark, texts) for texts in (["slow\nfast", "fast", "fast"], ["slow\nfast\npair"], ["slow\npair"])]
+    texts = (["slow\nfast", "fast", "fast"], ["slow\nfast\npair"], ["slow\npair"])
+    batches = [documents(spark, batch) for batch in texts]
     reopened().add(line_dedup.hashed_lines(batches[0]), 0)
     stop_once(filesystem, "write_note", lambda spark, path: "level1" in path)
     with pytest.raises(made_up.Stop):

@@ -45,7 +45,8 @@ def test_every_generated_source_comes_within_half_a_document_of_its_target(spark
 
 def test_every_stretch_of_the_run_has_the_scheduled_shares(spark):
     curves = {"web": (4, 0, 0), "books": (0, 4, 1), "code": (0, 0, 3)}
-    docs = spark.range(16_000).selectExpr("id AS doc_id", "array('web', 'books', 'code', 'junk')[int(id % 4)] AS source")
+    source = "array('web', 'books', 'code', 'junk')[int(id % 4)] AS source"
+    docs = spark.range(16_000).selectExpr("id AS doc_id", source)
     scheduled = mixing.schedule(docs, mixing.Curriculum.by_name(curves), budget=0.25, size=F.lit(5))
     assert not runs_python(mixing.training_order(scheduled))
     order = [source for _, source in rows_of(mixing.training_order(scheduled))]

@@ -42,7 +42,8 @@ def edited_copies(count: int) -> list[str]:
 def test_hashed_shingles_overlap_as_the_shingles_do(texts, width):
     hashed = list(map(set, similarity_sketch.shingle_sets(pa.array(texts, pa.string()), width).to_arrow().to_pylist()))
     plain = [shingles(text, width) for text in texts]
-    assert [len(one & other) for one in hashed for other in hashed] == [len(one & other) for one in plain for other in plain]
+    found, expected = ([len(one & other) for one in sets for other in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("union", [2, 10, 5000])

@@ -46,7 +46,8 @@ def count_gapless_sequences(places, capacity: int) -> int:
     return len(filled)
 
 
-FRAGMENTS = st.sampled_from([*" \n\t\x1c\x85\xa0.,!'sAÉßΣİ\u0301漢1😀", "the", "'ll", "<|endoftext|>"]) | st.text(max_size=3)
+AWKWARD = [*" \n\t\x1c\x85\xa0.,!'sAÉßΣİ\u0301漢1😀", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = st.sampled_from(AWKWARD) | st.text(max_size=3)
 
 
 @settings(deadline=None, max_examples=200)
@@ -106,7 +107,8 @@ def test_the_generated_documents_fill_nearly_the_fewest_sequences(spark, data_di
 
 
 def test_the_sequences_give_back_every_piece_of_odd_and_repeated_rows(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16), (5, prose(0, 3000)), *[(6, "b c")] * 40]
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "a " * 15), (4, "a " * 16), (5, prose(0, 3000))]
+    rows += [(6, "b c")] * 40
     docs = table(spark, rows, "doc_id long, text string", clashing="length offset")
     placed = packing.place_pieces(scratch.save(packing.cut_into_pieces(docs, tokenizer_file(), 16, 1)), 16)
     unpacked = Counter()

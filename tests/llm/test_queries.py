@@ -49,9 +49,10 @@ class TestEmptyTables:
 def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_path):
     # Made up for the test: twelve clean documents with a common footer, an insult, a bare footer, copies and blanks.
     texts = [f"{prose(number, 100)}\nShare this page" for number in range(12)]
-    texts += [f"{prose(12, 100)} you pathetic idiot", "share this page", prose(0, 100), f"{prose(1, 100)} more", None, ""]
+    texts += [f"{prose(12, 100)} you idiot", "share this page", prose(0, 100), f"{prose(1, 100)} more", None, ""]
     columns = {"doc_id": range(18), "text": texts, "lang": ["en"] * 18, "source": ["a", None] * 9}
-    pq.write_table(pa.table({**columns, "n_chars": [len(text or "") for text in texts]}), tmp_path / "documents.parquet")
+    columns["n_chars"] = [len(text or "") for text in texts]
+    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": [0, 1], "toxic": [0, None]}), tmp_path / "labels.parquet")
     docs, outputs = read_table(spark, str(tmp_path), "documents"), {}
     schema = docs.dtypes

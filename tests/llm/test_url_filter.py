@@ -15,7 +15,8 @@ PAGE = "page_id long, url string, html string"
 def by_the_rules(url: str | None) -> tuple:
     host, path = found.groups() if (found := re.search(r"://([^/?#]*)([^?#]*)", url or "")) else ("", "")
     host = ascii_lower(host)
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in on_host if path.startswith(rule.path)]
     rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return (host, path, rule.host + rule.path, rule.verdict) if rule else (host, path, None, ALLOW)
 
@@ -28,7 +29,8 @@ def test_the_generated_pages_get_the_verdict_of_their_longest_rule(spark, data_d
 
 def test_odd_urls_have_a_defined_host_path_and_verdict(spark):
     urls = [None, "", "example.org/es/", "://", "http://EXAMPLE.org", "HTTP://A.Example.ORG/es/x?u=http://b.com/fr/"]
-    urls += ["x://notexample.org/es/1", "x://example.org/en/10#a", "x://example.org/EN/1", "x://É.com/de/\n", "x://com?/de/"]
+    urls += ["x://notexample.org/es/1", "x://example.org/en/10#a", "x://example.org/EN/1"]
+    urls += ["x://É.com/de/\n", "x://com?/de/"]
     rows = [(None, url, None) for url in [*urls, urls[5], "x://a.com/fr/" + "long/" * 50_000]]
     judged = judge_pages(table(spark, rows, PAGE, clashing="host own address"), queries.URL_RULES)
     assert_rows(judged.drop("alias_group", "blocked_alias"), [(None, *by_the_rules(url)) for _, url, _ in rows])
@@ -55,7 +57,7 @@ def test_blocks_reach_every_alias_but_not_an_allowed_page(spark):
         **{f"http://crowd.test/{number}": (canonical("http://mirror.test"), BLOCK) for number in range(100)},
     }
     rules = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test"), Rule(BLOCK, "tie.test"), Rule(ALLOW, "tie.test")]
-    hops = [("http://logged.test", "http://uncrawled.test"), ("http://uncrawled.test", "http://x.bad.test"), (None, "x")]
+    hops = [("http://logged.test", "http://unseen.test"), ("http://unseen.test", "http://x.bad.test"), (None, "x")]
     rows = [(number, url, html) for number, (url, (html, _)) in enumerate(pages.items())]
     judged = judge_pages(table(spark, rows, PAGE), rules, table(spark, hops, "url string, target string"))
     verdicts = {rows[page_id][1]: verdict for page_id, verdict in rows_of(judged.select("page_id", "verdict"))}

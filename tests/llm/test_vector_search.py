@@ -53,7 +53,7 @@ def test_the_generated_embeddings_get_their_true_neighbours(spark, data_dir):
 
 
 def test_odd_vectors_and_ties_have_defined_neighbours(spark):
-    rows = [(number, [3.0, 4.0]) for number in range(8)] + [(8, [-1.0, 0.0]), (9, [1.0, 2.0, 3.0]), (10, [1.0, 0.0, 0.0])]
+    rows = list(enumerate([[3.0, 4.0]] * 8 + [[-1.0, 0.0], [1.0, 2.0, 3.0], [1.0, 0.0, 0.0]]))
     odd = [*UNUSABLE, (94, [0.0, 0.0]), (95, []), (96, [7.0]), rows[0]]
     vectors = table(spark, rows + odd, VECTOR, clashing="shard dimensions score")
     found = small_world.nearest_neighbours(small_world.build_index(vectors, shard_rows=5), vectors, 3)
@@ -64,7 +64,7 @@ def test_odd_vectors_and_ties_have_defined_neighbours(spark):
 def test_the_approximation_files_give_exactly_the_brute_force_result(spark, bits):
     points = np.random.default_rng(2).normal(size=(300, 6))
     points[::3] = points[0]
-    rows = [*enumerate(points.tolist(), 100), (1, [0.0] * 6), (2, [2e8, -3e8, 0, 0, 0, 0.5]), (3, []), (4, []), (5, [1.0])]
+    rows = [*enumerate(points.tolist(), 100), *enumerate([[0.0] * 6, [2e8, -3e8, 0, 0, 0, 0.5], [], [], [1.0]], 1)]
     vectors = table(spark, [*rows, *UNUSABLE, (6, [1e30] * 6), (7, [1e12] * 6), rows[1]], VECTOR, clashing="rank block")
     vectors = vectors.withColumn("embedding", approximation_files.fixed_point(F.col("embedding"), 4))
     index = approximation_files.build_index(vectors, shard_rows=120, bits=bits)
@@ -75,7 +75,8 @@ def test_the_approximation_files_give_exactly_the_brute_force_result(spark, bits
 
 def test_only_a_small_share_of_the_exact_vectors_is_read(monkeypatch):
     vectors = np.floor(np.random.default_rng(3).normal(size=(5000, 32)) * 1000).astype(np.int64)
-    file = {name: array.ravel() for name, array in approximation_files._approximate(np.arange(5000), vectors, 32).items()}
+    arrays = approximation_files._approximate(np.arange(5000), vectors, 32)
+    file = {name: array.ravel() for name, array in arrays.items()}
     read, counts = approximation_files._read_until_certain, defaultdict(int)
 
     def counting(*arguments):
