@@ -110,7 +110,11 @@ class KeyedTable(KeyedLog):
 
     def append(self, rows: DataFrame, batch: int) -> None:
         super().append(rows, batch)
-        folders = f"{self._folder}/{{{','.join(run.name for run in self._runs())}}}"
+        # Runs without rows have no files, so a file of just the columns gives the view its schema.
+        if not filesystem.exists(self._spark, f"{self._folder}/no_rows/_SUCCESS"):
+            no_rows = rows.withColumn(BATCH, F.lit(batch).cast("long")).limit(0)
+            no_rows.write.parquet(f"{self._folder}/no_rows", "append")
+        folders = f"{self._folder}/{{no_rows,{','.join(run.name for run in self._runs())}}}"
         columns, key = (", ".join(map(identifier, names)) for names in (rows.columns, self._key))
         self._warehouse.replace_view(
             self._name,

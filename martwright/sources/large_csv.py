@@ -207,6 +207,8 @@ def split_csv_files(
     if filesystem.child_names(spark, target):
         raise JobError(f"The folder {target} for the parts is not empty.")
     copy = partial(_copy_parts, source=FileStore.at(spark, source), target=FileStore.at(spark, target))
-    bounds = _part_bounds(files_below(spark, source, pattern), part_bytes)
-    bounds = bounds.select("relative_path", "part", "start", "end")
+    files = files_below(spark, source, pattern)
+    bounds = files.join(_part_bounds(files, part_bytes), _FILE, "left").selectExpr(
+        "relative_path", "nvl(part, 1) AS part", "nvl(start, 0) AS start", "nvl(end, length) AS end"
+    )
     return scratch.save(bounds.repartition(_task_count(bounds), "relative_path", "part").mapInArrow(copy, _PARTS))

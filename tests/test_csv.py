@@ -137,7 +137,7 @@ def test_cutting_changes_no_line_even_of_files_with_broken_quoting(spark, tmp_pa
 
     whole = numbered_lines(whole_files(spark, {name: text.encode() for name, text in files.items()}))
     copied = numbered_lines(large_csv.read_parts(read_delivery_folder(spark, target)))
-    assert_rows([line[:3] for line in copied], [line[:3] for line in whole if line[2] is not None])
+    assert_rows([line[:3] for line in copied], [line[:3] for line in whole])
     monkeypatch.setattr(large_csv, "PART_BYTES", 16)
     assert_rows(numbered_lines(large_csv.read_parts(read_delivery_folder(spark, source))), whole)
     with pytest.raises(JobError, match="not empty"):
