@@ -82,15 +82,20 @@ class Graph:
         return self._beam_search(self.layers[0], targets, found, width)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, considered: int, count: int) -> np.ndarray:
-        """Up to ``count`` candidates per node, nearest first, skipping those that are nearer to one already chosen."""
+        """Up to ``count`` candidates per node, nearest first, putting off those that are nearer to one already chosen.
+
+        Those still fill the slots left over. Otherwise all near copies of a vector would link only to it, and since it
+        cannot link back to them all, no search would reach them.
+        """
         nearness, candidates = _nearest(considered, self._nearness(self.points[nodes], candidates), candidates)
         points, rows = self.points[candidates], np.arange(len(nodes))
-        is_open, chosen = candidates != _NOBODY, np.full((len(nodes), count), _NOBODY, np.int32)
+        is_left, is_diverse = candidates != _NOBODY, candidates != _NOBODY
+        chosen = np.full((len(nodes), count), _NOBODY, np.int32)
         for slot in range(count):
-            pick = is_open.argmax(axis=1)
-            chosen[:, slot] = np.where(is_open[rows, pick], candidates[rows, pick], _NOBODY)
-            is_open &= (points @ points[rows, pick, :, None])[:, :, 0] <= nearness
-            is_open[rows, pick] = False
+            pick = (is_left * (1 + is_diverse)).argmax(axis=1)
+            chosen[:, slot] = np.where(is_left[rows, pick], candidates[rows, pick], _NOBODY)
+            is_diverse &= (points @ points[rows, pick, :, None])[:, :, 0] <= nearness
+            is_left[rows, pick] = False
         return chosen
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray) -> None:

@@ -33,7 +33,7 @@ def recall(found, expected) -> float:
 def test_the_graphs_find_the_nearest_among_thousands_and_inside_a_crowd(spark):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(6000, 32))
-    points[::3] = points[0] + chance.normal(scale=0.05, size=(2000, 32))
+    points[3::3] = points[0] + chance.normal(size=(1999, 32)) * chance.uniform(0.005, 0.05, size=(1999, 1))
     points[1::12] = points[1]
     rows = list(enumerate(points))
     vectors = table(spark, rows, VECTOR)
