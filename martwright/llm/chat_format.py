@@ -120,7 +120,8 @@ def format_conversations(
     """``conv_id``, ``part``, ``parts``, ``text`` and ``loss_spans`` (``start`` and ``end`` in its code points).
 
     A conversation is one row unless its turn numbers pass ``turns_per_part``. Then it is rendered in parts, whose texts
-    add up to the whole in the order of ``part``, so that no task holds a conversation of unbounded length.
+    add up to the whole in the order of ``part``, so that no task holds all of a long conversation. Rows of one turn
+    number always share a part.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role or text is empty.
     Null turns come last, equal turns go by role and then text, and repeated rows all stay. The rows without an id are

@@ -96,6 +96,14 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     return replace(model, intercept=float(fitted[0]), slope=float(fitted[1]))
 
 
+def _chosen_labels(labels: DataFrame, count: int) -> DataFrame:
+    """The usable labels of the ids with the least hashes. All but about twice as many are ruled out before sorting."""
+    usable, lot = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1)), F.xxhash64("doc_id")
+    share = (2 * count + 100) / max(usable.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    known = usable.where(lot / 2.0**64 + 0.5 <= share).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    return known.orderBy(lot, "doc_id").limit(count)
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -114,8 +122,7 @@ def fit(
     Null ids, null or other labels and texts without words are skipped; of conflicting labels, toxic wins. Unless both
     classes are left, ``start`` is returned as it is.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = _chosen_labels(labels, max_examples)
     with Scratch(docs.sparkSession) as work:
         labelled = work.save(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         examples = labelled.join(F.broadcast(work.save(bucket_leaders(labelled, _PROBABLE_COPIES))), "doc_id")

@@ -1,6 +1,5 @@
 """All insults here are made up for the tests and aimed at nobody."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
