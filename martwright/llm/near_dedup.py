@@ -27,7 +27,7 @@ from martwright.scratch import Scratch
 _SIGNATURE = "doc_id long, n_shingles long, n_bytes long, set_hash long, set_check long, keys array<long>"
 _SET = ["set_hash", "set_check"]
 # Added to the size of each text, so that a block of short texts has a bounded number of them too.
-_DOCUMENT_OVERHEAD_BYTES = 2048
+_DOCUMENT_OVERHEAD_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -122,8 +122,9 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
 
 def _verified_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``seats`` gives each document of a circle its ``group`` so far and the ``tiles`` in which it is compared."""
-    seated = seats.join(texts, "doc_id").select("leader", F.explode("tiles").alias("tile"), "group", "bands", "text")
-    return seated.groupBy("leader", "tile").applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, root long")
+    seated = seats.select("doc_id", "leader", F.explode("tiles").alias("tile"), "group", "bands")
+    tiles = seated.join(texts, "doc_id").groupBy("leader", "tile")
+    return tiles.applyInArrow(lambda tile: _link_tile(tile, likeness), "node long, root long")
 
 
 def _seats_within_blocks(circles: DataFrame) -> DataFrame:
@@ -138,22 +139,26 @@ def _seats_within_blocks(circles: DataFrame) -> DataFrame:
 def _seats_across_blocks(circles: DataFrame, roots: DataFrame, work: Scratch) -> DataFrame:
     """Seats in which the strays of a large circle, those outside its largest group, meet all its other documents.
 
-    The strays are gathered in as few blocks as they fill. A circle without strays needs no seats at all.
+    Strays and the others each get as few blocks as they fill. A circle without strays needs no seats at all.
     """
     members = circles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = work.save(members.withColumn("group", F.coalesce("root", "doc_id")))
-    stray_blocks = F.ceil(F.max("blocks") * (F.sum("count") - F.max("count")) / F.sum("count"))
+    blocks_each = F.max("blocks") / F.sum("count")
     unsettled = work.save(
         members.groupBy("leader", "blocks", "group")
         .count()
         .groupBy("leader")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), stray_blocks.alias("stray_blocks"))
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            F.ceil(blocks_each * F.max("count")).alias("settled_blocks"),
+            F.ceil(blocks_each * (F.sum("count") - F.max("count"))).alias("stray_blocks"),
+        )
         .where("stray_blocks > 0")
     )
     # Stray blocks get the negative numbers.
-    is_stray = F.col("group") != F.col("largest")
-    own_block = F.when(is_stray, -1 - F.pmod(F.xxhash64("doc_id"), "stray_blocks")).otherwise(F.col("block"))
-    met_blocks = F.sequence(-F.col("stray_blocks"), F.when(is_stray, F.col("blocks") - 1).otherwise(-1))
+    is_stray, lot = F.col("group") != F.col("largest"), F.xxhash64("doc_id")
+    own_block = F.when(is_stray, -1 - F.pmod(lot, "stray_blocks")).otherwise(F.pmod(lot, "settled_blocks"))
+    met_blocks = F.sequence(-F.col("stray_blocks"), F.when(is_stray, F.col("settled_blocks") - 1).otherwise(-1))
 
     def tile_with(block: Column) -> Column:
         return F.xxhash64(F.least(own_block, block), F.greatest(own_block, block))
