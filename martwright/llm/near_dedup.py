@@ -4,7 +4,8 @@ No step lists the pairs of a bucket. Documents with equal sets are first reduced
 smallest id, and all buckets of one leader form a circle, so a text travels once per circle and not once per band. A
 task compares the documents of a circle that share a bucket and are not yet known to be connected, and returns only
 the links of a spanning forest. A circle too large for one task is cut into blocks. Each block is first settled by
-itself and with the leader; two blocks then meet only if they still hold documents of different groups.
+itself and with the leader; two blocks then meet only if they still hold documents of different groups. Texts that
+merely share a long passage are ruled out before that, by counting the shingles that each has alone.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright import scratch
@@ -28,6 +29,8 @@ _SIGNATURE = "doc_id long, n_shingles long, n_bytes long, set_hash long, set_che
 _SET = ["set_hash", "set_check"]
 # Added to the size of each text, so that a block of short texts has a bounded number of them too.
 _DOCUMENT_OVERHEAD_BYTES = 8192
+# From this size on, counting a circle's shingles is cheaper than letting its blocks meet.
+_BLOCKS_WORTH_THINNING = 16
 
 
 @dataclass(frozen=True)
@@ -74,20 +77,19 @@ def _bucket_entries(signed: DataFrame) -> DataFrame:
 
 
 def _circles(signed: DataFrame, block_bytes: int, work: Scratch) -> DataFrame:
-    """``leader``, ``doc_id``, ``bands`` (a bit for each bucket they share), ``block`` and the circle's ``blocks``."""
+    """Per member of a circle: its ``leader``, the ``bands`` they share as bits, its ``load`` and all ``blocks``."""
     entries = _bucket_entries(signed)
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = work.save(buckets.where("leader < last").drop("last"))
+    load = F.least((F.max("n_bytes") + _DOCUMENT_OVERHEAD_BYTES) / block_bytes, F.lit(1.0))
     members = work.save(
         skew_join(entries, shared, "key")
         .where("doc_id != leader")
         .groupBy("leader", "doc_id")
-        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), F.max("n_bytes").alias("n_bytes"))
+        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), load.alias("load"))
     )
-    blocks = F.ceil(F.sum(F.col("n_bytes") + _DOCUMENT_OVERHEAD_BYTES) / block_bytes)
-    sizes = work.save(members.groupBy("leader").agg(F.least(blocks, F.count("*")).alias("blocks")))
-    placed = skew_join(members, sizes, "leader").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return work.save(placed.drop("n_bytes"))
+    sizes = work.save(members.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks")))
+    return work.save(skew_join(members, sizes, "leader"))
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
@@ -130,12 +132,39 @@ def _verified_links(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 def _seats_within_blocks(circles: DataFrame) -> DataFrame:
     leaders = circles.selectExpr("leader", "leader AS doc_id", "-1L AS bands", "blocks").distinct()
     return (
-        circles.select("leader", "doc_id", "bands", F.array("block").alias("tiles"))
+        circles.select("leader", "doc_id", "bands", F.array(F.pmod(F.xxhash64("doc_id"), "blocks")).alias("tiles"))
         .union(leaders.withColumn("blocks", F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("group", F.col("doc_id"))
     )
 
 
+def _without_loners(circles: DataFrame, texts: DataFrame, likeness: Likeness, work: Scratch) -> DataFrame:
+    """Take out of the largest circles each member that has too many shingles of its own to be like any other in it."""
+    largest = circles.where(F.col("blocks") >= _BLOCKS_WORTH_THINNING).select("leader", "doc_id")
+    if largest.isEmpty():
+        return circles
+
+    def shingles_of(batch: pa.Array) -> pa.Array:
+        sets = (shingle_sets(batch[rows], likeness.shingle_words) for rows in chunk_slices(batch))
+        return pa.concat_arrays([Ragged(values.view(np.int64), bounds).to_arrow() for values, bounds in sets])
+
+    has_one_text = F.count("*").over(Window.partitionBy("doc_id", "leader")) == 1
+    sets = largest.join(texts, "doc_id").withColumn("has_one_text", has_one_text)
+    sets = sets.withColumn("shingles", F.arrow_udf(shingles_of, "array<long>")("text"))
+    size = F.when(F.col("has_one_text"), F.size("shingles"))
+    loners = (
+        sets.select("leader", "doc_id", size.alias("size"), "shingles")
+        .select("leader", "doc_id", "size", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("leader", "doc_id", "size")
+        .count()
+        .where(100 * (F.col("size") - F.col("count")) < likeness.percent * F.col("size").cast("long"))
+    )
+    return circles.join(work.save(loners), ["leader", "doc_id"], "left_anti")
+
+
 def _seats_across_blocks(circles: DataFrame, roots: DataFrame, work: Scratch) -> DataFrame:
     """Seats in which the strays of a large circle, those outside its largest group, meet all its other documents.
 
@@ -143,17 +172,17 @@ def _seats_across_blocks(circles: DataFrame, roots: DataFrame, work: Scratch) ->
     """
     members = circles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = work.save(members.withColumn("group", F.coalesce("root", "doc_id")))
-    blocks_each = F.max("blocks") / F.sum("count")
     unsettled = work.save(
-        members.groupBy("leader", "blocks", "group")
-        .count()
+        members.groupBy("leader", "group")
+        .agg(F.sum("load").alias("load"))
         .groupBy("leader")
         .agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"),
-            F.ceil(blocks_each * F.max("count")).alias("settled_blocks"),
-            F.ceil(blocks_each * (F.sum("count") - F.max("count"))).alias("stray_blocks"),
+            F.count("*").alias("groups"),
+            F.max(F.struct("load", "group"))["group"].alias("largest"),
+            F.ceil(F.max("load")).alias("settled_blocks"),
+            (F.floor(F.sum("load") - F.max("load")) + 1).alias("stray_blocks"),
         )
-        .where("stray_blocks > 0")
+        .where("groups > 1")
     )
     # Stray blocks get the negative numbers.
     is_stray, lot = F.col("group") != F.col("largest"), F.xxhash64("doc_id")
@@ -186,7 +215,8 @@ def _roots(docs: DataFrame, signed: DataFrame, likeness: Likeness, work: Scratch
     roots = connected_components(links.union(exact_links))
     large_circles = circles.where("blocks > 1")
     if not large_circles.isEmpty():
-        links = work.save(_verified_links(_seats_across_blocks(large_circles, roots, work), texts, likeness))
+        seats = _seats_across_blocks(_without_loners(large_circles, texts, likeness, work), roots, work)
+        links = work.save(_verified_links(seats, texts, likeness))
         roots = roots if links.isEmpty() else connected_components(roots.union(links))
     return roots.withColumnRenamed("node", "doc_id")
 

@@ -65,11 +65,22 @@ def test_groups_equal_brute_force_at_the_threshold_and_on_odd_texts(spark):
     assert_rows(groups, brute_force(texts, 2))
 
 
-def test_circles_cut_into_many_blocks_lose_no_link(spark):
-    texts = [*edited_copies(200), *["the same"] * 100]
+def test_circles_cut_into_many_blocks_lose_no_link_and_shed_texts_that_only_share_a_passage(spark, monkeypatch):
+    around_a_passage = [f"{prose('passage', 75)} {prose(number, 25)}" for number in range(1, 201)]
+    texts = [*around_a_passage, *edited_copies(200), *["the same"] * 100]
+    texts += [f"{text} too" for text in around_a_passage[:9]]
+    seats_across_blocks, still_to_meet = near_dedup._seats_across_blocks, []
+
+    def counting(circles, *rest):
+        still_to_meet.append(circles.where("doc_id BETWEEN 9 AND 199 AND blocks >= 3").count())
+        return seats_across_blocks(circles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_seats_across_blocks", counting)
+    monkeypatch.setattr(near_dedup, "_BLOCKS_WORTH_THINNING", 3)
     with plans_for_large_input(spark):
-        groups = near_dedup.duplicate_groups(documents(spark, texts), near_dedup.Likeness(2, block_bytes=12_000))
+        groups = near_dedup.duplicate_groups(documents(spark, texts), near_dedup.Likeness(2, block_bytes=40_000))
         assert_rows(groups, brute_force(texts, 2))
+    assert still_to_meet == [0]
 
 
 def test_the_filter_keeps_rows_without_an_id_and_treats_a_repeated_id_as_one_document(spark):
