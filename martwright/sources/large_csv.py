@@ -29,6 +29,9 @@ from martwright.sources.listing import files_below
 
 PART_BYTES = 16 * MEGABYTE
 
+_MOST_PARTS_PER_TASK = 16
+# Opening a file takes about as long as reading this much of it.
+_OPENING_COST_BYTES = 64 * 1024
 # Text in which every quoted field is closed. A quote opens one only at the start of a field.
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
 _QUOTED_TEXT = re.compile(rb'"(?<![^,\n]")(?:[^"]++|"")*+"?+')
@@ -112,7 +115,7 @@ def _scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist([block], _BLOCKS)
 
 
-def _part_bounds(files: DataFrame, part_bytes: int) -> DataFrame:
+def _part_bounds(files: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
     """Each file's numbered parts: ``start``, ``end``, the ``lines_before`` it and whether the file ``has_records``.
 
     A block either ends the same way however it starts, or hands on the state that it started in, or flips it. So the
@@ -122,7 +125,7 @@ def _part_bounds(files: DataFrame, part_bytes: int) -> DataFrame:
     blocks = (
         files.select(*_FILE, "length", starts)
         .withColumn("end", F.least(F.col("start") + part_bytes, "length"))
-        .repartition(_task_count(files), "relative_path", "start")
+        .repartition(tasks, "relative_path", "start")
         .mapInArrow(_scan_blocks, from_arrow_schema(_BLOCKS))
     )
     whole_file = Window.partitionBy(*_FILE)
@@ -146,8 +149,11 @@ def _part_bounds(files: DataFrame, part_bytes: int) -> DataFrame:
     )
 
 
-def _task_count(files: DataFrame) -> int:
-    return files.sparkSession.sparkContext.defaultParallelism
+def _tasks_and_longest(files: DataFrame, part_bytes: int) -> tuple[int, int]:
+    """How many tasks should share the files, and the length of the longest. No task gets very many parts."""
+    total, longest = files.agg(F.sum(F.col("length") + _OPENING_COST_BYTES), F.max("length")).fillna(0).first()
+    worth_starting = min(total // min(part_bytes, MEGABYTE), files.sparkSession.sparkContext.defaultParallelism)
+    return max(1, worth_starting, total // (_MOST_PARTS_PER_TASK * part_bytes + _OPENING_COST_BYTES)), longest
 
 
 def _part_content(store: FileStore, path: str, start: int, end: int) -> bytes:
@@ -174,15 +180,16 @@ def read_parts(files: DataFrame) -> DataFrame:
 
     Only a file that needs several parts is scanned for their bounds. Contents are read last and never shuffled.
     """
-    large = files.where(F.col("length") > PART_BYTES)
-    if large.isEmpty():
+    tasks, longest = _tasks_and_longest(files, PART_BYTES)
+    if longest <= PART_BYTES:
         parts = files.withColumns(dict.fromkeys(("start", "end", "lines_before", "has_records"), F.lit(None)))
     else:
-        parts = files.join(scratch.save(_part_bounds(large, PART_BYTES).drop("part")), _FILE, "left")
+        bounds = _part_bounds(files.where(F.col("length") > PART_BYTES), PART_BYTES, tasks)
+        parts = files.join(scratch.save(bounds.drop("part")), _FILE, "left")
     whole_file = {"start": F.lit(0), "end": F.col("length"), "lines_before": F.lit(0), "has_records": F.lit(False)}
     parts = parts.withColumns({name: F.coalesce(name, value) for name, value in whole_file.items()})
     with_content = parts.withColumn("content", F.lit(None).cast("binary")).schema
-    dealt = parts.repartition(_task_count(files), "relative_path", "start")
+    dealt = parts.repartition(tasks, "relative_path", "start")
     read = dealt.mapInArrow(partial(_add_contents, batch_bytes=PART_BYTES), with_content)
     return read.drop("store", "length", "start", "end")
 
@@ -208,7 +215,8 @@ def split_csv_files(
         raise JobError(f"The folder {target} for the parts is not empty.")
     copy = partial(_copy_parts, source=FileStore.at(spark, source), target=FileStore.at(spark, target))
     files = files_below(spark, source, pattern)
-    bounds = files.join(_part_bounds(files, part_bytes), _FILE, "left").selectExpr(
+    tasks, _ = _tasks_and_longest(files, part_bytes)
+    bounds = files.join(_part_bounds(files, part_bytes, tasks), _FILE, "left").selectExpr(
         "relative_path", "nvl(part, 1) AS part", "nvl(start, 0) AS start", "nvl(end, length) AS end"
     )
-    return scratch.save(bounds.repartition(_task_count(bounds), "relative_path", "part").mapInArrow(copy, _PARTS))
+    return scratch.save(bounds.repartition(tasks, "relative_path", "part").mapInArrow(copy, _PARTS))

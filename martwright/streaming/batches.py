@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright import scratch
 from martwright.sinks.warehouse import Warehouse
 
 
@@ -19,13 +20,19 @@ def for_each_batch(
     """Start a stream. Spark repeats the last batch after a stop, so ``update`` must be safe to repeat.
 
     The checkpoint lies inside the warehouse, since batch numbers mean something only together with its tables.
+    Whatever a batch saves to scratch storage goes when it ends.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch.job(warehouse.spark):
+            update(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.queryName(f"{warehouse.schema}.{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(update)
+        .foreachBatch(run_batch)
         .start()
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright import scratch
 from martwright.functions.times import parse_time, time_slot
 from martwright.plans import geography_refresh
-from martwright.scratch import Scratch
 from martwright.sinks.keyed_log import KeyedLog, KeyedTable
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.batches import for_each_batch
@@ -74,9 +74,8 @@ def match_reviews(
 
     def update(batch: DataFrame, number: int) -> None:
         log.append(batch, number)
-        with Scratch(warehouse.spark) as work:
-            known = work.save(log.look_up(log.batch(number)))
-            known_reviews = known.where(F.isnotnull("answered_at")).select(_REVIEW_COLUMNS).distinct()
-            table.append(_match(known.select(_ORDER_KEY).dropna().distinct(), known_reviews, within), number)
+        known = scratch.save(log.look_up(log.batch(number)))
+        known_reviews = known.where(F.isnotnull("answered_at")).select(_REVIEW_COLUMNS).distinct()
+        table.append(_match(known.select(_ORDER_KEY).dropna().distinct(), known_reviews, within), number)
 
     return for_each_batch(events, update, warehouse, MATCHES, every)
