@@ -6,8 +6,8 @@ import corpus_pipeline
 from martwright import scratch
 from martwright.llm import chat_format, cross_checks, queries
 from martwright.sources.tables import read_table
-from tests.comparison import assert_matches_sql, rows_of, run_selected
-from tests.llm.corpus import prose
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_selected
+from tests.llm.corpus import prose, table
 
 QUERIES = {
     "toxicity_scores": queries.toxicity_scores,
@@ -66,3 +66,18 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, tmp_
     assert (3, prose(3, 100), "en", None, len(prose(3, 100))) in outputs["line_dedup"]
     assert ids["near_dedup"] == [*range(12), 16, 17]
     assert ids["mixing"] == ids["packing"] == sorted([*range(12), *range(0, 12, 2)])
+
+
+def test_every_stage_takes_null_ids_repeated_rows_long_texts_and_clashing_columns(spark, tmp_path):
+    rows = [(None, prose(0, 50), None), *[(1, prose(1, 50), None)] * 2, (2, prose(2, 20_000), "long"), (3, None, None)]
+    clashing = "n_chars document key lines n_dropped root size position length"
+    docs = table(spark, rows, "doc_id long, text string, source string", clashing)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [(None, 1), (3, None)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        columns, docs = docs.columns, scratch.save(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == columns
+    taken = [None, None, 1, 1, 1, 1, 2]
+    assert_rows(docs.select("doc_id", "document", "size"), [(doc_id, "my document", "my size") for doc_id in taken])
+    assert_rows(pack(spark, docs, str(tmp_path)).where("piece = 0").select("doc_id"), zip(taken))
