@@ -60,7 +60,8 @@ def test_a_keyed_table_merges_its_runs_and_shows_each_key_as_its_last_batch_left
         table.append(spark.sql(f"SELECT explode(array(NULL, NULL, {batch})) AS key, {batch} AS value"), batch)
     current = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location).read("t")
     assert_rows(current, [(None, 4), (None, 4), *((batch, batch) for batch in range(5))])
-    assert len({path.rpartition("/")[0] for path in current.inputFiles()}) == 2
+    folders = {path.split("/")[-2].partition("_buckets")[0] for path in current.inputFiles()}
+    assert folders == {"level2_batches0-3", "level0_batches4-4", "no_rows"}
 
 
 BATCHES = {
