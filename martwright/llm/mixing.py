@@ -4,6 +4,8 @@ A source's weight is a piecewise linear curve over the training run. Its integra
 gives in all, and its shape when they are due. Each source's documents are queued in a random order; a document is
 trained on at the moment when its source's cumulative demand reaches the document's middle. Sorting by that position
 interleaves the sources so that every stretch of the run has the scheduled shares.
+
+Neither the documents of a source nor the list of sources ever meet in one task, so every web host may be a source.
 """
 
 import math
@@ -11,12 +13,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright import scratch
+from martwright.llm.numbering import numbered
 from martwright.llm.queues import Queues
 from martwright.llm.words import word_count
+from martwright.operators.joins import skew_join
 
 Curve = Sequence[float]
 
@@ -38,7 +42,7 @@ def _literal(curve: Curve) -> Column:
 class Curriculum:
     """Each source's weights at ``knots`` evenly spaced moments, from the start of training to its end.
 
-    ``curve`` computes them on a table that has one row per ``source``.
+    ``curve`` computes them from a ``source`` and its ``place`` among all sources by code point, null last.
     """
 
     knots: int
@@ -54,8 +58,7 @@ class Curriculum:
     @classmethod
     def in_rotation(cls, curves: Sequence[Curve]) -> "Curriculum":
         """Deal the curves out, over and over, to the sources in the order of their code points, null last."""
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return cls(_knots(curves), F.get(F.array(*map(_literal, curves)), place % len(curves)))
+        return cls(_knots(curves), F.get(F.array(*map(_literal, curves)), (F.col("place") % len(curves)).cast("int")))
 
 
 def _integrals(rates: Sequence[Column]) -> list[Column]:
@@ -67,29 +70,39 @@ def _demand(rates: Sequence[Column]) -> Column:
     return F.struct(F.array(*rates).alias("rates"), F.array(*_integrals(rates)).alias("due"))
 
 
-def _source_demands(sources: DataFrame, curriculum: Curriculum, budget: float, max_epochs: float) -> DataFrame:
-    """Add to each source its ``target``, its own ``demand`` over time and the ``overall`` demand.
+def _steady_sum(amount: Column) -> Column:
+    """A sum that, unlike one of floating-point numbers, does not depend on the order of its terms."""
+    return F.zeroifnull(F.sum(amount.cast("decimal(38, 18)")).cast("double"))
+
 
-    Sources run out in the order of their size per weight. Supposing that exactly those before a source have run out
-    gives a number of tokens per weight that is never too high, so the highest of these numbers is the true one.
+def _tokens_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> float:
+    """Share the budget by weight, stop the sources that run out, and share the rest again until no further one does.
+
+    Each pass is one aggregate and a Newton step from below, so a few passes settle any number of sources.
     """
-    weights = [F.col("curve")[knot] for knot in range(curriculum.knots)]
-    weight, most = F.col("weight"), F.col("source_size") * float(max_epochs)
-    every_source = Window.partitionBy()
-    scarcest_first = Window.orderBy(F.try_divide(most, weight).asc_nulls_last(), "source")
-    run_out = F.zeroifnull(F.sum(most).over(scarcest_first.rowsBetween(Window.unboundedPreceding, -1)))
-    weight_left = F.sum(weight).over(every_source) - F.zeroifnull(
-        F.sum(weight).over(scarcest_first.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    tokens_left = F.sum("source_size").over(every_source) * float(budget) - run_out
+    weight, size, level = F.col("weight"), F.col("source_size"), 0.0
+    while True:
+        is_open = size * float(max_epochs) > weight * level
+        given = F.sum(F.when((weight > 0) & ~is_open, size).otherwise(0)) * float(max_epochs)
+        raised = F.try_divide(F.sum(size) * float(budget) - given, _steady_sum(F.when(is_open, weight)))
+        if (next_level := sources.agg(F.zeroifnull(raised)).first()[0]) <= level:
+            return level
+        level = next_level
+
+
+def _source_demands(sources: DataFrame, curriculum: Curriculum, budget: float, max_epochs: float) -> DataFrame:
+    """Add to each source its ``target`` and its ``demand`` over time."""
+    weights, weight = [F.col("curve")[knot] for knot in range(curriculum.knots)], F.col("weight")
+    sources = numbered(sources, [F.asc_nulls_last("source")], "place").withColumn("curve", curriculum.curve)
+    sources = sources.withColumn("weight", _integrals(weights)[-1])
+    target = F.least(F.col("source_size") * float(max_epochs), weight * _tokens_per_weight(sources, budget, max_epochs))
     rates = [F.zeroifnull(F.try_divide(F.col("target") * at_knot, weight)) for at_knot in weights]
-    return (
-        sources.withColumn("curve", curriculum.curve)
-        .withColumn("weight", _integrals(weights)[-1])
-        .withColumn("level", F.when(weight > 0, F.try_divide(tokens_left, weight_left)).otherwise(0))
-        .withColumn("target", F.least(most, weight * F.max("level").over(every_source)))
-        .withColumns({"demand": _demand(rates), "overall": _demand([F.sum(rate).over(every_source) for rate in rates])})
-    )
+    return sources.withColumn("target", target).select("queue", "source_size", "target", _demand(rates).alias("demand"))
+
+
+def _overall_demand(demands: DataFrame, knots: int) -> Column:
+    rates = demands.agg(*(_steady_sum(F.col("demand.rates")[knot]) for knot in range(knots))).first()
+    return _demand([F.lit(rate) for rate in rates])
 
 
 def _position(tokens: Column, demand: Column, overall: Column) -> Column:
@@ -127,12 +140,13 @@ def schedule(
     queues = Queues(sized, "queue", F.col("size"), [F.col("document.doc_id")], seed)
     sources = queues.totals().select("queue", "queue.source", F.col("total").alias("source_size"))
     demands = scratch.save(_source_demands(sources, curriculum, budget, max_epochs))
+    overall = _overall_demand(demands, curriculum.knots)
 
     epochs = F.sequence(F.lit(0), F.lit(max(math.ceil(max_epochs) - 1, 0)))
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + F.col("before") + F.col("size") / 2)
     taken = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    positions = F.transform(taken, lambda middle: _position(middle, F.col("demand"), F.col("overall")))
-    queued = queues.with_total_before("before").join(demands, "queue")
+    positions = F.transform(taken, lambda middle: _position(middle, F.col("demand"), overall))
+    queued = skew_join(queues.with_total_before("before"), demands, "queue", keys_from=sized)
     return queued.select("document", "size", "source_size", "target", positions.alias("positions"))
 
 

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright import scratch
 from martwright.llm import mixing, queries
 from martwright.session import temporary_settings
 from tests.comparison import connect, rows_of
-from tests.llm.corpus import runs_python, table, words_of
+from tests.llm.corpus import physical_plan, runs_python, table, words_of
 
 
 def reshared_targets(sizes: Counter) -> dict:
@@ -72,6 +73,27 @@ def test_odd_rows_keep_their_columns_and_get_defined_targets(spark):
     assert mixing.training_order(scheduled).schema.toNullable() == docs.schema.toNullable()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_thousands_of_sources_and_a_hot_one_get_their_targets_without_a_single_task(spark, monkeypatch):
+    rows = [(number, f"s{number % 2999}" if number % 3 else None, 1 + number**2 % 97) for number in range(9000)]
+    docs, sizes = table(spark, rows, "doc_id long, source string, words int"), Counter()
+    for _, source, words in rows:
+        sizes[source] += words
+    save, plans = scratch.save, []
+    monkeypatch.setattr(scratch, "save", lambda rows: plans.append(physical_plan(rows)) or save(rows))
+    scheduled = mixing.schedule(docs, mixing.Curriculum.in_rotation(queries.SOURCE_CURVES), 1.5, 2, F.col("words"))
+    assert dict(rows_of(scheduled.select("document.source", "target"))) == pytest.approx(reshared_targets(sizes))
+    assert "_salt" in physical_plan(scheduled)
+    assert not any("SinglePartition" in plan for plan in [*plans, physical_plan(scheduled)])
+
+
+def test_a_budget_beyond_all_sources_lapses_and_a_source_without_weight_gives_nothing(spark):
+    rows = [(1, "a", "x y z"), (2, "b", "x " * 70), (3, "c", "x")]
+    docs = table(spark, rows, "doc_id long, source string, text string")
+    scheduled = mixing.schedule(docs, mixing.Curriculum.by_name({"a": (0.7, 0.7), "b": (0.1, 0.1)}), 10, 3)
+    assert sorted(rows_of(scheduled.select("target", F.size("positions")))) == [(0, 0), (9, 3), (210, 3)]
+
+
 @pytest.mark.parametrize("curves", [[], [(1,)], [(1, 2), (1, 2, 3)], [(1, -1)]])
 def test_unusable_curves_are_refused(curves):
     with pytest.raises(ValueError):
