@@ -3,12 +3,14 @@
 Two addresses are aliases if a chain of redirects and canonical links joins them, in either direction. Spellings that
 servers redirect between as a matter of course (the scheme, ``www.`` and ``m.``, a default port, a closing slash,
 tracking parameters) are one address from the start, so they cost no edges.
+
+Rules are a table and are found by equi-joins, so a block list of millions of sites is used like a handful of rules.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import scratch
@@ -16,6 +18,7 @@ from martwright.llm.words import ascii_lower
 from martwright.operators.components import connected_components
 from martwright.operators.joins import skew_join
 from martwright.operators.sizing import with_columns_once
+from martwright.session import report_frame
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -88,30 +91,55 @@ def declared_targets(url: Column, html: Column) -> Column:
     return F.transform(F.array_remove(links, ""), lambda link: _absolute(F.regexp_replace(link, "&amp;", "&"), url))
 
 
-def _with_own_rule(urls: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Add the ``host``, ``path`` and ``address`` of each ``url``, and the rule that wins for it as ``own``."""
-    url, host, path = F.col("url"), F.col("host"), F.col("path")
-    strongest_first = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict, -len(rule.host)))
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in strongest_first
-    ]
-    parts = with_columns_once(urls, host=_host(url), path=_path(url), address=address(url))
-    return parts.withColumn("own", F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>")))
+def read_rule_list(spark: SparkSession, path: str, verdict: str = BLOCK) -> DataFrame:
+    """Rules from text files with a ``host`` or ``host/path`` per line. Blank lines and ``#`` comments are skipped."""
+    host, prefix = (F.regexp_extract("value", r"^\s*([^/#\s]*)([^#\s]*)", group) for group in (1, 2))
+    rules = spark.read.text(path).select(F.lit(verdict).alias("verdict"), host.alias("host"), prefix.alias("path"))
+    return rules.where("host != ''")
+
+
+def _rule_index(rules: DataFrame) -> DataFrame:
+    """One ``verdict`` per ``site`` and path ``prefix``; allow, if they have both."""
+    verdict = F.col("verdict")
+    refusal = F.raise_error(F.format_string(f"A rule's verdict is {ALLOW} or {BLOCK}, not %s.", verdict))
+    key = ascii_lower(F.col("host")).alias("site"), F.coalesce("path", F.lit("")).alias("prefix")
+    checked = F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(refusal)
+    return scratch.save(rules.where("host != ''").groupBy(*key).agg(F.min(checked).alias("verdict")))
+
+
+def _winning_rules(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """The rule that wins, as ``own``, for each ``host`` and ``path`` that any rule fits.
+
+    A URL looks up each of its parent domains, and there one prefix for each length of path that the domain's rules
+    have. It so never meets the rules themselves, however many of them one site has.
+    """
+    sites = scratch.save(index.groupBy("site").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    most_labels = sites.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
+    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
+    on_sites = skew_join(urls.select("host", "path", F.explode(domains).alias("site")), sites, "site")
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    fitting = skew_join(on_sites.withColumn("prefix", F.explode(prefixes)).drop("lengths"), index, ["site", "prefix"])
+    rule = F.concat("site", "prefix")
+    weakness = F.struct(-F.length(rule), "verdict", -F.length("site"))
+    return fitting.groupBy("host", "path").agg(F.min_by(F.struct(rule.alias("rule"), "verdict"), weakness).alias("own"))
+
+
+def _taken_apart(urls: DataFrame) -> DataFrame:
+    url = F.col("url")
+    return scratch.save(with_columns_once(urls, host=_host(url), path=_path(url), address=address(url)))
 
 
-def _with_alias_group(urls: DataFrame, roots: DataFrame) -> DataFrame:
-    grouped = skew_join(urls, roots.withColumnRenamed("node", "address"), "address", "left")
+def _with_alias_group(urls: DataFrame, roots: DataFrame, all_urls: DataFrame) -> DataFrame:
+    grouped = skew_join(urls, roots.withColumnRenamed("node", "address"), "address", "left", keys_from=all_urls)
     return grouped.withColumn("alias_group", F.coalesce("root", "address"))
 
 
-def judge_pages(pages: DataFrame, rules: Iterable[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: DataFrame | Iterable[Rule], redirects: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``alias_group`` and ``blocked_alias`` for each page.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; ``redirects`` may add a crawler's ``url`` and ``target`` pairs.
+    A table of ``rules`` has the fields of ``Rule``. There, a host may be in any case, a rule without one is skipped, a
+    null path is empty, and an unknown verdict stops the job.
 
     Of the rules that fit a URL the longest wins, and allow wins a tie. A page with a rule gets its verdict, so an
     explicit allow holds against any blocked alias. A page without one is blocked if a rule blocks any of its aliases,
@@ -119,21 +147,26 @@ def judge_pages(pages: DataFrame, rules: Iterable[Rule], redirects: DataFrame |
     allowed site.
 
     A URL that is null or has no ``://`` has an empty host and path, no aliases, and is allowed. Null HTML declares
-    nothing. Every row is returned, repeated ones too, and other columns are ignored. The rules become part of the
-    plan, which suits up to some thousands of them.
+    nothing. Every row is returned, repeated ones too, and other columns are ignored.
     """
-    rules = list(rules)
-    declared = pages.select("page_id", "url", declared_targets(F.col("url"), F.col("html")).alias("targets"))
-    crawled = scratch.save(_with_own_rule(declared, rules))
+    if not isinstance(rules, DataFrame):
+        rules = report_frame(pages.sparkSession, list(map(astuple, rules)), "verdict string, host string, path string")
+    index = _rule_index(rules)
+    declared = declared_targets(F.col("url"), F.col("html"))
+    crawled = _taken_apart(pages.select("page_id", "url", declared.alias("targets")))
     links = crawled.select("url", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     roots = connected_components(links.select(address(F.col("url")), address(F.col("target"))).toDF("from", "to"))
 
-    linked = _with_own_rule(links.select(F.explode(F.array("url", "target")).alias("url")), rules)
-    blocked = crawled.select(linked.columns).union(linked).where(F.col("own.verdict") == BLOCK)
-    blocked_groups = _with_alias_group(blocked, roots).groupBy("alias_group").agg(F.min("url").alias("blocked_alias"))
-    judged = skew_join(_with_alias_group(crawled, roots), scratch.save(blocked_groups), "alias_group", "left")
+    linked = _taken_apart(links.select(F.explode(F.array("url", "target")).alias("url")).distinct())
+    known = crawled.select(linked.columns).union(linked)
+    winners = scratch.save(_winning_rules(known, index))
+    blocked = skew_join(known, winners.where(F.col("own.verdict") == BLOCK), ["host", "path"], "left_semi")
+    blocked_groups = _with_alias_group(blocked, roots, known).groupBy("alias_group")
+    blocked_groups = scratch.save(blocked_groups.agg(F.min("url").alias("blocked_alias")))
+    grouped = skew_join(_with_alias_group(crawled.drop("targets"), roots, known), blocked_groups, "alias_group", "left")
+    judged = skew_join(grouped, winners, ["host", "path"], "left", keys_from=known)
     inherited = F.when(F.col("own").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("own.verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(

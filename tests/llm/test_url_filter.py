@@ -1,23 +1,27 @@
 """All addresses here are made up for the tests."""
 
+import random
 import re
+from dataclasses import astuple
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from martwright.llm import queries
-from martwright.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages
+from martwright.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages, read_rule_list
 from tests.comparison import assert_rows, connect, rows_of
 from tests.llm.corpus import ascii_lower, table
 
 PAGE = "page_id long, url string, html string"
+RULE = "verdict string, host string, path string"
 
 
-def by_the_rules(url: str | None) -> tuple:
+def by_the_rules(url: str | None, rules=queries.URL_RULES) -> tuple:
     host, path = found.groups() if (found := re.search(r"://([^/?#]*)([^?#]*)", url or "")) else ("", "")
     host = ascii_lower(host)
-    on_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    on_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
     fitting = [rule for rule in on_host if path.startswith(rule.path)]
-    rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    rule = min(fitting, key=lambda rule: (-len(rule.host + rule.path), rule.verdict, -len(rule.host)), default=None)
     return (host, path, rule.host + rule.path, rule.verdict) if rule else (host, path, None, ALLOW)
 
 
@@ -62,3 +66,35 @@ def test_blocks_reach_every_alias_but_not_an_allowed_page(spark):
     judged = judge_pages(table(spark, rows, PAGE), rules, table(spark, hops, "url string, target string"))
     verdicts = {rows[page_id][1]: verdict for page_id, verdict in rows_of(judged.select("page_id", "verdict"))}
     assert verdicts == {url: verdict for url, (_, verdict) in pages.items()}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_table_of_rules_with_a_crowded_site_judges_as_trying_each_rule_does(spark):
+    chance = random.Random(0)
+
+    def place() -> tuple[str, str]:
+        labels, steps = chance.choices(["a", "b", "ab"], k=chance.randint(1, 4)), chance.choices("xé/", k=8)
+        return ".".join(labels), "".join(["/", *steps])[: chance.randrange(9)]
+
+    rules = [Rule(chance.choice([ALLOW, BLOCK]), *place()) for _ in range(300)]
+    crowded = spark.range(100_000).selectExpr(f"'{BLOCK}'", "'videos.test'", "concat('/watch/', id, '/')")
+    urls = ["http://{}{}".format(*place()) for _ in range(1000)]
+    urls += ["http://m.videos.test/watch/77/now"] * 500 + ["http://videos.test/watch/100000/"]
+    pages = table(spark, [(number, url, None) for number, url in enumerate(urls)], PAGE)
+    judged = judge_pages(pages, table(spark, map(astuple, rules), RULE).union(crowded))
+    rules.append(Rule(BLOCK, "videos.test", "/watch/77/"))
+    expected = [(number, *by_the_rules(url, rules)) for number, url in enumerate(urls)]
+    assert_rows(judged.selectExpr("page_id", "host", "path", "rule", f"nvl2(rule, verdict, '{ALLOW}')"), expected)
+
+
+def test_rules_come_from_lists_and_odd_ones_have_a_defined_effect(spark, tmp_path):
+    (tmp_path / "blocked.txt").write_text("# sites\n\n  BAD.test  # all of it\r\nmixed.test/Ads/\nbad.test\n")
+    odd = table(spark, [(ALLOW, "ok.bad.test", None), (BLOCK, None, "/"), (BLOCK, "", "")], RULE)
+    rules = read_rule_list(spark, str(tmp_path / "blocked.txt")).union(odd)
+    verdicts = {"a.bad.test": BLOCK, "ok.bad.test/x": ALLOW, "mixed.test/Ads/1": BLOCK, "mixed.test/ads/": ALLOW}
+    verdicts[""] = ALLOW
+    pages = table(spark, [(number, f"http://{url}", None) for number, url in enumerate(verdicts)], PAGE)
+    assert_rows(judge_pages(pages, rules).select("page_id", "verdict"), enumerate(verdicts.values()))
+    assert_rows(judge_pages(pages, []).select("rule", "verdict"), [(None, ALLOW)] * len(verdicts))
+    with pytest.raises(SparkRuntimeException, match="not deny"):
+        judge_pages(pages, table(spark, [("deny", "bad.test", "")], RULE))
