@@ -8,10 +8,13 @@ from functools import cached_property, partial
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright import scratch
+from martwright.llm.numbering import numbered
 from martwright.llm.template_compiler import compile_template
+from martwright.operators.joins import skew_join
 
 _RENDERED_FIELDS = "text string, loss_spans array<struct<start: long, end: long>>"
 _DIGEST_COLUMNS = (
@@ -95,23 +98,36 @@ ROLE_HEADERS = ChatFormat(
 )
 
 
+def _gathered(turns: DataFrame, *part: str) -> DataFrame:
+    return turns.groupBy("key", *part).agg(F.sort_array(F.collect_list("message")).alias("messages"))
+
+
+def _whole(turns: DataFrame) -> DataFrame:
+    as_one_part = ("0 AS part", "1L AS parts", "0L AS before", "bigint(size(messages)) AS total")
+    return _gathered(turns).selectExpr("*", *as_one_part)
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut conversations by the places of their rows, which holds however the turns are numbered or repeated."""
+    placed = numbered(turns, ["key", "message"], "place")
+    extents = scratch.save(placed.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("total")))
+    dealt = skew_join(placed, extents, "key").withColumn("part", F.expr(f"int((place - first) DIV {turns_per_part})"))
+    return _gathered(dealt, "part", "total").withColumns(
+        {"parts": F.ceil(F.col("total") / turns_per_part), "before": F.col("part").cast("long") * turns_per_part}
+    )
+
+
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The ``messages`` of each part, and how many of its conversation's ``total`` come ``before`` it."""
-    # Inside a struct, null ids and turns join like any others.
-    key = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("stretch")).alias("key")
     role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     message = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), content.alias("content"))
-    keyed = turns.select(key, message.alias("message"))
-    conversation = Window.partitionBy("key.conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("key.stretch"))
-    places = keyed.groupBy("key").count().select(
-        "key",
-        (F.row_number().over(in_order) - 1).alias("part"),
-        F.count("*").over(conversation).alias("parts"),
-        (F.sum("count").over(in_order) - F.col("count")).alias("before"),
-        F.sum("count").over(conversation).alias("total"),
-    )
-    return keyed.groupBy("key").agg(F.sort_array(F.collect_list("message")).alias("messages")).join(places, "key")
+    # Inside a struct, the null id joins like any other.
+    keyed = turns.select(F.struct("conv_id").alias("key"), message.alias("message"))
+    long = scratch.save(keyed.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if long.isEmpty():
+        return _whole(keyed)
+    of_short, of_long = (skew_join(keyed, long, "key", how) for how in ("left_anti", "left_semi"))
+    return _whole(of_short).unionByName(_in_parts(of_long, turns_per_part))
 
 
 def format_conversations(
@@ -119,14 +135,15 @@ def format_conversations(
 ) -> DataFrame:
     """``conv_id``, ``part``, ``parts``, ``text`` and ``loss_spans`` (``start`` and ``end`` in its code points).
 
-    A conversation is one row unless its turn numbers pass ``turns_per_part``. Then it is rendered in parts, whose texts
-    add up to the whole in the order of ``part``, so that no task holds all of a long conversation. Rows of one turn
-    number always share a part.
+    A conversation is one row unless it has more than ``turns_per_part`` turns. Then it is rendered in parts of so many,
+    whose texts add up to the whole in the order of ``part``, so that no task holds all of a long conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role or text is empty.
     Null turns come last, equal turns go by role and then text, and repeated rows all stay. The rows without an id are
     one conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part holds at least one turn.")
     render = compile_template(chat_format.template, chat_format.constants)
 
     def render_parts(roles: pa.Array, contents: pa.Array, before: pa.Array, total: pa.Array) -> pa.Array:

@@ -97,3 +97,15 @@ def test_odd_rows_and_long_conversations_survive_the_round_trip(spark):
     assert_rows(read_back(formatted).drop("formatted_chars"), expected)
     parts = [text for _, text in sorted(rows_of(formatted.where("conv_id = 2").select("part", "text")))]
     assert len(parts) == 5 and "".join(parts).startswith("<s> é-3</s>[INST] é-2 [/INST] é-1</s>[INST] é0 [/INST]")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_parts_are_bounded_where_turn_numbers_repeat_and_a_short_conversation_stays_whole_where_they_leap(spark):
+    crowded = [(None, 7, "assistant", f"copy {number % 3}") for number in range(250)]
+    leaping = [(1, 10**12 * turn, "user", str(turn)) for turn in range(3)]
+    turns = table(spark, crowded + leaping, "conv_id long, turn long, role string, text string")
+    formatted = format_conversations(turns, turns_per_part=100).orderBy("conv_id", "part")
+    *parts, whole = rows_of(formatted)
+    assert [(part, count, len(spans)) for _, part, count, _, spans in parts] == [(0, 3, 100), (1, 3, 100), (2, 3, 50)]
+    assert "".join(part[3] for part in parts) == "<s>" + "".join(sorted(f" {text}</s>" for *_, text in crowded))
+    assert whole == (1, 0, 1, "<s>[INST] 0 [/INST][INST] 1 [/INST][INST] 2 [/INST]", [])
