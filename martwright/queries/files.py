@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright import scratch
 from martwright.functions.names import column
 from martwright.operators.profiling import column_profile
-from martwright.plans import compaction, delivery_checks, geography_refresh, order_versions, shop_files
+from martwright.plans import block_exports, compaction, delivery_checks, geography_refresh, order_versions, shop_files
 from martwright.plans.build import SOURCES
 from martwright.plans.shop_tables import COLUMNS, ORDER_COLUMNS, SHOP_FEED
 from martwright.queries.inputs import model_sources
@@ -84,6 +84,16 @@ def loaded_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, list(measured.values()), columns)
 
 
+def review_exports_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the review exports that came in blocks of bytes, and return each record with its file and its place there.
+
+    One export may hold gigabytes, and its messages hold line breaks, so no plain CSV reader could share it among tasks.
+    """
+    warehouse, blocks = Warehouse.temporary(spark), read_table(spark, data_dir, "large_file_blocks")
+    block_exports.load_exports(blocks, warehouse, "review_exports", COLUMNS["SHOP_ORDER_REVIEWS"])
+    return warehouse.read("review_exports")
+
+
 def file_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listed file as UTF-8 and flag those that already were.
 

@@ -12,7 +12,7 @@ import codecs
 import io
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 from typing import BinaryIO
 
@@ -29,6 +29,9 @@ from martwright.sources.listing import files_below
 
 PART_BYTES = 16 * MEGABYTE
 
+# Opens a path of a store for reading at any position.
+Opener = Callable[[FileStore, str], BinaryIO]
+
 _MOST_PARTS_PER_TASK = 16
 # Opening a file takes about as long as reading this much of it.
 _OPENING_COST_BYTES = 64 * 1024
@@ -101,11 +104,11 @@ def _outcome(file: BinaryIO, start: int, lines: bytes, width: int | None, starts
     }
 
 
-def _scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_blocks(batches: Iterable[pa.RecordBatch], opener: Opener) -> Iterator[pa.RecordBatch]:
     """For each block in which a line after the header starts: the outcome if that is outside quotes, and if inside."""
     store = cache(FileStore)
     for block in (block for batch in batches for block in batch.to_pylist()):
-        with io.BufferedReader(store(block["store"]).open(block["relative_path"])) as file:
+        with io.BufferedReader(opener(store(block["store"]), block["relative_path"])) as file:
             width, header_end = _field_count(_header(file)), file.tell()
             start, end = (max(_next_line_start(file, block.pop(edge)), header_end) for edge in ("start", "end"))
             file.seek(start)
@@ -115,7 +118,7 @@ def _scan_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist([block], _BLOCKS)
 
 
-def _part_bounds(files: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
+def _part_bounds(files: DataFrame, part_bytes: int, tasks: int, opener: Opener = FileStore.open) -> DataFrame:
     """Each file's numbered parts: ``start``, ``end``, the ``lines_before`` it and whether the file ``has_records``.
 
     A block either ends the same way however it starts, or hands on the state that it started in, or flips it. So the
@@ -126,7 +129,7 @@ def _part_bounds(files: DataFrame, part_bytes: int, tasks: int) -> DataFrame:
         files.select(*_FILE, "length", starts)
         .withColumn("end", F.least(F.col("start") + part_bytes, "length"))
         .repartition(tasks, "relative_path", "start")
-        .mapInArrow(_scan_blocks, from_arrow_schema(_BLOCKS))
+        .mapInArrow(partial(_scan_blocks, opener=opener), from_arrow_schema(_BLOCKS))
     )
     whole_file = Window.partitionBy(*_FILE)
     in_order = whole_file.orderBy("line_start")
@@ -156,26 +159,27 @@ def _tasks_and_longest(files: DataFrame, part_bytes: int) -> tuple[int, int]:
     return max(1, worth_starting, total // (_MOST_PARTS_PER_TASK * part_bytes + _OPENING_COST_BYTES)), longest
 
 
-def _part_content(store: FileStore, path: str, start: int, end: int) -> bytes:
-    with io.BufferedReader(store.open(path)) as file:
+def _part_content(unbuffered: BinaryIO, start: int, end: int) -> bytes:
+    with io.BufferedReader(unbuffered) as file:
         header = _header(file) if start else b""
         file.seek(start)
         return header + file.read(end - start)
 
 
-def _add_contents(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def _add_contents(batches: Iterable[pa.RecordBatch], batch_bytes: int, opener: Opener) -> Iterator[pa.RecordBatch]:
     store = cache(FileStore)
     for batch in batches:
         contents, size = [], 0
         for done, part in enumerate(batch.select([*_FILE, "start", "end"]).to_pylist(), 1):
-            contents.append(_part_content(store(part["store"]), part["relative_path"], part["start"], part["end"]))
+            file = opener(store(part["store"]), part["relative_path"])
+            contents.append(_part_content(file, part["start"], part["end"]))
             size += len(contents[-1])
             if size >= batch_bytes or done == len(batch):
                 yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 
 
-def read_parts(files: DataFrame) -> DataFrame:
+def read_parts(files: DataFrame, opener: Opener = FileStore.open) -> DataFrame:
     """Listed files of any size with their ``content``, in parts of about ``PART_BYTES``, for ``split_files``.
 
     Only a file that needs several parts is scanned for their bounds. Contents are read last and never shuffled.
@@ -184,13 +188,13 @@ def read_parts(files: DataFrame) -> DataFrame:
     if longest <= PART_BYTES:
         parts = files.withColumns(dict.fromkeys(("start", "end", "lines_before", "has_records"), F.lit(None)))
     else:
-        bounds = _part_bounds(files.where(F.col("length") > PART_BYTES), PART_BYTES, tasks)
+        bounds = _part_bounds(files.where(F.col("length") > PART_BYTES), PART_BYTES, tasks, opener)
         parts = files.join(scratch.save(bounds.drop("part")), _FILE, "left")
     whole_file = {"start": F.lit(0), "end": F.col("length"), "lines_before": F.lit(0), "has_records": F.lit(False)}
     parts = parts.withColumns({name: F.coalesce(name, value) for name, value in whole_file.items()})
     with_content = parts.withColumn("content", F.lit(None).cast("binary")).schema
     dealt = parts.repartition(tasks, "relative_path", "start")
-    read = dealt.mapInArrow(partial(_add_contents, batch_bytes=PART_BYTES), with_content)
+    read = dealt.mapInArrow(partial(_add_contents, batch_bytes=PART_BYTES, opener=opener), with_content)
     return read.drop("store", "length", "start", "end")
 
 
@@ -198,7 +202,7 @@ def _copy_parts(batches: Iterable[pa.RecordBatch], source: FileStore, target: Fi
     for path, part, start, end in (bounds.values() for batch in batches for bounds in batch.to_pylist()):
         part_path = posixpath.join(posixpath.dirname(path), f"part-{part:06}", posixpath.basename(path))
         with target.create(part_path) as copy:
-            size = copy.write(_part_content(source, path, start, end))
+            size = copy.write(_part_content(source.open(path), start, end))
         written = {"source_path": path, "part": part, "part_path": part_path, "size_bytes": size}
         yield pa.RecordBatch.from_pylist([written])
 
