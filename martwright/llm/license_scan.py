@@ -1,8 +1,8 @@
 """Find license statements in texts by ordered signatures, with built-in functions only and without a shuffle.
 
 A text is cut into words once. Only the signatures whose keywords it has are tried, which for most texts is none. A
-detection that lies inside another is suppressed, and so is one that overlaps a neighbour of higher priority: "Lesser
-General Public License" is not also the GPL.
+detection that lies inside another is suppressed, so "Lesser General Public License" is not also the GPL. Of the rest,
+each one that overlaps another of higher priority is suppressed too, so no two detections ever share a word.
 """
 
 import json
@@ -56,7 +56,13 @@ def _running_minimum(values: Column) -> Column:
 
 def _overrules(other: Column, match: Column) -> Column:
     overlaps = (other["start"] < -match["negated_end"]) & (match["start"] < -other["negated_end"])
-    return other.isNotNull() & overlaps & (other["priority"] < match["priority"])
+    return overlaps & (other["priority"] < match["priority"])
+
+
+def _is_overruled(match: Column, place: Column) -> Column:
+    """No two outermost matches start at one word, so those that overlap are fewer places apart than one is long."""
+    nearby = F.slice("outermost", F.greatest(place - F.col("longest"), F.lit(0)) + 1, 2 * F.col("longest"))
+    return F.exists(nearby, lambda other: _overrules(other, match))
 
 
 def _detection(match: Column) -> Column:
@@ -88,11 +94,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
         "outermost": F.filter(
             "matches", lambda match, place: match["negated_end"] < F.zeroifnull(F.get("reached", place - 1))
         ),
-        "detections": F.filter(
-            "outermost",
-            lambda match, place: ~_overrules(F.get("outermost", place - 1), match)
-            & ~_overrules(F.get("outermost", place + 1), match),
-        ),
+        "longest": F.array_max(F.transform("outermost", lambda match: -match["negated_end"] - match["start"])),
+        "detections": F.filter("outermost", lambda match, place: ~_is_overruled(match, place)),
     }
     rows = docs.select("doc_id", "text")
     for name, value in steps.items():

@@ -46,8 +46,7 @@ def brute_force(text: str | None) -> list[tuple]:
         return other[0] < match[1] and match[0] < other[1] and other[2] < match[2]
 
     outermost = [match for match in matches if not any(contains(other, match) for other in matches)]
-    neighbours = [outermost[max(place - 1, 0) : place + 2] for place in range(len(outermost))]
-    return [match for match, near in zip(outermost, neighbours) if not any(overrules(other, match) for other in near)]
+    return [match for match in outermost if not any(overrules(other, match) for other in outermost)]
 
 
 def test_specific_statements_suppress_the_general_ones_inside_them(spark):
@@ -97,3 +96,10 @@ def test_the_base_phrases_of_the_generated_documents_are_all_counted(spark, data
     scanned = rows_of(queries.license_labels(spark, data_dir))
     assert_rows([row[:6] for row in scanned], expected)
     assert {"mit", "apache,apache-2.0", "gpl,gpl-3.0", "cc-by-nc-4.0"} <= {row[6] for row in scanned}
+
+
+def test_priority_also_settles_an_overlap_with_a_weaker_match_in_between(spark):
+    phrases = ["a b c", "c d e", "b c d", "x y z", "v w x", "w x y"]
+    signatures = [SIGNATURES[0]._replace(label=phrase, keywords=(phrase[0],), pattern=phrase) for phrase in phrases]
+    found = scan_licenses(documents(spark, ["a b c d e", "v w x y z", "c d e a b c"]), signatures)
+    assert_rows(found.select("doc_id", "detections.label"), [(0, ["a b c"]), (1, ["x y z"]), (2, ["c d e", "a b c"])])
