@@ -18,6 +18,11 @@ from martwright.llm.words import Ragged
 _NOBODY = -1
 _INSERTIONS_AT_ONCE = 256
 _EXPANSIONS_AT_ONCE = 4
+# So many vectors, gathered for one product, stay in the processor's cache.
+_VECTORS_AT_ONCE = 2048
+_PRUNINGS_AT_ONCE = 256
+# The beam entry behind all others: infinitely far, not open, and of no node.
+_VACANT = np.int64(np.float32(np.inf).view(np.int32)) << 32
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -32,6 +37,24 @@ def _nearest(count: int, nearness: np.ndarray, *columns: np.ndarray) -> list[np.
     return [np.take_along_axis(array, order, axis=1) for array in (nearness, *columns)]
 
 
+def _beam_entries(nearness: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """One number per node, so that a plain sort orders a beam: its distance, the node plus one, and a bit for open."""
+    distances = np.maximum(1 - nearness, 0).view(np.int32).astype(np.int64)
+    return distances << 32 | (nodes + 1) << 1 | 1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return (entries.astype(np.int32) >> 1) - 1
+
+
+def _padded(rows: np.ndarray, values: np.ndarray, row_count: int, padding: int) -> np.ndarray:
+    """A matrix of the values, given the rising ``rows`` that they belong to."""
+    counts = np.bincount(rows, minlength=row_count)
+    matrix = np.full((row_count, counts.max(initial=1)), padding, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < counts[:, None]] = values
+    return matrix
+
+
 class Graph:
     """``layers[0]`` holds all nodes. Row ``i`` of a layer lists the neighbours of node ``i``, padded with -1."""
 
@@ -43,36 +66,45 @@ class Graph:
         nearness = (self.points.take(nodes, axis=0) @ targets[:, :, None])[:, :, 0]
         return np.where(nodes == _NOBODY, -np.inf, nearness)
 
+    def _paired_nearness(self, targets: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The nearness of each node to the target of its row."""
+        nearness = np.empty(len(nodes), np.float32)
+        for start in range(0, len(nodes), _VECTORS_AT_ONCE):
+            pairs = slice(start, start + _VECTORS_AT_ONCE)
+            nearness[pairs] = np.einsum("ij,ij->i", self.points.take(nodes[pairs], 0), targets.take(rows[pairs], 0))
+        return nearness
+
     def _beam_search(self, layer: np.ndarray, targets: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
         """For each target, the ``width`` nearest nodes found when none of them has an unvisited neighbour left."""
-        # The extra column stands for the padding, which so counts as visited.
-        visited = np.zeros((len(targets), len(layer) + 1), bool)
-        visited[:, _NOBODY] = True
-        searching = np.arange(len(targets))
-        found = np.full((len(targets), width), _NOBODY, np.int32)
-        found[:, : entries.shape[1]] = entries[:, :width]
-        visited[searching[:, None], found] = True
-        nearness, beam, is_open = _nearest(width, self._nearness(targets, found), found, found != _NOBODY)
+        # Each target has a row of marks, one per node. The one before node 0 makes the padding count as visited.
+        row_bits = len(layer).bit_length()
+        is_unvisited = np.ones(len(targets) << row_bits, bool)
+        is_unvisited[:: 1 << row_bits] = False
+        beams = np.full((len(targets), width), _VACANT)
+        searching, reached = np.arange(len(targets)), [entries[:, :width]]
         while len(searching):
-            rows, reached = np.arange(len(searching)), []
-            for _ in range(min(width, _EXPANSIONS_AT_ONCE)):
-                nearest_open = is_open.argmax(axis=1)
-                is_open[rows, nearest_open] = False
-                neighbours = layer[beam[rows, nearest_open]]
-                reached.append(np.where(visited[searching[:, None], neighbours], _NOBODY, neighbours))
-                visited[searching[:, None], neighbours] = True
-            new = np.sort(np.hstack(reached), axis=1)
-            new = new[:, (new != _NOBODY).any(axis=0)]
-            nearness, beam, is_open = _nearest(
-                width,
-                np.hstack([nearness, self._nearness(targets[searching], new)]),
-                np.hstack([beam, new]),
-                np.hstack([is_open, new != _NOBODY]),
-            )
-            found[searching] = beam
+            visits = []
+            for nodes in reached:
+                marks = (nodes + (searching[:, None] << row_bits | 1)).reshape(-1)
+                visits.append(marks.compress(is_unvisited.take(marks)))
+                is_unvisited[visits[-1]] = False
+            marks = np.sort(np.concatenate(visits))
+            rows, nodes = marks >> row_bits, (marks & (1 << row_bits) - 1) - 1
+            new = _beam_entries(self._paired_nearness(targets, rows, nodes), nodes)
+            nearer = np.flatnonzero(new < beams[:, -1].take(rows))
+            arriving = _padded(rows[nearer], new[nearer], len(targets), _VACANT)
+            beam = np.sort(np.hstack([beams[searching], arriving[searching]]), axis=1)[:, :width]
+
+            rows, is_open, reached = np.arange(len(searching)), beam & 1 == 1, []
             goes_on = is_open.any(axis=1)
-            searching, nearness, beam, is_open = (array[goes_on] for array in (searching, nearness, beam, is_open))
-        return found
+            for _ in range(min(width, _EXPANSIONS_AT_ONCE)):
+                nearest_open = rows, is_open.argmax(axis=1)
+                is_open[nearest_open] = False
+                beam[nearest_open] &= ~1
+                reached.append(layer.take(_nodes_of(beam[nearest_open][goes_on]), axis=0))
+            beams[searching] = beam
+            searching = searching[goes_on]
+        return _nodes_of(beams)
 
     def search(self, targets: np.ndarray, width: int) -> np.ndarray:
         """Descend greedily from the top layer, then search the bottom one with a beam of ``width`` nodes."""
@@ -87,26 +119,36 @@ class Graph:
         Those still fill the slots left over. Otherwise all near copies of a vector would link only to it, and since it
         cannot link back to them all, no search would reach them.
         """
-        nearness, candidates = _nearest(considered, self._nearness(self.points[nodes], candidates), candidates)
-        points, rows = self.points[candidates], np.arange(len(nodes))
-        is_left, is_diverse = candidates != _NOBODY, candidates != _NOBODY
-        chosen = np.full((len(nodes), count), _NOBODY, np.int32)
-        for slot in range(count):
-            pick = (is_left * (1 + is_diverse)).argmax(axis=1)
-            chosen[:, slot] = np.where(is_left[rows, pick], candidates[rows, pick], _NOBODY)
-            is_diverse &= (points @ points[rows, pick, :, None])[:, :, 0] <= nearness
-            is_left[rows, pick] = False
+        chosen, sizes = np.full((len(nodes), count), _NOBODY, np.int32), (candidates != _NOBODY).sum(axis=1)
+        candidates, by_size = np.sort(candidates, axis=1), np.argsort(sizes)
+        # Nodes with about as many candidates go together, so that one hub does not make all the others pay for padding.
+        for start in range(0, len(nodes), _PRUNINGS_AT_ONCE):
+            rows = by_size[start : start + _PRUNINGS_AT_ONCE]
+            preferred = self._by_preference(nodes[rows], candidates[rows, -sizes[rows[-1]] :], considered)[:, :count]
+            chosen[rows, : preferred.shape[1]] = preferred
         return chosen
 
+    def _by_preference(self, nodes: np.ndarray, candidates: np.ndarray, considered: int) -> np.ndarray:
+        nearness, candidates = _nearest(considered, self._nearness(self.points[nodes], candidates), candidates)
+        # spares[n, i, j]: for node n, choosing candidate i leaves candidate j diverse.
+        spares = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        step = max(_VECTORS_AT_ONCE // candidates.shape[1], 1)
+        for start in range(0, len(nodes), step):
+            rows = slice(start, start + step)
+            points = self.points.take(candidates[rows], axis=0)
+            np.less_equal(points @ np.ascontiguousarray(points.mT), nearness[rows, None], out=spares[rows])
+        is_diverse = candidates != _NOBODY
+        for place in range(candidates.shape[1] - 1):
+            is_diverse[:, place + 1 :] &= spares[:, place, place + 1 :] | ~is_diverse[:, place, None]
+        return np.take_along_axis(candidates, np.argsort(~is_diverse, axis=1, kind="stable"), axis=1)
+
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray) -> None:
         """Answer each link of the new nodes with one in return, thinning the neighbours of a node that overflows."""
         sources, targets = np.repeat(nodes, layer.shape[1]), layer[nodes].reshape(-1)
         unanswered = np.flatnonzero((targets != _NOBODY) & (layer[targets] != sources[:, None]).all(axis=1))
         unanswered = unanswered[np.argsort(targets[unanswered], kind="stable")]
-        receivers, first, row = np.unique(targets[unanswered], return_index=True, return_inverse=True)
-        place = np.arange(len(row)) - first[row]
-        arriving = np.full((len(receivers), place.max(initial=0) + 1), _NOBODY, np.int32)
-        arriving[row, place] = sources[unanswered]
+        receivers, rows = np.unique(targets[unanswered], return_inverse=True)
+        arriving = _padded(rows, sources[unanswered], len(receivers), _NOBODY)
         joined, slots = np.sort(np.hstack([layer[receivers], arriving]), axis=1), layer.shape[1]
         overflows = joined[:, -slots - 1] != _NOBODY
         layer[receivers] = joined[:, -slots:]
