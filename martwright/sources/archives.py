@@ -1,24 +1,35 @@
 """ZIP archives on shared storage, unpacked by the executors.
 
 An archive's members are compressed one by one, so no task has to take a whole archive: a first step reads only each
-archive's directory and cuts it into parts, and the parts are dealt out to be streamed into files.
+archive's directory and cuts it into parts, and the parts are dealt out to be streamed into files. A part carries its
+own entries of the directory, which is so read once however many parts there are.
 """
 
 import hashlib
+import io
+import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
-from zipfile import BadZipFile, ZipFile
+from itertools import pairwise
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright import scratch
 from martwright.operators.sizing import MEGABYTE
 from martwright.sinks.files import FileStore
 from martwright.sources.listing import files_below
 
-_PARTS = "archive string, folder string, members array<string>"
+# What it takes of a ``ZipInfo``, beside the name, to find, unpack and check a member.
+_ENTRY = ("header_offset", "compress_type", "compress_size", "file_size", "CRC")
+_MEMBER = pa.struct({"filename": pa.string(), **dict.fromkeys(_ENTRY, pa.int64())})
+_PARTS = pa.schema({"archive": pa.string(), "folder": pa.string(), "members": pa.list_(_MEMBER)})
+# The start of a member in the ZIP format: its signature and, at the end, the lengths of its name and extra field.
+_LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s22xHH", b"PK\x03\x04"
+_ENCRYPTED_FLAG = 1
 _EXTRACTED = "folder string, base_name string, size_bytes bigint, sha256 string"
 # Creating a file takes about as long as copying this much, so many tiny members also fill a part.
 _BYTES_PER_FILE_CREATED = 64 * 1024
@@ -31,22 +42,29 @@ def find_archives(spark: SparkSession, source: str) -> DataFrame:
     return paths.withColumn("folder", F.regexp_replace("archive", r"\.zip\z", ""))
 
 
-def _member_sizes(file: pa.NativeFile, name: str) -> dict[str, int]:
+def _members(file: pa.NativeFile, name: str) -> list[ZipInfo]:
+    """The files in an archive; of several with one name, the last."""
     # In an archive without members, ``ZipFile`` would seek to before the start, which Arrow's files do not forgive.
     if file.size() == _EMPTY_ARCHIVE_BYTES:
-        return {}
+        return []
     try:
         with ZipFile(file) as archive:
-            return {member.filename: member.file_size for member in archive.infolist() if not member.is_dir()}
+            by_name = {member.filename: member for member in archive.infolist() if not member.is_dir()}
     except (BadZipFile, pa.ArrowInvalid) as error:
         raise BadZipFile(f"{name} is cut off or is no ZIP archive.") from error
+    members = sorted(by_name.values(), key=lambda member: member.header_offset)
+    if any(member.flag_bits & _ENCRYPTED_FLAG for member in members):
+        raise BadZipFile(f"{name} is encrypted.")
+    if any(one.header_offset + one.compress_size >= other.header_offset for one, other in pairwise(members)):
+        raise BadZipFile(f"{name} has members that overlap, as archives made to fill a disk do.")
+    return members
 
 
-def _parts(sizes: dict[str, int], part_bytes: int) -> Iterator[list[str]]:
+def _parts(members: Iterable[ZipInfo], part_bytes: int) -> Iterator[list[dict]]:
     part, filled = [], 0
-    for name, size in sizes.items():
-        part.append(name)
-        filled += size + _BYTES_PER_FILE_CREATED
+    for member in members:
+        part.append({name: getattr(member, name) for name in ("filename", *_ENTRY)})
+        filled += member.file_size + _BYTES_PER_FILE_CREATED
         if filled >= part_bytes:
             yield part
             part, filled = [], 0
@@ -58,13 +76,25 @@ def _list_parts(batches: Iterable[pa.RecordBatch], source: FileStore, part_bytes
     for batch in batches:
         for row in batch.to_pylist():
             with source.open(row["archive"]) as file:
-                for members in _parts(_member_sizes(file, row["archive"]), part_bytes):
-                    yield pa.RecordBatch.from_pylist([{**row, "members": members}])
+                for members in _parts(_members(file, row["archive"]), part_bytes):
+                    yield pa.RecordBatch.from_pylist([{**row, "members": members}], _PARTS)
 
 
-def _extract_member(archive: ZipFile, name: str, folder: str, target: FileStore) -> dict:
-    size, digest = 0, hashlib.sha256()
-    with archive.open(name) as member, target.create(f"{folder}/{name}") as file:
+def _open_member(archive: pa.NativeFile, entry: dict) -> ZipExtFile:
+    member = ZipInfo(entry["filename"])
+    for name in _ENTRY:
+        setattr(member, name, entry[name])
+    archive.seek(member.header_offset)
+    signature, name_bytes, extra_bytes = struct.unpack(_LOCAL_HEADER, archive.read(struct.calcsize(_LOCAL_HEADER)))
+    if signature != _LOCAL_SIGNATURE:
+        raise BadZipFile(f"{member.filename} is not where its archive's directory says.")
+    archive.seek(name_bytes + extra_bytes, io.SEEK_CUR)
+    return ZipExtFile(archive, "r", member)
+
+
+def _extract_member(archive: pa.NativeFile, entry: dict, folder: str, target: FileStore) -> dict:
+    name, size, digest = entry["filename"], 0, hashlib.sha256()
+    with _open_member(archive, entry) as member, target.create(f"{folder}/{name}") as file:
         while chunk := member.read(MEGABYTE):
             size += file.write(chunk)
             digest.update(chunk)
@@ -74,8 +104,8 @@ def _extract_member(archive: ZipFile, name: str, folder: str, target: FileStore)
 def _extract_parts(batches: Iterable[pa.RecordBatch], source: FileStore, target: FileStore) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
-            with source.open(part["archive"]) as file, ZipFile(file) as archive:
-                written = [_extract_member(archive, name, part["folder"], target) for name in part["members"]]
+            with source.open(part["archive"]) as archive:
+                written = [_extract_member(archive, entry, part["folder"], target) for entry in part["members"]]
             yield pa.RecordBatch.from_pylist(written)
 
 
@@ -89,7 +119,7 @@ def extract_archives(archives: DataFrame, source: str, target: str, part_bytes:
     packed, unpacked = FileStore.at(spark, source), FileStore.at(spark, target)
     return scratch.save(
         archives.select("archive", "folder")
-        .mapInArrow(partial(_list_parts, source=packed, part_bytes=part_bytes), _PARTS)
-        .repartition(spark.sparkContext.defaultParallelism, "archive", F.col("members")[0])
+        .mapInArrow(partial(_list_parts, source=packed, part_bytes=part_bytes), from_arrow_schema(_PARTS))
+        .repartition(spark.sparkContext.defaultParallelism, "archive", F.col("members")[0]["filename"])
         .mapInArrow(partial(_extract_parts, source=packed, target=unpacked), _EXTRACTED)
     )

@@ -1,9 +1,11 @@
 import hashlib
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from martwright.sources import archives
 from martwright.sources.archives import extract_archives, find_archives
 from tests.comparison import assert_rows
 from tests.made_up import write_files
@@ -52,3 +54,28 @@ def test_a_cut_off_archive_is_named_and_nothing_is_unpacked(spark, tmp_path):
     with pytest.raises(PythonException, match="bad.zip is cut off"):
         extract(spark, tmp_path)
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_a_part_is_unpacked_and_checked_without_the_directory(tmp_path, method):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", method) as archive:
+        archive.writestr("first", b"1")
+        with archive.open("second", "w", force_zip64=True) as member:
+            member.write(b"22")
+    content = (tmp_path / "a.zip").read_bytes()
+    (entries,) = archives._parts(archives._members(pa.BufferReader(content), "a.zip"), 10**9)
+    without_directory = pa.BufferReader(content[: content.index(b"PK\x01\x02")])
+    assert [archives._open_member(without_directory, entry).read() for entry in entries] == [b"1", b"22"]
+    with pytest.raises(zipfile.BadZipFile, match="CRC"):
+        archives._open_member(without_directory, {**entries[0], "CRC": 0}).read()
+
+
+@pytest.mark.parametrize(("field", "value", "reason"), [("header_offset", 0, "overlap"), ("flag_bits", 1, "encrypted")])
+def test_overlapping_and_encrypted_members_are_refused(tmp_path, field, value, reason):
+    # Directories forged for the test.
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+        archive.writestr("first", b"1")
+        archive.writestr("second", b"1")
+        setattr(archive.getinfo("second"), field, value)
+    with pytest.raises(zipfile.BadZipFile, match=reason):
+        archives._members(pa.BufferReader((tmp_path / "a.zip").read_bytes()), "a.zip")
