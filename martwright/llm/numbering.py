@@ -12,6 +12,16 @@ from martwright import scratch
 _ROW_BITS = 33
 
 
+def stored_order() -> Column:
+    """Sorts a scan's rows as Spark wrote them; the scan itself reads the largest files first.
+
+    Rows that come from no file keep the order of their partitions. The values differ between scans, so store them.
+    """
+    path = F.input_file_name()
+    parts = F.length(path), path, F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(*(part.alias(name) for part, name in zip(parts, ("path_length", "path", "block", "row"))))
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """The rows with one more column: their place in the ``order``, from 0 and without gaps. Ties go in any order.
 

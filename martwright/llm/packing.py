@@ -1,7 +1,8 @@
 """Pack documents into training sequences of a fixed capacity, cutting only those that are longer than one.
 
 Only the histogram of piece lengths leaves the cluster. The plan made from it is a table of slots whose size does not
-depend on the number of pieces, and a piece finds its slot by its rank among the pieces of its length.
+depend on the number of pieces, and a piece finds its slot by its rank among the pieces of its length. Pieces of one
+length are interchangeable, so that rank can follow a training order at no cost in sequences.
 """
 
 from collections import Counter
@@ -9,21 +10,24 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from martwright.llm.numbering import numbered
 from martwright.llm.packing_plan import Configuration, plan_sequences
 from martwright.llm.queues import Queues
 from martwright.llm.token_ids import TextEncoder
 from martwright.llm.words import Ragged, chunk_slices, ranges
 from martwright.session import report_frame
 
-_PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = "slot_length long, first_rank long, end_rank long, each long, first_sequence long, first_offset long"
+_SEQUENCES_AT_ONCE = 4096
 
 
-def _cut(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
+def _cut(keys: pa.RecordBatch, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
     ids = Ragged.of_sizes(np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4"), tokens.sizes + 1)
     counts = -(-ids.sizes // capacity)
     documents, pieces = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
@@ -31,7 +35,7 @@ def _cut(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.Re
     byte_bounds = np.cumulative_sum(lengths * ids.values.itemsize, dtype=np.int32, include_initial=True)
     buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(ids.values)]
     return pa.record_batch({
-        "doc_id": doc_ids.take(documents),
+        **{name: keys[name].take(documents) for name in keys.column_names},
         "piece": pieces.astype(np.int32),
         "start": pieces * capacity,
         "length": lengths,
@@ -39,12 +43,15 @@ def _cut(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.Re
     })
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, order: Column | None = None
+) -> DataFrame:
     """Each text's ids and then ``end_id``, in pieces of ``capacity`` ids and a last one that may be shorter.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or
     empty text is one piece of just the end id. Each row is a document of its own, whatever its ``doc_id``, and other
-    columns are ignored. Executors need no copy of the tokenizer's file.
+    columns are ignored. Executors need no copy of the tokenizer's file. A document's ``order``, if given, is passed on
+    to its pieces under that name, for ``place_in_order``.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file)})
 
@@ -53,10 +60,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["tokenizer"])
         for batch in batches:
+            keys = batch.drop_columns(["text"])
             for rows in chunk_slices(batch["text"]):
-                yield _cut(batch["doc_id"][rows], shared.value["encoder"](batch["text"][rows]), capacity, end_id)
+                yield _cut(keys[rows], shared.value["encoder"](batch["text"][rows]), capacity, end_id)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE_COLUMNS)
+    texts = docs.select(F.col("doc_id").cast("long"), *([] if order is None else [order.alias("order")]), "text")
+    return texts.mapInArrow(cut, StructType([*texts.drop("text").schema, *StructType.fromDDL(_PIECE_COLUMNS)]))
 
 
 def _slots(spark: SparkSession, plan: Mapping[Configuration, int]) -> DataFrame:
@@ -77,7 +86,7 @@ def place_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length`` and is read twice, so store it. Every row gets a place of
     its own, repeated rows too. Which pieces of equal length meet depends on ``seed``, not on the order of the rows.
-    Sequences are numbered by configuration; shuffle them before training.
+    Sequences are numbered by configuration; shuffle them before training, or use ``place_in_order``.
     """
     rows = pieces.select("length", F.struct("*").alias("row"))
     queues = Queues(rows, "length", F.lit(1), [F.col("row.doc_id"), F.col("row.piece")], seed)
@@ -91,6 +100,41 @@ def place_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     return queues.with_total_before("rank").join(F.broadcast(slots), fits).select(placed.alias("row")).select("row.*")
 
 
+def _interleaved(slots: DataFrame) -> DataFrame:
+    """``length``, ``sequence_id`` and ``offset`` of every place, with each configuration spread evenly over the run."""
+    stretches = (
+        slots.where("first_offset = 0")
+        .selectExpr("first_sequence", "(end_rank - first_rank) DIV each AS uses")
+        .withColumn("first_use", F.explode(F.sequence(F.lit(0), F.col("uses") - 1, F.lit(_SEQUENCES_AT_ONCE))))
+    )
+    tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    use = F.explode(F.sequence("first_use", F.least(F.col("first_use") + _SEQUENCES_AT_ONCE, "uses") - 1))
+    # Without a phase of their own, all the configurations that are used once would fall on one moment.
+    phase = F.xxhash64("first_sequence") / 2.0**64 + 0.5
+    sequences = stretches.repartition(tasks, "first_sequence", "first_use").withColumn("use", use)
+    sequences = sequences.select("first_sequence", ((F.col("use") + phase) / F.col("uses")).alias("moment"))
+    sequences = numbered(sequences, ["moment", "first_sequence"], "sequence_id")
+    offset = "explode(sequence(first_offset, first_offset + (each - 1) * slot_length, slot_length)) AS offset"
+    places = sequences.join(F.broadcast(slots), "first_sequence")
+    return places.selectExpr("slot_length AS length", "sequence_id", offset)
+
+
+def place_in_order(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like ``place_pieces``, and into just as few sequences, but ``sequence_id`` follows the pieces' ``order``.
+
+    The pieces of each length take that length's places in order, so a curriculum survives packing. A piece strays from
+    its moment by about one over the root of the number of pieces of its length, as a share of the run; by more if
+    that length is commoner at one end of the run. Null comes first in the order, and ties go by ``doc_id`` and
+    ``piece``. Both sides are ranked by range sorts, so a length that most pieces have crowds no task.
+    """
+    slots = _slots(pieces.sparkSession, plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity))
+    places = numbered(_interleaved(slots), ["length", "sequence_id", "offset"], "rank")
+    rows = pieces.select(F.struct("*").alias("row"))
+    rows = numbered(rows, ["row.length", "row.order", "row.doc_id", "row.piece"], "rank")
+    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return rows.join(places.hint("merge"), "rank").select(placed.alias("row")).select("row.*")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Per sequence: ``sequence_id``, all its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))

@@ -19,6 +19,7 @@ from martwright.llm import (
     url_filter,
 )
 from martwright.llm.license_signatures import BASE_SIGNATURES, SIGNATURES
+from martwright.llm.numbering import stored_order
 from martwright.llm.url_filter import ALLOW, BLOCK, Rule
 from martwright.llm.words import word_count
 from martwright.sources.tables import read_table
@@ -128,16 +129,25 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximation_files.top_k(index, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, order: Column | None = None) -> DataFrame:
     """The documents as pieces of token ids. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packing.cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, order)
+
+
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return scratch.save(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
-    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(scratch.save(pieces), SEQUENCE_TOKENS)
+    return packing.place_pieces(_with_checksums(token_pieces(docs)), SEQUENCE_TOKENS)
+
+
+def curriculum_manifest(docs: DataFrame) -> DataFrame:
+    """A ``packing_manifest`` whose sequences follow the order in which the documents were stored."""
+    pieces = _with_checksums(token_pieces(docs, order=stored_order()))
+    return packing.place_in_order(pieces, SEQUENCE_TOKENS).drop("order")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

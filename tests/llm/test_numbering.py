@@ -2,7 +2,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from martwright.llm.numbering import numbered
+from martwright import scratch
+from martwright.llm.numbering import numbered, stored_order
 from martwright.session import temporary_settings
 from tests.comparison import rows_of
 
@@ -19,3 +20,10 @@ def test_places_follow_the_order_without_gaps_and_a_crowd_of_ties_is_spread(spar
 
 def test_no_rows_get_no_places(spark):
     assert rows_of(numbered(spark.range(0), ["id"], "place")) == []
+
+
+def test_the_written_order_is_found_again_although_later_files_are_read_first(spark):
+    stored = scratch.save(spark.range(0, 600, numPartitions=12).selectExpr("id", "sequence(0, id * 10) AS ballast"))
+    assert rows_of(stored.select("id")) != list(zip(range(600)))
+    marked = scratch.save(stored.select("id", stored_order().alias("order")))
+    assert rows_of(marked.orderBy("order").select("id")) == list(zip(range(600)))

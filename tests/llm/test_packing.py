@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright import scratch
@@ -116,3 +117,30 @@ def test_the_sequences_give_back_every_piece_of_odd_and_repeated_rows(spark):
         assert len(ids) <= 4 * 16
         unpacked.update(zip(doc_ids, (part.tobytes() for part in np.split(np.frombuffer(ids, "<u4"), offsets[1:]))))
     assert unpacked == Counter((doc_id, ids) for doc_id, text in rows for ids in pieces_of(text, 16))
+
+
+def test_packing_in_order_keeps_pieces_near_their_moment_and_costs_no_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_SEQUENCES_AT_ONCE", 7)
+    lengths = np.random.default_rng(0).choice([64, 64, 64, 50, 33, 21, 9, 5, 2], 9000).tolist()
+    rows = [(-number, 0, length, number) for number, length in enumerate(lengths)]
+    pieces = table(spark, rows, "doc_id long, piece int, length long, order long")
+    placed = rows_of(packing.place_in_order(pieces, 64))
+    assert sorted(row[:4] for row in placed) == sorted(rows)
+    sequences = count_gapless_sequences([(*row[4:], row[2]) for row in placed], 64)
+    assert sequences == sum(packing_plan.plan_sequences(Counter(lengths), 64).values())
+    assert max(abs(row[3] / len(rows) - row[4] / sequences) for row in placed) < 0.06
+
+
+def test_packing_in_order_places_tied_null_and_repeated_rows_and_keeps_their_columns(spark):
+    rows = [(None, 0, 8, None), *[(1, 0, 4, 5)] * 6, (2, 0, 8, 5), (2, 1, 8, 5), (0, 0, 8, 6)]
+    pieces = table(spark, rows, "doc_id long, piece int, length long, order long", clashing="rank row offset")
+    placed = packing.place_in_order(pieces, 8).orderBy("sequence_id").collect()
+    assert count_gapless_sequences([(row.sequence_id, row.offset, row.length) for row in placed], 8) == 7
+    assert [(row.doc_id, row.piece) for row in placed if row.length == 8] == [(None, 0), (2, 0), (2, 1), (0, 0)]
+    assert Counter(row[:6] for row in placed) == Counter((*row, "my rank", "my row") for row in rows)
+
+
+def test_the_manifest_of_a_curriculum_follows_the_stored_order_of_the_documents(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("a " * 3000).alias("text"))
+    manifest = queries.curriculum_manifest(scratch.save(docs.orderBy(F.desc("doc_id"))))
+    assert sorted(rows_of(manifest.select("sequence_id", "doc_id"))) == list(enumerate(reversed(range(40))))
