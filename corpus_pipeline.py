@@ -35,8 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every row; a document that the mix repeats is placed each time."""
-    return queries.packing_manifest(docs)
+    """The sequence and offset of every piece of every row, with the sequences numbered along the mix's order.
+
+    A document that the mix repeats is placed each time, and a null or empty text is one piece of just the end id.
+    """
+    return queries.curriculum_manifest(docs)
 
 
 STAGES = [
