@@ -35,6 +35,7 @@ SCHEMAS = {
     "weather_responses": "response_id bigint, requested_city string, fetched_at timestamp_ntz, body string",
     "landed_files": "file_id bigint, folder string, base_name string, arrived_at timestamp_ntz, content binary",
     "loaded_files": "file_name string, load_timestamp timestamp_ntz",
+    "large_file_blocks": "block_id bigint, path string, content binary",
 }
 
 
@@ -234,6 +235,18 @@ def _landed_files(dice: _Dice, tables: dict[str, list]) -> list[tuple]:
     return [(file_id, *file) for file_id, file in zip(dice.sample(range(1000), len(files)), files)]
 
 
+def _file_blocks() -> list[tuple]:
+    """Review exports cut every five bytes, with gaps in the ids and the last block first."""
+    exports = {
+        "a/marked.csv": b'\xef\xbb\xbfREVIEW_ID,review_comment_message\r\nr1,"two\r\n""lines"""\r\n\r\nr2,\nr2,',
+        "a/broken.csv": b'order_id,review_id,extra\no1,r3,x\no2\no3,r"4,x\no4,"never closed,x\n',
+        "b/header_only.csv": b"review_id,order_id\n",
+        "b/no_bytes.csv": b"",
+    }
+    cuts = [(path, data[start : start + 5]) for path, data in exports.items() for start in range(0, len(data) + 1, 5)]
+    return [(3 * number, *cut) for number, cut in enumerate(cuts)][::-1]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list]:
     dice = _Dice(seed)
     pick = dice.choice
@@ -247,6 +260,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         (number, pick(["tarvel", "são brel", ""]), pick(half_hours), _weather_body(dice)) for number in range(300)
     ]
     tables["landed_files"] = _landed_files(dice, tables)
+    tables["large_file_blocks"] = _file_blocks()
     tables["loaded_files"] = [
         ("drop/2/shop_orders_dataset.csv", None),
         ("gone/x.csv", datetime(2020, 1, 1)),
