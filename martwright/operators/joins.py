@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import lru_cache, reduce
 
@@ -56,6 +57,12 @@ def _as_compared(many: DataFrame, few: DataFrame, on: Sequence[str]) -> list[Col
     return [F.col(part.name).cast(part.dataType) for part in many.select(*on).union(few.select(*on)).schema]
 
 
+def _hashable_row(rows: DataFrame) -> Column:
+    """The whole row; as text if it holds a map or a variant, which Spark refuses to hash."""
+    row = F.struct("*")
+    return row.cast("string") if re.search(r"[:<,](?:map<|variant[,>])", rows.schema.simpleString()) else row
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence[int | None], how: str = "inner"
 ) -> DataFrame:
@@ -74,7 +81,7 @@ def salted_join(
     salts = _SALTS_PER_PARTITION * _shuffle_partitions(many)
     key = key_hash(_as_compared(many, few, on))
     is_hot = key.isin([value for value in hot if value is not None])
-    salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(_hashable_row(many), F.spark_partition_id()), F.lit(salts))
     dealt = many.withColumn("_salt", F.when(is_hot | key.isNull(), salt).otherwise(0))
     copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -54,6 +54,17 @@ def test_a_salted_join_equals_the_plain_one(skewed, lookup, how):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("extra", ["map('id', id)", "struct(array(map('id', id)))", "parse_json(string(id))"])
+def test_a_salted_join_carries_columns_that_cannot_be_hashed(skewed, lookup, extra):
+    rows = skewed.withColumn("extra", F.expr(extra))
+    salted, plain = (
+        Counter(rows_of(joined.withColumn("extra", F.to_json("extra"))))
+        for joined in (joins.skew_join(rows, lookup, "key"), rows.join(lookup, "key"))
+    )
+    assert salted == plain
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("as_exact_copies", [False, True])
 def test_salting_spreads_a_hot_key_over_the_partitions(spark, skewed, lookup, as_exact_copies):
