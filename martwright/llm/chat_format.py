@@ -119,7 +119,7 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The ``messages`` of each part, and how many of its conversation's ``total`` come ``before`` it."""
-    role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, content = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
     message = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), content.alias("content"))
     # Inside a struct, the null id joins like any other.
     keyed = turns.select(F.struct("conv_id").alias("key"), message.alias("message"))
@@ -140,7 +140,7 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A null role or text is empty.
     Null turns come last, equal turns go by role and then text, and repeated rows all stay. The rows without an id are
-    one conversation.
+    one conversation. Bytes that are no UTF-8 are read as U+FFFD.
     """
     if turns_per_part < 1:
         raise ValueError("A part holds at least one turn.")

@@ -51,7 +51,7 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or
     empty text is one piece of just the end id. Each row is a document of its own, whatever its ``doc_id``, and other
     columns are ignored. Executors need no copy of the tokenizer's file. A document's ``order``, if given, is passed on
-    to its pieces under that name, for ``place_in_order``.
+    to its pieces under that name, for ``place_in_order``. Bytes that are no UTF-8 are read as U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(tokenizer_file)})
 
@@ -64,7 +64,8 @@ def cut_into_pieces(
             for rows in chunk_slices(batch["text"]):
                 yield _cut(keys[rows], shared.value["encoder"](batch["text"][rows]), capacity, end_id)
 
-    texts = docs.select(F.col("doc_id").cast("long"), *([] if order is None else [order.alias("order")]), "text")
+    passed_on = [F.col("doc_id").cast("long"), *([] if order is None else [order.alias("order")])]
+    texts = docs.select(*passed_on, F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, StructType([*texts.drop("text").schema, *StructType.fromDDL(_PIECE_COLUMNS)]))
 
 

@@ -151,7 +151,8 @@ class _Scorer:
 def toxicity(text: Column, model: ToxicityModel) -> Column:
     """A struct of ``score`` (0 to 1), ``evidence``, ``n_hits``, ``n_quoted`` and the distinct ``terms`` found.
 
-    The whole text counts, and nothing else. A null or empty text has no evidence and so the lowest score.
+    The whole text counts, and nothing else. A null or empty text has no evidence and so the lowest score. Bytes that
+    are no UTF-8 part words, as punctuation does.
     """
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,7 +160,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         for texts in batches:
             yield pa.concat_arrays([scorer(texts[rows]) for rows in chunk_slices(texts)])
 
-    return F.arrow_udf(score, SCORE_FIELDS)(text)
+    return F.arrow_udf(score, SCORE_FIELDS)(F.make_valid_utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

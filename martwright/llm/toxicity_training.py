@@ -48,7 +48,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _term_counts(examples: DataFrame) -> DataFrame:
     columns = "term string, documents long, toxic long"
-    partial_counts = examples.select("text", "toxic").mapInArrow(_count_terms, columns)
+    partial_counts = examples.select(F.make_valid_utf8("text").alias("text"), "toxic").mapInArrow(_count_terms, columns)
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
 
 

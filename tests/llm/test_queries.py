@@ -1,10 +1,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martwright import scratch
-from martwright.llm import chat_format, cross_checks, queries
+from martwright.llm import chat_format, cross_checks, queries, toxicity, toxicity_training
 from martwright.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_selected
 from tests.llm.corpus import prose, table
@@ -81,3 +82,16 @@ def test_every_stage_takes_null_ids_repeated_rows_long_texts_and_clashing_column
     taken = [None, None, 1, 1, 1, 1, 2]
     assert_rows(docs.select("doc_id", "document", "size"), [(doc_id, "my document", "my size") for doc_id in taken])
     assert_rows(pack(spark, docs, str(tmp_path)).where("piece = 0").select("doc_id"), zip(taken))
+
+
+def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark):
+    # Made up for the test: an insult and a greeting, both deliberately corrupted.
+    contents = [b"you\xffidiot", b"good \xe2\x82 day \xc3"]
+    broken = table(spark, enumerate(contents), "doc_id long, text binary").withColumn("text", F.expr("string(text)"))
+    mended = table(spark, enumerate(text.decode(errors="replace") for text in contents), "doc_id long, text string")
+    model = toxicity_training.fit(broken, table(spark, [(0, 1), (1, 0)], "doc_id long, toxic int"))
+    assert_rows(toxicity.drop_toxic(broken, model).selectExpr("binary(text)"), [(contents[1],)])
+    assert_rows(queries.token_pieces(broken), rows_of(queries.token_pieces(mended)))
+    as_turns = ("doc_id AS conv_id", "0 AS turn", "'assistant' AS role", "text")
+    formatted = [rows_of(chat_format.format_conversations(docs.selectExpr(*as_turns))) for docs in (broken, mended)]
+    assert_rows(*formatted)
