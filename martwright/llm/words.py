@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
 
 
 def ascii_lower(text: Column) -> Column:
@@ -77,11 +77,16 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into chunks of about ``chunk_bytes``, which bounds the arrays made from each."""
+    """Cut a batch between texts into chunks of about ``chunk_bytes``, which bounds the arrays made from each.
+
+    Arrow's free memory goes back to the system after each chunk, since a worker lives on beside later tasks.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     chunks = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
     starts = np.flatnonzero(np.diff(chunks, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -107,7 +112,10 @@ class WordCoder:
         if self._words is None or len(self._words) > self._capacity:
             self._words, self._lists = vocabulary, self._code(vocabulary)
             return self._lists
-        places = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built of the chunk's few words and not of the many known ones.
+        in_vocabulary = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(in_vocabulary >= 0), np.full(len(vocabulary), -1)
+        places[in_vocabulary[known]] = known
         unknown = np.flatnonzero(places < 0)
         if len(unknown):
             places[unknown] = len(self._words) + np.arange(len(unknown))
