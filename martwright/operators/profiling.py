@@ -1,17 +1,22 @@
 """What loaded tables really hold: column statistics, key violations, broken links and hot keys."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.names import identifier, string_literal
 from martwright.functions.numbers import PLAIN_NUMBER
 from martwright.operators.picking import most_frequent
+from martwright.operators.sizing import MEGABYTE, in_sized_tasks, is_small
 from martwright.session import report_frame
 
 _COLUMN_KEY = ("table_name", "column_name")
+_VALUE_KEY = ("column_id", "value")
+# Stored input per counting task. Compressed text takes dozens of times its size once its values are held in memory.
+_COUNTING_TASK_BYTES = 4 * MEGABYTE
 _SKETCH_MERGERS = 256
 
 
@@ -28,16 +33,42 @@ def _named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def _count_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for column_id, column in zip(map(int, batch.schema.names), batch.columns):
+            values, counts = column.value_counts().flatten()
+            yield pa.record_batch([pa.repeat(column_id, len(values)), values, counts], [*_VALUE_KEY, "weight"])
+
+
+def _weighted_cells(rows: DataFrame, column_ids: Sequence[int], by_batch: bool) -> DataFrame:
+    """``column_id``, ``value`` and ``weight`` of a table's cells; ``by_batch`` merges equal ones of an Arrow batch."""
+    texts = rows.toDF(*map(str, column_ids)).selectExpr(*(f"string(`{n}`) AS `{n}`" for n in column_ids))
+    if by_batch:
+        return texts.mapInArrow(_count_each_batch, "column_id bigint, value string, weight bigint")
+    return texts.unpivot([], None, *_VALUE_KEY).selectExpr("bigint(column_id) AS column_id", "value", "1 AS weight")
+
+
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact statistics of every column of some text tables, from one scan of each and one count of its values."""
+    """Exact statistics of every column of some text tables, from one scan of each and one count of its values.
+
+    Ids and times hardly repeat, so large tables are counted by a number of tasks that grows with them. Equal values
+    are merged batch by batch beforehand, which takes little memory and keeps a common one from flooding its task.
+    """
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    ids = {key: number for number, key in enumerate(names)}
+    columns = report_frame(
+        spark, [(*key, number) for key, number in ids.items()], "table_name string, column_name string, column_id long"
+    )
+    is_large = not all(map(is_small, tables.values()))
     # A row of no weight per column keeps the columns of an empty table in the result.
-    columns = [(table, name, None, 0) for table, rows in tables.items() for name in rows.columns]
-    cells = [report_frame(spark, columns, "table_name string, column_name string, value string, weight int")]
+    parts = [columns.selectExpr("column_id", "string(NULL) AS value", "0 AS weight")]
     for table, rows in tables.items():
-        values = rows.unpivot([], None, "column_name", "value")
-        cells.append(values.selectExpr(f"{string_literal(table)} AS table_name", "*", "1 AS weight"))
-    counted = union_all(cells).groupBy(*_COLUMN_KEY, "value").agg(*_named(rows="sum(weight)"))
-    return counted.groupBy(*_COLUMN_KEY).agg(
+        parts.append(_weighted_cells(rows, [ids[table, name] for name in rows.columns], by_batch=is_large))
+    cells = union_all(parts)
+    if is_large:
+        cells = in_sized_tasks(cells, _VALUE_KEY, _COUNTING_TASK_BYTES)
+    counted = cells.groupBy(*_VALUE_KEY).agg(*_named(rows="sum(weight)"))
+    statistics = counted.groupBy("column_id").agg(
         *_named(
             row_count=_total("rows"),
             null_count=_total("rows", "value IS NULL"),
@@ -49,6 +80,7 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         most_frequent(F.expr("nvl2(value, rows, NULL)"), "value")["value"].alias("top_value"),
         *_named(top_count="max(nvl2(value, rows, 0))"),
     )
+    return F.broadcast(columns).join(statistics, "column_id").drop("column_id")
 
 
 def infer_types(cells: DataFrame) -> DataFrame:

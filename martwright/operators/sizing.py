@@ -1,6 +1,7 @@
 """Fit a plan to the size of its input. These helpers change how rows are computed, never which."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def spread(rows: DataFrame, key: str, least_task_bytes: int = MEGABYTE // 2) ->
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_TASK_BYTES else rows
 
 
+def in_sized_tasks(rows: DataFrame, key: Sequence[str], task_bytes: int) -> DataFrame:
+    """Rows partitioned by a key, with a task for every ``task_bytes`` that they read and at least one for each core.
+
+    Adaptive execution never gives a grouping more tasks than the session's shuffle partitions, so without this each
+    task's share grows with the input. A source of unknown size is left to that setting.
+    """
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, size // task_bytes), *key) if size < _UNKNOWN_BYTES else rows.repartition(*key)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Add costly columns, given as columns or as SQL, such that each is computed once per row.
 

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import scratch
-from martwright.operators import joins, timelines
+from martwright.operators import joins, profiling, timelines
 from martwright.operators.components import connected_components
 from martwright.operators.medians import exact_median
-from martwright.operators.profiling import frequent_values
-from martwright.operators.sizing import is_small
+from martwright.operators.profiling import column_profile, frequent_values
+from martwright.operators.sizing import input_bytes, is_small
 from martwright.session import report_frame, temporary_settings
 from tests.comparison import assert_rows, rows_of
 
@@ -197,3 +197,50 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     rows = spark.range(200_000).selectExpr(f"{value} END AS key").union(spark.range(50_000).selectExpr("NULL"))
     found = {row.key_value: row.approx_rows for row in frequent_values(rows, "key").collect()}
     assert found == pytest.approx({"hot": 66_667, "warm": 2_084}, abs=1_000)
+
+
+def profile_of(values: list[str | None]) -> tuple:
+    texts = [value for value in values if value is not None]
+    counts, lengths = Counter(texts), list(map(len, texts))
+    blanks = sum(not text.strip(" ") for text in texts)
+    top = min(counts.items(), key=lambda item: (-item[1], item[0]), default=(None, 0))
+    return len(values), values.count(None), blanks, len(counts), sum(lengths), max(lengths, default=None), *top
+
+
+@pytest.mark.parametrize("size", ["small", "large", "unknown"])
+def test_column_profile_is_exact_whatever_the_size_of_the_tables(spark, size):
+    dice = random.Random(8)
+    columns = {
+        "id": [f"k{number}" for number in range(600)],
+        "a.`b`": dice.choices(["hot", "Hot", "hot ", "", "  ", "\t", "são 🌧🌧", None], [4, *[1] * 7], k=600),
+        "0": ["🌧", "\uffee"] * 300,
+        "value": [None] * 600,
+    }
+    rows = report_frame(spark, list(zip(*columns.values())), "a string, b string, c string, d string")
+    if size == "unknown":
+        rows = spark.createDataFrame(rows.rdd, rows.schema)
+    tables = {"full": rows.toDF(*columns), "it's empty": report_frame(spark, [], "id string")}
+    expected = [("full", name, *profile_of(values)) for name, values in columns.items()]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1" if size == "large" else "10m",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with temporary_settings(spark, settings):
+        assert_rows(column_profile(spark, tables), [*expected, ("it's empty", "id", *profile_of([]))])
+
+
+def test_column_profile_gives_a_task_no_more_values_as_the_table_grows(spark, as_if_large, monkeypatch):
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    tables = {n: scratch.save(spark.range(0, n, 1, 1).selectExpr("md5(string(id)) AS id")) for n in (10_000, 40_000)}
+    task_bytes = input_bytes(tables[10_000]) // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(profiling, "_COUNTING_TASK_BYTES", task_bytes)
+
+    def values_per_task(count: int) -> float:
+        first_stage = context.dagScheduler().nextStageId()
+        (profile,) = column_profile(spark, {"ids": tables[count]}).collect()
+        assert profile.distinct_count == count
+        context.listenerBus().waitUntilEmpty()
+        stages = map(tracker.getStageInfo, range(first_stage, context.dagScheduler().nextStageId()))
+        return count / max(stage.numTasks for stage in stages if stage)
+
+    assert values_per_task(40_000) < 1.5 * values_per_task(10_000)
