@@ -24,25 +24,40 @@ FACT = "fact_geography_incremental"
 _MEMBER = (*GEOGRAPHY_GROUPS, "measure", "member")
 
 
-def _new_pairs(orders: KeyedLog, customers: KeyedLog, batch: int, is_first: bool) -> DataFrame:
-    """This batch's orders with every customer so far, and earlier orders with this batch's customers."""
-    new_orders, new_customers = orders.batch(batch), customers.batch(batch)
+def _earlier_rows(log: KeyedLog, keys: DataFrame, batch: int) -> DataFrame:
+    """What the batches before this one logged under the given keys, stored so that the history is read only once."""
+    return scratch.save(log.look_up(keys).where(F.col(BATCH) < batch).drop(BATCH))
+
+
+def _take_in_customers(buyers: DataFrame, new_orders: DataFrame, log: KeyedLog, batch: int) -> DataFrame:
+    """Append the unseen buyers, and return every row so far of the customers that the batch's two sides name."""
+    if log.last_batch() is None:
+        log.append(buyers, batch)
+        return log.batch(batch)
+    buyers = scratch.save(buyers)
+    earlier = _earlier_rows(log, buyers.select("customer_id").union(new_orders.select("customer_id")), batch)
+    log.append(null_safe_join(buyers, earlier, buyers.columns, "left_anti"), batch)
+    return earlier.unionByName(log.batch(batch))
+
+
+def _new_pairs(orders: KeyedLog, known: DataFrame, new_customers: DataFrame, batch: int, is_first: bool) -> DataFrame:
+    """This batch's orders with the customers ``known`` so far, and earlier orders with this batch's customers."""
+    pairs = models.int_orders_join_customers(orders.batch(batch), known)
     if is_first:
-        return models.int_orders_join_customers(new_orders, new_customers)
-    earlier_orders = orders.look_up(new_customers).where(F.col(BATCH) < batch)
-    pairs = models.int_orders_join_customers(new_orders, customers.look_up(new_orders))
-    return pairs.unionByName(models.int_orders_join_customers(scratch.save(earlier_orders), new_customers))
+        return pairs
+    earlier_orders = _earlier_rows(orders, new_customers, batch)
+    return pairs.unionByName(models.int_orders_join_customers(earlier_orders, new_customers))
 
 
 def _add_to_fact(new_members: DataFrame, warehouse: Warehouse, name: str, batch: int) -> None:
     """Raise the counts of the groups that gained members, rewriting only their years."""
     period = F.coalesce(F.col("order_purchase_year").cast("string"), F.lit(UNKNOWN_PERIOD)).alias(PERIOD)
-    gains = (
+    gains = scratch.save(
         new_members.groupBy(*GEOGRAPHY_GROUPS)
         .agg(*member_counts(GEOGRAPHY_COUNTS))
         .select("*", F.lit(batch).cast("bigint").alias("last_batch"), period)
     )
-    fact, touched = warehouse.period_table(name), periods_of(new_members.select(period))
+    fact, touched = warehouse.period_table(name), periods_of(gains)
     stored = fact.begin_update(gains.schema).where(F.col(PERIOD).isin(touched))
     if stored.where(F.col("last_batch") >= batch).isEmpty():
         totals = [*(F.sum(name).alias(name) for name in GEOGRAPHY_COUNTS), F.max("last_batch").alias("last_batch")]
@@ -75,8 +90,10 @@ def refresh_fact(orders: DataFrame, customers: DataFrame, warehouse: Warehouse,
             raise JobError(f"Batch {latest} did not finish; run it again before batch {batch}.")
     with scratch.job(spark):
         order_log.append(models.int_orders_clean(models.stg_orders(orders)).drop(*ORDER_TIMES[1:]), batch)
-        _append_unseen(models.distinct_buyers(models.stg_customers(customers)), customer_log, batch)
-        pairs = _new_pairs(order_log, customer_log, batch, is_first=latest is None).select("*", models.purchase_year())
+        buyers = models.distinct_buyers(models.stg_customers(customers))
+        known = _take_in_customers(buyers, order_log.batch(batch), customer_log, batch)
+        pairs = _new_pairs(order_log, known, customer_log.batch(batch), batch, is_first=latest is None)
+        pairs = pairs.select("*", models.purchase_year())
         _append_unseen(group_members(pairs, GEOGRAPHY_GROUPS, GEOGRAPHY_COUNTS), members, batch)
         _add_to_fact(members.batch(batch), warehouse, name, batch)
     filesystem.write_note(spark, f"{finished}/{batch}")

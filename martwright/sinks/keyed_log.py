@@ -34,6 +34,19 @@ class _Run(NamedTuple):
     name: str
 
 
+def _distinct_if_few(hashes: DataFrame) -> set[int] | None:
+    """The distinct hashes, or None if they are too many for a filter.
+
+    The first rows mostly settle that. Only where they repeat a few keys are all rows read and shuffled to find out.
+    """
+    first_rows = 2 * _MOST_KEYS_IN_A_FILTER
+    found = hashes.take(first_rows)
+    if len(found) == first_rows and len(set(found)) <= _MOST_KEYS_IN_A_FILTER:
+        found = hashes.distinct().take(_MOST_KEYS_IN_A_FILTER + 1)
+    distinct = {row[0] for row in found}
+    return distinct if len(distinct) <= _MOST_KEYS_IN_A_FILTER else None
+
+
 class KeyedLog:
     """Rows with the number of their batch in ``LOAD_BATCH``. Null is a key value like any other.
 
@@ -94,11 +107,10 @@ class KeyedLog:
 
         Keys are told apart by a 64-bit hash, so once in a while all rows of some other key come along.
         """
-        history, hashes = self._read(self._runs()), keys.select(F.xxhash64(*self._key).alias(_KEY_HASH)).distinct()
-        few = [str(row[0]) for row in hashes.limit(_MOST_KEYS_IN_A_FILTER + 1).collect()]
-        if len(few) > _MOST_KEYS_IN_A_FILTER:
-            return history.join(hashes.hint("shuffle_hash"), _KEY_HASH, "left_semi").drop(_KEY_HASH)
-        return history.where(f"{_KEY_HASH} IN ({', '.join(few)})" if few else "false").drop(_KEY_HASH)
+        history, hashes = self._read(self._runs()), keys.select(F.xxhash64(*self._key).alias(_KEY_HASH))
+        if (few := _distinct_if_few(hashes)) is None:
+            return history.join(hashes.distinct().hint("shuffle_hash"), _KEY_HASH, "left_semi").drop(_KEY_HASH)
+        return history.where(f"{_KEY_HASH} IN ({', '.join(map(str, few))})" if few else "false").drop(_KEY_HASH)
 
 
 class KeyedTable(KeyedLog):

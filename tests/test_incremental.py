@@ -1,11 +1,14 @@
 """Merges and refreshes: repeating a batch, or stopping in the middle of one, must not change the outcome."""
 
+from unittest import mock
+
 import pytest
 
 from martwright.errors import JobError
 from martwright.plans import geography_refresh, order_versions
+from martwright.session import report_frame
 from martwright.sinks import keyed_log
-from martwright.sinks.warehouse import PeriodTable, Warehouse
+from martwright.sinks.warehouse import BATCH, PeriodTable, Warehouse
 from tests import made_up
 from tests.comparison import assert_rows
 from tests.made_up import Stop
@@ -64,6 +67,23 @@ def test_a_keyed_table_merges_its_runs_and_shows_each_key_as_its_last_batch_left
     assert folders == {"level2_batches0-3", "level0_batches4-4", "no_rows"}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_finds_all_its_keys_however_they_repeat(spark, warehouse):
+    log, stored = keyed_log.KeyedLog(warehouse, "t", ["key"]), [None, *range(9)]
+    log.append(report_frame(spark, [(key,) for key in stored], "key long"), 0)
+    for keys in ([], [None, 1, 1], [1] * 9 + [None], [1] * 9 + [2, 3, None], [*range(2, 12)]):
+        found = log.look_up(report_frame(spark, [(key,) for key in keys], "key long"))
+        assert_rows(found, [(key, 0) for key in stored if key in keys])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_planning_a_lookup_of_many_keys_reads_only_the_first_of_them(spark, warehouse):
+    log = keyed_log.KeyedLog(warehouse, "t", ["id"])
+    log.append(spark.range(3), 0)
+    keys = spark.range(0, 200, numPartitions=2).selectExpr("if(id < 100, id, raise_error('read too far')) AS id")
+    assert log.look_up(keys).columns == ["id", BATCH]
+
+
 BATCHES = {
     1: ([("o1", "c1", "shipped", JUNE), ("o2", "c2", "shipped", JUNE)], [("c1", "p1", None, "tarvel")]),
     2: ([("o1", "c1", "shipped", JUNE), ("o3", "c1", "shipped", None)], [("c2", "p1", None, "tarvel")]),
@@ -91,3 +111,30 @@ def test_the_refreshed_fact_takes_in_late_customers_and_survives_stops_and_repla
     assert_rows(geography_refresh.read_fact(warehouse), expected)
     with pytest.raises(JobError, match="Batch 0 is new"):
         refresh(warehouse, 0)
+
+
+def test_a_refresh_reads_each_history_once_and_takes_its_years_from_the_counted_groups(warehouse):
+    refresh(warehouse, 1)
+    with (
+        mock.patch.object(keyed_log, "read_buckets", wraps=keyed_log.read_buckets) as read_history,
+        mock.patch.object(geography_refresh, "periods_of", wraps=geography_refresh.periods_of) as find_years,
+    ):
+        refresh(warehouse, 2)
+    logs = [call.args[1].rpartition("_")[2] for call in read_history.call_args_list]
+    assert sorted(logs) == ["customers", "members", "orders"]
+    assert not any("/_logs/" in path for path in find_years.call_args.args[0].inputFiles())
+
+
+def test_a_refresh_stopped_between_its_logs_counts_nulls_and_copies_as_a_rebuild_does(spark, warehouse, stop_once):
+    old_buyer, no_id = ("c1", "p1", None, "tarvel"), (None, "p9", None, "tarvel")
+    first = [("o1", "c1", "shipped", JUNE), ("o9", None, "shipped", JUNE)], [old_buyer, old_buyer, no_id, ("c2",)]
+    second = [("o2", "c1", "shipped", JUNE), (None, "c2", "shipped", JUNE)], [old_buyer, no_id, ("c1", "p2")]
+    for batch, (rows, next_log) in enumerate([(first, "customers"), (second, "members"), (([], []), "customers")]):
+        tables = [made_up.table(spark, name, part) for name, part in zip(("shop_orders", "shop_customers"), rows)]
+        stop_once(keyed_log, "write_buckets", lambda _, folder, *rest, log=next_log: f"_{log}/" in folder)
+        with pytest.raises(Stop):
+            geography_refresh.refresh_fact(*tables, warehouse, batch)
+        assert geography_refresh.refresh_fact(*tables, warehouse, batch)
+
+    expected = [(2018, "shipped", None, "tarvel", 2, 1), (2018, "shipped", None, None, 2, 1)]
+    assert_rows(geography_refresh.read_fact(warehouse), expected)
