@@ -52,6 +52,18 @@ def co_located(rows: DataFrame, key: str, keys_from: DataFrame | None = None) ->
     return rows if hot_keys(rows if keys_from is None else keys_from, key) else rows.repartition(key)
 
 
+def split_off_hot_keys(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take whole, and those of the ``hot_keys``, or None if there are none.
+
+    All rows of a key are on the same side, so each side can take the plan that suits it.
+    """
+    if not (hot := hot_keys(rows, *key)):
+        return rows, None
+    hashed = key_hash(key)
+    is_hot = F.when(hashed.isNull(), None in hot).otherwise(hashed.isin([value for value in hot if value is not None]))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def _as_compared(many: DataFrame, few: DataFrame, on: Sequence[str]) -> list[Column]:
     """The key columns in the types in which the join compares them. Equal values hash alike only in one type."""
     return [F.col(part.name).cast(part.dataType) for part in many.select(*on).union(few.select(*on)).schema]

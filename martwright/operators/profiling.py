@@ -4,11 +4,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.names import identifier, string_literal
 from martwright.functions.numbers import PLAIN_NUMBER
+from martwright.operators.joins import split_off_hot_keys
 from martwright.operators.picking import most_frequent
 from martwright.operators.sizing import MEGABYTE, in_sized_tasks, is_small
 from martwright.session import report_frame
@@ -98,10 +99,31 @@ def infer_types(cells: DataFrame) -> DataFrame:
     )
 
 
+def _key_counts_by_sorting(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's number of ``rows`` and of distinct ``versions``, read off its last row. Takes one shuffle."""
+    others = [identifier(name) for name in rows.columns if name not in key]
+    in_order = Window.partitionBy(*key).orderBy(*(others or key))
+    numbered = rows.select(
+        *key,
+        F.row_number().over(in_order).alias("rows"),
+        F.dense_rank().over(in_order).alias("versions"),
+        F.lead(F.lit(False), default=True).over(in_order).alias("_is_last"),
+    )
+    return numbered.where("_is_last").drop("_is_last")
+
+
+def _key_counts_by_grouping(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same counts without bringing a key's rows together, at the price of a second shuffle."""
+    versions = rows.groupBy(*map(identifier, rows.columns)).agg(*_named(_copies="count(*)"))
+    return versions.groupBy(*key).agg(*_named(rows="sum(_copies)", versions="count(*)"))
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that counts a table's copied rows and its null, repeated and conflicting keys."""
-    versions = rows.groupBy(*map(identifier, rows.columns)).agg(*_named(_copies="count(*)"))
-    keys = versions.groupBy(*key).agg(*_named(rows="sum(_copies)", versions="count(*)"))
+    ordinary, hot = split_off_hot_keys(rows, *key)
+    keys = _key_counts_by_sorting(ordinary, key)
+    if hot is not None:
+        keys = keys.unionByName(_key_counts_by_grouping(hot, key))
     is_null = " OR ".join(f"{identifier(name)} IS NULL" for name in key)
     return keys.selectExpr(
         f"{_total('rows')} AS row_count",

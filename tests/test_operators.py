@@ -244,3 +244,34 @@ def test_column_profile_gives_a_task_no_more_values_as_the_table_grows(spark, as
         return count / max(stage.numTasks for stage in stages if stage)
 
     assert values_per_task(40_000) < 1.5 * values_per_task(10_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_split_off_whole_and_null_can_be_one(skewed):
+    ordinary, hot = joins.split_off_hot_keys(skewed, "key")
+    assert_rows(hot, rows_of(skewed.where("key = '7' OR key IS NULL")))
+    assert_rows(ordinary, rows_of(skewed.where("key != '7'")))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_key", [None, ("hot", 1), (None, 1)])
+def test_key_violations_count_nulls_and_copies_alike_on_hot_and_ordinary_keys(spark, hot_key):
+    values = [("a", None), (None, "a"), ("a", ""), ("A", ""), ("a ", ""), (None, None)]
+    rows = [(str(number), 1, "a", "b") for number in range(300)]
+    rows += [("copied", 1, None, None)] * 3 + [("1", None, "a", "b")] * 2 + [(None, None, None, None)] * 2
+    rows += [("conflicting", 1, *value) for value in (*values, values[0])]
+    rows += [(*hot_key, *value) for value in values * 20] if hot_key else []
+    keyed = [row for row in rows if None not in row[:2]]
+    repeats = [sum(count > 1 for count in Counter(row[:2] for row in part).values()) for part in (keyed, set(keyed))]
+    table = report_frame(spark, rows, "id string, line long, first string, second string")
+    expected = (len(rows), len(rows) - len(set(rows)), len(rows) - len(keyed), *repeats)
+    assert_rows(profiling.key_violations(table, ["id", "line"]), [expected])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_key_violations_of_no_rows_of_a_bare_key_and_of_equal_floats(spark):
+    nan = float("nan")
+    table = report_frame(spark, [("a", 0.0), ("a", -0.0), ("b", nan), ("b", nan)], "id string, value double")
+    assert_rows(profiling.key_violations(table.limit(0), ["id"]), [(0, 0, 0, 0, 0)])
+    for rows in (table, table.select("id")):
+        assert_rows(profiling.key_violations(rows, ["id"]), [(4, 2, 0, 2, 0)])

@@ -3,6 +3,7 @@
 import pytest
 
 from martwright.plans import models
+from martwright.plans.source_audits import TABLE_KEYS
 from martwright.queries import audits, inputs, marts, weather
 
 
@@ -31,6 +32,10 @@ def test_a_hot_order_is_thinned_before_it_is_brought_together(spark, awkward_dir
     assert plan_of(audits.order_payment_reconciliation(spark, awkward_dir)).count(") Exchange") == 2
 
 
+def test_key_tests_shuffle_each_table_once(spark, data_dir, plan_of):
+    assert plan_of(audits.source_key_tests(spark, data_dir)).count("hashpartitioning") == len(TABLE_KEYS)
+
+
 def test_each_reply_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(weather.weather_daily_summary(spark, data_dir)).count("parseJson") == 1
 
