customer_address_history: find most people's periods in one shuffle

Symptom: The address history shuffled five times the bytes of the tables that it read.
Evidence: After the join every timeline was cut into weekly slots and linked again, in five shuffles that took 97 of 147 MB on 0.03 GB; the slots shrank almost nothing (348,168 runs in 347,458 slots).
Fix: validity_periods shuffles and sorts ordinary keys once, settling ties at one moment in the same sort; only hot keys still go by slot, and their slots are linked with one sort instead of two. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 395 -> 286 s, shuffle 1.50 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.52 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 159 -> 117 MB; at 6 GB of input CPU 1218 -> 845 s, shuffle 8.92 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 3.11 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 432 -> 346 s, shuffle 1.48 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 117 MB.

@@ -1,4 +1,4 @@
-"""Work along each key's timeline without putting a whole timeline into one task.
+"""Work along each key's timeline without putting a hot key's whole timeline into one task.
 
 A window over a key alone would sort all rows of a hot key in one place. These operators cut every timeline into
 slots of equal length, work inside each slot, and pass only a summary per slot along the whole timeline. A task thus
@@ -7,10 +7,11 @@ sees the rows of one key in one slot, or one row for each slot on the calendar.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, time_slot
+from martwright.operators.joins import split_off_hot_keys
 from martwright.operators.sizing import measured
 
 
@@ -67,15 +68,41 @@ def as_of_join(
 def validity_periods(
     points: DataFrame, key: str, time: str, value: str, slot_seconds: int = 7 * SECONDS_PER_DAY
 ) -> DataFrame:
-    """Turn one value per key and time into numbered periods: ``version``, the value, ``valid_from`` and ``valid_to``.
+    """Turn each key's non-null values into numbered periods: ``version``, the value, ``valid_from`` and ``valid_to``.
 
-    Consecutive times of equal value form one period, which ends where the next begins.
+    Consecutive times of equal value form one period, which ends where the next begins. Of several values at one time,
+    the smallest counts. Slots take several shuffles and cannot shrink a short timeline, so only hot keys get them.
     """
+    ordinary, hot = split_off_hot_keys(measured(points), key)
+    periods = _periods_by_key(ordinary, key, time, value)
+    return periods if hot is None else periods.unionByName(_periods_by_slot(hot, key, time, value, slot_seconds))
+
+
+def _changes(rows: DataFrame, name: str, in_order: WindowSpec) -> DataFrame:
+    """The rows that differ in a column from the row before."""
+    repeats = F.col(name).eqNullSafe(F.lag(name).over(in_order))
+    return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+
+
+def _periods_by_key(points: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """The periods from one shuffle and one sort, for keys whose whole timeline fits into a task."""
+    in_order = Window.partitionBy(key).orderBy(time, value)
+    one_per_time = _changes(points, time, in_order)
+    return _changes(one_per_time, value, in_order).select(
+        key,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        value,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_order).alias("valid_to"),
+    )
+
+
+def _periods_by_slot(points: DataFrame, key: str, time: str, value: str, slot_seconds: int) -> DataFrame:
+    """The same periods, found within each slot and then linked through a summary of each."""
     in_slot = Window.partitionBy(key, "_slot").orderBy(time)
+    one_per_time = points.groupBy(key, time).agg(F.min(value).alias(value))
     runs = measured(
-        points.withColumn("_slot", time_slot(F.col(time), slot_seconds))
-        .withColumn("_repeats", F.col(value).eqNullSafe(F.lag(value).over(in_slot)))
-        .where(~F.col("_repeats"))
+        _changes(one_per_time.withColumn("_slot", time_slot(F.col(time), slot_seconds)), value, in_slot)
         .select(
             key,
             "_slot",
@@ -94,15 +121,15 @@ def validity_periods(
 
     # A slot's first run is no period of its own if it only goes on with the value that the slot before ended in.
     forward = Window.partitionBy(key).orderBy("_slot")
-    later = Window.partitionBy(key).orderBy(F.desc("_slot")).rowsBetween(Window.unboundedPreceding, -1)
     goes_on = F.col("_goes_on")
     first_start = F.when(goes_on, F.col("_first.valid_to")).otherwise(F.col("_first.valid_from"))
-    links = slots.withColumn("_goes_on", F.col("_first")[value].eqNullSafe(F.lag("_last_value").over(forward))).select(
+    marked = slots.withColumn("_goes_on", F.col("_first")[value].eqNullSafe(F.lag("_last_value").over(forward)))
+    links = marked.where(first_start.isNotNull()).select(
         key,
         "_slot",
         goes_on,
         (F.sum(F.col("_runs") - goes_on.cast("int")).over(forward) - F.col("_runs")).alias("_offset"),
-        F.min(first_start).over(later).alias("_next_start"),
+        F.lead(first_start).over(forward).alias("_next_start"),
     )
     return (
         runs.join(links, [key, "_slot"])

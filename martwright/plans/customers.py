@@ -25,11 +25,8 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     times = orders.select("customer_id", parse_time("order_purchase_timestamp").alias("time"))
     resident = [PERSON, "customer_state", "customer_city"]
-    addresses = (
-        with_buyer(times.dropna(), customers.dropna(subset=resident), *resident, source=orders)
-        .groupBy(PERSON, "time")
-        .agg(F.min(F.struct("customer_state", "customer_city")).alias("address"))
-    )
+    placed = with_buyer(times.dropna(), customers.dropna(subset=resident), *resident, source=orders)
+    addresses = placed.select(PERSON, "time", F.struct("customer_state", "customer_city").alias("address"))
     periods = validity_periods(addresses, PERSON, "time", "address")
     return periods.select(PERSON, "version", "address.*", "valid_from", "valid_to")
 

@@ -156,8 +156,10 @@ def test_each_event_gets_the_latest_state_however_old(spark):
     assert_rows(joined, expected)
 
 
+@pytest.mark.parametrize("hot", ["false", "key = 'hot'", "true"])
 @pytest.mark.parametrize("slot_seconds", [3_600, 86_400, 10**9])
-def test_validity_periods_do_not_depend_on_the_slots(spark, slot_seconds):
+def test_validity_periods_do_not_depend_on_the_slots(spark, monkeypatch, slot_seconds, hot):
+    monkeypatch.setattr(timelines, "split_off_hot_keys", lambda rows, _: (rows.where(f"NOT ({hot})"), rows.where(hot)))
     points = [(*moment, value) for moment, value in {row[:2]: row[2] for row in timed_rows(5, 500, 2)}.items()]
     expected = []
     for key, group in by_key(points).items():

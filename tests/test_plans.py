@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.plans import models
+from martwright.plans import customers, models
 from martwright.plans.source_audits import TABLE_KEYS
 from martwright.queries import audits, inputs, marts, weather
 
@@ -36,6 +36,11 @@ def test_key_tests_shuffle_each_table_once(spark, data_dir, plan_of):
     assert plan_of(audits.source_key_tests(spark, data_dir)).count("hashpartitioning") == len(TABLE_KEYS)
 
 
+def test_the_address_history_shuffles_by_person_once(spark, data_dir, plan_of):
+    plan = plan_of(customers.address_history(*inputs.model_sources(spark, data_dir)))
+    assert plan.count("hashpartitioning(customer_unique_id") == 1 and plan.count(") Sort\n") == 1
+
+
 def test_each_reply_is_parsed_once(spark, data_dir, plan_of):
     assert plan_of(weather.weather_daily_summary(spark, data_dir)).count("parseJson") == 1
 
